@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_number, split_month_number
@@ -102,11 +102,9 @@ def _differences(series: DataFrame, locations: DataFrame, rules: ShiftRules) ->
 def _detect(differences: DataFrame, rules: ShiftRules) -> DataFrame:
     """Months at which a two-sample t statistic, agreed on by most neighbours, peaks."""
     pair = Window.partitionBy(*_PAIR).orderBy("number")
-    sides = pair.rowsBetween(-rules.months_per_side, -1), pair.rowsBetween(0, rules.months_per_side - 1)
-    n_before, n_after = (F.count("difference").over(side) for side in sides)
-    mean_before, mean_after = (F.avg("difference").over(side) for side in sides)
-    var_before, var_after = (F.var_pop("difference").over(side) for side in sides)
-    pooled = F.try_divide(n_before * var_before + n_after * var_after, n_before + n_after - 2)
+    n_before, mean_before, squares_before = _side(pair, -rules.months_per_side, -1)
+    n_after, mean_after, squares_after = _side(pair, 0, rules.months_per_side - 1)
+    pooled = F.try_divide(F.abs(squares_before + squares_after), n_before + n_after - 2)
     noise = F.greatest(F.sqrt(pooled), F.lit(_NOISE_FLOOR))
     score = (mean_after - mean_before) / noise * F.sqrt(n_before * n_after / (n_before + n_after))
     long_enough = F.least(n_before, n_after) >= rules.min_months_per_side
@@ -128,6 +126,23 @@ def _detect(differences: DataFrame, rules: ShiftRules) -> DataFrame:
     )
 
 
+def _side(pair: WindowSpec, first: int, last: int) -> tuple[Column, Column, Column]:
+    """The count, mean and squared deviations of the differences in rows `first` to `last`."""
+    difference = F.col("difference")
+
+    def within(aggregate: Column) -> Column:
+        """Two running totals, since Spark would add up a sliding frame anew for every row."""
+        through, before = (
+            F.zeroifnull(aggregate.over(pair.rowsBetween(Window.unboundedPreceding, end)))
+            for end in (last, first - 1)
+        )
+        return through - before
+
+    count, total = within(F.count("*")), within(F.sum(difference))
+    mean = F.try_divide(total, count)
+    return count, mean, within(F.sum(difference * difference)) - total * mean
+
+
 def _majority(scores: Column) -> Column:
     """The strongest score that more than half of the sorted scores reach, in one direction."""
     lower = F.get(scores, F.shiftright(F.size(scores) - 1, 1))

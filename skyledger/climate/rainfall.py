@@ -65,7 +65,8 @@ def return_levels(
         )
         .where(F.col("years_used") >= min_years)
     )
-    factors = F.map_from_arrays(F.lit(list(return_years)), F.lit(list(map(_gumbel_factor, return_years))))
+    periods = list(return_years)
+    factors = F.map_from_arrays(F.lit(periods), F.lit([_gumbel_factor(n) for n in periods]))
     level = F.col("mean") + F.col("spread") * F.col("factor")
     return fits.select("*", F.explode(factors).alias("return_years", "factor")).select(
         "location_id", "return_years", "years_used", level.alias("level_mm")

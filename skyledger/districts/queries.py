@@ -31,7 +31,7 @@ def extreme_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_radiation_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often radiation passes five levels per district and month, for siting solar farms."""
+    """Show how often radiation passes five levels per district and month, for solar siting."""
     return summaries.radiation_exceedance(*read_network(spark, data_dir))
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import SECONDS_PER_HOUR, ceil_div, clamp
-from skyledger.operators.joins import salted_join
+from skyledger.functions.numbers import SECONDS_PER_HOUR, ceil_div
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.moments import correlation, pair_moments
 from skyledger.operators.selection import kth_smallest
 from skyledger.schemas import MEASURES
 from skyledger.sources.workspace import pin
@@ -23,33 +22,10 @@ def measure_correlations(observations: DataFrame, locations: DataFrame) -> DataF
 
     It is null with fewer than three such rows, or if either measure is constant in them.
     """
-    pairs = list(combinations(sorted(MEASURES), 2))
-    readings = []
-    for index, (a, b) in enumerate(pairs):
-        readings.append(F.struct(F.lit(index).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")))
     rows = with_district(dated_rows(observations), locations)
-    a, b = F.col("a"), F.col("b")
-
-    def varies(value: Column, partner: Column) -> Column:
-        paired = F.when(partner.isNotNull(), value)
-        return F.min(paired) < F.max(paired)
-
-    count = F.regr_count(a, b)
-    spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
-    pearson = clamp(F.try_divide(F.regr_sxy(a, b), spread), -1.0, 1.0)
-    defined = (count >= _MIN_CORRELATED_ROWS) & varies(a, b) & varies(b, a)
-    first_names, second_names = (F.lit(list(names)) for names in zip(*pairs))
-    return (
-        rows.select("district", F.inline(F.array(*readings)))
-        .groupBy("district", "pair")
-        .agg(count.alias("pair_count"), F.when(defined, pearson).alias("correlation"))
-        .select(
-            "district",
-            F.get(first_names, "pair").alias("measure_a"),
-            F.get(second_names, "pair").alias("measure_b"),
-            "pair_count",
-            "correlation",
-        )
+    pearson = F.when(F.col("pair_count") >= _MIN_CORRELATED_ROWS, correlation())
+    return pair_moments(rows, ["district"], sorted(MEASURES)).select(
+        "district", "measure_a", "measure_b", "pair_count", pearson.alias("correlation")
     )
 
 
@@ -84,7 +60,7 @@ def low_evapotranspiration_conditions(
     )
     thresholds = kth_smallest(counts, group, lambda n: ceil_div(n * percent, 100), "threshold")
     return (
-        salted_join(counts, thresholds, group, "value")
+        lookup_join(counts, pin(thresholds), group, "value")
         .where(F.col("value") <= F.col("threshold"))
         .groupBy(*group, "threshold")
         .agg(

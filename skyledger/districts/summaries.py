@@ -51,7 +51,9 @@ def seasonal_evapotranspiration(observations: DataFrame, locations: DataFrame) -
     )
 
 
-def hot_month_share(observations: DataFrame, locations: DataFrame, hot_above: float = 30) -> DataFrame:
+def hot_month_share(
+    observations: DataFrame, locations: DataFrame, hot_above: float = 30
+) -> DataFrame:
     """Per district and year, the percentage of observed months whose mean is above `hot_above`."""
     months = summarise_districts(
         dated_rows(observations),

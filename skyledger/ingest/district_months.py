@@ -74,7 +74,8 @@ class DistrictMonths:
         needed = lookup_join(members, touched, ["district"], "location_id")
         needed = pin(needed.select(*_LOCATION_MONTH))
 
-        rows = lookup_join(self._recent(observations), needed, _LOCATION_MONTH, "row_no", "left_semi")
+        rows = self._recent(observations)
+        rows = lookup_join(rows, needed, _LOCATION_MONTH, "row_no", "left_semi")
         changes = with_calendar(last_messages(feed, STATS_MEASURES))
         changes = changes.join(needed, _LOCATION_MONTH, "left_semi")
         days = (

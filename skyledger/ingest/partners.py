@@ -1,4 +1,4 @@
-"""Other offices' files in the prepared layout, given as one row per line (file_id, line_no, line)."""
+"""Other offices' files in the prepared layout, as one row per line (file_id, line_no, line)."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from skyledger.errors import RejectedInput
 from skyledger.functions.numbers import all_blank_or_plain_decimal, finite, is_plain_decimal
 from skyledger.functions.text import csv_fields, is_well_quoted
 from skyledger.operators.columns import with_computed
-from skyledger.schemas import MEASURES, PREPARED_FIELDS
+from skyledger.schemas import MEASURES, PREPARED_FIELDS, positions_of
 from skyledger.sources import files
 from skyledger.sources.tables import write_table
 
-_POSITIONS = {name: position for position, name in enumerate(PREPARED_FIELDS)}
+_POSITIONS = positions_of(PREPARED_FIELDS)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     """
 
     def cells(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("file_id", F.posexplode(csv_fields(F.col("line"))).alias("field_no", name))
+        numbered = F.posexplode(csv_fields(F.col("line"))).alias("field_no", name)
+        return rows.select("file_id", numbered)
 
     is_first, value = F.col("line_no") == 1, F.col("value")
     evidence = (

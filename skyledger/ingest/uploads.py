@@ -11,7 +11,7 @@ from skyledger.functions.text import without_carriage_return
 from skyledger.operators.columns import with_computed
 from skyledger.operators.joins import lookup_join, salted_join
 from skyledger.operators.numbering import with_position
-from skyledger.schemas import MEASURES, OBSERVATION_POSITIONS
+from skyledger.schemas import MEASURES, OBSERVATION_FIELDS, positions_of
 from skyledger.sources import files
 from skyledger.sources.tables import write_table
 from skyledger.sources.workspace import pin
@@ -19,7 +19,8 @@ from skyledger.sources.workspace import pin
 # Why a line is rejected, in the order in which the tests are made.
 REASONS = ("short", "bad_id", "bad_date", "bad_number")
 
-_MIN_FIELDS = max(OBSERVATION_POSITIONS[name] for name in MEASURES) + 1
+_POSITIONS = positions_of(OBSERVATION_FIELDS)
+_MIN_FIELDS = max(_POSITIONS[name] for name in MEASURES) + 1
 _CONTENT = ["line_count", "digest_1", "digest_2"]
 
 
@@ -97,11 +98,12 @@ def receipts(lines: DataFrame) -> DataFrame:
 
     originals = deliveries.groupBy(*_CONTENT).agg(F.min("file_id").alias("original"))
     copy_of = F.nullif(F.col("original"), F.col("file_id")).alias("copy_of")
-    return salted_join(deliveries, originals, _CONTENT, "file_id").select("file_id", *counts, copy_of)
+    matched = salted_join(deliveries, originals, _CONTENT, "file_id")
+    return matched.select("file_id", *counts, copy_of)
 
 
 def _field(name: str) -> Column:
-    return F.get("fields", OBSERVATION_POSITIONS[name])
+    return F.get("fields", _POSITIONS[name])
 
 
 def _content_digest(place: Column) -> list[Column]:

@@ -7,17 +7,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.moments import covariances, whitening
+from skyledger.operators.columns import with_computed
+from skyledger.operators.moments import collect_clouds, pair_moments, whitening
 from skyledger.schemas import MEASURES
 from skyledger.weather.observations import dated_rows
 
-_VECTOR = pa.list_(pa.float64())
-_TRANSFORMS = pa.schema({"month": pa.int32(), "means": _VECTOR, "weights": _VECTOR})
+_LOWER = np.tril_indices(len(MEASURES))
+_PARAMETERS = [
+    *[f"mean_{column}" for column in range(len(MEASURES))],
+    *[f"weight_{row}_{column}" for row, column in zip(*_LOWER)],
+]
+_TRANSFORMS = pa.schema(
+    [("month", pa.int32()), *[pa.field(name, pa.float64(), nullable=False) for name in _PARAMETERS]]
+)
 
 
 def monthly_norms(observations: DataFrame) -> DataFrame:
-    """Each calendar month's means and sample covariances of the seven measures, in their order."""
-    return covariances(_complete_rows(observations), ["month"], MEASURES)
+    """Each calendar month's means, variances and covariances, in one row per pair of measures."""
+    return pair_moments(_complete_rows(observations), ["month"], MEASURES)
 
 
 def unusual_days(observations: DataFrame, norms: DataFrame, min_score: float = 30) -> DataFrame:
@@ -26,26 +33,23 @@ def unusual_days(observations: DataFrame, norms: DataFrame, min_score: float = 3
     A month whose covariance matrix is singular flags nothing.
     """
     transforms = []
-    for norm in norms.collect():
-        white = whitening(np.array(norm.covariance, dtype=float))
+    for (month,), cloud in collect_clouds(norms, ["month"], MEASURES).items():
+        white = whitening(cloud.covariance)
         if white is not None:
-            transforms.append({"month": norm.month, "means": norm.means, "weights": white.ravel()})
-    twelve_at_most = norms.sparkSession.createDataFrame(pa.Table.from_pylist(transforms, _TRANSFORMS))
+            transforms.append(dict(zip(_TRANSFORMS.names, [month, *cloud.means, *white[_LOWER]])))
+    spark = observations.sparkSession
+    twelve_months = spark.createDataFrame(pa.Table.from_pylist(transforms, _TRANSFORMS))
 
     # Written out term by term, the distance compiles into the scan's generated code.
-    deviations = [f"({name} - means[{index}])" for index, name in enumerate(MEASURES)]
-    size = len(MEASURES)
+    deviations = [f"({name} - mean_{column})" for column, name in enumerate(MEASURES)]
     components = [
-        " + ".join(f"weights[{row * size + column}] * {deviations[column]}" for column in range(row + 1))
-        for row in range(size)
+        " + ".join(f"weight_{row}_{column} * {deviations[column]}" for column in range(row + 1))
+        for row in range(len(MEASURES))
     ]
     score = F.expr(" + ".join(f"pow({component}, 2)" for component in components))
-    return (
-        _complete_rows(observations)
-        .join(F.broadcast(twelve_at_most), "month")
-        .select("row_no", "location_id", "obs_date", score.alias("score"))
-        .where(F.col("score") > min_score)
-    )
+    rows = _complete_rows(observations).join(F.broadcast(twelve_months), "month")
+    scored = with_computed(rows, "score", score).where(F.col("score") > min_score)
+    return scored.select("row_no", "location_id", "obs_date", "score")
 
 
 def _complete_rows(observations: DataFrame) -> DataFrame:

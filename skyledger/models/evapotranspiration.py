@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import SECONDS_PER_HOUR, clamp
 from skyledger.models import training
-from skyledger.operators.moments import covariances, whitening
+from skyledger.operators.moments import Cloud, collect_clouds, pair_moments, whitening
 from skyledger.schemas import MEASURES
 from skyledger.weather.observations import dated_rows, with_values_at_least_zero
 
@@ -45,7 +45,7 @@ def train(observations: DataFrame, model_path: str, first_test_year: int = FIRST
     rows = dated_rows(observations).where(F.col("year") < first_test_year)
     label = clamp(F.col(_TARGET), *training.PLAUSIBLE[_TARGET]).alias("label")
     rows = with_values_at_least_zero(rows, _TARGET).select(*_INPUTS, "month", label)
-    training.train(rows, _INPUTS, _TERMS, training.linear_regression(), model_path)
+    training.train(rows, training.Design(_INPUTS, _TERMS), model_path)
 
 
 def score(observations: DataFrame, model_path: str, from_year: int = FIRST_TEST_YEAR) -> DataFrame:
@@ -62,7 +62,7 @@ def score(observations: DataFrame, model_path: str, from_year: int = FIRST_TEST_
 def monthly_linear_fits(
     observations: DataFrame, first_test_year: int = FIRST_TEST_YEAR, min_train_rows: int = 30
 ) -> DataFrame:
-    """Per calendar month, least squares on rain hours, sunshine hours and wind, with its test error.
+    """Per calendar month, least squares on rain hours, sunshine and wind, with its test error.
 
     One pass gives the moments of each month's training and test rows. Coefficients and test error
     both follow from those 24 small matrices. Months without a unique fit are left out.
@@ -74,25 +74,28 @@ def monthly_linear_fits(
             "trains": F.col("year") < first_test_year,
         }
     )
-    moments = covariances(rows, ["month", "trains"], columns).collect()
-    tests = {row.month: row for row in moments if not row.trains}
-    trained = [row for row in moments if row.trains and row.row_count >= min_train_rows]
-    fits = [fit for row in trained if (fit := _fit(row, tests.get(row.month)))]
+    group = ["month", "trains"]
+    clouds = collect_clouds(pair_moments(rows, group, columns), group, columns)
+    fits = []
+    for (month, trains), cloud in clouds.items():
+        if trains and cloud.count >= min_train_rows:
+            fit = _fit(cloud, clouds.get((month, False)))
+            if fit:
+                fits.append({"month": month, **fit})
     return observations.sparkSession.createDataFrame(pa.Table.from_pylist(fits, _FITS))
 
 
-def _fit(trained: Row, tested: Row | None) -> dict | None:
-    covariance = np.array(trained.covariance, dtype=float)
-    white = whitening(covariance[:-1, :-1])
+def _fit(trained: Cloud, tested: Cloud | None) -> dict | None:
+    """Least squares of the last column on the others; None if the fit is not unique."""
+    white = whitening(trained.covariance[:-1, :-1])
     if white is None:
         return None
-    slopes = white.T @ white @ covariance[:-1, -1]
+    slopes = white.T @ white @ trained.covariance[:-1, -1]
     residual = np.append(-slopes, 1)
     intercept = residual @ trained.means
-    fit = {"month": trained.month, "train_rows": trained.row_count, "test_rows": 0}
+    fit = {"train_rows": trained.count, "test_rows": 0}
     if tested:
-        count = tested.row_count
-        variance = residual @ np.array(tested.covariance) @ residual * (count - 1) / count
+        variance = residual @ tested.covariance @ residual * (tested.count - 1) / tested.count
         bias = residual @ tested.means - intercept
-        fit |= {"test_rows": count, "test_rmse": np.sqrt(max(variance, 0) + bias**2)}
+        fit |= {"test_rows": tested.count, "test_rmse": np.sqrt(max(variance, 0) + bias**2)}
     return fit | dict(zip(_COEFFICIENTS, [intercept, *slopes]))

@@ -47,7 +47,8 @@ def forecast_year(
     )
     normal, history = F.col("normal"), F.sum("years").over(district)
     departure = F.sum(F.col("weighted") - F.col("weight") * normal).over(district)
-    qualifies = (history >= min_history_months) & (F.count(normal).over(district) == _MONTHS_PER_YEAR)
+    all_months = F.count(normal).over(district) == _MONTHS_PER_YEAR
+    qualifies = all_months & (history >= min_history_months)
     return (
         months.select(
             "district",

@@ -1,7 +1,7 @@
 """Training and scoring runs over the tables of a data folder.
 
 Each saves what it learned below `output`, or below a new folder in the shared workspace: the
-pipeline in `model`, scored rows in `scores`, and the errors of model and baseline in `errors`.
+weights in `model`, scored rows in `scores`, and the errors of model and baseline in `errors`.
 """
 
 from __future__ import annotations
@@ -85,7 +85,8 @@ def climate_zones(spark: SparkSession, data_dir: str, output: str | None = None)
 def unusual_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn how the measures vary together in each month, and flag rows that do not fit."""
     observations = read_table(spark, data_dir, "observations")
-    norms = write_table(anomalies.monthly_norms(observations), output_folder(spark, output, "norms"))
+    output = output_folder(spark, output, "norms")
+    norms = write_table(anomalies.monthly_norms(observations), output)
     return anomalies.unusual_days(observations, norms)
 
 

@@ -38,7 +38,7 @@ _TERMS = (
     "sunshine_duration_missing * cloud_cover",
     "evapotranspiration_missing",
     "evapotranspiration_missing * sunshine_duration",
-    *[f"coalesce({term}, 0)" for term in training.SEASON_TERMS],
+    *training.SEASON_TERMS,
 )
 
 
@@ -62,7 +62,7 @@ def train(observations: DataFrame, model_path: str) -> None:
     """Learn radiation from the training rows and save the model."""
     label = clamp(F.col(_TARGET), *training.PLAUSIBLE[_TARGET]).alias("label")
     rows = with_roles(observations).where(F.col("role") == "train").select(*_INPUTS, "month", label)
-    training.train(rows, _INPUTS, _TERMS, training.linear_regression(), model_path)
+    training.train(rows, training.Design(_INPUTS, _TERMS), model_path)
 
 
 def fill(observations: DataFrame, model_path: str) -> DataFrame:
@@ -70,13 +70,10 @@ def fill(observations: DataFrame, model_path: str) -> DataFrame:
 
     No measured value changes. `role`, `estimate` and `baseline` are kept for judging the model.
     """
-    rows = with_roles(observations).select(
-        F.struct(*observations.columns).alias("original"), *_INPUTS, "month", "role"
-    )
     imputed = F.col("role").eqNullSafe("missing")
     estimate = F.when(F.col("role") != "train", F.greatest("prediction", F.lit(0.0)))
-    scored = training.apply_saved(rows, model_path).select(
-        "original.*",
+    scored = training.apply_saved(with_roles(observations), model_path).select(
+        *observations.columns,
         imputed.alias("radiation_imputed"),
         "role",
         estimate.alias("estimate"),

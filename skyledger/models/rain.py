@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.models import training
@@ -25,6 +23,15 @@ def daily_outcomes(observations: DataFrame) -> DataFrame:
     hours, day = F.col("precipitation_hours"), F.col("day")
     record = Window.partitionBy("location_id").orderBy(day)
     next_is_tomorrow = F.lead(day).over(record) == day + 1
+
+    def recent(aggregate: Column) -> Column:
+        """Two running totals, since Spark would add up a sliding frame anew for every row."""
+        until_today, until_then = (
+            aggregate.over(record.rangeBetween(Window.unboundedPreceding, end))
+            for end in (0, -_RECENT_DAYS)
+        )
+        return until_today - F.zeroifnull(until_then)
+
     return (
         location_days(observations, *_READINGS)
         .where(hours.isNotNull())
@@ -34,7 +41,7 @@ def daily_outcomes(observations: DataFrame) -> DataFrame:
             *_READINGS,
             "wet",
             F.month("obs_date").alias("month"),
-            F.avg("wet").over(record.rangeBetween(1 - _RECENT_DAYS, 0)).alias("recent_wet_share"),
+            (recent(F.sum("wet")) / recent(F.count("*"))).alias("recent_wet_share"),
             F.when(next_is_tomorrow, F.lead(hours).over(record) > 0).alias("rained_next_day"),
         )
     )
@@ -45,12 +52,11 @@ def train(days: DataFrame, model_path: str, first_test_year: int = FIRST_TEST_YE
     outcome = F.col("rained_next_day")
     known = days.where(outcome.isNotNull() & (F.year(F.date_add("obs_date", 1)) < first_test_year))
     rows = known.select(*_INPUTS, "month", outcome.cast("double").alias("label"))
-    estimator = LogisticRegression(regParam=1e-4, tol=1e-4)
-    training.train(rows, _INPUTS, training.SEASON_TERMS, estimator, model_path)
+    training.train(rows, training.Design(_INPUTS, training.SEASON_TERMS, logistic=True), model_path)
 
 
 def score(days: DataFrame, model_path: str, from_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Each day from `from_year` on with its outcome, the `probability` and the `baseline` share."""
     scored = training.apply_saved(days.where(F.year("obs_date") >= from_year), model_path)
-    chance = vector_to_array("probability")[1].alias("probability")
+    chance = F.col("prediction").alias("probability")
     return scored.select(*DAY_KEY, "rained_next_day", chance, "baseline")

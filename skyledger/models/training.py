@@ -1,17 +1,19 @@
-"""Trains MLlib pipelines that accept raw readings, and compares their error with a baseline."""
+"""Linear models over raw readings, and the comparison of their error with a baseline."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.tables import write_table
+from skyledger.sources.tables import write_records, write_table
 
 log = logging.getLogger(__name__)
 
@@ -32,44 +34,69 @@ PLAUSIBLE = {
 }
 
 # Two harmonics of the year: smooth seasons that stay sensible for a month unseen in training.
-SEASON_TERMS = tuple(f"{wave}(month * pi() / {span})" for span in (6, 3) for wave in ("sin", "cos"))
-
+SEASON_TERMS = (
+    "sin(month * pi() / 6)",
+    "cos(month * pi() / 6)",
+    "sin(month * pi() / 3)",
+    "cos(month * pi() / 3)",
+)
+
+# Just enough of a penalty to bear features that are constant or repeat one another.
+_PENALTY = 1e-4
+
+_SAVED = pa.schema(
+    {
+        "fills": pa.map_(pa.string(), pa.float64()),
+        "weights": pa.map_(pa.string(), pa.float64()),
+        "intercept": pa.float64(),
+        "logistic": pa.bool_(),
+        "baseline": pa.float64(),
+    }
+)
+
+
+@dataclass(frozen=True)
+class Design:
+    """What a model is made of.
+
+    Its features are the `inputs`, with training means in place of missing values, and the SQL
+    `terms`, which may use any column and each input's 0/1 flag `<input>_missing`.
+    """
 
-def linear_regression() -> LinearRegression:
-    """A one-pass least-squares estimator, with just enough penalty to bear redundant inputs."""
-    return LinearRegression(solver="normal", regParam=1e-4)
+    inputs: Sequence[str]
+    terms: Sequence[str]
+    logistic: bool = False
 
 
-def train(
-    rows: DataFrame, inputs: Sequence[str], terms: Sequence[str], estimator: Estimator, path: str
-) -> None:
-    """Fit `estimator` to the column `label` and save the whole pipeline, replacing an earlier one.
+def train(rows: DataFrame, design: Design, path: str) -> None:
+    """Fit a design to the column `label` with MLlib, and save the model as a one-row table.
 
-    The features are the `inputs`, with training means in place of missing values, and the SQL
-    `terms`, which may use any input and its 0/1 flag `<input>_missing`. The pipeline also outputs
-    `baseline`, the mean training label.
+    The table holds all that scoring needs, and can be read like any other. Without training rows
+    it is empty.
     """
-    cleaned = {name: _plausible(name) for name in inputs}
-    baseline, *means = rows.selectExpr("avg(label)", *[f"avg({x})" for x in cleaned.values()]).first()
-    if baseline is None:
-        raise ValueError("There are no rows to train on")
-
-    filled = [f"coalesce({x}, {mean or 0.0!r}D) AS {name}" for (name, x), mean in zip(cleaned.items(), means)]
-    flags = [f"int(({x}) IS NULL) AS {name}_missing" for name, x in cleaned.items()]
-    features = {f"_feature_{index}": term for index, term in enumerate([*inputs, *terms])}
-    statement = f"""
-        SELECT *, {baseline!r}D AS baseline,
-               {", ".join(f"double({term}) AS {name}" for name, term in features.items())}
-        FROM (SELECT * EXCEPT ({", ".join(inputs)}), {", ".join(filled + flags)} FROM __THIS__)
-    """
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    pipeline = Pipeline(stages=[SQLTransformer(statement=statement), assembler, estimator])
-    pipeline.fit(rows).write().overwrite().save(path)
+    averages = [F.avg(_plausible(name)) for name in design.inputs]
+    baseline, *means = rows.agg(F.avg("label"), *averages).first()
+    fills = {name: mean or 0.0 for name, mean in zip(design.inputs, means)}
+    models = [] if baseline is None else [_fit(rows, design, fills) | {"baseline": baseline}]
+    write_records(rows.sparkSession, models, _SAVED, path)
 
 
 def apply_saved(rows: DataFrame, path: str) -> DataFrame:
-    """Score rows with a saved pipeline. Its input columns come back with missing values filled."""
-    return PipelineModel.load(path).transform(rows)
+    """Add a saved model's `prediction` and its `baseline`, the mean training label.
+
+    The model becomes a plain column expression, so scoring runs in generated code and works on
+    streams as well. A model that had no training rows fails on the first row that it is given.
+    """
+    model = rows.sparkSession.read.parquet(path).first()
+    if model is None:
+        refusal = F.raise_error(f"The model in {path} had no rows to train on").cast("double")
+        return rows.withColumns({"prediction": refusal, "baseline": refusal})
+    weighted = [F.expr(term) * weight for term, weight in sorted(model.weights.items())]
+    score = sum(weighted, F.lit(model.intercept))
+    prediction = 1 / (1 + F.exp(-score)) if model.logistic else score
+    return _filled(rows.withColumn("_given", F.struct("*")), model.fills).select(
+        "_given.*", prediction.alias("prediction"), F.lit(model.baseline).alias("baseline")
+    )
 
 
 def report_errors(
@@ -90,8 +117,27 @@ def report_errors(
     log.info("Errors stored in %s: %s", path, write_table(errors, path).first().asDict())
 
 
-def _plausible(name: str) -> str:
-    if name not in PLAUSIBLE:
-        return name
-    low, high = PLAUSIBLE[name]
-    return f"CASE WHEN {name} >= {low} AND {name} <= {high} THEN {name} END"
+def _fit(rows: DataFrame, design: Design, fills: dict[str, float]) -> dict:
+    terms = [*design.inputs, *design.terms]
+    features = array_to_vector(F.array(*[F.expr(term).cast("double") for term in terms]))
+    examples = _filled(rows, fills).select("label", features.alias("features"))
+    # For least squares, the generalised estimator needs one pass where the plain one takes two.
+    estimator = LogisticRegression(tol=1e-4) if design.logistic else GeneralizedLinearRegression()
+    fitted = estimator.setRegParam(_PENALTY).fit(examples)
+    return {
+        "fills": fills,
+        "weights": dict(zip(terms, fitted.coefficients.toArray())),
+        "intercept": fitted.intercept,
+        "logistic": design.logistic,
+    }
+
+
+def _plausible(name: str) -> Column:
+    value = F.col(name)
+    return F.when(value.between(*PLAUSIBLE[name]), value) if name in PLAUSIBLE else value
+
+
+def _filled(rows: DataFrame, fills: dict[str, float]) -> DataFrame:
+    values = {name: F.coalesce(_plausible(name), F.lit(fill)) for name, fill in fills.items()}
+    flags = {f"{name}_missing": _plausible(name).isNull().cast("int") for name in fills}
+    return rows.withColumns(values | flags)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources import files
-from skyledger.sources.tables import write_table
+from skyledger.sources.tables import write_records, write_table
 from skyledger.weather.observations import location_days
 
 # Each column of a location's profile, and the daily measure that it averages.
@@ -18,6 +19,7 @@ PROFILE = {
     "mean_radiation": "shortwave_radiation",
 }
 
+_CENTRES = pa.schema({"zone": pa.int32(), **dict.fromkeys(PROFILE, pa.float64())})
 _MAX_STARTS = 20
 
 
@@ -53,10 +55,8 @@ def train(profiles: DataFrame, model_path: str, zones: int = 4, starts: int = 2)
     points = profiles.select(F.array(*_standardised(scaling)).alias("point"))
     wanted = points.distinct().limit(zones).count()
     centres = _best_centres(points, wanted, starts) if wanted > 1 else [[0.0] * len(PROFILE)]
-    numbered = profiles.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(centres)))
-    columns = [F.col("col")[index].alias(name) for index, name in enumerate(PROFILE)]
-    numbered = numbered.select((F.col("pos") + 1).alias("zone"), *columns)
-    write_table(numbered, files.join(model_path, "centres"))
+    records = [dict(zip(_CENTRES.names, [zone, *centre])) for zone, centre in enumerate(centres, 1)]
+    write_records(profiles.sparkSession, records, _CENTRES, files.join(model_path, "centres"))
 
 
 def assign(profiles: DataFrame, model_path: str) -> DataFrame:
@@ -74,7 +74,7 @@ def _standardised(scaling: DataFrame) -> list[Column]:
     """The profile with mean 0 and variance 1; a feature that does not vary is 0."""
     scales = {row.feature: row for row in scaling.collect()}
     return [
-        (F.col(name) - scales[name].mean) / scales[name].spread if scales[name].spread else F.lit(0.0)
+        (F.col(name) - scale.mean) / scale.spread if (scale := scales[name]).spread else F.lit(0.0)
         for name in PROFILE
     ]
 

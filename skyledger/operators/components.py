@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import settings
+from skyledger.operators.batches import chunks
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.workspace import pin
 
@@ -69,16 +70,8 @@ def _links_between_roots(stars: DataFrame) -> DataFrame:
 def _merge_batches(
     batches: Iterable[pa.RecordBatch], capacity: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """Merge a task's edges about `capacity` at a time, which bounds its memory."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(np.stack([column.to_numpy() for column in batch.columns]))
-        size += batch.num_rows
-        if size >= capacity:
-            yield _stars(np.hstack(held), seed)
-            held, size = [], 0
-    if size:
-        yield _stars(np.hstack(held), seed)
+    for chunk in chunks(batches, capacity):
+        yield _stars(np.stack([column.to_numpy() for column in chunk.columns]), seed)
 
 
 def _stars(edges: np.ndarray, seed: int) -> pa.RecordBatch:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -17,6 +17,9 @@ _FIELD_BYTES = 8
 _MAX_SALTED_KEYS = 100_000
 _MAX_SHARDS = 100_000
 
+# Shards reach tasks by hash, so some collide. Making them small evens that out.
+_SHARDS_PER_TASK = 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of flat columns, in one Spark job, against the session's broadcast limit."""
@@ -64,9 +67,9 @@ def salted_join(
         .orderBy(F.desc("_needed"), "_key")
         .limit(_MAX_SALTED_KEYS)
     )
-    shards = F.least(F.coalesce("_needed", F.lit(1)), F.lit(_MAX_SHARDS))
+    shards = F.least(F.coalesce(F.col("_needed") * _SHARDS_PER_TASK, F.lit(1)), F.lit(_MAX_SHARDS))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key).join(F.broadcast(crowded), "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 

@@ -1,38 +1,129 @@
-"""Means and covariances of several columns per group, in one pass."""
+"""Means, variances and covariances of pairs of columns.
+
+NumPy reduces each chunk of rows to centred moments, and Spark merges the chunks by the formula of
+Chan, Golub and LeVeque (1979). Spark's own `covar_samp` gives the same figures, but the buffers for
+seven columns are too many for generated code, and it then takes several times as long.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+
+from skyledger import settings
+from skyledger.functions.numbers import clamp
+from skyledger.operators.batches import chunks
+
+# The columns that `segment_moments` gives and `merge_moments` takes.
+PART_FIELDS = {
+    "pair_count": pa.int64(),
+    **{f"{figure}_{side}": pa.float64() for figure in ("mean", "low", "high") for side in "ab"},
+    **{f"product_{sides}": pa.float64() for sides in ("aa", "bb", "ab")},
+}
 
-# Below this smallest eigenvalue of the correlation matrix, what is left is rounding error.
+# Below this smallest eigenvalue of a correlation matrix, what is left is rounding error.
 _SINGULAR_BELOW = 1e-11
 
 
-def covariances(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group: `row_count`, the array `means` and the sample `covariance` matrix of `columns`.
+def pair_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """`merge_moments` for each group and every two `columns`, named `measure_a` and `measure_b`."""
+    names = {"measure_a": pa.string(), "measure_b": pa.string()}
+    schema = pa.schema([*to_arrow_schema(rows.select(*by).schema), *(names | PART_FIELDS).items()])
+    capacity = settings.rows_per_task(rows.sparkSession)
+    kernel = partial(_reduce, by=list(by), columns=list(columns), capacity=capacity, schema=schema)
+    parts = rows.select(*by, *columns).mapInArrow(kernel, from_arrow_schema(schema))
+    return merge_moments(parts, [*by, *names])
+
+
+def segment_moments(a: np.ndarray, b: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """The `PART_FIELDS` of each segment of two arrays, over the places where neither is NaN."""
+    both = ~(np.isnan(a) | np.isnan(b))
+    lengths = np.diff(starts, append=len(a))
+    counts = np.add.reduceat(both, starts, dtype=np.int64)
+    parts, deviations = {"pair_count": counts}, {}
+    for side, values in (("a", a), ("b", b)):
+        paired = np.where(both, values, np.nan)
+        parts[f"low_{side}"] = np.fmin.reduceat(paired, starts)
+        parts[f"high_{side}"] = np.fmax.reduceat(paired, starts)
+        paired[~both] = 0
+        parts[f"mean_{side}"] = np.add.reduceat(paired, starts) / np.maximum(counts, 1)
+        deviations[side] = (paired - np.repeat(parts[f"mean_{side}"], lengths)) * both
+    for x, y in ("aa", "bb", "ab"):
+        parts[f"product_{x}{y}"] = np.add.reduceat(deviations[x] * deviations[y], starts)
+    return parts
 
-    The columns must not be null. A constant column gets covariances of exactly 0, and so does a
-    group of one row.
+
+def merge_moments(parts: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+    """Per group: pair_count, mean_a, mean_b, variance_a, variance_b, covariance, and `others`.
+
+    These are sample moments. They are exactly 0 where a side is constant, as in a single row.
     """
-    varies = [F.min(name) < F.max(name) for name in columns]
-    indexes = range(len(columns))
-
-    def entry(i: int, j: int) -> Column:
-        return F.when(varies[i] & varies[j], F.covar_samp(columns[i], columns[j])).otherwise(0.0)
-
-    upper = {(i, j): entry(i, j) for i in indexes for j in indexes if i <= j}
-    matrix = [F.array(*[upper[min(i, j), max(i, j)] for j in indexes]) for i in indexes]
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.array(*[F.avg(name) for name in columns]).alias("means"),
-        F.array(*matrix).alias("covariance"),
+    count, group = F.col("pair_count"), Window.partitionBy(*by)
+    overall = {
+        f"overall_{side}": F.try_divide(
+            F.sum(count * F.col(f"mean_{side}")).over(group), F.sum(count).over(group)
+        )
+        for side in "ab"
+    }
+
+    def varies(side: str) -> Column:
+        low, high = (F.when(count > 0, F.col(f"{end}_{side}")) for end in ("low", "high"))
+        return F.min(low) < F.max(high)
+
+    def moment(x: str, y: str) -> Column:
+        drift_x, drift_y = (F.col(f"mean_{side}") - F.col(f"overall_{side}") for side in (x, y))
+        products = F.sum(F.col(f"product_{x}{y}") + count * drift_x * drift_y)
+        return F.when(varies(x) & varies(y), products / (F.sum(count) - 1)).otherwise(0.0)
+
+    return (
+        parts.withColumns(overall)
+        .groupBy(*by)
+        .agg(
+            F.sum(count).alias("pair_count"),
+            *[F.max(f"overall_{side}").alias(f"mean_{side}") for side in "ab"],
+            *[moment(side, side).alias(f"variance_{side}") for side in "ab"],
+            moment("a", "b").alias("covariance"),
+            *others,
+        )
     )
 
 
+def correlation() -> Column:
+    """Pearson's correlation from merged moments; null where either side is constant."""
+    spread = F.sqrt("variance_a") * F.sqrt("variance_b")
+    return clamp(F.try_divide("covariance", spread), -1.0, 1.0)
+
+
+@dataclass
+class Cloud:
+    """The size, centre and sample covariance matrix of a set of points."""
+
+    count: int
+    means: np.ndarray
+    covariance: np.ndarray
+
+
+def collect_clouds(moments: DataFrame, by: Sequence[str], columns: Sequence[str]) -> dict:
+    """Gather the `pair_moments` of a few groups of null-free rows as a `Cloud` per group key."""
+    size, clouds = len(columns), {}
+    for row in moments.collect():
+        blank = Cloud(row.pair_count, np.zeros(size), np.zeros((size, size)))
+        cloud = clouds.setdefault(tuple(row[name] for name in by), blank)
+        a, b = columns.index(row.measure_a), columns.index(row.measure_b)
+        cloud.means[[a, b]] = row.mean_a, row.mean_b
+        cloud.covariance[[a, b], [a, b]] = row.variance_a, row.variance_b
+        cloud.covariance[[a, b], [b, a]] = row.covariance
+    return clouds
+
+
 def whitening(covariance: np.ndarray) -> np.ndarray | None:
     """The lower triangular W for which W'W is the inverse covariance; None if there is none.
 
@@ -41,7 +132,27 @@ def whitening(covariance: np.ndarray) -> np.ndarray | None:
     if not np.isfinite(covariance).all() or (np.diag(covariance) <= 0).any():
         return None
     spread = np.sqrt(np.diag(covariance))
-    correlation = covariance / np.outer(spread, spread)
-    if np.linalg.eigvalsh(correlation)[0] < _SINGULAR_BELOW:
+    correlations = covariance / np.outer(spread, spread)
+    if np.linalg.eigvalsh(correlations)[0] < _SINGULAR_BELOW:
         return None
-    return np.linalg.inv(np.linalg.cholesky(correlation)) / spread
+    return np.linalg.inv(np.linalg.cholesky(correlations)) / spread
+
+
+def _reduce(
+    batches: Iterable[pa.RecordBatch],
+    by: list[str],
+    columns: list[str],
+    capacity: int,
+    schema: pa.Schema,
+) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, capacity):
+        numbered = chunk.select(by).append_column("_row", [np.arange(len(chunk))])
+        groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
+        members = groups["_row_list"].combine_chunks()
+        order, starts = members.flatten().to_numpy(), members.offsets.to_numpy()[:-1]
+        values = {name: chunk[name].to_numpy()[order] for name in columns}
+        keys = {name: groups[name].combine_chunks() for name in by}
+        for a, b in combinations(columns, 2):
+            names = {"measure_a": pa.repeat(a, len(groups)), "measure_b": pa.repeat(b, len(groups))}
+            parts = segment_moments(values[a], values[b], starts)
+            yield pa.record_batch(keys | names | parts, schema=schema)

@@ -35,7 +35,8 @@ def nearest_neighbours(points: DataFrame, key: str, k: int) -> DataFrame:
     candidates = pin(_with_radius(points.withColumn("turn", turn).where(F.col("turn") <= k + 1), k))
     nearby = _search(candidates.where(F.col("turn") == 1), candidates, key)
     per_spot = _closest(nearby, list(geo.AXES), k + 1).drop("place")
-    offered = salted_join(points, per_spot, geo.AXES, key).where(F.col(key) != F.col("neighbour_id"))
+    is_other = F.col(key) != F.col("neighbour_id")
+    offered = salted_join(points, per_spot, geo.AXES, key).where(is_other)
     return _closest(offered, [key], k).select(key, "place", "neighbour_id", "distance_m")
 
 

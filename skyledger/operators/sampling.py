@@ -26,7 +26,8 @@ def stratified_sample(
 
     everything = Window.partitionBy(stratum)
     lower_bins = everything.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    still_wanted = ceil_div(F.col("row_count"), one_in) - F.zeroifnull(F.sum("count").over(lower_bins))
+    drawn_before = F.zeroifnull(F.sum("count").over(lower_bins))
+    still_wanted = ceil_div(F.col("row_count"), one_in) - drawn_before
     quotas = pin(
         lots.groupBy(stratum, "_bin")
         .count()

@@ -35,17 +35,19 @@ def prepare_weather(
     With `strict` they fail the job before anything is written. Without `keep_order`, CSV output
     saves a sort, but positional weeks can no longer be reproduced from it.
     """
+    # Numbers are parsed last, so that stray text in a row that drops out cannot fail the job.
     observations = weather_files.read_observations(
-        spark, observations_path, input_format, positions, multiline
+        spark, observations_path, input_format, positions, multiline, as_text=True
     )
     locations = weather_files.read_locations(spark, locations_path, input_format, multiline)
     undated = prepared.undated_rows(observations, locations)
     if strict:
         RejectedInput.raise_if_any(undated.select("location_id", "date"), "gives no year or month")
-    weather = prepared.prepare_weather(observations, locations)
+    weather = weather_files.parse_weather(prepared.prepare_weather(observations, locations))
     weather_files.write_prepared(weather, output_path, output_format, keep_order)
     if not strict:
-        write_csv(undated.drop("row_no"), files.join(output_path, QUARANTINE))
+        raw_layout = undated.select(*observations.columns).drop("row_no")
+        write_csv(raw_layout, files.join(output_path, QUARANTINE))
     return weather_files.read_prepared(spark, output_path, output_format)
 
 
@@ -59,8 +61,16 @@ def recent_extract(
     min_year: int = prepared.FIRST_REPORT_YEAR,
 ) -> DataFrame:
     """Write the five-column extract of recent years as headed CSV, replacing earlier output."""
+    weather = read_and_prepare(spark, observations_path, locations_path, input_format)
+    return write_csv_and_reopen(prepared.recent_extract(weather, min_year), output_path)
+
+
+def read_and_prepare(
+    spark: SparkSession, observations_path: str, locations_path: str, input_format: str = "csv"
+) -> DataFrame:
+    """Prepared weather straight from the raw files, for jobs that need no stored copy."""
     weather = prepared.prepare_weather(
-        weather_files.read_observations(spark, observations_path, input_format),
+        weather_files.read_observations(spark, observations_path, input_format, as_text=True),
         weather_files.read_locations(spark, locations_path, input_format),
     )
-    return write_csv_and_reopen(prepared.recent_extract(weather, min_year), output_path)
+    return weather_files.parse_weather(weather)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import two_decimals
+from skyledger.plans.prepare import read_and_prepare
 from skyledger.reports import precipitation, radiation, temperature
 from skyledger.sources import files, weather_files
 from skyledger.sources.csv_files import write_csv
@@ -31,7 +32,7 @@ def district_monthly_stats(
     weather = weather_files.read_prepared(spark, input_path, input_format)
     stats = precipitation.district_monthly_stats(weather, min_year)
     stats = pin(stats.orderBy(F.concat_ws(",", "district", "year", "month")))
-    figures = {name: two_decimals(F.col(name)) for name in ("total_precipitation", "mean_temperature")}
+    figures = {name: two_decimals(F.col(name)) for name, kind in stats.dtypes if kind == "double"}
     write_csv(stats.withColumns(figures).drop("sentence"), files.join(output_path, "raw"))
     sentences = stats.select("sentence").dropna()
     sentences.write.mode("overwrite").text(files.join(output_path, "sentences"))
@@ -105,11 +106,14 @@ def weekly_max_calendar(
 
     Reads the raw files, which still carry the day. Earlier output is replaced.
     """
-    rows = temperature.observations_in_hottest_months(
-        weather_files.read_observations(spark, observations_path, input_format),
-        weather_files.read_locations(spark, locations_path, input_format),
-        months,
-    )
+    if input_format == "csv":
+        # Text is parsed only in rows that have a district, so here the join must come first.
+        weather = read_and_prepare(spark, observations_path, locations_path)
+        rows = temperature.rows_in_hottest_months(weather, months)
+    else:
+        observations = weather_files.read_observations(spark, observations_path, input_format)
+        locations = weather_files.read_locations(spark, locations_path, input_format)
+        rows = temperature.observations_in_hottest_months(observations, locations, months)
     peaks = temperature.calendar_week_peaks(rows)
     return _publish(peaks, ["year", "month", "week"], output_path, preview)
 

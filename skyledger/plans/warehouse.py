@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import settings
+from skyledger.plans.prepare import read_and_prepare
 from skyledger.schemas import PREPARED_FIELDS
-from skyledger.sources import weather_files
-from skyledger.weather.prepared import prepare_weather
 
 
 def load_warehouse(
@@ -22,10 +21,7 @@ def load_warehouse(
     year: int | None = None,
 ) -> DataFrame:
     """Publish prepared weather under a table name, or with `year` reload only that year."""
-    weather = prepare_weather(
-        weather_files.read_observations(spark, observations_path, input_format),
-        weather_files.read_locations(spark, locations_path, input_format),
-    )
+    weather = read_and_prepare(spark, observations_path, locations_path, input_format)
     if year is None:
         publish(weather, table, table_path)
     else:

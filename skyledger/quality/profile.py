@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.selection import median
 from skyledger.schemas import MEASURES
 from skyledger.sources.workspace import pin
@@ -17,24 +18,26 @@ def profile_measures(observations: DataFrame, locations: DataFrame) -> DataFrame
     rows = with_district(dated_rows(observations), locations)
     readings = rows.select("district", F.posexplode(F.array(*MEASURES)).alias("index", "value"))
     group = ["district", "index"]
-    moments = readings.groupBy(*group).agg(
-        F.count("value").alias("value_count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_dev"),
-    )
-    known = readings.where(F.col("value").isNotNull())
-    counts = pin(known.groupBy(*group, "value").agg(F.count("*").alias("weight")))
-    return moments.join(median(counts, group, "median_value"), group, "left").select(
-        "district",
-        F.get(F.lit(list(MEASURES)), "index").alias("measure"),
-        "value_count",
-        "null_count",
-        "min_value",
-        "max_value",
-        "mean_value",
-        "median_value",
-        "std_dev",
+    counts = pin(readings.groupBy(*group, "value").agg(F.count("*").alias("weight")))
+    value, weight = F.col("value"), F.col("weight")
+    medians = pin(median(counts.where(value.isNotNull()), group, "median_value"))
+
+    # A median is never more than one standard deviation from the mean, so squares taken around it
+    # lose no precision.
+    deviation = value - F.col("median_value")
+    known = F.sum(F.when(value.isNotNull(), weight).otherwise(0))
+    drift = F.try_divide(F.sum(weight * deviation), known)
+    squares = F.sum(weight * deviation * deviation) - known * drift * drift
+    return (
+        lookup_join(counts, medians, group, "value", "left")
+        .groupBy("district", F.get(F.lit(list(MEASURES)), "index").alias("measure"))
+        .agg(
+            known.alias("value_count"),
+            (F.sum(weight) - known).alias("null_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.try_divide(F.sum(weight * value), known).alias("mean_value"),
+            F.max("median_value").alias("median_value"),
+            F.sqrt(F.try_divide(squares, known - 1)).alias("std_dev"),
+        )
     )

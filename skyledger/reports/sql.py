@@ -5,7 +5,8 @@ from skyledger.weather.sql import WITH_TABLES, exact_avg, exact_sum, micros
 
 def _two_places(name: str, divisor: str) -> str:
     total = f"sum({micros(name)})"
-    return f"sign({total}) * ((abs({total}) + 5000 * {divisor}) // nullif(10000 * {divisor}, 0)) / 100"
+    hundredths = f"(abs({total}) + 5000 * {divisor}) // nullif(10000 * {divisor}, 0)"
+    return f"sign({total}) * ({hundredths}) / 100"
 
 
 _ORDINAL = "month || CASE month WHEN 1 THEN 'st' WHEN 2 THEN 'nd' WHEN 3 THEN 'rd' ELSE 'th' END"

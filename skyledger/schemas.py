@@ -39,7 +39,6 @@ OBSERVATION_FIELDS = {
     "evapotranspiration": "double",
     "remark": "string",
 }
-OBSERVATION_POSITIONS = {name: position for position, name in enumerate(OBSERVATION_FIELDS)}
 
 # The fields of a location file, in file order.
 LOCATION_FIELDS = {
@@ -76,6 +75,11 @@ TABLE_FIELDS = {
 }
 
 
+def positions_of(fields: Mapping[str, str]) -> dict[str, int]:
+    """Each field's position in a record, from 0."""
+    return {name: position for position, name in enumerate(fields)}
+
+
 def ddl(fields: Mapping[str, str]) -> str:
     """A name-to-type mapping as a schema string for Spark's readers."""
     return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import parse_or_fail
+from skyledger.schemas import ddl, positions_of
 from skyledger.sources import files
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,7 +30,8 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     breaks = Observation()
     if texts:
         text = F.concat_ws("", *texts)
-        rows = rows.observe(breaks, F.count_if(text.contains("\n") | text.contains("\r")).alias("rows"))
+        has_break = text.contains("\n") | text.contains("\r")
+        rows = rows.observe(breaks, F.count_if(has_break).alias("rows"))
     writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
     writer.csv(path, mode=mode, header=True)
     if texts and breaks.get.get("rows"):
@@ -57,37 +59,35 @@ def read_text_by_position(
     header: bool = True,
     multiline: bool = False,
 ) -> DataFrame:
-    """`row_no` and the named positions as text. Extra fields are ignored; absent ones are null."""
-    layout = ", ".join(f"_c{position} string" for position in range(max(positions.values()) + 1))
-    records = reader(spark, path, multiline).load(path, schema=layout, header=header)
-    fields = [F.col(f"_c{position}").alias(name) for name, position in positions.items()]
-    return records.select(file_order().alias("row_no"), *fields)
+    """`row_no` and, as text, all fields up to the last one that `positions` names.
+
+    Header names are ignored. So are further fields, and absent fields are null.
+    """
+    names = {position: name for name, position in positions.items()}
+    layout = {names.get(position, f"_c{position}"): "string" for position in range(max(names) + 1)}
+    records = reader(spark, path, multiline).load(path, schema=ddl(layout), header=header)
+    return records.select(file_order().alias("row_no"), "*")
 
 
 def read_by_position(
-    spark: SparkSession,
-    path: str,
-    fields: Mapping[str, str],
-    positions: Mapping[str, int] | None = None,
-    multiline: bool = False,
+    spark: SparkSession, path: str, fields: Mapping[str, str], multiline: bool = False
 ) -> DataFrame:
-    """Typed rows of headed files whose header names are ignored, with `row_no` in file order.
+    """`row_no` and the typed rows of headed files whose fields stand in the order of `fields`."""
+    return typed(read_text_by_position(spark, path, positions_of(fields), True, multiline), fields)
+
 
-    Fields stand in the order of `fields` unless `positions` places them; a field that it does
-    not place is null.
+def typed(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Convert text columns to the types that `fields` declares for them.
+
+    An unreadable number fails the job, but only if its column is used.
     """
-    positions = positions or {name: position for position, name in enumerate(fields)}
-    records = read_text_by_position(spark, path, positions, multiline=multiline)
-    absent = {name: F.lit(None).cast("string") for name in fields if name not in positions}
-    return records.withColumns(absent).select("row_no", *typed(fields))
-
-
-def typed(fields: Mapping[str, str]) -> list[Column]:
-    """Text columns converted to their declared types; an unreadable number fails the job."""
-    return [
-        F.col(name) if kind == "string" else parse_or_fail(F.col(name), kind, name).alias(name)
-        for name, kind in fields.items()
-    ]
+    return rows.withColumns(
+        {
+            name: parse_or_fail(F.col(name), fields[name], name)
+            for name, kind in rows.dtypes
+            if kind == "string" and fields.get(name, kind) != kind
+        }
+    )
 
 
 def file_order() -> Column:

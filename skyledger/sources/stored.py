@@ -115,7 +115,8 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Give each of the distinct `keys` its `rows`, and delete the keys that have none."""
-        found = keys.select(*self.key).join(rows.withColumn("_found", F.lit(True)), self.key, "left")
+        marked = rows.withColumn("_found", F.lit(True))
+        found = keys.select(*self.key).join(marked, self.key, "left")
         self.upsert(found, batch, deleted=F.col("_found").isNull())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:

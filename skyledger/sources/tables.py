@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import TABLE_FIELDS, ddl
@@ -42,3 +43,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as Parquet, replacing earlier output, and return the stored table."""
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_records(spark: SparkSession, records: list[dict], schema: pa.Schema, path: str) -> None:
+    """Store a few records, such as a model's parameters, as a table of one file."""
+    write_table(spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(1), path)

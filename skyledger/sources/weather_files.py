@@ -17,6 +17,7 @@ from skyledger.schemas import (
     PREPARED_FIELDS,
     TABLE_FIELDS,
     ddl,
+    positions_of,
 )
 from skyledger.sources import csv_files
 from skyledger.weather.observations import with_finite
@@ -30,11 +31,18 @@ def read_observations(
     file_format: str = "csv",
     positions: Mapping[str, int] | None = None,
     multiline: bool = False,
+    as_text: bool = False,
 ) -> DataFrame:
-    """Raw observations. `positions` maps column names to CSV fields where a file's layout differs."""
+    """Raw observations.
+
+    `positions` maps column names to CSV fields where a file's layout differs from the usual one.
+    With `as_text`, CSV fields are left unparsed.
+    """
     if _is_parquet(file_format):
         return spark.read.schema(ddl(TABLE_FIELDS["observations"])).parquet(path)
-    return csv_files.read_by_position(spark, path, OBSERVATION_FIELDS, positions, multiline)
+    positions = positions or positions_of(OBSERVATION_FIELDS)
+    records = csv_files.read_text_by_position(spark, path, positions, multiline=multiline)
+    return records if as_text else csv_files.typed(records, OBSERVATION_FIELDS)
 
 
 def read_locations(
@@ -50,8 +58,8 @@ def read_prepared(spark: SparkSession, path: str, file_format: str = "csv") -> D
     """Prepared weather by position. Header lines are skipped wherever they stand, if anywhere."""
     if _is_parquet(file_format):
         return spark.read.parquet(path)
-    positions = {name: position for position, name in enumerate(PREPARED_FIELDS)}
-    return _typed_weather(csv_files.read_text_by_position(spark, path, positions, header=False))
+    positions = positions_of(PREPARED_FIELDS)
+    return _without_headers(csv_files.read_text_by_position(spark, path, positions, header=False))
 
 
 def read_prepared_by_name(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
@@ -59,7 +67,7 @@ def read_prepared_by_name(spark: SparkSession, path: str, file_format: str = "cs
     if _is_parquet(file_format):
         return spark.read.parquet(path)
     records = csv_files.reader(spark, path).load(path, header=True, enforceSchema=False)
-    return _typed_weather(records.withColumn("row_no", csv_files.file_order()))
+    return _without_headers(records.withColumn("row_no", csv_files.file_order()))
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +78,11 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     return csv_files.reader(spark, path).load(path, header=True, inferSchema=True)
 
 
+def parse_weather(rows: DataFrame) -> DataFrame:
+    """Parse those prepared columns that are still text. Blank and non-finite values are null."""
+    return with_finite(csv_files.typed(rows, PREPARED_FIELDS))
+
+
 def write_prepared(
     weather: DataFrame, path: str, file_format: str = "csv", keep_order: bool = True
 ) -> None:
@@ -91,14 +104,12 @@ def write_raw(table: DataFrame, path: str, keep_order: bool = True) -> None:
     csv_files.write_csv((table.orderBy("row_no") if keep_order else table).drop("row_no"), path)
 
 
-def _typed_weather(records: DataFrame) -> DataFrame:
-    fields = {name: kind for name, kind in PREPARED_FIELDS.items() if name in records.columns}
+def _without_headers(records: DataFrame) -> DataFrame:
     # Only a header has this word for a month. Districts may well begin with "district".
     is_data = ~F.col("month").eqNullSafe("month")
     # Header words are blanked too, in case a later filter runs before the one that drops them.
-    blanked = {name: F.when(is_data, F.col(name)) for name in fields}
-    data = records.where(is_data).withColumns(blanked).select("row_no", *csv_files.typed(fields))
-    return with_finite(data)
+    blanked = {name: F.when(is_data, F.col(name)) for name in records.columns if name != "row_no"}
+    return parse_weather(records.where(is_data).withColumns(blanked))
 
 
 def _is_parquet(file_format: str) -> bool:

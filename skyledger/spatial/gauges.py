@@ -6,27 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES
-from skyledger.functions.numbers import clamp
+from skyledger.operators.moments import PART_FIELDS, correlation, merge_moments, segment_moments
 from skyledger.operators.tiles import Tile, apply_to_tiles, place_in_tiles
 from skyledger.weather.locations import sites
 from skyledger.weather.observations import location_days
 
-_PAIR = ["location_a", "location_b"]
-_MOMENTS = (
-    *[f"{figure}_{side}" for figure in ("mean", "low", "high") for side in "ab"],
-    *("product_aa", "product_bb", "product_ab", "apart"),
-)
-_PAIR_YEARS = pa.schema(
-    {
-        **dict.fromkeys(_PAIR, pa.string()),
-        "days": pa.int64(),
-        **dict.fromkeys(_MOMENTS, pa.float64()),
-    }
-)
+_PAIR = {"location_a": pa.string(), "location_b": pa.string()}
+_PAIR_YEARS = pa.schema(_PAIR | PART_FIELDS | {"apart": pa.float64()})
 
 
 def neighbour_correlation(
@@ -40,53 +30,28 @@ def neighbour_correlation(
     readings = location_days(observations, "precipitation_hours").dropna()
     readings = readings.withColumnRenamed("precipitation_hours", "value")
     placed = place_in_tiles(sites(locations).select("location_id", *AXES), reach_km)
-    years = apply_to_tiles(readings, placed, reach_km, _pair_moments, _PAIR_YEARS)
-
-    days, pair = F.col("days"), Window.partitionBy(*_PAIR)
-    for side in "ab":
-        mean = F.col(f"mean_{side}")
-        overall = F.sum(days * mean).over(pair) / F.sum(days).over(pair)
-        years = years.withColumn(f"drift_{side}", mean - overall)
-
-    def product(x: str, y: str) -> Column:
-        """Products of deviations within the years, plus those between the years."""
-        return F.sum(F.col(f"product_{x}{y}") + days * F.col(f"drift_{x}") * F.col(f"drift_{y}"))
-
-    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    pearson = F.try_divide(product("a", "b"), F.sqrt(product("a", "a")) * F.sqrt(product("b", "b")))
-    return (
-        years.groupBy(*_PAIR)
-        .agg(
-            F.sum(days).cast("int").alias("shared_days"),
-            F.when(both_vary, clamp(pearson, -1.0, 1.0)).alias("correlation"),
-            (F.sum("apart") / F.sum(days)).alias("mean_abs_difference"),
-        )
-        .where(F.col("shared_days") >= min_shared_days)
+    years = apply_to_tiles(readings, placed, reach_km, _compare_year, _PAIR_YEARS)
+    pairs = merge_moments(years, list(_PAIR), F.sum("apart").alias("apart"))
+    return pairs.where(F.col("pair_count") >= min_shared_days).select(
+        *_PAIR,
+        F.col("pair_count").cast("int").alias("shared_days"),
+        correlation().alias("correlation"),
+        F.try_divide("apart", "pair_count").alias("mean_abs_difference"),
     )
 
 
-def _pair_moments(tile: Tile) -> Iterator[dict[str, np.ndarray]]:
+def _compare_year(tile: Tile) -> Iterator[dict[str, np.ndarray]]:
     """One year's moments over the shared days of each home and its neighbours with later ids."""
     ids = tile.column("location_id")
-    known = ~np.isnan(tile.values)
     for home, neighbours in tile.neighbourhoods():
         partners = neighbours[ids[neighbours] > ids[[home]]]
-        partners = partners[(known[partners] & known[home]).any(axis=1)]
-        shared = known[partners] & known[home]
-        block = {
-            "location_a": np.repeat(ids[[home]], len(partners)),
-            "location_b": ids[partners],
-            "days": shared.sum(axis=1),
-        }
-        values, deviations = {}, {}
-        for side, rows in (("a", home), ("b", partners)):
-            values[side] = np.where(shared, tile.values[rows], 0)
-            mean = values[side].sum(axis=1) / block["days"]
-            deviations[side] = (values[side] - mean[:, None]) * shared
-            block[f"mean_{side}"] = mean
-            block[f"low_{side}"] = np.where(shared, values[side], np.inf).min(axis=1)
-            block[f"high_{side}"] = np.where(shared, values[side], -np.inf).max(axis=1)
-        for x, y in ("aa", "bb", "ab"):
-            block[f"product_{x}{y}"] = np.einsum("ij,ij->i", deviations[x], deviations[y])
-        block["apart"] = np.abs(values["a"] - values["b"]).sum(axis=1)
-        yield block
+        if len(partners):
+            days = np.flatnonzero(~np.isnan(tile.values[home]))
+            own, theirs = tile.values[home, days], tile.values[np.ix_(partners, days)]
+            starts = np.arange(len(partners)) * len(days)
+            yield {
+                "location_a": np.repeat(ids[[home]], len(partners)),
+                "location_b": ids[partners],
+                "apart": np.nansum(np.abs(theirs - own), axis=1),
+                **segment_moments(np.tile(own, len(partners)), theirs.ravel(), starts),
+            }

@@ -109,7 +109,8 @@ class CorrectionPairs(StreamJob):
         if earlier:
             touched = rows.select(*DAY_KEY).distinct()
             known = self.messages.read_batches(earlier).drop("batch")
-            rows = pin(rows.unionByName(lookup_join(known, touched, DAY_KEY, "message_id", "left_semi")))
+            related = lookup_join(known, touched, DAY_KEY, "message_id", "left_semi")
+            rows = pin(rows.unionByName(related))
         self.pairs.upsert(pair_corrections(rows), batch)
 
     def result(self) -> DataFrame:

@@ -51,7 +51,8 @@ class LatestConditions(StreamJob):
 def _newest(days: DataFrame, *extra: str) -> DataFrame:
     """Each location's row with the latest `obs_date`, of which there must be only one."""
     columns = ["obs_date", "message_id", *MEASURES, *extra]
-    return days.groupBy("location_id").agg(*[F.max_by(name, "obs_date").alias(name) for name in columns])
+    latest = [F.max_by(name, "obs_date").alias(name) for name in columns]
+    return days.groupBy("location_id").agg(*latest)
 
 
 class RecordAlerts(StreamJob):
@@ -71,7 +72,8 @@ class RecordAlerts(StreamJob):
         self.records.create(months.agg(F.max("temperature_2m_max").alias("archived_record")))
 
     def track(self, stream: DataFrame) -> DataFrame:
-        readings = located_rows(reports(stream)).select("message_id", *DAY_KEY, "temperature_2m_max")
+        needed = ["message_id", *DAY_KEY, "temperature_2m_max"]
+        readings = located_rows(reports(stream)).select(*needed)
         return first_deliveries(readings.dropna())
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -127,7 +129,8 @@ class DrySpells(StreamJob):
             return kept.bitwiseOR(F.col(f"now_{name}")).alias(name)
 
         in_force, key = ~F.col("retracted"), self.months.key
-        changes = days.groupBy("location_id", F.trunc("obs_date", "month").alias("month_start")).agg(
+        month_start = F.trunc("obs_date", "month").alias("month_start")
+        changes = days.groupBy("location_id", month_start).agg(
             mask(F.lit(True)).alias("changed"),
             mask(in_force).alias("now_in_force"),
             mask(in_force & (F.col("precipitation_hours") == 0)).alias("now_dry"),

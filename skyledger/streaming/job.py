@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -55,7 +57,7 @@ class StreamJob(ABC):
             self.track(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.path("checkpoint"))
-            .foreachBatch(lambda rows, batch_id: self.store(pin(rows), batch_id + 1))
+            .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
         chosen = self.spark.conf.get(_PROVIDER, None)
@@ -71,6 +73,16 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # A stateful stream runs in a session without adaptive execution. The view hands its batch
+        # over to the job's own session, where joins and file sizes can adapt to the data.
+        view = f"batch_{uuid.uuid4().hex}"
+        pin(rows).createGlobalTempView(view)
+        try:
+            self.store(self.spark.table(f"global_temp.{view}"), batch_id + 1)
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
+
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each distinct message of a stream once, in the micro-batch in which it first arrives.

@@ -28,7 +28,11 @@ class DistrictMonthlyStats(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, locations: DataFrame, min_year: int = FIRST_REPORT_YEAR
+        self,
+        spark: SparkSession,
+        folder: str,
+        locations: DataFrame,
+        min_year: int = FIRST_REPORT_YEAR,
     ):
         super().__init__(spark, folder)
         self.locations = locations
@@ -126,7 +130,8 @@ class WeeklyMaxima(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         matched = with_district(rows, self.locations, "message_id")
         matched = matched.withColumn("week_start", week_start("obs_date"))
-        deadline = (F.unix_date("week_start") + self.deadline_days).cast("bigint") * _SECONDS_PER_DAY
+        closing_day = F.unix_date("week_start") + self.deadline_days
+        deadline = closing_day.cast("bigint") * _SECONDS_PER_DAY
         is_late = F.unix_seconds("sent_at") >= deadline
         self.late.append(matched.where(is_late), batch)
         arrived = matched.groupBy(*self.weeks.key).agg(

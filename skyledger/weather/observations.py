@@ -34,7 +34,8 @@ def with_values_at_least_zero(rows: DataFrame, *names: str) -> DataFrame:
 def monthly_rows(rows: DataFrame) -> DataFrame:
     """Rows whose `date` gives a `year` and a `month`, real or not, with finite measures."""
     parsed = with_computed(rows, "_period", dates.year_month(F.col("date")))
-    return with_finite(parsed.where(F.col("_period").isNotNull()).select(*rows.columns, "_period.*"))
+    known = parsed.where(F.col("_period").isNotNull())
+    return with_finite(known.select(*rows.columns, "_period.*"))
 
 
 def dated_rows(rows: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def last_per_day(located: DataFrame, *columns: str) -> DataFrame:
     """`location_days` for rows whose dates are parsed already."""
     # `row_no` is unique, so every `max_by` picks the same row. Unlike one maximum over a struct,
     # separate primitive buffers keep this a hash aggregation.
-    return located.groupBy(*DAY_KEY).agg(*[F.max_by(name, "row_no").alias(name) for name in columns])
+    last = [F.max_by(name, "row_no").alias(name) for name in columns]
+    return located.groupBy(*DAY_KEY).agg(*last)
 
 
 def monthly_temperatures(observations: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> DataFrame:

@@ -46,7 +46,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], tolerance=1
     """The same rows in any order, with floating-point values equal within a tolerance."""
     found, wanted = sorted(tuples(actual), key=_order), sorted(expected, key=_order)
     for left, right in zip(found, wanted):
-        same = len(left) == len(right) and all(_equal(*pair, tolerance) for pair in zip(left, right))
+        same = all(_equal(*pair, tolerance) for pair in zip(left, right, strict=True))
         assert same, f"{left} != {right} ({len(found)} rows, {len(wanted)} expected)"
     assert len(found) == len(wanted)
 
@@ -71,5 +71,6 @@ def _order(row: tuple) -> tuple:
 
 def _equal(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
