@@ -14,6 +14,7 @@ from skyledger import catalog
 from skyledger.plans import full_run, prepare, reports, warehouse
 from skyledger.session import get_session
 from skyledger.sources.csv_files import write_csv
+from skyledger.sources.deliveries import collect_lines
 from skyledger.sources.tables import write_table
 from skyledger.sources.weather_files import FORMATS
 
@@ -57,6 +58,7 @@ COMMANDS = {
     "weekly-max-calendar": reports.weekly_max_calendar,
     "all-reports": full_run.all_reports,
     "warehouse": warehouse.load_warehouse,
+    "collect-lines": collect_lines,
     "query": run_query,
 }
 

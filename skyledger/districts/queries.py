@@ -64,3 +64,8 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_evapotranspiration_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the rain, sunshine and wind of the tenth of days that lose the least water."""
     return relationships.low_evapotranspiration_conditions(*read_network(spark, data_dir))
+
+
+def district_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each district's wind comes from and how strong it is from each side."""
+    return summaries.wind_rose(*read_network(spark, data_dir))

@@ -135,3 +135,12 @@ SELECT district, month, threshold, count(*) AS low_rows,
 FROM usable JOIN thresholds USING (district, month)
 WHERE evapotranspiration <= threshold GROUP BY ALL
 """
+
+DISTRICT_WIND_ROSE = f"""{WITH_TABLES}
+SELECT district,
+       ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][(wind_direction + 22) // 45 + 1] AS sector,
+       count(*) AS row_count, avg(wind_speed_max) AS mean_wind_speed,
+       max(wind_gusts_max) AS max_gust,
+       count(*) / sum(count(*)) OVER (PARTITION BY district) * 100 AS percentage
+FROM dated_weather WHERE wind_direction BETWEEN 0 AND 360 AND wind_speed_max >= 0 GROUP BY 1, 2
+"""

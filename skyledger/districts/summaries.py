@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import SECONDS_PER_HOUR, percentage
@@ -14,6 +14,7 @@ from skyledger.weather.observations import dated_rows
 from skyledger.weather.prepared import FIRST_REPORT_YEAR, location_partials, summarise_districts
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 
 def radiation_exceedance(
@@ -105,3 +106,24 @@ def dashboard_cube(observations: DataFrame, locations: DataFrame) -> DataFrame:
         F.count_distinct("location_id").alias("location_count"),
         *figures.merged_columns(measures),
     )
+
+
+def wind_rose(observations: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per district and compass sector: how often the wind comes from there, and how hard.
+
+    Rows need a direction from 0 to 360 degrees and a speed that is not negative.
+    """
+    direction = F.col("wind_direction")
+    sector = F.floor(direction / 360 * len(COMPASS) + 0.5) % len(COMPASS)
+    usable = direction.between(0, 360) & (F.col("wind_speed_max") >= 0)
+    rows = dated_rows(observations).where(usable)
+    sectors = summarise_districts(
+        rows.withColumn("sector", F.get(F.lit(list(COMPASS)), sector.cast("int"))),
+        locations,
+        ["district", "sector"],
+        row_count=figures.row_count(),
+        mean_wind_speed=figures.mean("wind_speed_max"),
+        max_gust=figures.highest("wind_gusts_max"),
+    )
+    all_rows = F.sum("row_count").over(Window.partitionBy("district"))
+    return sectors.withColumn("percentage", percentage("row_count", all_rows))

@@ -14,9 +14,8 @@ from skyledger.sources.workspace import pin
 from skyledger.weather.feed import last_messages
 from skyledger.weather.locations import districts
 from skyledger.weather.observations import DAY_KEY, last_per_day, located_rows, with_calendar
-from skyledger.weather.prepared import FIRST_REPORT_YEAR, summarise_districts
+from skyledger.weather.prepared import DISTRICT_MONTH, FIRST_REPORT_YEAR, summarise_districts
 
-MONTH_KEY = ["district", "year", "month"]
 STATS_MEASURES = ("precipitation_hours", "temperature_2m_mean")
 STATS_FIELDS = {
     "district": "string",
@@ -43,7 +42,8 @@ class DistrictMonths:
     """Statistics over the location-days of each district and month, from `min_year` on."""
 
     def __init__(self, spark: SparkSession, path: str, min_year: int = FIRST_REPORT_YEAR):
-        self.table = KeyedTable(spark, path, {**STATS_FIELDS, "refreshed": "boolean"}, MONTH_KEY)
+        fields = {**STATS_FIELDS, "refreshed": "boolean"}
+        self.table = KeyedTable(spark, path, fields, DISTRICT_MONTH)
         self.min_year = min_year
 
     def read(self) -> DataFrame:
@@ -70,7 +70,7 @@ class DistrictMonths:
         news = feed if since is None else feed.where(F.col("sent_at") >= since)
         members = districts(locations)
         mentioned = self._recent(news).select(*_LOCATION_MONTH).distinct()
-        touched = pin(mentioned.join(members, "location_id").select(*MONTH_KEY).distinct())
+        touched = pin(mentioned.join(members, "location_id").select(*DISTRICT_MONTH).distinct())
         needed = lookup_join(members, touched, ["district"], "location_id")
         needed = pin(needed.select(*_LOCATION_MONTH))
 
@@ -90,5 +90,5 @@ class DistrictMonths:
 
 
 def _stats(days: DataFrame, locations: DataFrame, refreshed: bool) -> DataFrame:
-    stats = summarise_districts(with_calendar(days), locations, MONTH_KEY, **stats_figures())
+    stats = summarise_districts(with_calendar(days), locations, DISTRICT_MONTH, **stats_figures())
     return stats.withColumn("refreshed", F.lit(refreshed))

@@ -14,12 +14,15 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 # Bounds on the salting plan, which is broadcast. Keys beyond them are joined all the same.
-_MAX_SALTED_KEYS = 100_000
+_MAX_SALTED_KEYS = 10_000
 _MAX_SHARDS = 100_000
 
 # Shards reach tasks by hash, so some collide. Making them small evens that out.
 _SHARDS_PER_TASK = 8
 
+# A key that just fills one task shows up about this often in the sample that finds crowded keys.
+_SIGHTINGS_PER_TASK = 500
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of flat columns, in one Spark job, against the session's broadcast limit."""
@@ -58,21 +61,39 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows more than once")
-    capacity = settings.rows_per_task(rows.sparkSession)
-    key = F.xxhash64(*on)
-    crowded = (
-        rows.groupBy(key.alias("_key"))
-        .agg(F.ceil(F.count("*") / capacity).alias("_needed"))
-        .where(F.col("_needed") > 1)
-        .orderBy(F.desc("_needed"), "_key")
-        .limit(_MAX_SALTED_KEYS)
-    )
-    shards = F.least(F.coalesce(F.col("_needed") * _SHARDS_PER_TASK, F.lit(1)), F.lit(_MAX_SHARDS))
+    key = F.xxhash64(*on).alias("_key")
+    plan = _salting_plan(rows.select(key))
+    if plan is None:
+        return rows.join(lookup.hint("merge"), list(on), how)
+    shards = F.coalesce("_shards", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key).join(F.broadcast(crowded), "_key", "left")
+        marked = side.select("*", key).join(F.broadcast(plan), "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), shards))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _salting_plan(keys: DataFrame) -> DataFrame | None:
+    """The number of shards for each key that outgrows one task; None if no key does.
+
+    The counts are estimates. They only steer how the work is spread, never which rows match.
+    """
+    spark = keys.sparkSession
+    capacity = settings.rows_per_task(spark)
+    fraction = min(_SIGHTINGS_PER_TASK / capacity, 1.0)
+    tasks = F.col("count") / (capacity * fraction)
+    shards = F.least(F.ceil(tasks * _SHARDS_PER_TASK), F.lit(_MAX_SHARDS)).alias("_shards")
+    crowded = (
+        keys.sample(fraction, seed=0)
+        .groupBy("_key")
+        .count()
+        .where(tasks > 1)
+        .orderBy(F.desc("count"))
+        .limit(_MAX_SALTED_KEYS)
+        .select("_key", shards)
+        .toArrow()
+    )
+    return spark.createDataFrame(crowded) if crowded.num_rows else None

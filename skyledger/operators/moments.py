@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from skyledger import settings
-from skyledger.functions.numbers import clamp
+from skyledger.functions.numbers import clamp, finite
 from skyledger.operators.batches import chunks
 
 # The columns that `segment_moments` gives and `merge_moments` takes.
@@ -99,7 +99,7 @@ def merge_moments(parts: DataFrame, by: Sequence[str], *others: Column) -> DataF
 def correlation() -> Column:
     """Pearson's correlation from merged moments; null where either side is constant."""
     spread = F.sqrt("variance_a") * F.sqrt("variance_b")
-    return clamp(F.try_divide("covariance", spread), -1.0, 1.0)
+    return clamp(F.try_divide(finite("covariance"), finite(spread)), -1.0, 1.0)
 
 
 @dataclass

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.quality import continuity, profile, validation
-from skyledger.sources.tables import read_network, read_table
+from skyledger.quality import continuity, metadata, profile, repair, validation
+from skyledger.sources.tables import read_network, read_table, write_table
 from skyledger.sources.workspace import output_folder
 from skyledger.weather.locations import location_history
 
@@ -53,3 +53,14 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate daily mean temperatures across holes of up to a week."""
     return continuity.fill_temperature_gaps(read_table(spark, data_dir, "observations"))
+
+
+def observation_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the observations with misspelt ids, dates and units mended, and list every change."""
+    repaired = repair.repair(*read_network(spark, data_dir))
+    return repair.repair_log(write_table(repaired, output_folder(spark, output, "repaired")))
+
+
+def location_metadata_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List faults in names, positions and clocks that make other jobs drop or split locations."""
+    return metadata.metadata_problems(read_table(spark, data_dir, "locations"))

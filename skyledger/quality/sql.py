@@ -1,6 +1,6 @@
 """The data quality reports as plain DuckDB SQL, for tests to compare with."""
 
-from skyledger.weather.sql import MEASURE_LIST, WITH_TABLES
+from skyledger.weather.sql import MEASURE_LIST, WITH_TABLES, real_date
 
 LOCATION_LOOKUP = f"""{WITH_TABLES}
 SELECT c.location_id, c.city_name, c.latitude, c.longitude, c.elevation, count(*) AS listings,
@@ -104,3 +104,60 @@ SELECT location_id, obs_date + step AS obs_date, hole_days,
        (opening * (hole_days + 1 - step) + closing * step) / (hole_days + 1) AS filled_temperature
 FROM steps
 """
+
+OBSERVATION_REPAIR = rf"""{WITH_TABLES},
+respelt AS (
+    SELECT *,
+           regexp_replace(regexp_replace(trim(location_id, ' '), '\.0$', ''), '^0+([0-9])', '\1')
+               AS tidy_id,
+           CASE WHEN date LIKE '____-__-__' THEN concat_ws('/', date[6:7], date[9:10], date[1:4])
+                ELSE regexp_replace(regexp_replace(date, ' [0-9:]+$', ''),
+                                    '^(1[3-9]|2[0-9]|3[01])/([0-9]+)', '\2/\1') END AS tidy_date,
+           least(temperature_2m_min, temperature_2m_max) AS low,
+           greatest(temperature_2m_min, temperature_2m_max) AS high,
+           round((temperature_2m_mean - 32) * 5 / 9, 2) AS celsius
+    FROM readings
+)
+SELECT row_no, 'location_id' AS column_name, location_id AS old_value, tidy_id AS new_value
+FROM respelt ANTI JOIN locations USING (location_id)
+WHERE tidy_id IN (SELECT location_id FROM locations)
+UNION ALL
+SELECT row_no, 'date', date, tidy_date
+FROM respelt WHERE obs_date IS NULL AND {real_date("tidy_date")} IS NOT NULL
+UNION ALL
+SELECT row_no, unnest(['temperature_2m_min', 'temperature_2m_max']),
+       unnest([high, low])::VARCHAR, unnest([low, high])::VARCHAR
+FROM respelt WHERE temperature_2m_min > temperature_2m_max
+UNION ALL
+SELECT row_no, 'temperature_2m_mean', temperature_2m_mean::VARCHAR, celsius::VARCHAR
+FROM respelt
+WHERE temperature_2m_min + temperature_2m_max IS NOT NULL
+  AND temperature_2m_mean > high AND celsius BETWEEN low AND high
+UNION ALL
+SELECT row_no, measure, '-1.0', NULL
+FROM readings UNPIVOT (amount FOR measure IN (
+    evapotranspiration, shortwave_radiation, sunshine_duration, wind_speed_max))
+WHERE amount = -1
+"""
+
+LOCATION_METADATA_AUDIT = f"""{WITH_TABLES},
+tested AS (
+    SELECT location_id, city_name IS NULL AS no_name, elevation IS NULL AS no_elevation,
+           abs(latitude) > 90 AND abs(latitude) <= 180 AND abs(longitude) <= 90 AS swapped_position,
+           swapped_position IS NOT TRUE AND location_id NOT IN (SELECT location_id FROM sites)
+               AS no_position
+    FROM current_locations
+)
+SELECT location_id, problem
+FROM (UNPIVOT tested ON COLUMNS(* EXCLUDE location_id) INTO NAME problem VALUE holds) WHERE holds
+UNION
+SELECT location_id, 'clock_mismatch' FROM sites s JOIN current_locations USING (location_id)
+WHERE cos(radians(utc_offset_seconds / 240 - s.longitude)) < cos(radians(4 * 15))
+UNION
+SELECT a.location_id, 'name_variant' FROM districts a JOIN districts b
+  ON lower(trim(a.district, ' ')) = lower(trim(b.district, ' ')) AND a.district <> b.district
+UNION
+SELECT a.location_id, 'shared_position' FROM sites a JOIN sites b USING (latitude)
+WHERE a.location_id <> b.location_id
+  AND (abs(latitude) = 90 OR abs(a.longitude - b.longitude) IN (0, 360))
+"""

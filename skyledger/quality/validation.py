@@ -16,7 +16,8 @@ from skyledger.weather.locations import current_locations
 COLDEST, HOTTEST = -90, 60
 HOURS_PER_DAY = 24
 
-_AMOUNTS = ("evapotranspiration", "shortwave_radiation", "sunshine_duration", "wind_speed_max")
+# Measures that cannot be negative.
+AMOUNTS = ("evapotranspiration", "shortwave_radiation", "sunshine_duration", "wind_speed_max")
 
 
 def rules() -> dict[str, Column]:
@@ -31,7 +32,7 @@ def rules() -> dict[str, Column]:
         | (F.greatest(low, mean, high) > HOTTEST),
         "temperature_order": (low > mean) | (mean > high) | (low > high),
         "hours_range": ~measures["precipitation_hours"].between(0, HOURS_PER_DAY),
-        "negative_measure": F.least(*[measures[name] for name in _AMOUNTS]) < 0,
+        "negative_measure": F.least(*[measures[name] for name in AMOUNTS]) < 0,
         "sunshine_over_daylight": measures["sunshine_duration"] > finite("daylight_duration"),
     }
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.reports import precipitation, ranking, temperature
 from skyledger.sources.tables import read_network
-from skyledger.weather.prepared import prepare_weather
 
 
 def district_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give precipitation hours and mean temperature per district and month, writing no files."""
-    return precipitation.district_monthly_stats(prepare_weather(*read_network(spark, data_dir)))
+    return precipitation.district_monthly_stats_from_raw(*read_network(spark, data_dir))
 
 
 def monthly_network_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Both slow down the building of plans, and neither is of use to a batch job with one user.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that apply only where neither the cluster nor the caller has chosen a value.

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import lookup_join
 from skyledger.schemas import ddl
 from skyledger.sources import files
 
@@ -80,6 +80,7 @@ class KeyedTable:
         key: Sequence[str],
         snapshot_every: int = 32,
     ):
+        self.fields = dict(fields)
         self.key = list(key)
         self.snapshot_every = snapshot_every
         stored = {**fields, DELETED: "boolean"}
@@ -131,16 +132,15 @@ class KeyedTable:
         snapshot, changes = self._current()
         base = self._snapshots.read_batches(snapshot)
         changed = self._changes.read_batches(changes)
-        columns = list(self._changes.fields)
         if matching is not None and (snapshot or changes):
-            wanted = broadcast_if_small(matching)
-            base = base.join(wanted, matching.columns, "left_semi")
-            changed = changed.join(wanted, matching.columns, "left_semi")
-        kept = base.join(changed.select(*self.key), self.key, "left_anti")
-        if len(changes) > 1:
-            newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-            changed = changed.withColumn("_age", newest).where(F.col("_age") == 1)
-        return kept.select(*columns).union(changed.select(*columns))
+            versions = base.union(changed).withColumn("_spread", F.xxhash64(*self.key))
+            versions = lookup_join(versions, matching, matching.columns, "_spread", "left_semi")
+            current = self._newest(versions, snapshot + changes)
+        else:
+            # The snapshot, by far the larger part, need not be shuffled if the changes are few.
+            unchanged = base.join(changed.select(*self.key), self.key, "left_anti")
+            current = unchanged.unionByName(self._newest(changed, changes))
+        return current.select(*self._changes.fields)
 
     def compact(self) -> None:
         """Fold the changes so far into a new snapshot, after which reading is a plain scan."""
@@ -154,6 +154,12 @@ class KeyedTable:
         folded = [batch for batch in self._changes.batches() if batch <= max(snapshots, default=-1)]
         return [*map(self._snapshots.folder, snapshots[:-1]), *map(self._changes.folder, folded)]
 
+    def _newest(self, versions: DataFrame, batches: list[int]) -> DataFrame:
+        if len(batches) < 2:
+            return versions
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
     def _current(self) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches()[-1:]
         return snapshot, self._changes.batches(after=max(snapshot, default=-1))

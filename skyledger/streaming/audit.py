@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.asof import asof_join
 from skyledger.operators.joins import lookup_join
-from skyledger.sources.stored import AppendTable, KeyedTable
+from skyledger.sources.stored import KeyedTable
 from skyledger.sources.workspace import pin
 from skyledger.streaming.job import StreamJob, first_deliveries
 from skyledger.weather.feed import CORRECTION, REPORT, reports
@@ -75,7 +75,8 @@ class CorrectionPairs(StreamJob):
     """Each correction with the report that it amends, in `pairs`.
 
     Reports and corrections are kept in `messages`, since a report that arrives late may displace
-    the one that a correction was first paired with.
+    the one that a correction was first paired with. A second delivery replaces the first there,
+    so the stream needs no state of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -96,22 +97,17 @@ class CorrectionPairs(StreamJob):
             "reported_temperature": "double",
             "corrected_temperature": "double",
         }
-        self.messages = AppendTable(spark, self.path("messages"), message)
+        self.messages = KeyedTable(spark, self.path("messages"), message, ["message_id"])
         self.pairs = KeyedTable(spark, self.path("pairs"), pair, ["correction_id"])
 
     def track(self, stream: DataFrame) -> DataFrame:
         relevant = located_rows(stream.where(F.col("kind").isin(REPORT, CORRECTION)))
-        return first_deliveries(relevant.select(*self.messages.fields))
+        return relevant.select(*self.messages.fields)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.messages.append(rows, batch)
-        earlier = [number for number in self.messages.batches() if number < batch]
-        if earlier:
-            touched = rows.select(*DAY_KEY).distinct()
-            known = self.messages.read_batches(earlier).drop("batch")
-            related = lookup_join(known, touched, DAY_KEY, "message_id", "left_semi")
-            rows = pin(rows.unionByName(related))
-        self.pairs.upsert(pair_corrections(rows), batch)
+        self.messages.upsert(rows.distinct(), batch)
+        related = pin(self.messages.read(matching=rows.select(*DAY_KEY).distinct()))
+        self.pairs.upsert(pair_corrections(related), batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -121,6 +117,8 @@ def pair_corrections(messages: DataFrame) -> DataFrame:
     """Pair each of some distinct corrections with its day's last report sent at or before it."""
     corrections = messages.where(F.col("kind") == CORRECTION)
     reported = reports(messages).select(*DAY_KEY, "sent_at", "message_id", "temperature_2m_mean")
+    corrected_days = corrections.select(*DAY_KEY).distinct()
+    reported = lookup_join(reported, corrected_days, DAY_KEY, "message_id", "left_semi")
     delay = F.unix_micros("sent_at") - F.unix_micros("event.sent_at")
     return asof_join(corrections, reported, DAY_KEY, "sent_at", "message_id").select(
         F.col("message_id").alias("correction_id"),

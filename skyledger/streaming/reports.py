@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import week_start
 from skyledger.functions.numbers import percentage
-from skyledger.ingest.district_months import MONTH_KEY, STATS_FIELDS, STATS_MEASURES, stats_figures
+from skyledger.ingest.district_months import STATS_FIELDS, STATS_MEASURES, stats_figures
 from skyledger.operators import figures
 from skyledger.reports.radiation import exceeds
 from skyledger.sources.stored import AppendTable, KeyedTable
@@ -15,7 +15,12 @@ from skyledger.streaming.job import StreamJob, first_deliveries
 from skyledger.streaming.totals import accumulate
 from skyledger.weather.feed import last_messages, reports
 from skyledger.weather.observations import DAY_KEY, dated_rows, monthly_rows, with_calendar
-from skyledger.weather.prepared import FIRST_REPORT_YEAR, summarise_districts, with_district
+from skyledger.weather.prepared import (
+    DISTRICT_MONTH,
+    FIRST_REPORT_YEAR,
+    summarise_districts,
+    with_district,
+)
 
 _SECONDS_PER_DAY = 86_400
 
@@ -40,11 +45,11 @@ class DistrictMonthlyStats(StreamJob):
         fields = {
             "location_id": "string",
             "obs_date": "date",
-            **{name: STATS_FIELDS[name] for name in MONTH_KEY},
+            **{name: STATS_FIELDS[name] for name in DISTRICT_MONTH},
             **dict.fromkeys(STATS_MEASURES, "double"),
         }
         self.days = KeyedTable(spark, self.path("days"), fields, DAY_KEY)
-        self.stats = KeyedTable(spark, self.path("stats"), STATS_FIELDS, MONTH_KEY)
+        self.stats = KeyedTable(spark, self.path("stats"), STATS_FIELDS, DISTRICT_MONTH)
 
     def track(self, stream: DataFrame) -> DataFrame:
         return last_messages(stream, STATS_MEASURES).where(F.year("obs_date") >= self.min_year)
@@ -52,8 +57,9 @@ class DistrictMonthlyStats(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         changed = with_district(with_calendar(rows), self.locations, "obs_date")
         self.days.upsert(changed, batch, deleted=F.col("retracted"))
-        touched = changed.select(*MONTH_KEY).distinct()
-        stats = figures.summarise(self.days.read(matching=touched), MONTH_KEY, **stats_figures())
+        touched = changed.select(*DISTRICT_MONTH).distinct()
+        days = self.days.read(matching=touched)
+        stats = figures.summarise(days, DISTRICT_MONTH, **stats_figures())
         self.stats.replace(touched, stats, batch)
 
     def result(self) -> DataFrame:

@@ -17,6 +17,8 @@ from skyledger.weather.observations import monthly_rows
 # The first year that the district reports and the recent extract cover.
 FIRST_REPORT_YEAR = 2015
 
+DISTRICT_MONTH = ["district", "year", "month"]
+
 
 def with_district(rows: DataFrame, locations: DataFrame, spread_by: str = "row_no") -> DataFrame:
     """Add `district` to each row. Rows of unlisted or unnamed locations drop out."""

@@ -69,6 +69,7 @@ def locations() -> list[dict]:
             "latitude": latitude,
             "longitude": longitude,
             "elevation": None if location_id == "9" else chance.choice([0, 0, -20, 200, 2000]),
+            "utc_offset_seconds": chance.choice([None, -36_000, 43_200]),
             "city_name": name,
         }
         for location_id, (latitude, longitude, name) in SITES.items()
@@ -169,8 +170,11 @@ def _reading(chance: random.Random) -> dict:
         "sunshine_duration": chance.choice([0.0, 43_200.0, chance.uniform(0, 50_000)]),
         "daylight_duration": 43_200.0,
         "wind_speed_max": chance.choice([30.0, 29.999999, chance.uniform(0, 60)]),
+        "wind_direction": chance.choice([None, -1, 0, 22, 23, 180, 337, 338, 360, 361]),
         "remark": chance.choice([None] * 20 + ['a "note", on\ntwo lines', ""]),
     }
+    if chance.random() < 0.01:
+        values["temperature_2m_mean"] = round(mean * 1.8 + 32, 1)
     for name in [*MEASURES, "precipitation_sum", "temperature_2m_min", "daylight_duration"]:
         if chance.random() < 0.02:
             values[name] = chance.choice([None, math.nan, math.inf, -math.inf])

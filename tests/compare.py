@@ -66,7 +66,8 @@ def _order(row: tuple) -> tuple:
     """Sorts by the exact values first, so that rounding noise cannot change the pairing of rows."""
     exact = [str(value) for value in row if not isinstance(value, float | None)]
     rough = [f"{value + 1 / 7:.7g}" if isinstance(value, float) else str(value) for value in row]
-    return exact, rough
+    fine = [value for value in row if isinstance(value, float) and not math.isnan(value)]
+    return exact, rough, fine
 
 
 def _equal(left, right, tolerance: float) -> bool:

@@ -1,7 +1,7 @@
 """Stored tables and the merges and loads that fill them."""
 
 import math
-from datetime import date
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skyledger import settings
 from skyledger.errors import RejectedInput
 from skyledger.ingest import partners, uploads
 from skyledger.ingest.daily import DailyTable
@@ -18,6 +19,7 @@ from skyledger.ingest.sql import OBSERVATION_UPSERT
 from skyledger.quality.validation import split_observations
 from skyledger.sources import workspace
 from skyledger.sources.csv_files import write_csv_and_reopen
+from skyledger.sources.deliveries import collect_lines
 from skyledger.sources.stored import AppendTable, KeyedTable
 from skyledger.sources.tables import read_network, read_table
 from tests import awkward, build
@@ -134,6 +136,19 @@ def test_a_refresh_writes_only_touched_months_and_deletes_emptied_ones(spark, tm
         assert_rows(changes.select("month"), written)
 
 
+def test_delivered_files_become_numbered_lines_however_they_are_split(spark, tmp_path):
+    deliveries = {"z first+1.csv": ["head\r", "", *map(str, range(40))], "later.csv": ["only"]}
+    (tmp_path / "in").mkdir()
+    expected = []
+    for file_id, (name, lines) in enumerate(deliveries.items(), 7):
+        (tmp_path / "in" / name).write_bytes("\n".join(lines).encode())
+        os.utime(tmp_path / "in" / name, (file_id, file_id))
+        expected += [(file_id, name, line_no, line) for line_no, line in enumerate(lines, 1)]
+    with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": "20"}):
+        table = collect_lines(spark, f"{tmp_path}/in", f"{tmp_path}/out", first_file_id=7)
+    assert_rows(table, expected)
+
+
 def test_every_uploaded_line_after_the_first_is_kept_or_quarantined(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "upload_lines")
     for _ in range(2):
