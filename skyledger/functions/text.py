@@ -32,14 +32,17 @@ def is_well_quoted(line: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV record of any width, unquoted and untrimmed.
+    """The fields of one CSV record of any width, as they were written. See `unquote`."""
+    field_and_comma = F.lit(f"({_QUOTED_FIELD}|[^,]*+),")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), field_and_comma)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
-    A field whose quoting is broken is kept as it was written.
-    """
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inner).otherwise(field)
+def unquote(field: Column) -> Column:
+    """A CSV field's text. One whose quoting is broken is kept as it was written.
 
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
-    return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, ","))
+    Apply this to single fields; mapping it over an array would leave generated code.
+    """
+    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED_FIELD}\z")
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(is_quoted, inner).otherwise(field)

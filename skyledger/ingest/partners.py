@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.errors import RejectedInput
 from skyledger.functions.numbers import all_blank_or_plain_decimal, finite, is_plain_decimal
-from skyledger.functions.text import csv_fields, is_well_quoted
+from skyledger.functions.text import csv_fields, is_well_quoted, unquote
 from skyledger.operators.columns import with_computed
 from skyledger.schemas import MEASURES, PREPARED_FIELDS, positions_of
 from skyledger.sources import files
@@ -26,13 +26,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.slice("fields", 1, 3) == F.lit(["district", "year", "month"]), "header")
         .when(~is_well_quoted(F.col("line")), "bad_quoting")
-        .when(F.size("fields") != len(PREPARED_FIELDS), "wrong_field_count")
+        .when(F.size("written") != len(PREPARED_FIELDS), "wrong_field_count")
         .when(_field("district") == "", "no_district")
         .when(~period.rlike(r"\A[0-9]{1,9},[0-9]{1,9}\z"), "bad_year_or_month")
         .when(~all_blank_or_plain_decimal([_field(name) for name in MEASURES]), "bad_number")
         .otherwise("good")
     )
-    parsed = with_computed(lines, "fields", csv_fields(F.col("line")))
+    fields = [unquote(F.get("written", position)) for position in _POSITIONS.values()]
+    parsed = with_computed(lines, "written", csv_fields(F.col("line")))
+    parsed = with_computed(parsed, "fields", F.array(*fields))
     return with_computed(parsed, "verdict", verdict)
 
 
@@ -74,7 +76,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
     def cells(rows: DataFrame, name: str) -> DataFrame:
         numbered = F.posexplode(csv_fields(F.col("line"))).alias("field_no", name)
-        return rows.select("file_id", numbered)
+        return rows.select("file_id", numbered).withColumn(name, unquote(F.col(name)))
 
     is_first, value = F.col("line_no") == 1, F.col("value")
     evidence = (

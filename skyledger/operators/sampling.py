@@ -35,9 +35,12 @@ def stratified_sample(
         .select(stratum, "_bin", "row_count", still_wanted.alias("_quota"))
         .where(F.col("_quota") > 0)
     )
+    # Unlike the join, this filter reaches the scan, and so spares most rows any earlier shuffle.
+    last_bin = quotas.agg(F.max("_bin")).first()[0]
     turn = F.row_number().over(Window.partitionBy(stratum, "_bin").orderBy("_lot", key))
     return (
-        lots.join(broadcast_if_small(quotas), [stratum, "_bin"])
+        lots.where(F.col("_bin") <= F.lit(last_bin))
+        .join(broadcast_if_small(quotas), [stratum, "_bin"])
         .withColumn("_turn", turn)
         .where(F.col("_turn") <= F.col("_quota"))
         .select(*rows.columns, "row_count")

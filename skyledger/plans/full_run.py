@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from skyledger.sources.csv_files import read_by_position
 
 log = logging.getLogger(__name__)
 
-STAGES = ("prepared", "district_stats", "peak_month", "radiation_share", "weekly_max")
+REPORTS = ("district_stats", "peak_month", "radiation_share", "weekly_max")
+STAGES = ("prepared", *REPORTS)
 
 _FINISHED = "_finished"
 
@@ -54,13 +57,21 @@ def all_reports(
         "radiation_share": report(reports.radiation_share, preview=False),
         "weekly_max": report(reports.weekly_max_positional, preview=False),
     }
-    for stage in STAGES:
+
+    def run(stage: str) -> None:
         if stage in finished:
             log.info("Skipping finished stage %s", stage)
-            continue
+            return
         log.info("Running stage %s", stage)
         jobs[stage](files.join(output_path, stage))
         files.touch(spark, files.join(output_path, _FINISHED, f"{stage}.{inputs}"))
+
+    run("prepared")
+    # Side by side, one report's scan keeps the cluster busy during another's small last steps.
+    with ThreadPoolExecutor(len(REPORTS)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run), stage) for stage in REPORTS]
+    for outcome in running:
+        outcome.result()
     return read_figures(spark, output_path)
 
 

@@ -29,7 +29,8 @@ class DistrictMonthlyStats(StreamJob):
     """District-month `stats` over the days in force, which are kept in `days`.
 
     Touched months are recomputed from their days. Subtracting old readings instead would let
-    rounding errors pile up.
+    rounding errors pile up. Days are stored with their district, so after renaming a location,
+    start the job afresh in a new folder.
     """
 
     def __init__(

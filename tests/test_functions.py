@@ -114,7 +114,8 @@ def test_csv_fields_undo_a_standard_writer(spark, records):
     written = io.StringIO()
     csv.writer(written, lineterminator="\n").writerows(records)
     lines = written.getvalue().splitlines()
-    assert evaluate(spark, text.csv_fields, lines) == records
+    fields = evaluate(spark, lambda line: F.transform(text.csv_fields(line), text.unquote), lines)
+    assert fields == records
     assert all(evaluate(spark, text.is_well_quoted, lines))
 
 
