@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from skyledger import catalog
+from skyledger.errors import RejectedInput
 from skyledger.plans import full_run, prepare, reports, warehouse
 from skyledger.session import get_session
 from skyledger.sources.csv_files import write_csv
@@ -73,7 +74,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    COMMANDS[command](get_session(f"skyledger {command}"), **options)
+    try:
+        COMMANDS[command](get_session(f"skyledger {command}"), **options)
+    except (FileExistsError, FileNotFoundError, RejectedInput) as problem:
+        raise SystemExit(str(problem)) from problem
 
 
 def _parser() -> argparse.ArgumentParser:

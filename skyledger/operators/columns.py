@@ -1,10 +1,17 @@
-"""Derived columns that are expensive enough to be worth computing only once."""
+"""Ways of adding and cleaning columns that `withColumn` alone does not cover."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import finite
+
+
+def with_finite(rows: DataFrame) -> DataFrame:
+    """Turn NaN and infinite values of every floating-point column into null."""
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for a costly value that later steps filter on.

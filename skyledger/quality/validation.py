@@ -56,7 +56,8 @@ def split_observations(
     """
     outcome = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
     checked = check_observations(observations, locations).withColumn("outcome", outcome)
-    checked.write.partitionBy("outcome").parquet(output_path, mode="overwrite")
+    writer = checked.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
+    writer.parquet(output_path, mode="overwrite")
     stored = observations.sparkSession.read.schema(checked.schema).parquet(output_path)
     is_clean = F.col("outcome") == "clean"
     return (

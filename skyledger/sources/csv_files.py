@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import settings
 from skyledger.functions.numbers import parse_or_fail
 from skyledger.schemas import ddl, positions_of
 from skyledger.sources import files
@@ -23,8 +24,11 @@ _LINE_BREAK_MARKER = "_LINE_BREAKS"
 
 _RECORDS_PER_FILE = 4_000_000
 
+# Spark pads part numbers to five digits, so any more parts would not sort by name.
+_MAX_ORDERED_PARTS = 100_000
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files that reads back with every value unchanged."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     breaks = Observation()
@@ -33,11 +37,18 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
         has_break = text.contains("\n") | text.contains("\r")
         rows = rows.observe(breaks, F.count_if(has_break).alias("rows"))
     writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(path, mode=mode, header=True)
+    writer.csv(path, mode="overwrite", header=True)
     if texts and breaks.get.get("rows"):
         files.touch(rows.sparkSession, files.join(path, _LINE_BREAK_MARKER))
 
 
+def sorted_for_writing(rows: DataFrame, key: str) -> DataFrame:
+    """Sort rows so that their written files, read in the order of their names, keep that order."""
+    if settings.shuffle_partitions(rows.sparkSession) <= _MAX_ORDERED_PARTS:
+        return rows.orderBy(key)
+    return rows.repartitionByRange(_MAX_ORDERED_PARTS, key).sortWithinPartitions(key)
+
+
 def write_csv_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write headed CSV, replacing earlier output, and return the rows of the written files."""
     write_csv(rows, path)
@@ -73,7 +84,8 @@ def read_by_position(
     spark: SparkSession, path: str, fields: Mapping[str, str], multiline: bool = False
 ) -> DataFrame:
     """`row_no` and the typed rows of headed files whose fields stand in the order of `fields`."""
-    return typed(read_text_by_position(spark, path, positions_of(fields), True, multiline), fields)
+    records = read_text_by_position(spark, path, positions_of(fields), multiline=multiline)
+    return typed(records, fields)
 
 
 def typed(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:

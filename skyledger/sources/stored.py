@@ -39,6 +39,10 @@ class AppendTable:
         numbers = sorted(int(name.split("=")[1]) for name in names if name.startswith("batch="))
         return [number for number in numbers if number > after and self.has(number)]
 
+    def version(self) -> int:
+        """The number of the last complete batch; -1 before any write."""
+        return max(self.batches(), default=-1)
+
     def folder(self, batch: int) -> str:
         """Where a batch lies."""
         return files.join(self.path, f"batch={batch}")

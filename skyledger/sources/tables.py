@@ -33,6 +33,8 @@ def stream_table(
 
     A backlog is worked off in micro-batches of about `batch_bytes`, at least one file each.
     """
+    if not files.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table at {table_path(data_dir, name)}")
     # The file source refuses the path of a single file but accepts a pattern that matches it.
     pattern = files.join(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(ddl(TABLE_FIELDS[name]))

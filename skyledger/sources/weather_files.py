@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.columns import with_finite
 from skyledger.schemas import (
     LOCATION_FIELDS,
     OBSERVATION_FIELDS,
@@ -20,7 +21,6 @@ from skyledger.schemas import (
     positions_of,
 )
 from skyledger.sources import csv_files
-from skyledger.weather.observations import with_finite
 
 FORMATS = ("csv", "parquet")
 
@@ -59,7 +59,7 @@ def read_prepared(spark: SparkSession, path: str, file_format: str = "csv") -> D
     if _is_parquet(file_format):
         return spark.read.parquet(path)
     positions = positions_of(PREPARED_FIELDS)
-    return _without_headers(csv_files.read_text_by_position(spark, path, positions, header=False))
+    return _parse_data_lines(csv_files.read_text_by_position(spark, path, positions, header=False))
 
 
 def read_prepared_by_name(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
@@ -67,7 +67,7 @@ def read_prepared_by_name(spark: SparkSession, path: str, file_format: str = "cs
     if _is_parquet(file_format):
         return spark.read.parquet(path)
     records = csv_files.reader(spark, path).load(path, header=True, enforceSchema=False)
-    return _without_headers(records.withColumn("row_no", csv_files.file_order()))
+    return _parse_data_lines(records.withColumn("row_no", csv_files.file_order()))
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -95,16 +95,18 @@ def write_prepared(
         weather.write.parquet(path, mode="overwrite")
         return
     if keep_order:
-        weather = weather.orderBy("row_no")
+        weather = csv_files.sorted_for_writing(weather, "row_no")
     csv_files.write_csv(weather.select(*PREPARED_FIELDS), path)
 
 
 def write_raw(table: DataFrame, path: str, keep_order: bool = True) -> None:
     """Export the observation or location table in its CSV form, replacing earlier output."""
-    csv_files.write_csv((table.orderBy("row_no") if keep_order else table).drop("row_no"), path)
+    if keep_order:
+        table = csv_files.sorted_for_writing(table, "row_no")
+    csv_files.write_csv(table.drop("row_no"), path)
 
 
-def _without_headers(records: DataFrame) -> DataFrame:
+def _parse_data_lines(records: DataFrame) -> DataFrame:
     # Only a header has this word for a month. Districts may well begin with "district".
     is_data = ~F.col("month").eqNullSafe("month")
     # Header words are blanked too, in case a later filter runs before the one that drops them.

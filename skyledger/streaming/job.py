@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import settings
 from skyledger.sources import files
+from skyledger.sources.stored import AppendTable, KeyedTable
 from skyledger.sources.workspace import pin
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -52,6 +53,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `5 minutes`, or without one until the input is used up."""
+        self._check_resumable()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.track(stream)
@@ -73,6 +75,14 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _check_resumable(self) -> None:
+        """Without its checkpoint a job would count from 1 again, and its tables would skip that."""
+        if files.exists(self.spark, self.path("checkpoint")):
+            return
+        tables = [x for x in vars(self).values() if isinstance(x, AppendTable | KeyedTable)]
+        if any(table.version() > 0 for table in tables):
+            raise RuntimeError(f"{self.folder} has results but no checkpoint; use a new folder")
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # A stateful stream runs in a session without adaptive execution. The view hands its batch
         # over to the job's own session, where joins and file sizes can adapt to the data.

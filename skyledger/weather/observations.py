@@ -6,19 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import dates
-from skyledger.functions.numbers import finite
-from skyledger.operators.columns import with_computed
+from skyledger.operators.columns import with_computed, with_finite
 
 DAY_KEY = ["location_id", "obs_date"]
 
 MIN_DAYS_PER_MONTH = 20
 
 
-def with_finite(rows: DataFrame) -> DataFrame:
-    """Turn NaN and infinite values of every floating-point column into null."""
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
-
-
 def with_calendar(days: DataFrame) -> DataFrame:
     """Add the `year` and `month` of `obs_date`."""
     return days.withColumns({"year": F.year("obs_date"), "month": F.month("obs_date")})

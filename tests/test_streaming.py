@@ -92,6 +92,19 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     assert_rows(job.result().select("message_id"), [(2,)])
 
 
+def test_a_job_refuses_tables_that_have_lost_their_checkpoint(spark, tmp_path, send, locations):
+    job = PrepareReports(spark, tmp_path / "out", locations)
+    report = message(1, 0, "report", "7/1/2018")
+    job.quarantine.append(build.frame(spark, "observation_feed", [report]), 1)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        send(job, report)
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, tmp_path, "observation_feed")
+
+
 def test_the_latest_day_falls_back_when_retracted(spark, tmp_path, send):
     job = LatestConditions(spark, tmp_path / "out")
     steps = [
