@@ -59,6 +59,7 @@ COMMANDS = {
     "weekly-max-calendar": reports.weekly_max_calendar,
     "all-reports": full_run.all_reports,
     "warehouse": warehouse.load_warehouse,
+    "location-days": warehouse.load_location_days,
     "collect-lines": collect_lines,
     "query": run_query,
 }

@@ -1,4 +1,4 @@
-"""Heat waves, records and accumulated warmth, per location."""
+"""Heat waves, records and accumulated warmth, from location-days."""
 
 from __future__ import annotations
 
@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import ceil_div
 from skyledger.operators.runs import consecutive_runs
-from skyledger.weather.observations import DAY_KEY, location_days
+from skyledger.weather.observations import DAY_KEY, known_days
 
 
-def heat_waves(observations: DataFrame, percent: int = 90, min_days: int = 3) -> DataFrame:
+def heat_waves(days: DataFrame, percent: int = 90, min_days: int = 3) -> DataFrame:
     """Runs of days whose maximum is above that percentile of their location's whole record."""
     temperature = F.col("temperature_2m_max")
     record = Window.partitionBy("location_id")
     wanted_place = ceil_div(F.count("*").over(record) * percent, 100)
     is_threshold = F.row_number().over(record.orderBy(temperature)) == wanted_place
     hot_days = (
-        _known_days(observations, "temperature_2m_max")
+        known_days(days, "temperature_2m_max")
         .withColumn("threshold", F.when(is_threshold, temperature))
         .withColumn("threshold", F.max("threshold").over(record))
         .where(temperature > F.col("threshold"))
@@ -32,7 +32,7 @@ def heat_waves(observations: DataFrame, percent: int = 90, min_days: int = 3) ->
     return waves.withColumnRenamed("run_days", "wave_days")
 
 
-def record_highs(observations: DataFrame, min_history_days: int = 30) -> DataFrame:
+def record_highs(days: DataFrame, min_history_days: int = 30) -> DataFrame:
     """Days that beat all earlier days of their location in the same calendar month of any year."""
     temperature = F.col("temperature_2m_max")
     history = (
@@ -42,7 +42,7 @@ def record_highs(observations: DataFrame, min_history_days: int = 30) -> DataFra
     )
     sets_record = F.coalesce(temperature > F.col("previous_record"), F.lit(True))
     return (
-        _known_days(observations, "temperature_2m_max")
+        known_days(days, "temperature_2m_max")
         .withColumn("month", F.month("obs_date"))
         .withColumn("previous_record", F.max(temperature).over(history))
         .withColumn("history_days", F.count("*").over(history))
@@ -53,7 +53,7 @@ def record_highs(observations: DataFrame, min_history_days: int = 30) -> DataFra
     )
 
 
-def growing_degree_days(observations: DataFrame, base: float = 10) -> DataFrame:
+def growing_degree_days(days: DataFrame, base: float = 10) -> DataFrame:
     """Each day's mean temperature above `base` °C, and its running sum since 1 January."""
     this_year = (
         Window.partitionBy("location_id", "year")
@@ -62,7 +62,7 @@ def growing_degree_days(observations: DataFrame, base: float = 10) -> DataFrame:
     )
     warmth = F.greatest(F.col("temperature_2m_mean") - base, F.lit(0.0))
     return (
-        _known_days(observations, "temperature_2m_mean")
+        known_days(days, "temperature_2m_mean")
         .withColumns({"degree_days": warmth, "year": F.year("obs_date")})
         .select(
             *DAY_KEY,
@@ -71,7 +71,3 @@ def growing_degree_days(observations: DataFrame, base: float = 10) -> DataFrame:
             F.count("*").over(this_year).cast("int").alias("days_counted"),
         )
     )
-
-
-def _known_days(observations: DataFrame, name: str) -> DataFrame:
-    return location_days(observations, name).where(F.col(name).isNotNull())

@@ -19,7 +19,7 @@ from skyledger.operators.nearest import nearest_neighbours
 from skyledger.quality.validation import COLDEST, HOTTEST
 from skyledger.sources.workspace import pin
 from skyledger.weather.locations import sites
-from skyledger.weather.observations import last_per_day, located_rows, monthly_means
+from skyledger.weather.observations import monthly_temperatures
 
 _PAIR = ["location_id", "neighbour_id"]
 
@@ -41,16 +41,15 @@ class ShiftRules:
     min_shift: float = 0.5
 
 
-def monthly_series(observations: DataFrame) -> DataFrame:
-    """Monthly means per location, stored for reuse. Impossible daily means are left out.
+def monthly_series(days: DataFrame) -> DataFrame:
+    """Monthly means of location-days, stored for reuse. Impossible daily means are left out.
 
     One day in Fahrenheit would otherwise move a month by as much as a real shift does.
     """
     mean, low, high = (F.col(f"temperature_2m_{kind}") for kind in ("mean", "min", "max"))
     outside_extremes = ((mean > low) & (mean > high)) | ((mean < low) & (mean < high))
     usable = F.when(outside_extremes | ~mean.between(COLDEST, HOTTEST), None).otherwise(mean)
-    rows = located_rows(observations).withColumn("temperature_2m_mean", usable)
-    months = monthly_means(last_per_day(rows, "temperature_2m_mean"))
+    months = monthly_temperatures(days.withColumn("temperature_2m_mean", usable))
     return pin(months.select("location_id", month_number().alias("number"), "mean_temperature"))
 
 

@@ -30,18 +30,18 @@ _CELLS_PER_BLOCK = 2_000_000
 
 
 def network_temperature_index(
-    observations: DataFrame, max_matrix_months: int = MAX_MATRIX_MONTHS
+    days: DataFrame, max_matrix_months: int = MAX_MATRIX_MONTHS
 ) -> DataFrame:
     """Per year and month: the number of locations, their plain mean and the fitted level.
 
     Offsets average zero within each group of locations that shared months connect.
     """
-    spark = observations.sparkSession
+    spark = days.sparkSession
     mean, number = F.col("mean_temperature"), F.col("number")
     record = Window.partitionBy("location_id").orderBy(number)
     whole = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cells = pin(
-        monthly_temperatures(observations)
+        monthly_temperatures(days)
         .withColumn("number", month_number().cast("bigint"))
         .select(
             "location_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.climate import heat, homogenise, network_index, rainfall, rolling, trends, water
-from skyledger.sources.tables import read_network, read_table, write_table
+from skyledger.sources.tables import read_daily_network, read_days, read_network, write_table
 from skyledger.sources.workspace import output_folder
 
 
@@ -21,60 +21,60 @@ def warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a monthly temperature series that openings and closures of locations do not bias."""
-    return network_index.network_temperature_index(read_table(spark, data_dir, "observations"))
+    return network_index.network_temperature_index(read_days(spark, data_dir))
 
 
 def temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the months in which a thermometer seems to have been moved or replaced."""
-    observations, locations = read_network(spark, data_dir)
-    return homogenise.find_shifts(homogenise.monthly_series(observations), locations)
+    days, locations = read_daily_network(spark, data_dir)
+    return homogenise.find_shifts(homogenise.monthly_series(days), locations)
 
 
 def homogenised_temperature_series(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store each location's monthly temperatures with instrument changes taken out."""
-    observations, locations = read_network(spark, data_dir)
-    series = homogenise.monthly_series(observations)
+    days, locations = read_daily_network(spark, data_dir)
+    series = homogenise.monthly_series(days)
     adjusted = homogenise.adjust(series, homogenise.find_shifts(series, locations))
     return write_table(adjusted, output_folder(spark, output, "homogenised"))
 
 
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs of three or more days in the hottest tenth of their location's record."""
-    return heat.heat_waves(read_table(spark, data_dir, "observations"))
+    return heat.heat_waves(read_days(spark, data_dir))
 
 
 def record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which a location broke its heat record for that calendar month."""
-    return heat.record_highs(read_table(spark, data_dir, "observations"))
+    return heat.record_highs(read_days(spark, data_dir))
 
 
 def growing_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate the warmth available to crops through each year at each location."""
-    return heat.growing_degree_days(read_table(spark, data_dir, "observations"))
+    return heat.growing_degree_days(read_days(spark, data_dir))
 
 
 def rolling_30_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each location's trailing 30-day precipitation hours and temperatures, day by day."""
-    return rolling.trailing_weather(read_table(spark, data_dir, "observations"))
+    return rolling.trailing_weather(read_days(spark, data_dir))
 
 
 def annual_rainfall_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each location's yearly rain total, heaviest days and longest spells."""
-    return rainfall.annual_indices(read_table(spark, data_dir, "observations"))
+    return rainfall.annual_indices(read_days(spark, data_dir))
 
 
 def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the daily rainfall that each location should expect once in 2, 10 and 50 years."""
-    return rainfall.return_levels(read_table(spark, data_dir, "observations"))
+    return rainfall.return_levels(read_days(spark, data_dir))
 
 
 def drought_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each location's three-month water balance against the same season of other years."""
-    return water.drought_index(read_table(spark, data_dir, "observations"))
+    return water.drought_index(read_days(spark, data_dir))
 
 
 def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry soil moisture through each location's record to get runoff and irrigation need."""
-    return water.soil_water_balance(read_table(spark, data_dir, "observations"))
+    return water.soil_water_balance(read_days(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Yearly rainfall indices and extremes, per location. These use depth in millimetres."""
+"""Yearly rainfall indices and extremes, from location-days. These use depth in millimetres."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.weather.observations import location_days, with_calendar, with_values_at_least_zero
+from skyledger.weather.observations import with_calendar, with_values_at_least_zero
 
 WET_DAY_MM = 1
 
 _EULER_GAMMA = 0.5772156649
 
 
-def annual_indices(observations: DataFrame) -> DataFrame:
+def annual_indices(days: DataFrame) -> DataFrame:
     """Per location and year: total, heaviest day and five days, longest dry and wet spell.
 
     Absent or invalid days and the end of the year cut spells and five-day spans.
@@ -27,7 +27,7 @@ def annual_indices(observations: DataFrame) -> DataFrame:
     spell_start = F.max("starts_spell").over(year.rowsBetween(Window.unboundedPreceding, 0))
     spell_days = F.col("spell_days")
     return (
-        _valid_days(observations)
+        _valid_days(days)
         .withColumn("wet", depth >= WET_DAY_MM)
         .withColumn("five_days", F.when(five_in_a_row, F.sum(depth).over(year.rowsBetween(-4, 0))))
         .withColumn("starts_spell", F.when(spell_goes_on, None).otherwise(day))
@@ -46,14 +46,14 @@ def annual_indices(observations: DataFrame) -> DataFrame:
 
 
 def return_levels(
-    observations: DataFrame,
+    days: DataFrame,
     return_years: Sequence[int] = (2, 10, 50),
     min_days_per_year: int = 300,
     min_years: int = 4,
 ) -> DataFrame:
     """The daily rainfall to expect once in so many years, from a Gumbel fit to yearly maxima."""
     fits = (
-        _valid_days(observations)
+        _valid_days(days)
         .groupBy("location_id", "year")
         .agg(F.max("precipitation_sum").alias("heaviest"), F.count("*").alias("days"))
         .where(F.col("days") >= min_days_per_year)
@@ -78,6 +78,5 @@ def _gumbel_factor(years: int) -> float:
     return -math.sqrt(6) / math.pi * (_EULER_GAMMA + math.log(math.log(years / (years - 1))))
 
 
-def _valid_days(observations: DataFrame) -> DataFrame:
-    days = location_days(observations, "precipitation_sum")
+def _valid_days(days: DataFrame) -> DataFrame:
     return with_calendar(with_values_at_least_zero(days, "precipitation_sum"))

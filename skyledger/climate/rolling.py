@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.weather.observations import DAY_KEY, location_days
+from skyledger.weather.observations import DAY_KEY
 
 
-def trailing_weather(observations: DataFrame, span_days: int = 30) -> DataFrame:
+def trailing_weather(days: DataFrame, span_days: int = 30) -> DataFrame:
     """For every location-day, precipitation and temperatures over the span that it ends.
 
     The span is measured on the calendar, so absent days never lengthen it.
     """
     span = Window.partitionBy("location_id").orderBy("day").rangeBetween(1 - span_days, 0)
-    days = location_days(
-        observations, "precipitation_hours", "temperature_2m_mean", "temperature_2m_max"
-    )
     return days.withColumn("day", F.unix_date("obs_date")).select(
         *DAY_KEY,
         F.count("*").over(span).cast("int").alias("days_present"),

@@ -1,4 +1,4 @@
-"""Rain set against evapotranspiration: drought, runoff and the need for irrigation."""
+"""Rain set against evapotranspiration over location-days: drought, runoff and irrigation need."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import exact
 from skyledger.functions.dates import month_number
-from skyledger.weather.observations import location_days, with_calendar, with_values_at_least_zero
+from skyledger.weather.observations import with_calendar, with_values_at_least_zero
 
 _GAIN, _LOSS = "precipitation_sum", "evapotranspiration"
 
 
 def drought_index(
-    observations: DataFrame, months: int = 3, min_days: int = 20, min_peers: int = 4
+    days: DataFrame, months: int = 3, min_days: int = 20, min_peers: int = 4
 ) -> DataFrame:
     """The percentile of each trailing mean water balance among the same season of all years.
 
@@ -24,7 +24,7 @@ def drought_index(
         return F.sum(part(F.col(_GAIN)) - part(F.col(_LOSS)))
 
     monthly = (
-        _balance_days(observations)
+        _balance_days(days)
         .groupBy("location_id", "year", "month")
         .agg(
             summed(exact.whole_part).alias("wholes"),
@@ -55,7 +55,7 @@ def drought_index(
     ).where(F.col("peer_years") >= min_peers)
 
 
-def soil_water_balance(observations: DataFrame, capacity_mm: float = 100) -> DataFrame:
+def soil_water_balance(days: DataFrame, capacity_mm: float = 100) -> DataFrame:
     """Monthly runoff, deficit and closing store of a soil bucket that starts full.
 
     Each day depends on the one before, so a location's record is folded in order. The fold runs
@@ -80,7 +80,7 @@ def soil_water_balance(observations: DataFrame, capacity_mm: float = 100) -> Dat
 
     change = exact.in_millionths(F.col(_GAIN)) - exact.in_millionths(F.col(_LOSS))
     records = (
-        _balance_days(observations)
+        _balance_days(days)
         .select("location_id", "year", "month", "obs_date", change.alias("change"))
         .repartition("location_id")
         .groupBy("location_id", "year", "month")
@@ -101,6 +101,5 @@ def soil_water_balance(observations: DataFrame, capacity_mm: float = 100) -> Dat
     )
 
 
-def _balance_days(observations: DataFrame) -> DataFrame:
-    days = location_days(observations, _GAIN, _LOSS)
+def _balance_days(days: DataFrame) -> DataFrame:
     return with_calendar(with_values_at_least_zero(days, _GAIN, _LOSS))

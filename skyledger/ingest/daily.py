@@ -55,7 +55,7 @@ class DailyTable:
 
     def load_archive(self, observations: DataFrame) -> None:
         """Fill a new table with the last observation of each location and day."""
-        self.table.create(_unsent(location_days(observations, *MEASURES), "archive"))
+        self.table.create(_unsent(location_days(observations), "archive"))
 
     def backfill(self, uploaded: DataFrame) -> None:
         """Insert the days that the table lacks, each from its last uploaded line.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.models import anomalies, evapotranspiration, forecast, radiation, rain, zones
 from skyledger.models.training import report_errors
 from skyledger.sources import files
-from skyledger.sources.tables import read_network, read_table, write_table
+from skyledger.sources.tables import read_days, read_network, read_table, write_table
 from skyledger.sources.workspace import output_folder, pin
 
 
@@ -55,10 +55,10 @@ def rain_tomorrow(
 ) -> DataFrame:
     """Predict each location's chance of rain on the next day, for the years from 2017 on."""
     model, scores, errors = _folders(spark, output, "rain")
-    days = pin(rain.daily_outcomes(read_table(spark, data_dir, "observations")))
+    outcomes = pin(rain.daily_outcomes(read_days(spark, data_dir)))
     if retrain:
-        rain.train(days, model)
-    scored = write_table(rain.score(days, model), scores)
+        rain.train(outcomes, model)
+    scored = write_table(rain.score(outcomes, model), scores)
     outcome = F.col("rained_next_day").cast("double")
     report_errors(scored, outcome, "probability", errors, squared=True)
     return scored.drop("baseline")
@@ -77,7 +77,7 @@ def monthly_temperature_forecast(
 def climate_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group locations into four zones of similar temperature, rain and radiation."""
     model = output_folder(spark, output, "zones")
-    profiles = pin(zones.climate_profiles(read_table(spark, data_dir, "observations")))
+    profiles = pin(zones.climate_profiles(read_days(spark, data_dir)))
     zones.train(profiles, model)
     return zones.assign(profiles, model)
 

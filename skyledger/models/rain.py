@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.models import training
-from skyledger.weather.observations import DAY_KEY, location_days
+from skyledger.weather.observations import DAY_KEY
 
 FIRST_TEST_YEAR = 2017
 
@@ -15,7 +15,7 @@ _RECENT_DAYS = 30
 _INPUTS = (*_READINGS, "wet", "recent_wet_share")
 
 
-def daily_outcomes(observations: DataFrame) -> DataFrame:
+def daily_outcomes(days: DataFrame) -> DataFrame:
     """Location-days with known rain, the model's inputs, and the outcome `rained_next_day`.
 
     The outcome is null if the next calendar day is unknown. Nothing else looks ahead.
@@ -33,8 +33,7 @@ def daily_outcomes(observations: DataFrame) -> DataFrame:
         return until_today - F.zeroifnull(until_then)
 
     return (
-        location_days(observations, *_READINGS)
-        .where(hours.isNotNull())
+        days.where(hours.isNotNull())
         .withColumns({"day": F.unix_date("obs_date"), "wet": (hours > 0).cast("int")})
         .select(
             *DAY_KEY,
@@ -47,16 +46,17 @@ def daily_outcomes(observations: DataFrame) -> DataFrame:
     )
 
 
-def train(days: DataFrame, model_path: str, first_test_year: int = FIRST_TEST_YEAR) -> None:
+def train(outcomes: DataFrame, model_path: str, first_test_year: int = FIRST_TEST_YEAR) -> None:
     """Fit a logistic regression to the outcomes that fall before `first_test_year`, and save it."""
     outcome = F.col("rained_next_day")
-    known = days.where(outcome.isNotNull() & (F.year(F.date_add("obs_date", 1)) < first_test_year))
+    in_time = F.year(F.date_add("obs_date", 1)) < first_test_year
+    known = outcomes.where(outcome.isNotNull() & in_time)
     rows = known.select(*_INPUTS, "month", outcome.cast("double").alias("label"))
     training.train(rows, training.Design(_INPUTS, training.SEASON_TERMS, logistic=True), model_path)
 
 
-def score(days: DataFrame, model_path: str, from_year: int = FIRST_TEST_YEAR) -> DataFrame:
+def score(outcomes: DataFrame, model_path: str, from_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Each day from `from_year` on with its outcome, the `probability` and the `baseline` share."""
-    scored = training.apply_saved(days.where(F.year("obs_date") >= from_year), model_path)
+    scored = training.apply_saved(outcomes.where(F.year("obs_date") >= from_year), model_path)
     chance = F.col("prediction").alias("probability")
     return scored.select(*DAY_KEY, "rained_next_day", chance, "baseline")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.sources import files
 from skyledger.sources.tables import write_records, write_table
-from skyledger.weather.observations import location_days
+from skyledger.weather.observations import known_days
 
 # Each column of a location's profile, and the daily measure that it averages.
 PROFILE = {
@@ -23,12 +23,11 @@ _CENTRES = pa.schema({"zone": pa.int32(), **dict.fromkeys(PROFILE, pa.float64())
 _MAX_STARTS = 20
 
 
-def climate_profiles(observations: DataFrame, min_days: int = 300) -> DataFrame:
+def climate_profiles(days: DataFrame, min_days: int = 300) -> DataFrame:
     """Each location's mean temperature, rain hours and radiation, over days that have all three."""
     means = [F.avg(measure).alias(name) for name, measure in PROFILE.items()]
     return (
-        location_days(observations, *PROFILE.values())
-        .dropna()
+        known_days(days, *PROFILE.values())
         .groupBy("location_id")
         .agg(*means, F.count("*").alias("days"))
         .where(F.col("days") >= min_days)

@@ -1,13 +1,15 @@
-"""Prepared weather as a catalog table, partitioned by year, for people who work in SQL."""
+"""Catalog tables: prepared weather for people who work in SQL, and location-days for reuse."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import settings
 from skyledger.plans.prepare import read_and_prepare
 from skyledger.schemas import PREPARED_FIELDS
+from skyledger.sources.weather_files import read_observations
+from skyledger.weather.observations import DAY_KEY, location_days
 
 
 def load_warehouse(
@@ -29,13 +31,31 @@ def load_warehouse(
     return spark.table(table)
 
 
+def load_location_days(
+    spark: SparkSession,
+    observations_path: str,
+    table: str,
+    *,
+    input_format: str = "csv",
+    table_path: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Publish location-days as a table that is bucketed by location.
+
+    Deduplicating and then grouping by location costs each per-location analysis two shuffles.
+    Given this table they need neither. By default there is one bucket per shuffle partition.
+    """
+    buckets = buckets or settings.shuffle_partitions(spark)
+    days = location_days(read_observations(spark, observations_path, input_format))
+    writer = days.repartition(buckets, "location_id").write.bucketBy(buckets, "location_id")
+    _save(writer.sortBy(*DAY_KEY), table, table_path)
+    return spark.table(table)
+
+
 def publish(weather: DataFrame, table: str, path: str | None = None) -> None:
     """Create or replace the table, at `path` or else in the catalog's own warehouse folder."""
     # No shuffle by year: a handful of years would mean a handful of writing tasks.
-    writer = weather.select(*PREPARED_FIELDS).write.format("parquet").partitionBy("year")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table, mode="overwrite")
+    _save(weather.select(*PREPARED_FIELDS).write.partitionBy("year"), table, path)
 
 
 def reload_year(weather: DataFrame, table: str, year: int) -> None:
@@ -70,3 +90,9 @@ def monthly_summary(spark: SparkSession, table: str) -> DataFrame:
         """,
         args={"name": table},
     )
+
+
+def _save(writer: DataFrameWriter, table: str, path: str | None) -> None:
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table, format="parquet", mode="overwrite")

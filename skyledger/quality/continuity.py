@@ -1,4 +1,4 @@
-"""Holes and frozen stretches in each location's daily record."""
+"""Holes and frozen stretches in each location's record of location-days."""
 
 from __future__ import annotations
 
@@ -11,13 +11,7 @@ from skyledger.functions.dates import month_number, split_month_number
 from skyledger.functions.numbers import percentage
 from skyledger.operators.runs import consecutive_runs
 from skyledger.schemas import MEASURES
-from skyledger.weather.observations import (
-    DAY_KEY,
-    last_per_day,
-    located_rows,
-    location_days,
-    with_calendar,
-)
+from skyledger.weather.observations import DAY_KEY, known_days, with_calendar
 
 # Measures that hardly ever repeat from day to day unless the instrument has failed.
 VARYING_MEASURES = (
@@ -28,9 +22,8 @@ VARYING_MEASURES = (
 )
 
 
-def reporting_gaps(observations: DataFrame) -> DataFrame:
+def reporting_gaps(days: DataFrame) -> DataFrame:
     """Every run of days without a report that lies between two reporting days of a location."""
-    days = located_rows(observations).select(*DAY_KEY).distinct()
     resumed = F.lead("obs_date").over(Window.partitionBy("location_id").orderBy("obs_date"))
     return days.select(
         "location_id",
@@ -40,14 +33,13 @@ def reporting_gaps(observations: DataFrame) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
-def monthly_completeness(observations: DataFrame) -> DataFrame:
+def monthly_completeness(days: DataFrame) -> DataFrame:
     """Reported and complete days in every month from a location's first to its last."""
     complete = F.least(*[F.col(name).isNotNull() for name in MEASURES])
-    days = last_per_day(located_rows(observations).withColumn("complete", complete), "complete")
     months = (
         with_calendar(days)
         .groupBy("location_id", month_number().alias("number"))
-        .agg(F.count("*").alias("days_reported"), F.count_if("complete").alias("days_complete"))
+        .agg(F.count("*").alias("days_reported"), F.count_if(complete).alias("days_complete"))
     )
     # Each month with reports also stands in for the empty months that follow it.
     number = F.col("number")
@@ -66,7 +58,7 @@ def monthly_completeness(observations: DataFrame) -> DataFrame:
 
 
 def stuck_runs(
-    observations: DataFrame, measures: Sequence[str] = VARYING_MEASURES, min_days: int = 5
+    days: DataFrame, measures: Sequence[str] = VARYING_MEASURES, min_days: int = 5
 ) -> DataFrame:
     """Runs of at least `min_days` (two or more) consecutive days with exactly the same reading."""
     record = Window.partitionBy("location_id").orderBy("obs_date")
@@ -78,8 +70,7 @@ def stuck_runs(
     ]
     named = [column for name in measures for column in (F.lit(name), F.col(name))]
     repeated = (
-        location_days(observations, *measures)
-        .select(*DAY_KEY, *repeats)
+        days.select(*DAY_KEY, *repeats)
         .select(*DAY_KEY, F.stack(F.lit(len(measures)), *named).alias("measure", "reading"))
         .where(F.col("reading").isNotNull())
     )
@@ -94,13 +85,12 @@ def stuck_runs(
     )
 
 
-def fill_temperature_gaps(observations: DataFrame, max_hole_days: int = 7) -> DataFrame:
+def fill_temperature_gaps(days: DataFrame, max_hole_days: int = 7) -> DataFrame:
     """Daily mean temperatures for short holes, on the line between the days on either side."""
     temperature = F.col("temperature_2m_mean")
     record = Window.partitionBy("location_id").orderBy("obs_date")
     holes = (
-        location_days(observations, "temperature_2m_mean")
-        .where(temperature.isNotNull())
+        known_days(days, "temperature_2m_mean")
         .withColumn("hole_days", F.datediff(F.lead("obs_date").over(record), "obs_date") - 1)
         .withColumn("rise", F.lead(temperature).over(record) - temperature)
         .where(F.col("hole_days").between(1, max_hole_days))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.quality import continuity, metadata, profile, repair, validation
-from skyledger.sources.tables import read_network, read_table, write_table
+from skyledger.sources.tables import read_days, read_network, read_table, write_table
 from skyledger.sources.workspace import output_folder
 from skyledger.weather.locations import location_history
 
@@ -37,22 +37,22 @@ def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the outages in each location's daily record."""
-    return continuity.reporting_gaps(read_table(spark, data_dir, "observations"))
+    return continuity.reporting_gaps(read_days(spark, data_dir))
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete each location's months are; the reports treat partial ones as full."""
-    return continuity.monthly_completeness(read_table(spark, data_dir, "observations"))
+    return continuity.monthly_completeness(read_days(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find instruments that repeat one reading for five days or more."""
-    return continuity.stuck_runs(read_table(spark, data_dir, "observations"))
+    return continuity.stuck_runs(read_days(spark, data_dir))
 
 
 def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate daily mean temperatures across holes of up to a week."""
-    return continuity.fill_temperature_gaps(read_table(spark, data_dir, "observations"))
+    return continuity.fill_temperature_gaps(read_days(spark, data_dir))
 
 
 def observation_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

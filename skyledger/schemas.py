@@ -39,6 +39,7 @@ OBSERVATION_FIELDS = {
     "evapotranspiration": "double",
     "remark": "string",
 }
+READINGS = tuple(name for name, kind in OBSERVATION_FIELDS.items() if kind != "string")
 
 # The fields of a location file, in file order.
 LOCATION_FIELDS = {

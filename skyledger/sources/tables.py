@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import TABLE_FIELDS, ddl
 from skyledger.sources import files
+from skyledger.weather.observations import location_days
 
 DEFAULT_BATCH_BYTES = 8 * 2**30
 
@@ -26,6 +27,16 @@ def read_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "locations")
 
 
+def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations as location-days."""
+    return location_days(read_table(spark, data_dir, "observations"))
+
+
+def read_daily_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The location-days and the locations."""
+    return read_days(spark, data_dir), read_table(spark, data_dir, "locations")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:

@@ -13,21 +13,21 @@ from skyledger.functions.geo import AXES
 from skyledger.operators.moments import PART_FIELDS, correlation, merge_moments, segment_moments
 from skyledger.operators.tiles import Tile, apply_to_tiles, place_in_tiles
 from skyledger.weather.locations import sites
-from skyledger.weather.observations import location_days
+from skyledger.weather.observations import known_days
 
 _PAIR = {"location_a": pa.string(), "location_b": pa.string()}
 _PAIR_YEARS = pa.schema(_PAIR | PART_FIELDS | {"apart": pa.float64()})
 
 
 def neighbour_correlation(
-    observations: DataFrame, locations: DataFrame, reach_km: float = 50, min_shared_days: int = 30
+    days: DataFrame, locations: DataFrame, reach_km: float = 50, min_shared_days: int = 30
 ) -> DataFrame:
     """Per pair of sites in reach: the correlation and mean difference of precipitation hours.
 
     Days are compared inside the tasks that hold a tile. Only one row of moments per pair and year
     is shuffled, never a row per pair and day.
     """
-    readings = location_days(observations, "precipitation_hours").dropna()
+    readings = known_days(days, "precipitation_hours")
     readings = readings.withColumnRenamed("precipitation_hours", "value")
     placed = place_in_tiles(sites(locations).select("location_id", *AXES), reach_km)
     years = apply_to_tiles(readings, placed, reach_km, _compare_year, _PAIR_YEARS)

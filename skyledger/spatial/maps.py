@@ -1,4 +1,4 @@
-"""Monthly temperatures laid over the map and against height."""
+"""Monthly means of location-days, laid over the map and against height."""
 
 from __future__ import annotations
 
@@ -18,13 +18,13 @@ _MIN_ELEVATIONS = 3
 
 
 def temperature_grid(
-    observations: DataFrame, locations: DataFrame, points_per_degree: int = 4, reach_km: float = 50
+    days: DataFrame, locations: DataFrame, points_per_degree: int = 4, reach_km: float = 50
 ) -> DataFrame:
     """Monthly means on a regular grid, weighting the sites in reach by inverse squared distance."""
     weight = F.col("weight")
     weights = grid_weights(sites(locations), points_per_degree, reach_km)
     return (
-        monthly_temperatures(observations)
+        monthly_temperatures(days)
         .join(weights.hint("merge"), "location_id")
         .groupBy("latitude", "longitude", "year", "month")
         .agg(
@@ -65,12 +65,12 @@ def grid_weights(placed: DataFrame, points_per_degree: int, reach_km: float) ->
     )
 
 
-def lapse_rates(observations: DataFrame, locations: DataFrame) -> DataFrame:
+def lapse_rates(days: DataFrame, locations: DataFrame) -> DataFrame:
     """Per year and month, the least-squares line of the locations' means on their elevation."""
     heights = current_locations(locations, "elevation").where(F.col("elevation").isNotNull())
     temperature, height_km = F.col("mean_temperature"), F.col("elevation") / 1000
     return (
-        monthly_temperatures(observations)
+        monthly_temperatures(days)
         .join(heights, "location_id")
         .groupBy("year", "month")
         .agg(

@@ -9,7 +9,7 @@ from skyledger.functions.geo import AXES
 from skyledger.operators.chains import chain_groups
 from skyledger.operators.joins import lookup_join
 from skyledger.weather.locations import sites
-from skyledger.weather.observations import location_days
+from skyledger.weather.observations import known_days
 
 
 def location_clusters(locations: DataFrame, link_km: float = 20) -> DataFrame:
@@ -23,11 +23,11 @@ def location_clusters(locations: DataFrame, link_km: float = 20) -> DataFrame:
 
 
 def rain_systems(
-    observations: DataFrame, locations: DataFrame, min_hours: float = 12, link_km: float = 50
+    days: DataFrame, locations: DataFrame, min_hours: float = 12, link_km: float = 50
 ) -> DataFrame:
     """One row per system of long-rain days that touch in space and differ by a day at most."""
     members = (
-        location_days(observations, "precipitation_hours")
+        known_days(days, "precipitation_hours")
         .where(F.col("precipitation_hours") >= min_hours)
         .join(sites(locations).select("location_id", *AXES), "location_id")
     )

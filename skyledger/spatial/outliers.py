@@ -15,7 +15,7 @@ from skyledger.operators.selection import median
 from skyledger.operators.tiles import TASK, Tile, apply_to_tiles, place_in_tiles
 from skyledger.sources.workspace import pin
 from skyledger.weather.locations import sites
-from skyledger.weather.observations import DAY_KEY, location_days
+from skyledger.weather.observations import DAY_KEY, known_days
 
 # The standard fall of temperature with height, 0.0065 °C per metre. Temperatures are held as
 # whole millionths of a degree here, so that a difference of exactly the tolerance is not flagged.
@@ -34,7 +34,7 @@ _SUSPECTS = pa.schema(
 
 
 def neighbour_outliers(
-    observations: DataFrame,
+    days: DataFrame,
     locations: DataFrame,
     reach_km: float = 50,
     tolerance: float = 3,
@@ -44,11 +44,8 @@ def neighbour_outliers(
     limit = round(tolerance * exact.MILLION)
     placed = sites(locations).select("location_id", "elevation", *geo.AXES).dropna()
     placed = pin(place_in_tiles(placed, reach_km))
-    readings = (
-        location_days(observations, "temperature_2m_mean")
-        .where(F.col("temperature_2m_mean").isNotNull())
-        .select(*DAY_KEY, exact.in_millionths(F.col("temperature_2m_mean")).alias("value"))
-    )
+    value = exact.in_millionths(F.col("temperature_2m_mean")).alias("value")
+    readings = known_days(days, "temperature_2m_mean").select(*DAY_KEY, value)
     suspects = apply_to_tiles(readings, placed, reach_km, partial(_screen, limit=limit), _SUSPECTS)
     if not placed.where("split").isEmpty():
         suspects = pin(suspects)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.nearest import nearest_neighbours
-from skyledger.sources.tables import read_network, read_table, write_table
+from skyledger.sources.tables import read_daily_network, read_table, write_table
 from skyledger.sources.workspace import output_folder
 from skyledger.spatial import gauges, maps, networks, outliers
 from skyledger.weather.locations import sites
@@ -23,27 +23,27 @@ def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace long rain across neighbouring locations and successive days as single systems."""
-    return networks.rain_systems(*read_network(spark, data_dir))
+    return networks.rain_systems(*read_daily_network(spark, data_dir))
 
 
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag daily temperatures more than 3 °C off the median of the locations within 50 km."""
-    return outliers.neighbour_outliers(*read_network(spark, data_dir))
+    return outliers.neighbour_outliers(*read_daily_network(spark, data_dir))
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how alike the daily rain of locations within 50 km of each other is."""
-    return gauges.neighbour_correlation(*read_network(spark, data_dir))
+    return gauges.neighbour_correlation(*read_daily_network(spark, data_dir))
 
 
 def gridded_monthly_temperature(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store monthly temperatures on a quarter-degree map grid."""
-    grid = maps.temperature_grid(*read_network(spark, data_dir))
+    grid = maps.temperature_grid(*read_daily_network(spark, data_dir))
     return write_table(grid, output_folder(spark, output, "temperature-grid"))
 
 
 def elevation_lapse_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how fast temperature falls with height across the network in each month."""
-    return maps.lapse_rates(*read_network(spark, data_dir))
+    return maps.lapse_rates(*read_daily_network(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import dates
 from skyledger.operators.columns import with_computed, with_finite
+from skyledger.schemas import READINGS
 
 DAY_KEY = ["location_id", "obs_date"]
 
@@ -43,30 +44,32 @@ def located_rows(rows: DataFrame) -> DataFrame:
     return dated_rows(rows.where(F.col("location_id").isNotNull()))
 
 
-def location_days(observations: DataFrame, *columns: str) -> DataFrame:
-    """One row per location and day, with the given columns of the last row sent for it.
+def location_days(observations: DataFrame) -> DataFrame:
+    """One row per location and day, with the readings of the last row sent for it.
 
-    This is what makes per-location windows safe: however many rows a location sent, it has no
-    more location-days than the calendar has days.
+    All per-location analyses start from this. It is what makes their windows safe: however many
+    rows a location sent, it has no more location-days than the calendar has days. Readings that
+    an analysis does not use are neither read nor shuffled.
     """
-    return last_per_day(located_rows(observations), *columns)
+    readings = [name for name in READINGS if name in observations.columns]
+    return last_per_day(located_rows(observations), *readings)
 
 
 def last_per_day(located: DataFrame, *columns: str) -> DataFrame:
-    """`location_days` for rows whose dates are parsed already."""
+    """`location_days` with chosen columns, for rows whose dates are parsed already."""
     # `row_no` is unique, so every `max_by` picks the same row. Unlike one maximum over a struct,
     # separate primitive buffers keep this a hash aggregation.
     last = [F.max_by(name, "row_no").alias(name) for name in columns]
     return located.groupBy(*DAY_KEY).agg(*last)
 
 
-def monthly_temperatures(observations: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> DataFrame:
-    """Each location's `mean_temperature` in every month with at least `min_days` daily values."""
-    return monthly_means(location_days(observations, "temperature_2m_mean"), min_days)
+def known_days(days: DataFrame, *names: str) -> DataFrame:
+    """The location-days that have all of the named readings, with only those readings."""
+    return days.select(*DAY_KEY, *names).dropna(subset=list(names))
 
 
-def monthly_means(days: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> DataFrame:
-    """`monthly_temperatures` for location-days that the caller has chosen."""
+def monthly_temperatures(days: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> DataFrame:
+    """Each location's `mean_temperature` in every month with at least `min_days` daily values."""
     return (
         with_calendar(days)
         .groupBy("location_id", "year", "month")

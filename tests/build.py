@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import TABLE_FIELDS
+from skyledger.weather.observations import location_days
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -32,6 +33,11 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(table(name, rows))
 
 
+def days(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """The location-days of some observations."""
+    return location_days(frame(spark, "observations", rows))
+
+
 def data_folder(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a data folder; the tables that are not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -16,7 +16,7 @@ from tests.compare import assert_rows, run_sql
 
 
 def record(spark, start, **series):
-    return build.frame(spark, "observations", build.daily("a", start, **series))
+    return build.days(spark, build.daily("a", start, **series))
 
 
 def test_a_heat_wave_crosses_the_new_year_but_not_a_null_day(spark):
@@ -65,7 +65,7 @@ def test_a_new_mountain_station_does_not_cool_the_index(spark, max_matrix_months
     rows = []
     for (name, month), mean in means.items():
         rows += build.daily(name, date(2016, month, 1), temperature_2m_mean=[mean] * 20)
-    index = network_temperature_index(build.frame(spark, "observations", rows), max_matrix_months)
+    index = network_temperature_index(build.days(spark, rows), max_matrix_months)
     expected = [(1, 1, 30.0, 20.0), (2, 2, 21.0, 21.0), (3, 1, 13.0, 23.0), (6, 1, 5.0, 5.0)]
     assert_rows(index.drop("year"), expected)
 
@@ -95,7 +95,7 @@ def test_planted_shifts_are_found_and_removed_while_shared_warming_stays(spark):
         longitude = 90.0 if number == 8 else 0.0
         places.append({"location_id": name, "latitude": 0.1 * number, "longitude": longitude})
 
-    series = homogenise.monthly_series(build.frame(spark, "observations", rows))
+    series = homogenise.monthly_series(build.days(spark, rows))
     shifts = homogenise.find_shifts(series, build.frame(spark, "locations", places))
     found = {(row.location_id, row.year, row.month): row["shift"] for row in shifts.collect()}
     assert found == pytest.approx(planted, abs=0.15)

@@ -7,6 +7,11 @@ import re
 import pytest
 
 from skyledger import catalog, settings
+from skyledger.climate import heat, rainfall, rolling, water
+from skyledger.plans.warehouse import load_location_days
+from skyledger.quality import continuity
+from skyledger.sources.tables import read_days, table_path
+from tests.compare import assert_rows, tuples
 
 QUERIES = catalog.queries()
 
@@ -38,17 +43,18 @@ SERIES = {
 }
 
 
+def explain(rows):
+    with (
+        settings.overridden(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}),
+        contextlib.redirect_stdout(io.StringIO()) as printed,
+    ):
+        rows.explain()
+    return printed.getvalue()
+
+
 @pytest.fixture
 def plan_of(spark, data_dir, as_if_huge):
-    def explain(name):
-        with (
-            settings.overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}),
-            contextlib.redirect_stdout(io.StringIO()) as printed,
-        ):
-            QUERIES[name](spark, data_dir).explain()
-        return printed.getvalue()
-
-    return explain
+    return lambda name: explain(QUERIES[name](spark, data_dir))
 
 
 def observation_scans(plan):
@@ -79,6 +85,21 @@ def test_series_read_what_they_need_and_reduce_to_days_before_their_window(plan_
     assert not re.search("SinglePartition|SortAggregate|Python|Arrow", plan)
 
 
+def test_series_need_no_shuffle_over_bucketed_days(spark, data_dir):
+    observations = table_path(data_dir, "observations")
+    days = load_location_days(spark, observations, "bucketed_days", input_format="parquet")
+    analyses = [
+        *[heat.heat_waves, heat.record_highs, heat.growing_degree_days, rolling.trailing_weather],
+        *[rainfall.annual_indices, rainfall.return_levels],
+        *[water.drought_index, water.soil_water_balance],
+        *[continuity.reporting_gaps, continuity.monthly_completeness],
+        *[continuity.stuck_runs, continuity.fill_temperature_gaps],
+    ]
+    for analysis in analyses:
+        assert "Exchange" not in explain(analysis(days)), analysis.__name__
+    assert_rows(heat.heat_waves(days), tuples(heat.heat_waves(read_days(spark, data_dir))))
+
+
 def test_leader_boards_are_cut_short_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("district_yearly_leaders"))
 

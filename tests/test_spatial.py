@@ -84,7 +84,7 @@ def test_rain_moves_to_a_neighbour_overnight_but_not_across_a_dry_day(spark):
     start = date(2016, 1, 1)
     rows = [r for k in hours for r in build.daily(k, start, precipitation_hours=hours[k])]
     assert_rows(
-        networks.rain_systems(build.frame(spark, "observations", rows), network),
+        networks.rain_systems(build.days(spark, rows), network),
         [
             (date(2016, 1, 1), "a", date(2016, 1, 2), 3, 3, 39.0),
             (date(2016, 1, 4), "b", date(2016, 1, 4), 1, 1, 20.0),
@@ -110,5 +110,5 @@ def test_a_difference_of_exactly_the_tolerance_is_no_outlier(spark):
     start = date(2016, 12, 31)
     rows = [r for k in readings for r in build.daily(k, start, temperature_2m_mean=readings[k])]
     network = locations(spark, dict.fromkeys(readings, (1.0, 1.0)))
-    found = outliers.neighbour_outliers(build.frame(spark, "observations", rows), network)
+    found = outliers.neighbour_outliers(build.days(spark, rows), network)
     assert_rows(found, [("a", date(2017, 1, 1), 23.100001, 3, 20.1)])
