@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_number, split_month_number
+from skyledger.functions.windows import sliding
 from skyledger.operators.joins import salted_join
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.quality.validation import COLDEST, HOTTEST
@@ -29,7 +30,12 @@ _NOISE_FLOOR = 0.05
 
 @dataclass(frozen=True)
 class ShiftRules:
-    """How much evidence a shift needs."""
+    """How much evidence a shift needs.
+
+    A location is compared with its nearest `neighbours`. Those that share enough months on both
+    sides of a date are its witnesses, and most of them must see a t statistic of `min_score`.
+    Shifts under `min_shift` °C are left alone.
+    """
 
     neighbours: int = 10
     max_distance_km: float = 300
@@ -112,9 +118,9 @@ def _detect(differences: DataFrame, rules: ShiftRules) -> DataFrame:
     nearby = Window.partitionBy("location_id").orderBy("number").rangeBetween(1 - apart, apart - 1)
     strength = F.struct(F.abs("score"), "number")
     return (
-        differences.withColumn("score", F.when(long_enough, score))
+        differences.repartition("location_id")
+        .withColumn("score", F.when(long_enough, score))
         .where(F.col("score").isNotNull())
-        .repartition("location_id")
         .groupBy("location_id", "number")
         .agg(F.sort_array(F.collect_list("score")).alias("scores"))
         .withColumns({"score": _majority(F.col("scores")), "witnesses": F.size("scores")})
@@ -128,18 +134,12 @@ def _detect(differences: DataFrame, rules: ShiftRules) -> DataFrame:
 def _side(pair: WindowSpec, first: int, last: int) -> tuple[Column, Column, Column]:
     """The count, mean and squared deviations of the differences in rows `first` to `last`."""
     difference = F.col("difference")
-
-    def within(aggregate: Column) -> Column:
-        """Two running totals, since Spark would add up a sliding frame anew for every row."""
-        through, before = (
-            F.zeroifnull(aggregate.over(pair.rowsBetween(Window.unboundedPreceding, end)))
-            for end in (last, first - 1)
-        )
-        return through - before
-
-    count, total = within(F.count("*")), within(F.sum(difference))
+    count, total, squares = (
+        sliding(aggregate, pair.rowsBetween, first, last)
+        for aggregate in (F.count("*"), F.sum(difference), F.sum(difference * difference))
+    )
     mean = F.try_divide(total, count)
-    return count, mean, within(F.sum(difference * difference)) - total * mean
+    return count, mean, squares - total * mean
 
 
 def _majority(scores: Column) -> Column:

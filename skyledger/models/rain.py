@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.windows import sliding
 from skyledger.models import training
 from skyledger.weather.observations import DAY_KEY
 
@@ -23,15 +24,10 @@ def daily_outcomes(days: DataFrame) -> DataFrame:
     hours, day = F.col("precipitation_hours"), F.col("day")
     record = Window.partitionBy("location_id").orderBy(day)
     next_is_tomorrow = F.lead(day).over(record) == day + 1
-
-    def recent(aggregate: Column) -> Column:
-        """Two running totals, since Spark would add up a sliding frame anew for every row."""
-        until_today, until_then = (
-            aggregate.over(record.rangeBetween(Window.unboundedPreceding, end))
-            for end in (0, -_RECENT_DAYS)
-        )
-        return until_today - F.zeroifnull(until_then)
-
+    wet_days, known_days = (
+        sliding(aggregate, record.rangeBetween, 1 - _RECENT_DAYS, 0)
+        for aggregate in (F.sum("wet"), F.count("*"))
+    )
     return (
         days.where(hours.isNotNull())
         .withColumns({"day": F.unix_date("obs_date"), "wet": (hours > 0).cast("int")})
@@ -40,7 +36,7 @@ def daily_outcomes(days: DataFrame) -> DataFrame:
             *_READINGS,
             "wet",
             F.month("obs_date").alias("month"),
-            (recent(F.sum("wet")) / recent(F.count("*"))).alias("recent_wet_share"),
+            (wet_days / known_days).alias("recent_wet_share"),
             F.when(next_is_tomorrow, F.lead(hours).over(record) > 0).alias("rained_next_day"),
         )
     )

@@ -21,8 +21,12 @@ from skyledger.sources.workspace import pin
 
 # Each refinement cuts a box's edge into this many parts; a power of two, so that boxes nest.
 _SPLIT = 8
-_MAX_DEPTH = 8
+
+# Splitting ends, and the points themselves are compared, once no two boxes need more than this
+# many comparisons or the boxes are down to millimetres.
 _DIRECT_COMPARISONS = 4096
+_MAX_DEPTH = 8
+
 _SEARCH_CUBE_IN_REACHES = 5
 
 # Node numbers leave room for every day of the years 1 to 9999.
@@ -54,7 +58,12 @@ def chain_groups(points: DataFrame, reach_km: float, key: str, day: str | None =
 
 
 def _links(points: DataFrame, reach: float, side: float, day_steps: list[int]) -> DataFrame:
-    """Edges (`a`, `b`) between nodes that have two points within reach of each other."""
+    """Edges (`a`, `b`) between nodes that have two points within reach of each other.
+
+    Two boxes give an edge if their sample points are in reach, and are dropped if even their
+    nearest corners are not. Pairs in between are split further, unless their nodes are linked by
+    then.
+    """
     touching = geo.chord(geo.point("first.sample_"), geo.point("second.sample_")) <= reach
     possible = _box_gap() <= reach
     comparisons = F.col("first.size").cast("double") * F.col("second.size")

@@ -88,8 +88,8 @@ numbered AS (
         PARTITION BY location_id ORDER BY sent_at) AS session_no
     FROM spaced
 )
-SELECT location_id, min(sent_at) AS first_sent, max(sent_at) AS last_sent,
-       count(*) AS message_count
+SELECT location_id, make_timestamp(epoch_us(min(sent_at))) AS first_sent,
+       make_timestamp(epoch_us(max(sent_at))) AS last_sent, count(*) AS message_count
 FROM numbered GROUP BY location_id, session_no
 """
 

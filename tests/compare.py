@@ -55,7 +55,9 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same column names, types and rows."""
     table = actual.toArrow()
     assert _shape(table) == _shape(expected)
-    assert_rows(table, tuples(expected))
+    # The cast only labels DuckDB's timestamps, which are in UTC, with that zone.
+    zoned = pa.schema([(field.name, field.type) for field in table.schema])
+    assert_rows(table, tuples(expected.cast(zoned)))
 
 
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
