@@ -23,7 +23,10 @@ _LANES = 256
 def measure_quantiles(
     observations: DataFrame, locations: DataFrame, percents: Sequence[int] = (5, 50, 95, 99)
 ) -> DataFrame:
-    """Percentiles of every measure per district, within one point of rank, and exact counts."""
+    """Percentiles of every measure per district, within one point of rank, and exact counts.
+
+    The sketches are randomised, so estimates may differ within that error from run to run.
+    """
     partials = [F.kll_sketch_agg_double(name, _KLL_SIZE).alias(name) for name in MEASURES]
     merged = [F.kll_merge_agg_double(name, _KLL_SIZE).alias(name) for name in MEASURES]
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))

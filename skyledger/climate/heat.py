@@ -47,6 +47,7 @@ def record_highs(days: DataFrame, min_history_days: int = 30) -> DataFrame:
         .withColumn("previous_record", F.max(temperature).over(history))
         .withColumn("history_days", F.count("*").over(history))
         .where(sets_record)
+        # Only days that set a record are left, so the day before in the window holds the old one.
         .withColumn("previous_date", F.max("obs_date").over(history))
         .where(F.col("history_days") >= min_history_days)
         .select(*DAY_KEY, temperature, "previous_record", "previous_date")

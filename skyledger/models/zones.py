@@ -8,8 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import settings
 from skyledger.sources import files
 from skyledger.sources.tables import write_records, write_table
+from skyledger.sources.workspace import pin
 from skyledger.weather.observations import known_days
 
 # Each column of a location's profile, and the daily measure that it averages.
@@ -20,6 +22,7 @@ PROFILE = {
 }
 
 _CENTRES = pa.schema({"zone": pa.int32(), **dict.fromkeys(PROFILE, pa.float64())})
+_DECIMALS = 9
 _MAX_STARTS = 20
 
 
@@ -51,8 +54,10 @@ def train(profiles: DataFrame, model_path: str, zones: int = 4, starts: int = 2)
     ]
     scaling = profiles.agg(F.array(*moments).alias("features")).select(F.inline("features"))
     scaling = write_table(scaling, files.join(model_path, "scaling"))
-    points = profiles.select(F.array(*_standardised(scaling)).alias("point"))
-    wanted = points.distinct().limit(zones).count()
+    # Equal profiles become one weighted point, whatever rounding noise their means carry.
+    point = F.array(*[F.round(value, _DECIMALS) for value in _standardised(scaling)])
+    points = pin(profiles.groupBy(point.alias("point")).count())
+    wanted = min(zones, points.count())
     centres = _best_centres(points, wanted, starts) if wanted > 1 else [[0.0] * len(PROFILE)]
     records = [dict(zip(_CENTRES.names, [zone, *centre])) for zone, centre in enumerate(centres, 1)]
     write_records(profiles.sparkSession, records, _CENTRES, files.join(model_path, "centres"))
@@ -80,10 +85,13 @@ def _standardised(scaling: DataFrame) -> list[Column]:
 
 def _best_centres(points: DataFrame, count: int, starts: int) -> list[list[float]]:
     """The sorted centres of the tightest of `starts` clusterings that leave no cluster empty."""
-    features = points.select(array_to_vector("point").alias("features"))
+    # A seeded start picks points by their place, so a fixed layout makes the zones reproducible.
+    tasks = 1 + points.count() // settings.rows_per_task(points.sparkSession)
+    arranged = points.repartition(tasks, "point").sortWithinPartitions("point")
+    features = pin(arranged.select(array_to_vector("point").alias("features"), "count"))
     fits = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(features)
+        model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, weightCol="count").fit(features)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             centres = sorted(centre.tolist() for centre in model.clusterCenters())
             fits.append((model.summary.trainingCost, centres))

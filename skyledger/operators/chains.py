@@ -23,7 +23,7 @@ from skyledger.sources.workspace import pin
 _SPLIT = 8
 
 # Splitting ends, and the points themselves are compared, once no two boxes need more than this
-# many comparisons or the boxes are down to millimetres.
+# many comparisons or the boxes are down to centimetres.
 _DIRECT_COMPARISONS = 4096
 _MAX_DEPTH = 8
 

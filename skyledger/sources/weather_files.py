@@ -110,8 +110,9 @@ def _parse_data_lines(records: DataFrame) -> DataFrame:
     # Only a header has this word for a month. Districts may well begin with "district".
     is_data = ~F.col("month").eqNullSafe("month")
     # Header words are blanked too, in case a later filter runs before the one that drops them.
-    blanked = {name: F.when(is_data, F.col(name)) for name in records.columns if name != "row_no"}
-    return parse_weather(records.where(is_data).withColumns(blanked))
+    present = [name for name in PREPARED_FIELDS if name in records.columns]
+    blanked = [F.when(is_data, F.col(name)).alias(name) for name in present]
+    return parse_weather(records.where(is_data).select("row_no", *blanked))
 
 
 def _is_parquet(file_format: str) -> bool:

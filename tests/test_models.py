@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from skyledger import settings
 from skyledger.models import anomalies, evapotranspiration, queries, zones
 from skyledger.schemas import MEASURES
 from skyledger.sources.tables import read_table
@@ -223,6 +224,9 @@ def test_climate_zones_are_tight_and_settled(spark, data_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "centres")) == 4
     assert len(pd.read_parquet(tmp_path / "scaling")) == 3
 
+    with settings.overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(queries.climate_zones(spark, data_dir), tuples(result))
+
 
 @pytest.mark.parametrize("distinct", [1, 2, 4])
 def test_few_distinct_profiles_get_a_zone_each(spark, tmp_path, distinct):
