@@ -64,7 +64,7 @@ class DailyTable:
         """
         line = F.struct("file_id", "line_no", *MEASURES)
         offered = pin(uploaded.groupBy(*DAY_KEY).agg(F.max(line).alias("line")))
-        known = self.table.read_with_deleted(matching=offered.select(*DAY_KEY))
+        known = self.table.records(offered.select(*DAY_KEY))
         missing = offered.join(known, DAY_KEY, "left_anti").select(*DAY_KEY, "line.*")
         self.table.upsert(_unsent(missing, "upload"))
 
@@ -76,10 +76,12 @@ class DailyTable:
         """
         offered = pin(last_messages(feed))
         sent = F.struct("sent_at", "message_id")
+        # Archived days have no message, so Parquet statistics let this skip the whole archive.
         applied = (
-            self.table.read_with_deleted(matching=offered.select(*DAY_KEY))
+            self.table.records(offered.select(*DAY_KEY))
             .where(F.col("message_id").isNotNull())
-            .select(*DAY_KEY, sent.alias("applied"))
+            .groupBy(*DAY_KEY)
+            .agg(F.max(sent).alias("applied"))
         )
         is_news = F.col("applied").isNull() | (sent > F.col("applied"))
         news = offered.join(applied, DAY_KEY, "left").where(is_news)

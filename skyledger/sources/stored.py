@@ -96,9 +96,13 @@ class KeyedTable:
         snapshot, changes = self._current()
         return max(snapshot + changes, default=-1)
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self.version() >= 0
+
     def create(self, rows: DataFrame) -> None:
         """Store the first contents as batch 0. A table that already exists is left alone."""
-        if self.version() < 0:
+        if not self.exists():
             self._snapshots.append(rows.withColumn(DELETED, F.lit(False)), 0)
 
     def upsert(
@@ -129,28 +133,31 @@ class KeyedTable:
 
         The columns of `matching` must be ones that a key never changes.
         """
-        return self.read_with_deleted(matching).where(~F.col(DELETED)).drop(DELETED)
-
-    def read_with_deleted(self, matching: DataFrame | None = None) -> DataFrame:
-        """Like `read`, with the records of deleted keys and the `deleted` column."""
         snapshot, changes = self._current()
-        base = self._snapshots.read_batches(snapshot)
-        changed = self._changes.read_batches(changes)
-        if matching is not None and (snapshot or changes):
-            versions = base.union(changed).withColumn("_spread", F.xxhash64(*self.key))
-            versions = lookup_join(versions, matching, matching.columns, "_spread", "left_semi")
-            current = self._newest(versions, snapshot + changes)
+        if matching is None:
+            current = self._merged(snapshot, changes)
         else:
-            # The snapshot, by far the larger part, need not be shuffled if the changes are few.
-            unchanged = base.join(changed.select(*self.key), self.key, "left_anti")
-            current = unchanged.unionByName(self._newest(changed, changes))
-        return current.select(*self._changes.fields)
+            current = self._newest(self.records(matching), snapshot + changes)
+        return current.where(~F.col(DELETED)).select(*self.fields)
+
+    def records(self, matching: DataFrame) -> DataFrame:
+        """Every record of the matching keys from the latest snapshot on, even replaced or deleted.
+
+        Unlike with `read`, a filter on the result reaches the files and can skip most of them.
+        """
+        snapshot, changes = self._current()
+        stored = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(changes))
+        if not snapshot and not changes:
+            return stored
+        spread = stored.withColumn("_spread", F.xxhash64(*self.key))
+        found = lookup_join(spread, matching, matching.columns, "_spread", "left_semi")
+        return found.select(*stored.columns)
 
     def compact(self) -> None:
         """Fold the changes so far into a new snapshot, after which reading is a plain scan."""
-        _, changes = self._current()
+        snapshot, changes = self._current()
         if changes:
-            self._snapshots.append(self.read_with_deleted(), changes[-1])
+            self._snapshots.append(self._merged(snapshot, changes), changes[-1])
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention job to remove."""
@@ -158,6 +165,12 @@ class KeyedTable:
         folded = [batch for batch in self._changes.batches() if batch <= max(snapshots, default=-1)]
         return [*map(self._snapshots.folder, snapshots[:-1]), *map(self._changes.folder, folded)]
 
+    def _merged(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        # The snapshot, by far the larger part, need not be shuffled if the changes are few.
+        base, changed = self._snapshots.read_batches(snapshot), self._changes.read_batches(changes)
+        unchanged = base.join(changed.select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(self._newest(changed, changes))
+
     def _newest(self, versions: DataFrame, batches: list[int]) -> DataFrame:
         if len(batches) < 2:
             return versions

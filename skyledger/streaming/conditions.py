@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import day_bit
-from skyledger.operators.joins import lookup_join
 from skyledger.operators.runs import consecutive_runs
 from skyledger.schemas import MEASURE_FIELDS, MEASURES
 from skyledger.sources.stored import AppendTable, KeyedTable
 from skyledger.sources.workspace import pin
 from skyledger.streaming.job import StreamJob, first_deliveries
+from skyledger.streaming.lookup import StaticLookup
 from skyledger.weather.feed import last_messages, reports
 from skyledger.weather.observations import DAY_KEY, located_rows
 
@@ -77,15 +79,19 @@ class RecordAlerts(StreamJob):
         return first_deliveries(readings.dropna())
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        rows, key = rows.withColumn("month", F.month("obs_date")), self.records.key
-        records = self.records.read(matching=rows.select(*key).distinct())
-        compared = lookup_join(rows, records, key, "message_id")
+        compared = self._archive.join(rows.withColumn("month", F.month("obs_date")), "message_id")
         is_record = F.col("temperature_2m_max") > F.col("archived_record")
         self.alerts.append(compared.where(is_record), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    @cached_property
+    def _archive(self) -> StaticLookup:
+        if not self.records.exists():
+            raise RuntimeError("Call load_archive before the stream starts")
+        return StaticLookup(self.records.read(), self.records.key)
+
 
 class DrySpells(StreamJob):
     """Each location's runs of rainless days in `spells`, joined or split as late messages come.

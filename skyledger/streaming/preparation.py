@@ -10,10 +10,10 @@ from skyledger.ingest import uploads
 from skyledger.schemas import FEED_FIELDS, PREPARED_FIELDS
 from skyledger.sources.stored import AppendTable, KeyedTable
 from skyledger.streaming.job import StreamJob, first_deliveries
+from skyledger.streaming.lookup import district_lookup
 from skyledger.streaming.totals import accumulate
 from skyledger.weather.feed import reports
 from skyledger.weather.observations import monthly_rows, with_calendar
-from skyledger.weather.prepared import with_district
 
 _LINE_KEY = {"file_id": "bigint", "line_no": "bigint"}
 _MONTH_KEY = {"district": "string", "year": "int", "month": "int"}
@@ -24,7 +24,7 @@ class PrepareReports(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, locations: DataFrame):
         super().__init__(spark, folder)
-        self.locations = locations
+        self.districts = district_lookup(locations)
         fields = {"message_id": "bigint", **PREPARED_FIELDS}
         self.weather = AppendTable(spark, self.path("weather"), fields)
         self.quarantine = AppendTable(spark, self.path("quarantine"), FEED_FIELDS)
@@ -33,7 +33,7 @@ class PrepareReports(StreamJob):
         return first_deliveries(reports(stream))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        matched = with_district(rows, self.locations, "message_id")
+        matched = self.districts.join(rows, "message_id")
         self.weather.append(monthly_rows(matched), batch)
         self.quarantine.append(matched.where(~has_year_month(F.col("date"))), batch)
 
@@ -46,7 +46,7 @@ class IngestUploads(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, locations: DataFrame):
         super().__init__(spark, folder)
-        self.locations = locations
+        self.districts = district_lookup(locations)
         self.weather = AppendTable(spark, self.path("weather"), _LINE_KEY | PREPARED_FIELDS)
         rejected = _LINE_KEY | {"line": "string", "reason": "string"}
         self.quarantine = AppendTable(spark, self.path("quarantine"), rejected)
@@ -56,7 +56,7 @@ class IngestUploads(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         checked = uploads.check_lines(rows)
         good = with_calendar(uploads.good_lines(checked)).withColumn("line", F.struct(*_LINE_KEY))
-        self.weather.append(with_district(good, self.locations, "line"), batch)
+        self.weather.append(self.districts.join(good, "line"), batch)
         self.quarantine.append(uploads.bad_lines(checked), batch)
         arrived = (
             self.weather.read_batches([batch])

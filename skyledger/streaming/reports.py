@@ -11,16 +11,13 @@ from skyledger.ingest.district_months import STATS_FIELDS, STATS_MEASURES, stats
 from skyledger.operators import figures
 from skyledger.reports.radiation import exceeds
 from skyledger.sources.stored import AppendTable, KeyedTable
+from skyledger.sources.workspace import pin
 from skyledger.streaming.job import StreamJob, first_deliveries
+from skyledger.streaming.lookup import district_lookup
 from skyledger.streaming.totals import accumulate
 from skyledger.weather.feed import last_messages, reports
 from skyledger.weather.observations import DAY_KEY, dated_rows, monthly_rows, with_calendar
-from skyledger.weather.prepared import (
-    DISTRICT_MONTH,
-    FIRST_REPORT_YEAR,
-    summarise_districts,
-    with_district,
-)
+from skyledger.weather.prepared import DISTRICT_MONTH, FIRST_REPORT_YEAR
 
 _SECONDS_PER_DAY = 86_400
 
@@ -41,7 +38,7 @@ class DistrictMonthlyStats(StreamJob):
         min_year: int = FIRST_REPORT_YEAR,
     ):
         super().__init__(spark, folder)
-        self.locations = locations
+        self.districts = district_lookup(locations)
         self.min_year = min_year
         fields = {
             "location_id": "string",
@@ -56,7 +53,7 @@ class DistrictMonthlyStats(StreamJob):
         return last_messages(stream, STATS_MEASURES).where(F.year("obs_date") >= self.min_year)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        changed = with_district(with_calendar(rows), self.locations, "obs_date")
+        changed = self.districts.join(with_calendar(rows), "obs_date")
         self.days.upsert(changed, batch, deleted=F.col("retracted"))
         touched = changed.select(*DISTRICT_MONTH).distinct()
         days = self.days.read(matching=touched)
@@ -72,13 +69,14 @@ class RadiationShare(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, locations: DataFrame):
         super().__init__(spark, folder)
-        self.locations = locations
+        self.districts = district_lookup(locations)
         fields = {"month": "int", "row_count": "bigint", "above": "bigint"}
         self.counts = KeyedTable(spark, self.path("counts"), fields, ["month"])
 
     def load_archive(self, observations: DataFrame) -> None:
         """Count the archive before the first start. On later starts this does nothing."""
-        self.counts.create(self._count(observations))
+        if not self.counts.exists():
+            self.counts.create(self._count(observations))
 
     def track(self, stream: DataFrame) -> DataFrame:
         needed = ["message_id", "location_id", "date", "shortwave_radiation"]
@@ -92,13 +90,11 @@ class RadiationShare(StreamJob):
         return self.counts.read().select("month", "row_count", share)
 
     def _count(self, rows: DataFrame) -> DataFrame:
-        return summarise_districts(
-            monthly_rows(rows),
-            self.locations,
-            ["month"],
-            row_count=figures.row_count(),
-            above=figures.total(exceeds()),
-        )
+        counts = {"row_count": figures.row_count(), "above": figures.total(exceeds())}
+        months = monthly_rows(rows).groupBy("location_id", "month")
+        partials = pin(months.agg(*figures.partial_columns(counts)))
+        matched = self.districts.join(partials, "month")
+        return matched.groupBy("month").agg(*figures.merged_columns(counts))
 
 
 class WeeklyMaxima(StreamJob):
@@ -112,7 +108,7 @@ class WeeklyMaxima(StreamJob):
         self, spark: SparkSession, folder: str, locations: DataFrame, deadline_days: int = 10
     ):
         super().__init__(spark, folder)
-        self.locations = locations
+        self.districts = district_lookup(locations)
         self.deadline_days = deadline_days
         key = {"district": "string", "week_start": "date"}
         totals = {
@@ -135,7 +131,7 @@ class WeeklyMaxima(StreamJob):
         return first_deliveries(dated_rows(reports(stream)).select(*needed))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        matched = with_district(rows, self.locations, "message_id")
+        matched = self.districts.join(rows, "message_id")
         matched = matched.withColumn("week_start", week_start("obs_date"))
         closing_day = F.unix_date("week_start") + self.deadline_days
         deadline = closing_day.cast("bigint") * _SECONDS_PER_DAY

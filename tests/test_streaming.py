@@ -10,7 +10,7 @@ from skyledger import catalog
 from skyledger.sources.stored import AppendTable
 from skyledger.sources.tables import stream_table
 from skyledger.streaming.audit import CorrectionPairs, ReportingSessions
-from skyledger.streaming.conditions import DrySpells, LatestConditions
+from skyledger.streaming.conditions import DrySpells, LatestConditions, RecordAlerts
 from skyledger.streaming.preparation import PrepareReports
 from skyledger.streaming.reports import WeeklyMaxima
 from tests import awkward, build
@@ -105,6 +105,11 @@ def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         stream_table(spark, tmp_path, "observation_feed")
 
 
+def test_alerts_need_the_archive_first(spark, tmp_path, send):
+    with pytest.raises(StreamingQueryException, match="load_archive"):
+        send(RecordAlerts(spark, tmp_path / "out"), message(1, 0, "report", "7/1/2018"))
+
+
 def test_the_latest_day_falls_back_when_retracted(spark, tmp_path, send):
     job = LatestConditions(spark, tmp_path / "out")
     steps = [
