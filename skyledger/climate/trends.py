@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import figures
+from skyledger.operators.selection import median
+from skyledger.sources.workspace import pin
 from skyledger.weather.observations import dated_rows
-from skyledger.weather.prepared import summarise_districts
+from skyledger.weather.prepared import DISTRICT_MONTH, summarise_districts
 
 
 def district_temperatures(
@@ -18,7 +20,7 @@ def district_temperatures(
     months = summarise_districts(
         dated_rows(observations),
         locations,
-        ["district", "year", "month"],
+        DISTRICT_MONTH,
         mean_temperature=mean("temperature_2m_mean"),
     )
     return months.where(F.col("mean_temperature").isNotNull())
@@ -45,24 +47,24 @@ def warming_trend(observations: DataFrame, locations: DataFrame) -> DataFrame:
     Only monthly means of one calendar month are compared, so the number of slopes depends on the
     years on record and not on the number of readings.
     """
-    mean, slope = F.col("mean_temperature"), F.col("slope")
+    mean, slope = F.col("mean_temperature"), F.col("value")
     earlier_years = (
         Window.partitionBy("district", "month")
         .orderBy("year")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     rise = mean - F.col("earlier.mean_temperature")
-    return (
+    per_decade = 10 * rise / (F.col("year") - F.col("earlier.year"))
+    slopes = pin(
         district_temperatures(observations, locations, exact=True)
-        .repartition("district")
         .withColumn("earlier", F.collect_list(F.struct("year", mean)).over(earlier_years))
         .withColumn("earlier", F.explode("earlier"))
-        .withColumn("slope", rise / (F.col("year") - F.col("earlier.year")))
-        .groupBy("district")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.count_if(slope > 0).alias("rising_pairs"),
-            F.count_if(slope < 0).alias("falling_pairs"),
-            (F.median(slope) * 10).alias("degrees_per_decade"),
-        )
+        .groupBy("district", per_decade.alias("value"))
+        .agg(F.count("*").alias("weight"))
     )
+    signs = slopes.groupBy("district").agg(
+        F.sum("weight").alias("pair_count"),
+        F.sum(F.when(slope > 0, F.col("weight")).otherwise(0)).alias("rising_pairs"),
+        F.sum(F.when(slope < 0, F.col("weight")).otherwise(0)).alias("falling_pairs"),
+    )
+    return signs.join(median(slopes, ["district"], "degrees_per_decade"), "district")

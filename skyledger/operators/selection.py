@@ -1,9 +1,9 @@
 """Exact order statistics per group, for groups of any size.
 
-The input is a table of value counts: the group's columns, a finite `value` and its `weight`. A
+The input is a table of value counts: the group's columns, a `value` and its `weight`. A
 group with few distinct values is sorted in one task. For a larger one, repeated histograms first
 narrow down the range that holds the wanted rank, and everything outside that range is folded into
-one row on either side.
+one row on either side. Values must not be null or NaN.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import settings
-from skyledger.functions.numbers import ceil_div
+from skyledger.functions.numbers import ceil_div, finite
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.workspace import pin
 
@@ -69,7 +69,10 @@ def _fold(counts: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _with_slice(counts: DataFrame, ranges: DataFrame, by: list[str], how: str) -> DataFrame:
-    """Number equal slices of each group's range, with one more slice on either side of it."""
+    """Number equal slices of each group's range, with one more slice on either side of it.
+
+    Both ends get a slice to themselves, so every pass sheds them, even if they are infinite.
+    """
     bounds = ranges.select(*by, F.col("value").alias("_low"), "_high")
     value, low, high = F.col("value"), F.col("_low"), F.col("_high")
     # Scaling first keeps the differences clear of overflow.
@@ -78,8 +81,9 @@ def _with_slice(counts: DataFrame, ranges: DataFrame, by: list[str], how: str) -
     place = (
         F.when(value < low, -1)
         .when(value > high, _SLICES + 1)
+        .when(value == low, 0)
         .when(value == high, _SLICES)
-        .when(value >= low, F.coalesce(F.floor(share * _SLICES), F.lit(0)))
+        .when(value > low, 1 + F.zeroifnull(F.floor(finite(share) * (_SLICES - 2))))
     )
     return lookup_join(counts, bounds, by, "value", how).withColumn("_slice", place)
 

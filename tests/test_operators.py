@@ -1,5 +1,6 @@
 """The general operators against brute force, with limits low enough to split their work."""
 
+import math
 import random
 import statistics
 from datetime import UTC, datetime, timedelta
@@ -73,6 +74,7 @@ def test_order_statistics_of_groups_too_large_for_one_task(spark, as_if_huge):
         "smooth": [chance.gauss(0, 1) for _ in range(3001)],
         "far apart": [chance.random() + side for side in (-1e9, 1e9) for _ in range(600)],
         "outliers": [1 + n * 2e-16 for n in range(900)] + [-1.7e308, 1.7e308, 1e100, -1e10],
+        "infinite": [chance.random() for _ in range(500)] + [math.inf, -math.inf],
         "ties": [5.0] * 2000 + [chance.uniform(0, 10) for _ in range(1000)],
     }
     rows = frame(spark, [(g, value) for g in groups for value in groups[g]], "g", "value")

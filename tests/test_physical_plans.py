@@ -3,11 +3,12 @@
 import contextlib
 import io
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from skyledger import catalog, settings
-from skyledger.climate import heat, rainfall, rolling, water
+from skyledger.climate import heat, rainfall, rolling, trends, water
 from skyledger.plans.warehouse import load_location_days
 from skyledger.quality import continuity
 from skyledger.sources.tables import read_days, table_path
@@ -28,7 +29,6 @@ DISTRICT_SUMMARIES = [
     "precipitation_month_matrix",
     "district_wind_rose",
     "monthly_anomalies",
-    "warming_trend",
 ]
 
 # Each per-location series with the readings that it needs.
@@ -66,15 +66,28 @@ def steps_before_the_first_shuffle(plan):
     return plan.split("observations.parquet")[0].rsplit("Exchange", 1)[1]
 
 
-@pytest.mark.parametrize("name", DISTRICT_SUMMARIES)
-def test_summaries_aggregate_before_they_join_and_force_no_broadcast(plan_of, name):
-    plan = plan_of(name)
+def assert_aggregates_before_joining(plan):
     [columns] = observation_scans(plan)
     assert len(columns) <= 5
     assert "HashAggregate(keys=[location_id" in steps_before_the_first_shuffle(plan)
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("name", DISTRICT_SUMMARIES)
+def test_summaries_aggregate_before_they_join_and_force_no_broadcast(plan_of, name):
+    assert_aggregates_before_joining(plan_of(name))
+
+
+def test_the_trend_aggregates_likewise_before_its_checkpoint(plan_of, monkeypatch):
+    pinned = Mock(side_effect=trends.pin)
+    monkeypatch.setattr(trends, "pin", pinned)
+    plan = plan_of("warming_trend")
+    assert_aggregates_before_joining(explain(*pinned.call_args.args))
+    assert not re.search("Cartesian|Python|Arrow", plan)
+    salting_plans = re.findall(r"BroadcastExchange.*\n.*LocalTableScan \[_key", plan)
+    assert plan.count("BroadcastExchange") == len(salting_plans)
+
+
 @pytest.mark.parametrize("name", SERIES)
 def test_series_read_what_they_need_and_reduce_to_days_before_their_window(plan_of, name):
     plan = plan_of(name)
