@@ -49,7 +49,8 @@ def explain(rows):
         contextlib.redirect_stdout(io.StringIO()) as printed,
     ):
         rows.explain()
-    return printed.getvalue()
+    # A DataFrame that has run prints its adapted plan first, and then the one it started with.
+    return printed.getvalue().split("== Initial Plan ==")[-1]
 
 
 @pytest.fixture
