@@ -70,6 +70,11 @@ def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rainfall.return_levels(read_days(spark, data_dir))
 
 
+def rainy_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when each location's rainy season normally starts and ends, for planting calendars."""
+    return rainfall.rainy_seasons(read_days(spark, data_dir))
+
+
 def drought_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each location's three-month water balance against the same season of other years."""
     return water.drought_index(read_days(spark, data_dir))

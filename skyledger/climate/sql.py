@@ -113,6 +113,23 @@ SELECT location_id, t AS return_years, CAST(count(*) AS INT) AS years_used,
 FROM (SELECT *, unnest([2, 10, 50]) AS t FROM maxima) GROUP BY location_id, t HAVING count(*) >= 4
 """
 
+RAINY_SEASONS = f"""{WITH_TABLES},
+normals AS (
+    SELECT location_id, strftime(obs_date, '%m%d') AS label, avg(precipitation_sum) AS mm
+    FROM location_days WHERE precipitation_sum >= 0 AND label <> '0229' GROUP BY ALL
+),
+running AS (
+    SELECT *, CAST(count(*) OVER so_far AS INT) AS day_no,
+           round(sum(mm) OVER so_far - day_no * avg(mm) OVER (PARTITION BY location_id), 6)
+               AS surplus
+    FROM normals WINDOW so_far AS (PARTITION BY location_id ORDER BY label)
+)
+SELECT location_id, first(day_no ORDER BY surplus, day_no) % 365 + 1 AS start_day,
+       first(day_no ORDER BY surplus DESC, day_no) AS end_day,
+       (end_day - start_day + 366) % 365 AS season_days, sum(mm) AS annual_mm
+FROM running GROUP BY location_id HAVING count(*) = 365 AND min(surplus) < max(surplus)
+"""
+
 _WITH_BALANCES = f"""{WITH_TABLES},
 balances AS MATERIALIZED (
     SELECT location_id, year, month,

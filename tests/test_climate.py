@@ -38,6 +38,16 @@ def test_the_end_of_the_year_cuts_spells_and_spans(spark):
     assert_rows(indices, years)
 
 
+def test_a_rainy_season_may_cross_the_new_year_and_a_desert_has_none(spark):
+    start = date(2015, 1, 1)
+    wet_months = [(start + timedelta(n)).month in (11, 12, 1, 2, 3) for n in range(731)]
+    rows = build.daily("monsoon", start, precipitation_sum=[10.0 * wet for wet in wet_months])
+    rows += build.daily("desert", start, precipitation_sum=[0.0] * 731)
+    rows += build.daily("new", start, precipitation_sum=[5.0, 0.0] * 100)
+    seasons = rainfall.rainy_seasons(build.days(spark, rows))
+    assert_rows(seasons, [("monsoon", 305, 90, 151, 1510.0)])
+
+
 def test_the_soil_overflows_runs_dry_and_carries_over(spark):
     amounts = {"precipitation_sum": [10.0, 0, 0, 30.1], "evapotranspiration": [2.5, 60, 50, 0.2]}
     months = water.soil_water_balance(record(spark, date(2015, 12, 30), **amounts))

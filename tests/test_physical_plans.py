@@ -38,6 +38,7 @@ SERIES = {
     "record_highs": {"temperature_2m_max"},
     "growing_degree_days": {"temperature_2m_mean"},
     "annual_rainfall_indices": {"precipitation_sum"},
+    "rainy_seasons": {"precipitation_sum"},
     "soil_water_balance": {"precipitation_sum", "evapotranspiration"},
     "rolling_30_day_weather": {"precipitation_hours", "temperature_2m_mean", "temperature_2m_max"},
 }
