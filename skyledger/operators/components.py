@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if tasks == 0:
             break
         # Ranges keep a node's edges together, yet still split a hub that outgrows one task.
-        stars = _contract(links.repartitionByRange(tasks, "a", "b"), 2 * capacity, len(parents))
+        dealt = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+        stars = _contract(dealt, 2 * capacity, len(parents))
         if tasks == 1:
             parents.append(stars.withColumnRenamed("root", "component"))
             break
