@@ -13,10 +13,6 @@ from skyledger import settings
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
-# Bounds on the salting plan, which is broadcast. Keys beyond them are joined all the same.
-_MAX_SALTED_KEYS = 10_000
-_MAX_SHARDS = 100_000
-
 # Shards reach tasks by hash, so some collide. Making them small evens that out.
 _SHARDS_PER_TASK = 8
 
@@ -79,21 +75,17 @@ def salted_join(
 def _salting_plan(keys: DataFrame) -> DataFrame | None:
     """The number of shards for each key that outgrows one task; None if no key does.
 
-    The counts are estimates. They only steer how the work is spread, never which rows match.
+    Shards grow with the crowded rows, so that all tasks together get a fixed number of them each.
+    A key within one shard is spread as finely as all others already. That bounds the plan, which
+    is broadcast, by the number of tasks. The counts are estimates, and never decide what matches.
     """
     spark = keys.sparkSession
     capacity = settings.rows_per_task(spark)
     fraction = min(_SIGHTINGS_PER_TASK / capacity, 1.0)
-    tasks = F.col("count") / (capacity * fraction)
-    shards = F.least(F.ceil(tasks * _SHARDS_PER_TASK), F.lit(_MAX_SHARDS)).alias("_shards")
-    crowded = (
-        keys.sample(fraction, seed=0)
-        .groupBy("_key")
-        .count()
-        .where(tasks > 1)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_SALTED_KEYS)
-        .select("_key", shards)
-        .toArrow()
-    )
-    return spark.createDataFrame(crowded) if crowded.num_rows else None
+    sightings = keys.sample(fraction, seed=0).groupBy("_key").count()
+    crowded = sightings.where(F.col("count") > capacity * fraction)
+    total = crowded.agg(F.sum("count")).scalar()
+    per_task = F.greatest(total / settings.shuffle_partitions(spark), F.lit(capacity * fraction))
+    shards = F.ceil(F.col("count") / per_task * _SHARDS_PER_TASK).alias("_shards")
+    plan = crowded.select("_key", shards).where(F.col("_shards") > 1).toArrow()
+    return spark.createDataFrame(plan) if plan.num_rows else None
