@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import MEASURE_FIELDS, MEASURES
-from skyledger.sources.stored import KeyedTable
+from skyledger.sources.stored import KeyedTable, by_month
 from skyledger.sources.workspace import pin
 from skyledger.weather.feed import last_messages
 from skyledger.weather.observations import DAY_KEY, located_rows, location_days
@@ -43,11 +43,15 @@ def deduplicate(observations: DataFrame) -> DataFrame:
 class DailyTable:
     """The seven measures per location and day, with their `origin`: archive, upload or feed.
 
-    A merge becomes visible all at once. One that was stopped can simply be run again.
+    A merge reads only the months that it touches, and becomes visible all at once. One that was
+    stopped can simply be run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, DAILY_FIELDS, DAY_KEY)
+    def __init__(self, spark: SparkSession, path: str, measures: tuple[str, ...] = MEASURES):
+        unwanted = set(MEASURES) - set(measures)
+        fields = {name: kind for name, kind in DAILY_FIELDS.items() if name not in unwanted}
+        self.measures = measures
+        self.table = KeyedTable(spark, path, fields, DAY_KEY, by_month)
 
     def read(self) -> DataFrame:
         """The days that are in force."""
@@ -74,7 +78,7 @@ class DailyTable:
         A day remembers its last message even when that retracted it, and only a later message
         changes it. So batches may come in any order and any number of times.
         """
-        offered = pin(last_messages(feed))
+        offered = pin(last_messages(feed, self.measures))
         sent = F.struct("sent_at", "message_id")
         # Archived days have no message, so Parquet statistics let this skip the whole archive.
         applied = (

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.ingest.daily import DailyTable
 from skyledger.operators.figures import Figure, mean, row_count, total
 from skyledger.operators.joins import lookup_join
-from skyledger.sources.stored import KeyedTable
+from skyledger.sources import files
+from skyledger.sources.stored import KeyedTable, by_month
 from skyledger.sources.workspace import pin
-from skyledger.weather.feed import last_messages
 from skyledger.weather.locations import districts
-from skyledger.weather.observations import DAY_KEY, last_per_day, located_rows, with_calendar
+from skyledger.weather.observations import located_rows, with_calendar
 from skyledger.weather.prepared import DISTRICT_MONTH, FIRST_REPORT_YEAR, summarise_districts
 
 STATS_MEASURES = ("precipitation_hours", "temperature_2m_mean")
@@ -39,11 +40,15 @@ def stats_figures() -> dict[str, Figure]:
 
 
 class DistrictMonths:
-    """Statistics over the location-days of each district and month, from `min_year` on."""
+    """Statistics over the location-days of each district and month, from `min_year` on.
+
+    The days are stored too, by month, so a refresh never goes back to the raw observations.
+    """
 
     def __init__(self, spark: SparkSession, path: str, min_year: int = FIRST_REPORT_YEAR):
         fields = {**STATS_FIELDS, "refreshed": "boolean"}
-        self.table = KeyedTable(spark, path, fields, DISTRICT_MONTH)
+        self.table = KeyedTable(spark, path, fields, DISTRICT_MONTH, by_month)
+        self.days = DailyTable(spark, files.join(path, "days"), STATS_MEASURES)
         self.min_year = min_year
 
     def read(self) -> DataFrame:
@@ -52,37 +57,22 @@ class DistrictMonths:
 
     def load_archive(self, observations: DataFrame, locations: DataFrame) -> None:
         """Fill a new table from the observations alone."""
-        days = last_per_day(self._recent(observations), *STATS_MEASURES)
-        self.table.create(_stats(days, locations, refreshed=False))
-
-    def refresh(
-        self,
-        observations: DataFrame,
-        locations: DataFrame,
-        feed: DataFrame,
-        since: datetime | None = None,
-    ) -> None:
+        self.days.load_archive(self._recent(observations))
+        self.table.create(_stats(self.days.read(), locations, refreshed=False))
+
+    def refresh(self, locations: DataFrame, feed: DataFrame, since: datetime | None = None) -> None:
         """Recompute the district-months that messages touch, and delete those left without days.
 
-        `feed` holds all messages so far. With `since`, only those sent from then on mark months
-        for recomputation. Repeating a refresh changes nothing.
+        `feed` need hold only the new messages; `since` picks them from a longer one by `sent_at`.
+        Repeating a refresh changes nothing, and completes one that was stopped.
         """
-        news = feed if since is None else feed.where(F.col("sent_at") >= since)
-        members = districts(locations)
-        mentioned = self._recent(news).select(*_LOCATION_MONTH).distinct()
+        news = self._recent(feed if since is None else feed.where(F.col("sent_at") >= since))
+        self.days.apply_messages(news)
+        members = pin(districts(locations))
+        mentioned = news.select(*_LOCATION_MONTH).distinct()
         touched = pin(mentioned.join(members, "location_id").select(*DISTRICT_MONTH).distinct())
         needed = lookup_join(members, touched, ["district"], "location_id")
-        needed = pin(needed.select(*_LOCATION_MONTH))
-
-        rows = self._recent(observations)
-        rows = lookup_join(rows, needed, _LOCATION_MONTH, "row_no", "left_semi")
-        changes = with_calendar(last_messages(feed, STATS_MEASURES))
-        changes = changes.join(needed, _LOCATION_MONTH, "left_semi")
-        days = (
-            last_per_day(rows, *STATS_MEASURES)
-            .join(changes, DAY_KEY, "left_anti")
-            .unionByName(changes.where(~F.col("retracted")).select(*DAY_KEY, *STATS_MEASURES))
-        )
+        days = self.days.table.read(matching=pin(needed.select(*_LOCATION_MONTH)))
         self.table.replace(touched, _stats(days, locations, refreshed=True))
 
     def _recent(self, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The file that marks a finished write, and the writer's option for making it.
+SUCCESS = "_SUCCESS"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below a folder."""
@@ -30,6 +34,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(target)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made itself."""
+    system, target = _locate(spark, folder)
+    system.delete(target, True)
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

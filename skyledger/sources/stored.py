@@ -7,18 +7,40 @@ at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup_join
+from skyledger.functions.dates import month_number
+from skyledger.operators.joins import broadcast_if_small, lookup_join
 from skyledger.schemas import ddl
 from skyledger.sources import files
 
 DELETED = "deleted"
+PART = "part"
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Gives the partition number of stored rows, and of rows that ask for stored ones.
+Partitioning = Callable[[DataFrame], Column]
+
+_LOCATION_BUCKETS = 8
+
+# Files are sorted and have small pages, so a reader that wants a few keys skips the other pages.
+_ROWS_PER_PAGE = 1024
+
+
+def by_month(rows: DataFrame) -> Column:
+    """One partition per month, of `obs_date` or else of `year` and `month`."""
+    if "obs_date" in rows.columns:
+        return F.year("obs_date") * 12 + F.month("obs_date") - 1
+    return month_number()
+
+
+def by_location(rows: DataFrame) -> Column:
+    """A few partitions, each with the whole history of its locations."""
+    return F.pmod(F.xxhash64("location_id"), F.lit(_LOCATION_BUCKETS)).cast("int")
 
 
 class AppendTable:
@@ -31,13 +53,11 @@ class AppendTable:
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been written in full."""
-        return files.exists(self.spark, files.join(self.folder(batch), "_SUCCESS"))
+        return files.exists(self.spark, files.join(self.folder(batch), files.SUCCESS))
 
-    def batches(self, after: int = -1) -> list[int]:
-        """The numbers of the complete batches above `after`, in order."""
-        names = files.children(self.spark, self.path)
-        numbers = sorted(int(name.split("=")[1]) for name in names if name.startswith("batch="))
-        return [number for number in numbers if number > after and self.has(number)]
+    def batches(self) -> list[int]:
+        """The numbers of the complete batches, in order."""
+        return [number for number in _numbered(self.spark, self.path, "batch") if self.has(number)]
 
     def version(self) -> int:
         """The number of the last complete batch; -1 before any write."""
@@ -51,7 +71,7 @@ class AppendTable:
         """Write a batch unless it is there already."""
         if not self.has(batch):
             columns = [F.col(name).cast(kind) for name, kind in self.fields.items()]
-            writer = rows.select(*columns).write.option(_MARK_SUCCESS, True)
+            writer = self._writer(rows.select(*columns)).option(files.MARK_SUCCESS, True)
             writer.parquet(self.folder(batch), mode="overwrite")
 
     def read(self) -> DataFrame:
@@ -60,20 +80,49 @@ class AppendTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its `batch` number."""
+        return self.read_folders([self.folder(batch) for batch in batches])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, each with its `batch` number."""
         fields = {**self.fields, "batch": "bigint"}
-        if not batches:
+        if not folders:
             columns = [F.lit(None).cast(kind).alias(name) for name, kind in fields.items()]
             return self.spark.range(1).select(*columns).where(F.lit(False))
         reader = self.spark.read.schema(ddl(fields)).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, batches))
+        return reader.parquet(*folders).select(*fields)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+
+class _PartitionedBatches(AppendTable):
+    """Batches with a folder of sorted files for each partition that they touch."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: Mapping[str, str], sort_by: str):
+        super().__init__(spark, path, {**fields, DELETED: "boolean", PART: "int"})
+        self.sort_by = sort_by
+
+    def parts(self, batch: int) -> list[int]:
+        """The partitions that a batch holds."""
+        return _numbered(self.spark, self.folder(batch), PART)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Unlike a plain shuffle, rebalancing gives a large partition as many tasks as it needs.
+        arranged = rows.hint("rebalance", PART).sortWithinPartitions(PART, self.sort_by)
+        writer = arranged.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        return writer.partitionBy(PART)
 
 
 class KeyedTable:
     """A table in which each batch replaces or deletes the rows of the keys that it names.
 
-    A batch stores only its own changes, so a write costs as much as the change, not as much as
-    the table. Readers lay the changes over the latest snapshot, and every `snapshot_every` batches
-    are folded into a new one. Deleted keys stay on record with `deleted` set.
+    A batch stores only its own changes, and readers lay them over the older rows of the same
+    partition; other partitions are a plain scan. A partition that has `snapshot_every` batches of
+    changes is folded into a snapshot. Deleted keys stay on record with `deleted` set.
+
+    A key must stay in one partition. Files are sorted by `sort_by`, by default the key's first
+    column. Folders that this object wrote are removed `snapshot_every` batches after a snapshot
+    replaced them, so use a DataFrame from `read` before that many further batches.
     """
 
     def __init__(
@@ -82,28 +131,39 @@ class KeyedTable:
         path: str,
         fields: Mapping[str, str],
         key: Sequence[str],
-        snapshot_every: int = 32,
+        partitioning: Partitioning = lambda rows: F.lit(0),
+        sort_by: str | None = None,
+        snapshot_every: int = 8,
     ):
+        self.spark = spark
         self.fields = dict(fields)
         self.key = list(key)
+        self.partitioning = partitioning
+        self.sort_by = sort_by or self.key[0]
         self.snapshot_every = snapshot_every
-        stored = {**fields, DELETED: "boolean"}
-        self._snapshots = AppendTable(spark, files.join(path, "snapshots"), stored)
-        self._changes = AppendTable(spark, files.join(path, "changes"), stored)
+        self._snapshots, self._changes = (
+            _PartitionedBatches(spark, files.join(path, name), fields, self.sort_by)
+            for name in ("snapshots", "changes")
+        )
+        self._written: set[str] = set()
+        self._replaced_in: dict[str, int] = {}
 
     def version(self) -> int:
         """The number of the last complete batch; 0 after `create` and -1 before any write."""
-        snapshot, changes = self._current()
-        return max(snapshot + changes, default=-1)
+        return max(self._snapshots.version(), self._changes.version())
 
     def exists(self) -> bool:
         """Whether anything has been written."""
         return self.version() >= 0
 
+    def partitions(self) -> list[int]:
+        """The numbers of the partitions that have been written to, in order."""
+        return sorted(self._layers())
+
     def create(self, rows: DataFrame) -> None:
         """Store the first contents as batch 0. A table that already exists is left alone."""
         if not self.exists():
-            self._snapshots.append(rows.withColumn(DELETED, F.lit(False)), 0)
+            self._write(self._snapshots, rows.withColumn(DELETED, F.lit(False)), 0)
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, deleted: Column | None = None
@@ -112,15 +172,13 @@ class KeyedTable:
 
         Batches are numbered from 1. One that is not newer than the table is skipped.
         """
-        snapshot, changes = self._current()
-        latest = max(snapshot + changes, default=0)
+        latest = max(self.version(), 0)
         batch = latest + 1 if batch is None else batch
-        if batch <= latest:
-            return
-        flag = F.lit(False) if deleted is None else deleted
-        self._changes.append(rows.withColumn(DELETED, flag), batch)
-        if len(changes) + 1 >= self.snapshot_every:
-            self.compact()
+        if batch > latest:
+            flag = F.lit(False) if deleted is None else deleted
+            self._write(self._changes, rows.withColumn(DELETED, flag), batch)
+            self.compact(self.snapshot_every)
+            self._retire(batch - self.snapshot_every)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Give each of the distinct `keys` its `rows`, and delete the keys that have none."""
@@ -128,55 +186,114 @@ class KeyedTable:
         found = keys.select(*self.key).join(marked, self.key, "left")
         self.upsert(found, batch, deleted=F.col("_found").isNull())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those that agree with a row of `matching`.
-
-        The columns of `matching` must be ones that a key never changes.
-        """
-        snapshot, changes = self._current()
+    def revise(self, before: DataFrame, after: DataFrame, batch: int | None = None) -> None:
+        """Put `after` in place of the stored rows `before`, one per key, writing only changes."""
+        old, new = (
+            rows.select(*self.key, F.struct(*self.fields).alias(name))
+            for rows, name in ((before, "old"), (after, "new"))
+        )
+        changed = old.join(new, self.key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        rows = changed.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("gone"))
+        self.upsert(rows.select("row.*", "gone"), batch, deleted=F.col("gone"))
+
+    def read(
+        self, matching: DataFrame | None = None, partitions: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The current rows, optionally only those that `records` finds for these arguments."""
         if matching is None:
-            current = self._merged(snapshot, changes)
+            current = self._merged(self._layers().values())
         else:
-            current = self._newest(self.records(matching), snapshot + changes)
+            current = self._newest(self.records(matching, partitions))
         return current.where(~F.col(DELETED)).select(*self.fields)
 
-    def records(self, matching: DataFrame) -> DataFrame:
-        """Every record of the matching keys from the latest snapshot on, even replaced or deleted.
+    def records(self, matching: DataFrame, partitions: Iterable[int] | None = None) -> DataFrame:
+        """Every record, even replaced or deleted, that agrees with a row of `matching`.
 
-        Unlike with `read`, a filter on the result reaches the files and can skip most of them.
+        They are compared on the columns that both have, which a key must never change. Only the
+        partitions of the matching rows are read, or else the given ones. Unlike with `read`, a
+        filter on the result reaches the files and can skip most of them.
         """
-        snapshot, changes = self._current()
-        stored = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(changes))
-        if not snapshot and not changes:
-            return stored
+        layers = self._layers()
+        if not layers:
+            return self._scan([])
+        on = [name for name in matching.columns if name in self.fields]
+        if partitions is None:
+            matching, on = matching.withColumn(PART, self.partitioning(matching)), [*on, PART]
+        touched = F.collect_set(PART) if partitions is None else F.lit(list(partitions))
+        touched, low, high = matching.agg(touched, F.min(self.sort_by), F.max(self.sort_by)).first()
+        stored = self._scan([folder for part in touched for folder in layers.get(part, [])])
+        stored = stored.where(F.col(self.sort_by).between(low, high))
+        if set(self.key) <= set(on):
+            return stored.join(broadcast_if_small(matching.select(*on)), on, "left_semi")
         spread = stored.withColumn("_spread", F.xxhash64(*self.key))
-        found = lookup_join(spread, matching, matching.columns, "_spread", "left_semi")
-        return found.select(*stored.columns)
+        return lookup_join(spread, matching.select(*on), on, "_spread", "left_semi").drop("_spread")
 
-    def compact(self) -> None:
-        """Fold the changes so far into a new snapshot, after which reading is a plain scan."""
-        snapshot, changes = self._current()
-        if changes:
-            self._snapshots.append(self._merged(snapshot, changes), changes[-1])
+    def compact(self, min_changes: int = 1) -> None:
+        """Fold each partition that has so many batches of changes into a snapshot."""
+        due = [folders for folders in self._layers().values() if len(folders) > min_changes]
+        if due and not self._snapshots.has(batch := self.version()):
+            self._write(self._snapshots, self._merged(due), batch)
+            self._replaced_in |= {folder: batch for folders in due for folder in folders}
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to remove."""
-        snapshots = self._snapshots.batches()
-        folded = [batch for batch in self._changes.batches() if batch <= max(snapshots, default=-1)]
-        return [*map(self._snapshots.folder, snapshots[:-1]), *map(self._changes.folder, folded)]
-
-    def _merged(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        # The snapshot, by far the larger part, need not be shuffled if the changes are few.
-        base, changed = self._snapshots.read_batches(snapshot), self._changes.read_batches(changes)
-        unchanged = base.join(changed.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(self._newest(changed, changes))
-
-    def _newest(self, versions: DataFrame, batches: list[int]) -> DataFrame:
-        if len(batches) < 2:
-            return versions
+        """Folders that new readers do not need. Those of earlier runs are for you to remove."""
+        current = {folder for folders in self._layers().values() for folder in folders}
+        return [folder for *_, folder in self._folders() if folder not in current]
+
+    def _write(self, batches: _PartitionedBatches, rows: DataFrame, batch: int) -> None:
+        batches.append(rows.withColumn(PART, self.partitioning(rows)), batch)
+        self._written.add(batches.folder(batch))
+
+    def _retire(self, through: int) -> None:
+        for folder in [own for own, batch in self._replaced_in.items() if batch <= through]:
+            del self._replaced_in[folder]
+            parent = folder.rpartition("/")[0]
+            if parent in self._written:
+                is_last = len(_numbered(self.spark, parent, PART)) == 1
+                files.remove(self.spark, parent if is_last else folder)
+
+    def _folders(self) -> list[tuple[int, bool, int, str]]:
+        """(batch, is a snapshot, partition, folder) for all complete writes, oldest first."""
+        return sorted(
+            (batch, kind is self._snapshots, part, files.join(kind.folder(batch), f"{PART}={part}"))
+            for kind in (self._changes, self._snapshots)
+            for batch in kind.batches()
+            for part in kind.parts(batch)
+        )
+
+    def _layers(self) -> dict[int, list[str]]:
+        """Each partition's folders from its latest snapshot on."""
+        layers = defaultdict(list)
+        for _, is_snapshot, part, folder in self._folders():
+            layers[part] = [folder] if is_snapshot else [*layers[part], folder]
+        return dict(layers)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        scans = [
+            kind.read_folders(own)
+            for kind in (self._snapshots, self._changes)
+            if (own := [folder for folder in folders if folder.startswith(kind.path)])
+        ]
+        return reduce(DataFrame.union, scans) if scans else self._changes.read_folders([])
+
+    def _merged(self, partitions: Iterable[list[str]]) -> DataFrame:
+        partitions = list(partitions)
+        untouched = self._scan([folders[0] for folders in partitions if len(folders) == 1])
+        layered = [folders for folders in partitions if len(folders) > 1]
+        if not layered:
+            return untouched
+        # The oldest rows, by far the most, need not be shuffled if the changes are few.
+        oldest = self._scan([folders[0] for folders in layered])
+        changed = self._scan([folder for folders in layered for folder in folders[1:]])
+        unchanged = oldest.join(changed.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(unchanged).unionByName(self._newest(changed))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _current(self) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, self._changes.batches(after=max(snapshot, default=-1))
+
+def _numbered(spark: SparkSession, folder: str, label: str) -> list[int]:
+    """The numbers of the folders `label=number` inside a folder, in order."""
+    names = [name.partition("=") for name in files.children(spark, folder)]
+    return sorted(int(number) for prefix, _, number in names if prefix == label)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.asof import asof_join
 from skyledger.operators.joins import lookup_join
-from skyledger.sources.stored import KeyedTable
+from skyledger.sources.stored import KeyedTable, by_location, by_month
 from skyledger.sources.workspace import pin
 from skyledger.streaming.job import StreamJob, first_deliveries
 from skyledger.weather.feed import CORRECTION, REPORT, reports
@@ -34,7 +34,8 @@ class ReportingSessions(StreamJob):
             "last_sent": "timestamp",
             "message_count": "bigint",
         }
-        self.sessions = KeyedTable(spark, self.path("sessions"), fields, ["location_id"])
+        key = ["location_id", "first_sent"]
+        self.sessions = KeyedTable(spark, self.path("sessions"), fields, key, by_location)
 
     def track(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream.select("message_id", "location_id", "sent_at").dropna())
@@ -49,8 +50,8 @@ class ReportingSessions(StreamJob):
             F.max("sent_at").alias("last_sent"),
             F.count("*").alias("message_count"),
         )
-        stored = self.sessions.read(matching=rows.select("location_id").distinct())
-        self.sessions.upsert(self._merge(arrived.drop("slot").unionByName(stored)), batch)
+        stored = pin(self.sessions.read(matching=rows.select("location_id").distinct()))
+        self.sessions.revise(stored, self._merge(arrived.drop("slot").unionByName(stored)), batch)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -97,8 +98,9 @@ class CorrectionPairs(StreamJob):
             "reported_temperature": "double",
             "corrected_temperature": "double",
         }
-        self.messages = KeyedTable(spark, self.path("messages"), message, ["message_id"])
-        self.pairs = KeyedTable(spark, self.path("pairs"), pair, ["correction_id"])
+        layout = {"partitioning": by_month, "sort_by": "location_id"}
+        self.messages = KeyedTable(spark, self.path("messages"), message, ["message_id"], **layout)
+        self.pairs = KeyedTable(spark, self.path("pairs"), pair, ["correction_id"], **layout)
 
     def track(self, stream: DataFrame) -> DataFrame:
         relevant = located_rows(stream.where(F.col("kind").isin(REPORT, CORRECTION)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import day_bit
 from skyledger.operators.runs import consecutive_runs
 from skyledger.schemas import MEASURE_FIELDS, MEASURES
-from skyledger.sources.stored import AppendTable, KeyedTable
+from skyledger.sources.stored import AppendTable, KeyedTable, by_location, by_month
 from skyledger.sources.workspace import pin
 from skyledger.streaming.job import StreamJob, first_deliveries
 from skyledger.streaming.lookup import StaticLookup
@@ -23,13 +23,14 @@ _DAY_FIELDS = {"location_id": "string", "obs_date": "date"}
 class LatestConditions(StreamJob):
     """Each location's most recent day in force, in `latest`.
 
-    All days are kept in `days`, but are consulted only when a location's newest day is retracted.
+    All days are kept in `days`, but are consulted only when a location's newest day is retracted,
+    and then only as many months back as it takes to find another.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = {**_DAY_FIELDS, "message_id": "bigint", **MEASURE_FIELDS}
-        self.days = KeyedTable(spark, self.path("days"), fields, DAY_KEY)
+        self.days = KeyedTable(spark, self.path("days"), fields, DAY_KEY, by_month)
         self.latest = KeyedTable(spark, self.path("latest"), fields, ["location_id"])
 
     def track(self, stream: DataFrame) -> DataFrame:
@@ -40,10 +41,15 @@ class LatestConditions(StreamJob):
         standing = self.latest.read(matching=rows.select("location_id").distinct())
         standing = standing.join(rows, DAY_KEY, "left_anti").withColumn("retracted", F.lit(False))
         newest = pin(_newest(rows.unionByName(standing), "retracted"))
-        withdrawn = newest.where("retracted").select("location_id")
+        withdrawn = newest.where("retracted")
         current = newest.where(~F.col("retracted")).drop("retracted")
-        if not withdrawn.isEmpty():
-            current = current.unionByName(_newest(self.days.read(matching=withdrawn)))
+        last_month = withdrawn.agg(F.max(by_month(withdrawn))).first()[0] or -1
+        months, span = [month for month in self.days.partitions() if month <= last_month], 1
+        while months and not withdrawn.isEmpty():
+            found = pin(_newest(self.days.read(withdrawn.select("location_id"), months[-span:])))
+            current = current.unionByName(found)
+            withdrawn = pin(withdrawn.join(found, "location_id", "left_anti"))
+            months, span = months[:-span], 2 * span
         self.latest.replace(newest, current, batch)
 
     def result(self) -> DataFrame:
@@ -97,7 +103,8 @@ class DrySpells(StreamJob):
     """Each location's runs of rainless days in `spells`, joined or split as late messages come.
 
     A location's history is kept in `months` as two bit masks per month, one of the days in force
-    and one of the dry days. So redoing its spells reads one row per month and not one per day.
+    and one of the dry days. So redoing its spells reads one row per month and not one per day,
+    and only the spells that differ from the stored ones are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_days: int = 5):
@@ -112,8 +119,9 @@ class DrySpells(StreamJob):
             "ongoing": "boolean",
         }
         masks = {"in_force": "int", "dry": "int"}
-        self.months = KeyedTable(spark, self.path("months"), key | masks, key)
-        self.spells = KeyedTable(spark, self.path("spells"), spell, ["location_id"])
+        self.months = KeyedTable(spark, self.path("months"), key | masks, key, by_location)
+        spell_key = ["location_id", "start_date"]
+        self.spells = KeyedTable(spark, self.path("spells"), spell, spell_key, by_location)
 
     def track(self, stream: DataFrame) -> DataFrame:
         return last_messages(stream, ("precipitation_hours",))
@@ -121,7 +129,8 @@ class DrySpells(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.months.upsert(self._updated_masks(rows), batch)
         touched = rows.select("location_id").distinct()
-        self.spells.replace(touched, self._spells(self.months.read(matching=touched)), batch)
+        spells = self._spells(self.months.read(matching=touched))
+        self.spells.revise(self.spells.read(matching=touched), spells, batch)
 
     def result(self) -> DataFrame:
         return self.spells.read()

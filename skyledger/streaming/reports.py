@@ -10,7 +10,7 @@ from skyledger.functions.numbers import percentage
 from skyledger.ingest.district_months import STATS_FIELDS, STATS_MEASURES, stats_figures
 from skyledger.operators import figures
 from skyledger.reports.radiation import exceeds
-from skyledger.sources.stored import AppendTable, KeyedTable
+from skyledger.sources.stored import AppendTable, KeyedTable, by_month
 from skyledger.sources.workspace import pin
 from skyledger.streaming.job import StreamJob, first_deliveries
 from skyledger.streaming.lookup import district_lookup
@@ -46,8 +46,8 @@ class DistrictMonthlyStats(StreamJob):
             **{name: STATS_FIELDS[name] for name in DISTRICT_MONTH},
             **dict.fromkeys(STATS_MEASURES, "double"),
         }
-        self.days = KeyedTable(spark, self.path("days"), fields, DAY_KEY)
-        self.stats = KeyedTable(spark, self.path("stats"), STATS_FIELDS, DISTRICT_MONTH)
+        self.days = KeyedTable(spark, self.path("days"), fields, DAY_KEY, by_month, "district")
+        self.stats = KeyedTable(spark, self.path("stats"), STATS_FIELDS, DISTRICT_MONTH, by_month)
 
     def track(self, stream: DataFrame) -> DataFrame:
         return last_messages(stream, STATS_MEASURES).where(F.year("obs_date") >= self.min_year)
@@ -55,7 +55,7 @@ class DistrictMonthlyStats(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         changed = self.districts.join(with_calendar(rows), "obs_date")
         self.days.upsert(changed, batch, deleted=F.col("retracted"))
-        touched = changed.select(*DISTRICT_MONTH).distinct()
+        touched = pin(changed.select(*DISTRICT_MONTH).distinct())
         days = self.days.read(matching=touched)
         stats = figures.summarise(days, DISTRICT_MONTH, **stats_figures())
         self.stats.replace(touched, stats, batch)

@@ -46,6 +46,13 @@ def data_folder(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, name: str, rows: Iterable[dict]) -> None:
+    """Add one more file to a table that is read as a stream."""
+    parts = folder / f"{name}.parquet"
+    parts.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table(name, rows), parts / f"{len(list(parts.iterdir()))}.parquet")
+
+
 def written(day: date) -> str:
     """A day as observers write it."""
     return f"{day.month}/{day.day}/{day.year:04d}"

@@ -65,6 +65,26 @@ def test_keys_are_replaced_and_deleted_across_snapshots(spark, tmp_path):
     assert not any(f"{folder}/" in file for folder in unneeded for file in in_use)
 
 
+def test_only_busy_partitions_are_folded_and_only_own_folders_removed(spark, tmp_path):
+    def opened():
+        layout = {"partitioning": lambda rows: F.length("key"), "snapshot_every": 2}
+        return KeyedTable(spark, tmp_path, FIELDS, ["key"], **layout)
+
+    opened().create(pairs(spark, ("a", 0), ("quiet", 0)))
+    table = opened()
+    for value in range(1, 9):
+        table.upsert(pairs(spark, ("a", value)))
+    assert_rows(opened().read(), [("a", 8), ("quiet", 0)])
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*/part=*")) == [
+        "changes/batch=7/part=1",
+        "changes/batch=8/part=1",
+        "snapshots/batch=0/part=1",
+        "snapshots/batch=0/part=5",
+        "snapshots/batch=6/part=1",
+        "snapshots/batch=8/part=1",
+    ]
+
+
 def test_a_failed_merge_leaves_the_last_version_readable(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, FIELDS, ["key"])
     table.create(pairs(spark, ("a", 1)))
@@ -130,7 +150,7 @@ def test_a_refresh_writes_only_touched_months_and_deletes_emptied_ones(spark, tm
     stats.load_archive(observations, locations)
     expected = [("Elm", 2016, 2, 2, 5.0, None, True), ("Elm", 2016, 3, 1, 1.0, None, False)]
     for batch, since, written in ((1, None, [(1,), (2,)]), (2, messages[1]["sent_at"], [(2,)])):
-        stats.refresh(observations, locations, feed, since)
+        stats.refresh(locations, feed, since)
         assert_rows(stats.read(), expected)
         changes = spark.read.parquet(f"{tmp_path}/changes/batch={batch}")
         assert_rows(changes.select("month"), written)

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,18 +13,12 @@ from skyledger.streaming.conditions import DrySpells, LatestConditions, RecordAl
 from skyledger.streaming.preparation import PrepareReports
 from skyledger.streaming.reports import WeeklyMaxima
 from tests import awkward, build
-from tests.build import message
+from tests.build import deliver, message
 from tests.compare import assert_rows, assert_same_table, run_sql, statements
 
 QUERIES = catalog.queries("streaming")
 
 
-def deliver(folder, name, rows):
-    table = folder / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(build.table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
-
-
 @pytest.fixture
 def send(spark, tmp_path):
     """Deliver messages as a new file, run a job until it has caught up, and give its result."""
