@@ -38,6 +38,12 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def count_fields(line: Column) -> Column:
+    """The fields of a CSV record. A comma after an odd number of quotes parts none."""
+    bare = F.regexp_replace(line, r'"[^"]*+(?:"|\z)', "")
+    return F.size(F.split(F.when(line.contains('"'), bare).otherwise(line), ","))
+
+
 def unquote(field: Column) -> Column:
     """A CSV field's text. One whose quoting is broken is kept as it was written.
 

@@ -5,14 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.errors import RejectedInput
+from skyledger.functions.dates import has_year_month
+from skyledger.schemas import MEASURES
 from skyledger.sources import files, weather_files
-from skyledger.sources.csv_files import write_csv, write_csv_and_reopen
+from skyledger.sources.csv_files import CUT_LINE, write_csv, write_csv_and_reopen
+from skyledger.sources.workspace import stage
 from skyledger.weather import prepared
+from skyledger.weather.observations import monthly_rows
 
-# Spark skips names that begin with an underscore, so readers of the output never see this folder.
+# Spark skips names that begin with an underscore, so readers of the output never see these.
 QUARANTINE = "_quarantine"
+SHORT_LINES = "_short_lines"
 
 
 def prepare_weather(
@@ -32,7 +38,8 @@ def prepare_weather(
 
     Earlier output is replaced. Rows of a known district whose date gives no year or month go to
     `_quarantine` inside the output, in the raw layout, so that they can be mended and run again.
-    With `strict` they fail the job before anything is written. Without `keep_order`, CSV output
+    Those cut off before their last measure go to `_short_lines`, as the text that arrived. With
+    `strict`, either fails the job before anything is written. Without `keep_order`, CSV output
     saves a sort, but positional weeks can no longer be reproduced from it.
     """
     # Numbers are parsed last, so that stray text in a row that drops out cannot fail the job.
@@ -40,14 +47,23 @@ def prepare_weather(
         spark, observations_path, input_format, positions, multiline, as_text=True
     )
     locations = weather_files.read_locations(spark, locations_path, input_format, multiline)
-    undated = prepared.undated_rows(observations, locations)
+    raw_layout = F.struct(*observations.drop("row_no", CUT_LINE).columns)
+    is_whole = F.col(CUT_LINE).isNull()
+    undated = F.when(is_whole & ~has_year_month(F.col("date")), raw_layout).alias("undated")
+    needed = observations.select("row_no", "location_id", "date", *MEASURES, undated, CUT_LINE)
+    # All outputs come from this one join, so none of them goes back to the raw file.
+    matched = stage(prepared.with_district(needed, locations), "matched-observations")
+    undated = matched.where(F.col("undated.location_id").isNotNull()).select("undated.*")
+    short = matched.where(~is_whole).select(CUT_LINE)
     if strict:
         RejectedInput.raise_if_any(undated.select("location_id", "date"), "gives no year or month")
-    weather = weather_files.parse_weather(prepared.prepare_weather(observations, locations))
+        RejectedInput.raise_if_any(short, "was cut off")
+    weather = prepared.prepared_columns(monthly_rows(matched.where(is_whole)))
+    weather = weather_files.parse_weather(weather)
     weather_files.write_prepared(weather, output_path, output_format, keep_order)
     if not strict:
-        raw_layout = undated.select(*observations.columns).drop("row_no")
-        write_csv(raw_layout, files.join(output_path, QUARANTINE))
+        write_csv(undated, files.join(output_path, QUARANTINE))
+        short.write.text(files.join(output_path, SHORT_LINES))
     return weather_files.read_prepared(spark, output_path, output_format)
 
 
@@ -68,9 +84,13 @@ def recent_extract(
 def read_and_prepare(
     spark: SparkSession, observations_path: str, locations_path: str, input_format: str = "csv"
 ) -> DataFrame:
-    """Prepared weather straight from the raw files, for jobs that need no stored copy."""
-    weather = prepared.prepare_weather(
+    """Prepared weather straight from the raw files, for jobs that need no stored copy.
+
+    With nowhere to set it aside, a line of a known district that was cut off fails the job.
+    """
+    matched = prepared.with_district(
         weather_files.read_observations(spark, observations_path, input_format, as_text=True),
         weather_files.read_locations(spark, locations_path, input_format),
     )
-    return weather_files.parse_weather(weather)
+    whole = weather_files.refuse_cut_lines(matched, "district")
+    return weather_files.parse_weather(prepared.prepared_columns(monthly_rows(whole)))

@@ -5,8 +5,6 @@ Each writes below `output`, or below a new folder in the shared workspace if non
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import full_run, prepare, reports, warehouse
@@ -78,10 +76,9 @@ def all_reports_restartable_run(
 
 
 def weather_warehouse_load(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str = "weather"
 ) -> DataFrame:
-    """Publish prepared weather as a new table, reload its latest year and give control figures."""
-    table = f"weather_{uuid.uuid4().hex}"
+    """Publish the SQL table `weather`, reload its latest year and give control figures."""
     weather = prepare_weather(*read_network(spark, data_dir))
     warehouse.publish(weather, table, output_folder(spark, output, "warehouse"))
     for year in warehouse.stored_years(spark, table)[-1:]:

@@ -1,12 +1,20 @@
-"""Jobs that turn stored weather into report files. Each returns the rows that it reported."""
+"""Jobs that turn stored weather into report files. Each returns the rows that it reported.
+
+Lines of prepared weather that were cut off, or lack their district, year or month, count in no
+report. They go to `_quarantine` inside the output, or with `strict` fail the job before it writes.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.errors import RejectedInput
 from skyledger.functions.text import two_decimals
-from skyledger.plans.prepare import read_and_prepare
+from skyledger.plans.prepare import QUARANTINE, read_and_prepare
 from skyledger.reports import precipitation, radiation, temperature
 from skyledger.sources import files, weather_files
 from skyledger.sources.csv_files import write_csv
@@ -22,6 +30,7 @@ def district_monthly_stats(
     input_format: str = "csv",
     min_year: int = FIRST_REPORT_YEAR,
     overwrite: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Report precipitation and temperature per district and month, as a table and as sentences.
 
@@ -29,13 +38,14 @@ def district_monthly_stats(
     `district,year,month`, so month 10 comes before month 2. Refuses an existing output folder.
     """
     _claim(spark, output_path, overwrite)
-    weather = weather_files.read_prepared(spark, input_path, input_format)
-    stats = precipitation.district_monthly_stats(weather, min_year)
-    stats = pin(stats.orderBy(F.concat_ws(",", "district", "year", "month")))
-    figures = {name: two_decimals(F.col(name)) for name, kind in stats.dtypes if kind == "double"}
-    write_csv(stats.withColumns(figures).drop("sentence"), files.join(output_path, "raw"))
-    sentences = stats.select("sentence").dropna()
-    sentences.write.mode("overwrite").text(files.join(output_path, "sentences"))
+    with _screened(spark, input_path, input_format, output_path, strict) as weather:
+        stats = precipitation.district_monthly_stats(weather, min_year)
+        stats = pin(stats.orderBy(F.concat_ws(",", "district", "year", "month")))
+        doubles = [name for name, kind in stats.dtypes if kind == "double"]
+        figures = {name: two_decimals(F.col(name)) for name in doubles}
+        write_csv(stats.withColumns(figures).drop("sentence"), files.join(output_path, "raw"))
+        sentences = stats.select("sentence").dropna()
+        sentences.write.mode("overwrite").text(files.join(output_path, "sentences"))
     return stats
 
 
@@ -46,16 +56,17 @@ def peak_precipitation_month(
     *,
     input_format: str = "csv",
     overwrite: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Report the wettest month on record as one line: a sentence, a tab and the total.
 
     Refuses an existing output folder.
     """
     _claim(spark, output_path, overwrite)
-    weather = weather_files.read_prepared(spark, input_path, input_format)
-    peak = pin(precipitation.peak_precipitation_month(weather))
-    line = F.concat_ws("\t", "sentence", F.col("total_precipitation").cast("string"))
-    peak.select(line).write.mode("overwrite").text(output_path)
+    with _screened(spark, input_path, input_format, output_path, strict) as weather:
+        peak = pin(precipitation.peak_precipitation_month(weather))
+        line = F.concat_ws("\t", "sentence", F.col("total_precipitation").cast("string"))
+        peak.select(line).write.mode("overwrite").text(output_path)
     return peak
 
 
@@ -67,11 +78,12 @@ def radiation_share(
     input_format: str = "csv",
     threshold: float = radiation.HIGH_RADIATION,
     preview: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
     """Report each calendar month's share of high-radiation days, replacing earlier output."""
-    weather = weather_files.read_prepared_by_name(spark, input_path, input_format)
-    shares = radiation.radiation_share_by_month(weather, threshold)
-    return _publish(shares, ["month"], output_path, preview)
+    with _screened(spark, input_path, input_format, output_path, strict, by_name=True) as weather:
+        shares = radiation.radiation_share_by_month(weather, threshold)
+        return _publish(shares, ["month"], output_path, preview)
 
 
 def weekly_max_positional(
@@ -82,14 +94,15 @@ def weekly_max_positional(
     input_format: str = "csv",
     months: int = temperature.HOTTEST_MONTHS,
     preview: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
     """Report peak temperatures in the hottest months by buckets of row positions.
 
     Prepared CSV carries no day, so its "weeks" follow file order. Earlier output is replaced.
     """
-    weather = weather_files.read_prepared_by_name(spark, input_path, input_format)
-    peaks = temperature.weekly_max_temperature(weather, "positional", months)
-    return _publish(peaks, ["year", "month", "week"], output_path, preview)
+    with _screened(spark, input_path, input_format, output_path, strict, by_name=True) as weather:
+        peaks = temperature.weekly_max_temperature(weather, "positional", months)
+        return _publish(peaks, ["year", "month", "week"], output_path, preview)
 
 
 def weekly_max_calendar(
@@ -118,6 +131,27 @@ def weekly_max_calendar(
     return _publish(peaks, ["year", "month", "week"], output_path, preview)
 
 
+@contextmanager
+def _screened(
+    spark: SparkSession,
+    input_path: str,
+    input_format: str,
+    output_path: str,
+    strict: bool,
+    by_name: bool = False,
+) -> Iterator[DataFrame]:
+    """The usable weather for a block that writes a report; afterwards the rest is quarantined."""
+    records = weather_files.read_prepared_records(spark, input_path, input_format, by_name)
+    faulty = weather_files.faulty_lines(records)
+    if strict:
+        RejectedInput.raise_if_any(faulty, "was cut off or lacks its district, year or month")
+    # The report's own scan counts the faults, so a clean file is not read again to find none.
+    seen = Observation()
+    yield weather_files.usable_weather(records.observe(seen, F.count("fault").alias("faults")))
+    if seen.get.get("faults") != 0:
+        write_csv(faulty, files.join(output_path, QUARANTINE))
+
+
 def _claim(spark: SparkSession, output_path: str, overwrite: bool) -> None:
     if not overwrite and files.exists(spark, output_path):
         raise FileExistsError(f"The output folder exists already: {output_path}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +67,13 @@ def reload_year(weather: DataFrame, table: str, year: int) -> None:
     if rows.isEmpty():
         raise ValueError(f"The input has no rows for {year}; the stored year is left as it is")
     # A dynamic overwrite swaps the year in only once it is fully written, whereas a static one
-    # would empty it first. Inserts take this mode from the session, not from the writer.
-    with settings.overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rows.write.insertInto(table, overwrite=True)
+    # would empty it first. Only a write by path can choose that without changing the session.
+    name = {"name": table}
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args=name).first()[0]
+    writer = rows.write.partitionBy("year").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(json.loads(details)["location"], mode="overwrite")
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
 
 
 def stored_years(spark: SparkSession, table: str) -> list[int]:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import settings
 from skyledger.functions.numbers import parse_or_fail
+from skyledger.functions.text import count_fields
 from skyledger.schemas import ddl, positions_of
 from skyledger.sources import files
 
+# Holds the text of a record that has too few fields, and is null for all others.
+CUT_LINE = "_cut_line"
+
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Reading blank fields as this text keeps them apart from a quoted empty string. It begins with
@@ -22,7 +26,8 @@ _BLANK = "\uffffblank"
 # readers use multi-line mode only where they must.
 _LINE_BREAK_MARKER = "_LINE_BREAKS"
 
-_RECORDS_PER_FILE = 4_000_000
+# A file is about one task's share, so even those that cannot be split are read in parallel.
+_RECORDS_PER_FILE = 1_000_000
 
 # Spark pads part numbers to five digits, so any more parts would not sort by name.
 _MAX_ORDERED_PARTS = 100_000
@@ -37,9 +42,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
         has_break = text.contains("\n") | text.contains("\r")
         rows = rows.observe(breaks, F.count_if(has_break).alias("rows"))
     writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite", header=True)
+    # The folder must not look finished before it says how it is to be read.
+    writer.option(files.MARK_SUCCESS, False).csv(path, mode="overwrite", header=True)
     if texts and breaks.get.get("rows"):
         files.touch(rows.sparkSession, files.join(path, _LINE_BREAK_MARKER))
+    files.touch(rows.sparkSession, files.join(path, files.SUCCESS))
 
 
 def sorted_for_writing(rows: DataFrame, key: str) -> DataFrame:
@@ -69,15 +76,36 @@ def read_text_by_position(
     positions: Mapping[str, int],
     header: bool = True,
     multiline: bool = False,
+    min_fields: int = 0,
 ) -> DataFrame:
-    """`row_no` and, as text, all fields up to the last one that `positions` names.
+    """`read_records` for all fields up to the last one that `positions` names.
 
-    Header names are ignored. So are further fields, and absent fields are null.
+    Header names are ignored, and so are further fields.
     """
     names = {position: name for name, position in positions.items()}
-    layout = {names.get(position, f"_c{position}"): "string" for position in range(max(names) + 1)}
-    records = reader(spark, path, multiline).load(path, schema=ddl(layout), header=header)
-    return records.select(file_order().alias("row_no"), "*")
+    layout = [names.get(position, f"_c{position}") for position in range(max(names) + 1)]
+    csv = reader(spark, path, multiline).option("header", header)
+    return read_records(csv, path, layout, min_fields)
+
+
+def read_records(
+    csv: DataFrameReader, path: str, names: Sequence[str], min_fields: int = 0
+) -> DataFrame:
+    """`row_no` and the named fields as text, with null for those that a record lacks.
+
+    With `min_fields`, the column `CUT_LINE` tells a record that was cut off from one that ends in
+    blanks. That takes a look at every field, so it is slower if only a few are used.
+    """
+    layout = dict.fromkeys(names, "string")
+    if not min_fields:
+        return csv.load(path, schema=ddl(layout)).select(file_order().alias("row_no"), "*")
+    csv = csv.options(columnPruning=False, columnNameOfCorruptRecord=CUT_LINE)
+    records = csv.load(path, schema=ddl(layout | {CUT_LINE: "string"}))
+    # Spark gives the text of any record whose width differs from the layout's.
+    text = F.col(CUT_LINE)
+    is_cut = F.col(f"`{names[min_fields - 1]}`").isNull() & (count_fields(text) < min_fields)
+    cut_line = F.when(is_cut, F.btrim(text, F.lit("\r\n")))
+    return records.select(file_order().alias("row_no"), "*").withColumn(CUT_LINE, cut_line)
 
 
 def read_by_position(

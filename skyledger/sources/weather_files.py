@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.columns import with_finite
 from skyledger.schemas import (
     LOCATION_FIELDS,
+    MEASURES,
     OBSERVATION_FIELDS,
     PREPARED_FIELDS,
     TABLE_FIELDS,
@@ -21,6 +22,7 @@ from skyledger.schemas import (
     positions_of,
 )
 from skyledger.sources import csv_files
+from skyledger.sources.csv_files import CUT_LINE
 
 FORMATS = ("csv", "parquet")
 
@@ -36,13 +38,25 @@ def read_observations(
     """Raw observations.
 
     `positions` maps column names to CSV fields where a file's layout differs from the usual one.
-    With `as_text`, CSV fields are left unparsed.
+    A CSV line that ends before the last measure fails the job. With `as_text`, fields are left
+    unparsed and such a line is only marked, in the column `CUT_LINE`.
     """
     if _is_parquet(file_format):
-        return spark.read.schema(ddl(TABLE_FIELDS["observations"])).parquet(path)
+        rows = spark.read.schema(ddl(TABLE_FIELDS["observations"])).parquet(path)
+        return _uncut(rows) if as_text else rows
     positions = positions or positions_of(OBSERVATION_FIELDS)
-    records = csv_files.read_text_by_position(spark, path, positions, multiline=multiline)
-    return records if as_text else csv_files.typed(records, OBSERVATION_FIELDS)
+    needed = 1 + max(positions.get(name, 0) for name in ("location_id", "date", *MEASURES))
+    records = csv_files.read_text_by_position(
+        spark, path, positions, multiline=multiline, min_fields=needed
+    )
+    return records if as_text else csv_files.typed(refuse_cut_lines(records), OBSERVATION_FIELDS)
+
+
+def refuse_cut_lines(records: DataFrame, *context: str) -> DataFrame:
+    """Fail the job on a marked record, naming its `context` columns; drop the mark."""
+    where = F.concat_ws(" ", F.lit("A line was cut off:"), *context, CUT_LINE)
+    is_whole = F.when(F.col(CUT_LINE).isNull(), True).otherwise(F.raise_error(where))
+    return records.where(is_whole).drop(CUT_LINE)
 
 
 def read_locations(
@@ -54,20 +68,50 @@ def read_locations(
     return csv_files.read_by_position(spark, path, LOCATION_FIELDS, multiline=multiline)
 
 
-def read_prepared(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
-    """Prepared weather by position. Header lines are skipped wherever they stand, if anywhere."""
-    if _is_parquet(file_format):
-        return spark.read.parquet(path)
-    positions = positions_of(PREPARED_FIELDS)
-    return _parse_data_lines(csv_files.read_text_by_position(spark, path, positions, header=False))
+def read_prepared(
+    spark: SparkSession, path: str, file_format: str = "csv", by_name: bool = False
+) -> DataFrame:
+    """The typed rows of `read_prepared_records` that have no `fault`."""
+    return usable_weather(read_prepared_records(spark, path, file_format, by_name))
 
 
-def read_prepared_by_name(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
-    """Prepared weather by its header names, whatever their order. All files must share a header."""
+def read_prepared_records(
+    spark: SparkSession, path: str, file_format: str = "csv", by_name: bool = False
+) -> DataFrame:
+    """Prepared weather, unparsed, with each row's `fault`: short_line, no_key or null.
+
+    CSV is read by position, or `by_name` in any order if all files share a header. Header lines
+    are skipped wherever they stand, if anywhere.
+    """
     if _is_parquet(file_format):
-        return spark.read.parquet(path)
-    records = csv_files.reader(spark, path).load(path, header=True, enforceSchema=False)
-    return _parse_data_lines(records.withColumn("row_no", csv_files.file_order()))
+        rows = _uncut(spark.read.parquet(path))
+        return rows.withColumn("fault", _fault(rows))
+    csv, names = csv_files.reader(spark, path), list(PREPARED_FIELDS)
+    if by_name:
+        csv = csv.options(header=True, enforceSchema=False)
+        names = csv.load(path).columns
+    records = csv_files.read_records(csv, path, names, min_fields=len(names))
+    # Only a header has this word for a month. Districts may well begin with "district".
+    records = records.where(~F.col("month").eqNullSafe("month"))
+    return records.withColumn("fault", _fault(records))
+
+
+def usable_weather(records: DataFrame) -> DataFrame:
+    """Parse the records that have no fault."""
+    is_usable = F.col("fault").isNull() & ~F.col("month").cast("string").eqNullSafe("month")
+    # The others are blanked too, in case a later filter runs before the one that drops them.
+    texts = [name for name, kind in records.dtypes if name in PREPARED_FIELDS and kind == "string"]
+    blanked = {name: F.when(is_usable, F.col(name)) for name in texts if name != "district"}
+    usable = records.where(F.col("fault").isNull()).withColumns(blanked)
+    known = [name for name in ("row_no", *PREPARED_FIELDS, "obs_date") if name in records.columns]
+    return parse_weather(usable.select(*known))
+
+
+def faulty_lines(records: DataFrame) -> DataFrame:
+    """The records that have a fault, as (fault, line)."""
+    fields = F.struct(*[name for name in PREPARED_FIELDS if name in records.columns])
+    line = F.coalesce(CUT_LINE, F.to_csv(fields, {"escape": '"'})).alias("line")
+    return records.where(F.col("fault").isNotNull()).select("fault", line)
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -106,13 +150,15 @@ def write_raw(table: DataFrame, path: str, keep_order: bool = True) -> None:
     csv_files.write_csv(table.drop("row_no"), path)
 
 
-def _parse_data_lines(records: DataFrame) -> DataFrame:
-    # Only a header has this word for a month. Districts may well begin with "district".
-    is_data = ~F.col("month").eqNullSafe("month")
-    # Header words are blanked too, in case a later filter runs before the one that drops them.
-    present = [name for name in PREPARED_FIELDS if name in records.columns]
-    blanked = [F.when(is_data, F.col(name)).alias(name) for name in present]
-    return parse_weather(records.where(is_data).select("row_no", *blanked))
+def _uncut(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(CUT_LINE, F.lit(None).cast("string"))
+
+
+def _fault(records: DataFrame) -> Column:
+    fault = F.when(F.col(CUT_LINE).isNotNull(), "short_line")
+    for name in ("district", "year", "month"):
+        fault = fault.when(F.col(name).isNull(), "no_key") if name in records.columns else fault
+    return fault
 
 
 def _is_parquet(file_format: str) -> bool:

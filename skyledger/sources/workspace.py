@@ -35,3 +35,11 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Like `pin`, but as Parquet, so that later steps read only the columns and rows they need."""
+    spark = rows.sparkSession
+    path = output_folder(spark, None, label)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -31,13 +31,12 @@ def prepare_weather(observations: DataFrame, locations: DataFrame) -> DataFrame:
     Repeated rows stay. `obs_date` (null unless the date is a real day) and `row_no` follow the
     ten columns, and cost nothing unless they are used.
     """
-    rows = with_district(monthly_rows(observations), locations)
-    return rows.select(*PREPARED_FIELDS, dates.real_date(F.col("date")).alias("obs_date"), "row_no")
+    return prepared_columns(with_district(monthly_rows(observations), locations))
 
 
-def undated_rows(rows: DataFrame, locations: DataFrame, spread_by: str = "row_no") -> DataFrame:
-    """Rows that have a district but are lost to preparation for want of a year or a month."""
-    return with_district(rows.where(~dates.has_year_month(F.col("date"))), locations, spread_by)
+def prepared_columns(rows: DataFrame) -> DataFrame:
+    """The columns of `prepare_weather`, from rows that have their district, year and month."""
+    return rows.select(*PREPARED_FIELDS, dates.real_date(F.col("date")).alias("obs_date"), "row_no")
 
 
 def recent_extract(weather: DataFrame, min_year: int = FIRST_REPORT_YEAR) -> DataFrame:
