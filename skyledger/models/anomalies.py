@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.clouds import CLOUD_FIELDS, Cloud, collect_clouds
 from skyledger.operators.columns import with_computed
-from skyledger.operators.moments import collect_clouds, pair_moments, whitening
 from skyledger.schemas import MEASURES
 from skyledger.weather.observations import dated_rows
 
+_NORMS = pa.schema({"month": pa.int32(), **CLOUD_FIELDS, "covariances": CLOUD_FIELDS["factor"]})
 _LOWER = np.tril_indices(len(MEASURES))
 _PARAMETERS = [
     *[f"mean_{column}" for column in range(len(MEASURES))],
@@ -23,8 +24,16 @@ _TRANSFORMS = pa.schema(
 
 
 def monthly_norms(observations: DataFrame) -> DataFrame:
-    """Each calendar month's means, variances and covariances, in one row per pair of measures."""
-    return pair_moments(_complete_rows(observations), ["month"], MEASURES)
+    """Each calendar month's means and covariance matrix, in the order of `MEASURES`.
+
+    Scores come from the matrix's `factor`, which stays exact where the matrix itself does not.
+    """
+    clouds, norms = collect_clouds(_complete_rows(observations), ["month"], MEASURES), []
+    for (month,), cloud in clouds.items():
+        products = cloud.factor.T @ cloud.factor
+        covariances = (products / (cloud.count - 1)).tolist() if cloud.count > 1 else None
+        norms.append({"month": month, **cloud.record(), "covariances": covariances})
+    return observations.sparkSession.createDataFrame(pa.Table.from_pylist(norms, _NORMS))
 
 
 def unusual_days(observations: DataFrame, norms: DataFrame, min_score: float = 30) -> DataFrame:
@@ -33,10 +42,12 @@ def unusual_days(observations: DataFrame, norms: DataFrame, min_score: float = 3
     A month whose covariance matrix is singular flags nothing.
     """
     transforms = []
-    for (month,), cloud in collect_clouds(norms, ["month"], MEASURES).items():
-        white = whitening(cloud.covariance)
-        if white is not None:
-            transforms.append(dict(zip(_TRANSFORMS.names, [month, *cloud.means, *white[_LOWER]])))
+    for norm in norms.collect():
+        cloud = Cloud.of_record(norm.asDict())
+        if cloud.spans(len(MEASURES)):
+            white = np.sqrt(cloud.count - 1) * np.linalg.inv(cloud.factor).T
+            values = [norm.month, *cloud.means, *white[_LOWER]]
+            transforms.append(dict(zip(_TRANSFORMS.names, values)))
     spark = observations.sparkSession
     twelve_months = spark.createDataFrame(pa.Table.from_pylist(transforms, _TRANSFORMS))
 

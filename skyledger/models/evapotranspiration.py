@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import SECONDS_PER_HOUR, clamp
+from skyledger.functions.numbers import SECONDS_PER_HOUR
 from skyledger.models import training
-from skyledger.operators.moments import Cloud, collect_clouds, pair_moments, whitening
+from skyledger.operators.clouds import Cloud, collect_clouds
 from skyledger.schemas import MEASURES
 from skyledger.weather.observations import dated_rows, with_values_at_least_zero
 
@@ -43,7 +43,7 @@ _FITS = pa.schema(
 def train(observations: DataFrame, model_path: str, first_test_year: int = FIRST_TEST_YEAR) -> None:
     """Learn evapotranspiration from the other six measures and the month, and save the model."""
     rows = dated_rows(observations).where(F.col("year") < first_test_year)
-    label = clamp(F.col(_TARGET), *training.PLAUSIBLE[_TARGET]).alias("label")
+    label = F.col(_TARGET).alias("label")
     rows = with_values_at_least_zero(rows, _TARGET).select(*_INPUTS, "month", label)
     training.train(rows, training.Design(_INPUTS, _TERMS), model_path)
 
@@ -64,7 +64,7 @@ def monthly_linear_fits(
 ) -> DataFrame:
     """Per calendar month, least squares on rain hours, sunshine and wind, with its test error.
 
-    One pass gives the moments of each month's training and test rows. Coefficients and test error
+    One pass gives the factors of each month's training and test rows. Coefficients and test error
     both follow from those 24 small matrices. Months without a unique fit are left out.
     """
     columns = ["precipitation_hours", "sunshine_duration", "wind_speed_max", _TARGET]
@@ -74,8 +74,7 @@ def monthly_linear_fits(
             "trains": F.col("year") < first_test_year,
         }
     )
-    group = ["month", "trains"]
-    clouds = collect_clouds(pair_moments(rows, group, columns), group, columns)
+    clouds = collect_clouds(rows, ["month", "trains"], columns)
     fits = []
     for (month, trains), cloud in clouds.items():
         if trains and cloud.count >= min_train_rows:
@@ -87,15 +86,14 @@ def monthly_linear_fits(
 
 def _fit(trained: Cloud, tested: Cloud | None) -> dict | None:
     """Least squares of the last column on the others; None if the fit is not unique."""
-    white = whitening(trained.covariance[:-1, :-1])
-    if white is None:
+    if not trained.spans(len(trained.means) - 1):
         return None
-    slopes = white.T @ white @ trained.covariance[:-1, -1]
+    slopes = np.linalg.solve(trained.factor[:-1, :-1], trained.factor[:-1, -1])
     residual = np.append(-slopes, 1)
     intercept = residual @ trained.means
     fit = {"train_rows": trained.count, "test_rows": 0}
     if tested:
-        variance = residual @ tested.covariance @ residual * (tested.count - 1) / tested.count
+        variance = ((tested.factor @ residual) ** 2).sum() / tested.count
         bias = residual @ tested.means - intercept
-        fit |= {"test_rows": tested.count, "test_rmse": np.sqrt(max(variance, 0) + bias**2)}
+        fit |= {"test_rows": tested.count, "test_rmse": np.sqrt(variance + bias**2)}
     return fit | dict(zip(_COEFFICIENTS, [intercept, *slopes]))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import real_date
-from skyledger.functions.numbers import clamp, finite
+from skyledger.functions.numbers import finite
 from skyledger.models import training
 from skyledger.operators.columns import with_computed
 
@@ -60,7 +60,7 @@ def with_roles(observations: DataFrame) -> DataFrame:
 
 def train(observations: DataFrame, model_path: str) -> None:
     """Learn radiation from the training rows and save the model."""
-    label = clamp(F.col(_TARGET), *training.PLAUSIBLE[_TARGET]).alias("label")
+    label = F.col(_TARGET).alias("label")
     rows = with_roles(observations).where(F.col("role") == "train").select(*_INPUTS, "month", label)
     training.train(rows, training.Design(_INPUTS, _TERMS), model_path)
 

@@ -44,6 +44,9 @@ SEASON_TERMS = (
 # Just enough of a penalty to bear features that are constant or repeat one another.
 _PENALTY = 1e-4
 
+# A label's pull on the fit stops growing this many times the span of the middle four fifths away.
+_FULL_WEIGHT_SPANS = 3
+
 _SAVED = pa.schema(
     {
         "fills": pa.map_(pa.string(), pa.float64()),
@@ -72,12 +75,17 @@ def train(rows: DataFrame, design: Design, path: str) -> None:
     """Fit a design to the column `label` with MLlib, and save the model as a one-row table.
 
     The table holds all that scoring needs, and can be read like any other. Without training rows
-    it is empty.
+    it is empty. No label is changed or left out, but a regression weighs far outliers down as
+    Huber's loss does, so that an error code such as 999 cannot drag it along.
     """
     averages = [F.avg(_plausible(name)) for name in design.inputs]
-    baseline, *means = rows.agg(F.avg("label"), *averages).first()
+    deciles = F.percentile_approx("label", [0.1, 0.5, 0.9], 1000)
+    baseline, deciles, *means = rows.agg(F.avg("label"), deciles, *averages).first()
     fills = {name: mean or 0.0 for name, mean in zip(design.inputs, means)}
-    models = [] if baseline is None else [_fit(rows, design, fills) | {"baseline": baseline}]
+    models = []
+    if baseline is not None:
+        weight = F.lit(1.0) if design.logistic else _robust_weight(*deciles)
+        models = [_fit(rows.withColumn("weight", weight), design, fills) | {"baseline": baseline}]
     write_records(rows.sparkSession, models, _SAVED, path)
 
 
@@ -117,13 +125,18 @@ def report_errors(
     log.info("Errors stored in %s: %s", path, write_table(errors, path).first().asDict())
 
 
+def _robust_weight(low: float, median: float, high: float) -> Column:
+    reach, distance = _FULL_WEIGHT_SPANS * (high - low or 1.0), F.abs(F.col("label") - median)
+    return F.when(distance > reach, reach / distance).otherwise(1.0)
+
+
 def _fit(rows: DataFrame, design: Design, fills: dict[str, float]) -> dict:
     terms = [*design.inputs, *design.terms]
     features = array_to_vector(F.array(*[F.expr(term).cast("double") for term in terms]))
-    examples = _filled(rows, fills).select("label", features.alias("features"))
+    examples = _filled(rows, fills).select("label", "weight", features.alias("features"))
     # For least squares, the generalised estimator needs one pass where the plain one takes two.
     estimator = LogisticRegression(tol=1e-4) if design.logistic else GeneralizedLinearRegression()
-    fitted = estimator.setRegParam(_PENALTY).fit(examples)
+    fitted = estimator.setRegParam(_PENALTY).setWeightCol("weight").fit(examples)
     return {
         "fills": fills,
         "weights": dict(zip(terms, fitted.coefficients.toArray())),

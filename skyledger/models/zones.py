@@ -22,9 +22,12 @@ PROFILE = {
 }
 
 _CENTRES = pa.schema({"zone": pa.int32(), **dict.fromkeys(PROFILE, pa.float64())})
-_DECIMALS = 9
 _MAX_STARTS = 20
 
+# Means of equal readings differ in their last bits between records of different length. Scaling
+# would blow that noise up, so profiles are cut to ten significant digits first.
+_SIGNIFICANT = "%.9e"
+
 
 def climate_profiles(days: DataFrame, min_days: int = 300) -> DataFrame:
     """Each location's mean temperature, rain hours and radiation, over days that have all three."""
@@ -44,19 +47,22 @@ def train(profiles: DataFrame, model_path: str, zones: int = 4, starts: int = 2)
     The best of several seeded starts is kept. Zones are numbered from the coolest centre up, and
     there are fewer of them only if there are fewer distinct profiles.
     """
+
+    def varies(name: str) -> Column:
+        return F.min(_rounded(name)) < F.max(_rounded(name))
+
     moments = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.avg(name).alias("mean"),
-            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias("spread"),
+            F.avg(_rounded(name)).alias("mean"),
+            F.when(varies(name), F.stddev_pop(_rounded(name))).alias("spread"),
         )
         for name in PROFILE
     ]
     scaling = profiles.agg(F.array(*moments).alias("features")).select(F.inline("features"))
     scaling = write_table(scaling, files.join(model_path, "scaling"))
-    # Equal profiles become one weighted point, whatever rounding noise their means carry.
-    point = F.array(*[F.round(value, _DECIMALS) for value in _standardised(scaling)])
-    points = pin(profiles.groupBy(point.alias("point")).count())
+    # Equal profiles become one weighted point.
+    points = pin(profiles.groupBy(F.array(_standardised(scaling)).alias("point")).count())
     wanted = min(zones, points.count())
     centres = _best_centres(points, wanted, starts) if wanted > 1 else [[0.0] * len(PROFILE)]
     records = [dict(zip(_CENTRES.names, [zone, *centre])) for zone, centre in enumerate(centres, 1)]
@@ -76,13 +82,17 @@ def assign(profiles: DataFrame, model_path: str) -> DataFrame:
 
 def _standardised(scaling: DataFrame) -> list[Column]:
     """The profile with mean 0 and variance 1; a feature that does not vary is 0."""
-    scales = {row.feature: row for row in scaling.collect()}
+    scales = {row.feature: (row.mean, row.spread) for row in scaling.collect()}
     return [
-        (F.col(name) - scale.mean) / scale.spread if (scale := scales[name]).spread else F.lit(0.0)
-        for name in PROFILE
+        (_rounded(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(PROFILE, map(scales.get, PROFILE))
     ]
 
 
+def _rounded(name: str) -> Column:
+    return F.format_string(_SIGNIFICANT, F.round(name, 12)).cast("double")
+
+
 def _best_centres(points: DataFrame, count: int, starts: int) -> list[list[float]]:
     """The sorted centres of the tightest of `starts` clusterings that leave no cluster empty."""
     # A seeded start picks points by their place, so a fixed layout makes the zones reproducible.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -18,3 +19,11 @@ def chunks(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.Tabl
             held, size = [], 0
     if size:
         yield pa.Table.from_batches(held)
+
+
+def group_rows(table: pa.Table, by: Sequence[str]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The distinct keys, the row numbers arranged by key, and where each key's run starts."""
+    numbered = table.select(by).append_column("_row", [np.arange(len(table))])
+    groups = numbered.group_by(list(by), use_threads=False).aggregate([("_row", "list")])
+    members = groups["_row_list"].combine_chunks()
+    return groups.select(by), members.flatten().to_numpy(), members.offsets.to_numpy()[:-1]

@@ -1,26 +1,26 @@
 """Means, variances and covariances of pairs of columns.
 
-NumPy reduces each chunk of rows to centred moments, and Spark merges the chunks by the formula of
-Chan, Golub and LeVeque (1979). Spark's own `covar_samp` gives the same figures, but the buffers for
-seven columns are too many for generated code, and it then takes several times as long.
+NumPy reduces each chunk of rows to centred moments, and chunks merge by the formula of Chan, Golub
+and LeVeque (1979). Spark's own `covar_samp` gives the same figures, but the buffers for seven
+columns are too many for generated code, and it then takes several times as long.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from skyledger import settings
 from skyledger.functions.numbers import clamp, finite
-from skyledger.operators.batches import chunks
+from skyledger.operators.batches import chunks, group_rows
+from skyledger.schemas import ddl
 
 # The columns that `segment_moments` gives and `merge_moments` takes.
 PART_FIELDS = {
@@ -29,18 +29,36 @@ PART_FIELDS = {
     **{f"product_{sides}": pa.float64() for sides in ("aa", "bb", "ab")},
 }
 
-# Below this smallest eigenvalue of a correlation matrix, what is left is rounding error.
-_SINGULAR_BELOW = 1e-11
-
 
 def pair_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """`merge_moments` for each group and every two `columns`, named `measure_a` and `measure_b`."""
-    names = {"measure_a": pa.string(), "measure_b": pa.string()}
-    schema = pa.schema([*to_arrow_schema(rows.select(*by).schema), *(names | PART_FIELDS).items()])
+    """The figures of `merge_moments` per group and two `columns`, `measure_a` and `measure_b`.
+
+    A chunk sends one row per group through the shuffle: the moments of all pairs, or the group's
+    values if those are fewer. So however groups interleave, no more is shuffled than was read.
+    """
+    schema = ddl(dict(rows.select(*by).dtypes) | {"reduced": "boolean", "numbers": "array<double>"})
     capacity = settings.rows_per_task(rows.sparkSession)
-    kernel = partial(_reduce, by=list(by), columns=list(columns), capacity=capacity, schema=schema)
-    parts = rows.select(*by, *columns).mapInArrow(kernel, from_arrow_schema(schema))
-    return merge_moments(parts, [*by, *names])
+    kernel = partial(_reduce, by=list(by), columns=list(columns), capacity=capacity)
+    parts = rows.select(*by, *columns).mapInArrow(kernel, schema)
+    parts = parts.repartition(*by).sortWithinPartitions(*by)
+    merged = parts.mapInArrow(partial(_merge_sorted, by=list(by), width=len(columns)), schema)
+
+    pairs = F.posexplode(F.array([F.lit(list(pair)) for pair in combinations(columns, 2)]))
+    first = F.col("pos") * len(PART_FIELDS)
+    part = {name: F.get("numbers", first + place) for place, name in enumerate(PART_FIELDS)}
+
+    def moment(x: str, y: str) -> Column:
+        varies = (part[f"low_{x}"] < part[f"high_{x}"]) & (part[f"low_{y}"] < part[f"high_{y}"])
+        return F.when(varies, part[f"product_{x}{y}"] / (part["pair_count"] - 1)).otherwise(0.0)
+
+    return merged.select(*by, "numbers", pairs).select(
+        *by,
+        *[F.col("col")[place].alias(f"measure_{side}") for place, side in enumerate("ab")],
+        part["pair_count"].cast("bigint").alias("pair_count"),
+        *[F.when(part["pair_count"] > 0, part[f"mean_{x}"]).alias(f"mean_{x}") for x in "ab"],
+        *[moment(side, side).alias(f"variance_{side}") for side in "ab"],
+        moment("a", "b").alias("covariance"),
+    )
 
 
 def segment_moments(a: np.ndarray, b: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
@@ -102,57 +120,74 @@ def correlation() -> Column:
     return clamp(F.try_divide(finite("covariance"), finite(spread)), -1.0, 1.0)
 
 
-@dataclass
-class Cloud:
-    """The size, centre and sample covariance matrix of a set of points."""
+def _reduce(
+    batches: Iterable[pa.RecordBatch], by: list[str], columns: list[str], capacity: int
+) -> Iterator[pa.RecordBatch]:
+    break_even = (len(columns) - 1) * len(PART_FIELDS) // 2
+    for chunk in chunks(batches, capacity):
+        keys, order, starts = group_rows(chunk, by)
+        values = np.column_stack([chunk[name].to_numpy()[order] for name in columns])
+        lengths = np.diff(starts, append=len(order))
+        lists = _lists(values, lengths * len(columns))
+        many = lengths > break_even
+        yield from _parts(keys.filter(~many), False, lists.filter(~many)).to_batches()
+        yield from _reduced_parts(keys.filter(many), _moments(lists.filter(many), len(columns)))
 
-    count: int
-    means: np.ndarray
-    covariance: np.ndarray
 
+def _merge_sorted(
+    batches: Iterable[pa.RecordBatch], by: list[str], width: int
+) -> Iterator[pa.RecordBatch]:
+    """One row per group. The last group of a batch may go on, so it joins the next batch."""
+    unfinished = []
+    for batch in filter(len, batches):
+        parts = pa.Table.from_batches([*unfinished, batch])
+        reduced = parts["reduced"].to_numpy()
+        fresh = _moments(parts["numbers"].filter(~reduced), width)
+        moments = np.empty((len(parts), *fresh.shape[1:]))
+        given = pc.list_flatten(parts["numbers"].filter(reduced)).to_numpy()
+        moments[~reduced], moments[reduced] = fresh, given.reshape(-1, *fresh.shape[1:])
+        keys, order, starts = group_rows(parts, by)
+        in_order = np.argsort(order[starts])
+        merged = _reduced_parts(keys.take(in_order), _combine(moments[order], starts)[in_order])
+        merged = pa.Table.from_batches(merged).cast(batch.schema)
+        unfinished = merged[-1:].to_batches()
+        yield from merged[:-1].to_batches()
+    yield from unfinished
+
+
+def _moments(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """By list of rows and pair of columns, the `PART_FIELDS`."""
+    columns = pc.list_flatten(lists).to_numpy().reshape(-1, width).T.copy()
+    lengths = pc.list_value_length(lists).to_numpy() // width
+    starts = lengths.cumsum() - lengths
+    pairs = [segment_moments(*pair, starts) for pair in combinations(columns, 2)]
+    return np.array([[part[name] for name in PART_FIELDS] for part in pairs]).transpose(2, 0, 1)
+
+
+def _combine(moments: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    part, lengths = dict(zip(PART_FIELDS, moments.T)), np.diff(starts, append=len(moments))
+    total = partial(np.add.reduceat, indices=starts, axis=1)
+    count, drift = part["pair_count"], {}
+    whole = {"pair_count": total(count)}
+    for x in "ab":
+        whole[f"mean_{x}"] = total(count * part[f"mean_{x}"]) / np.maximum(total(count), 1)
+        whole[f"low_{x}"] = np.fmin.reduceat(part[f"low_{x}"], starts, axis=1)
+        whole[f"high_{x}"] = np.fmax.reduceat(part[f"high_{x}"], starts, axis=1)
+        drift[x] = part[f"mean_{x}"] - whole[f"mean_{x}"].repeat(lengths, axis=1)
+    for x, y in ("aa", "bb", "ab"):
+        whole[f"product_{x}{y}"] = total(part[f"product_{x}{y}"] + count * drift[x] * drift[y])
+    return np.array([whole[name] for name in PART_FIELDS]).T
 
-def collect_clouds(moments: DataFrame, by: Sequence[str], columns: Sequence[str]) -> dict:
-    """Gather the `pair_moments` of a few groups of null-free rows as a `Cloud` per group key."""
-    size, clouds = len(columns), {}
-    for row in moments.collect():
-        blank = Cloud(row.pair_count, np.zeros(size), np.zeros((size, size)))
-        cloud = clouds.setdefault(tuple(row[name] for name in by), blank)
-        a, b = columns.index(row.measure_a), columns.index(row.measure_b)
-        cloud.means[[a, b]] = row.mean_a, row.mean_b
-        cloud.covariance[[a, b], [a, b]] = row.variance_a, row.variance_b
-        cloud.covariance[[a, b], [b, a]] = row.covariance
-    return clouds
 
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values.ravel())
 
-def whitening(covariance: np.ndarray) -> np.ndarray | None:
-    """The lower triangular W for which W'W is the inverse covariance; None if there is none.
 
-    Singularity is judged on the correlations, so the answer does not depend on units.
-    """
-    if not np.isfinite(covariance).all() or (np.diag(covariance) <= 0).any():
-        return None
-    spread = np.sqrt(np.diag(covariance))
-    correlations = covariance / np.outer(spread, spread)
-    if np.linalg.eigvalsh(correlations)[0] < _SINGULAR_BELOW:
-        return None
-    return np.linalg.inv(np.linalg.cholesky(correlations)) / spread
+def _parts(keys: pa.Table, reduced: bool, numbers: pa.ListArray) -> pa.Table:
+    flags = np.full(len(keys), reduced)
+    return keys.append_column("reduced", [flags]).append_column("numbers", numbers)
 
 
-def _reduce(
-    batches: Iterable[pa.RecordBatch],
-    by: list[str],
-    columns: list[str],
-    capacity: int,
-    schema: pa.Schema,
-) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, capacity):
-        numbered = chunk.select(by).append_column("_row", [np.arange(len(chunk))])
-        groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
-        members = groups["_row_list"].combine_chunks()
-        order, starts = members.flatten().to_numpy(), members.offsets.to_numpy()[:-1]
-        values = {name: chunk[name].to_numpy()[order] for name in columns}
-        keys = {name: groups[name].combine_chunks() for name in by}
-        for a, b in combinations(columns, 2):
-            names = {"measure_a": pa.repeat(a, len(groups)), "measure_b": pa.repeat(b, len(groups))}
-            parts = segment_moments(values[a], values[b], starts)
-            yield pa.record_batch(keys | names | parts, schema=schema)
+def _reduced_parts(keys: pa.Table, moments: np.ndarray) -> list[pa.RecordBatch]:
+    lengths = np.full(len(moments), np.prod(moments.shape[1:]))
+    return _parts(keys, True, _lists(moments, lengths)).to_batches()

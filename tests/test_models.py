@@ -13,9 +13,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from skyledger import settings
-from skyledger.models import anomalies, evapotranspiration, queries, zones
+from skyledger.models import anomalies, evapotranspiration, queries, radiation, zones
+from skyledger.models.training import apply_saved
 from skyledger.schemas import MEASURES
 from skyledger.sources.tables import read_table
+from skyledger.weather.observations import dated_rows
 from skyledger.weather.sql import WITH_TABLES
 from tests import build
 from tests.compare import assert_rows, run_sql, tuples
@@ -88,6 +90,35 @@ def test_a_month_whose_measures_repeat_one_another_has_no_fit_and_no_outliers(sp
     assert anomalies.unusual_days(observations, anomalies.monthly_norms(observations)).isEmpty()
 
 
+def test_one_absurd_row_does_not_silence_its_month(spark):
+    values = np.random.default_rng(1).uniform(1, 2, (500, 7))
+    rows = pd.DataFrame(values, columns=MEASURES).assign(date="1/1/2016")
+    rows.loc[0, "temperature_2m_mean"] = 9
+    rows.loc[1, ["precipitation_hours", "wind_speed_max"]] = 1e9
+    observations = build.frame(spark, "observations", rows.to_dict("records")).repartition(3)
+    found = anomalies.unusual_days(observations, anomalies.monthly_norms(observations))
+
+    # Scores do not change under this shear, after which the covariances are easy to invert.
+    x = rows[list(MEASURES)].assign(wind_speed_max=rows.wind_speed_max - rows.precipitation_hours)
+    x = ((x - x.mean()) / x.std()).to_numpy()
+    scores = np.einsum("ij,ji->i", x, np.linalg.solve(np.cov(x.T), x.T))
+    assert_rows(found.select("row_no", "score"), [(1, scores[0]), (2, scores[1])], tolerance=1e-6)
+    assert evapotranspiration.monthly_linear_fits(observations).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("model", "target"),
+    [(evapotranspiration, "evapotranspiration"), (radiation, "shortwave_radiation")],
+)
+def test_absurd_labels_count_in_the_baseline_but_hardly_in_the_fit(spark, tmp_path, model, target):
+    rows = [{"date": "1/1/2016", target: label} for label in [0.9, 1.0, 1.1] * 99 + [999.0] * 3]
+    observations = build.frame(spark, "observations", rows)
+    model.train(observations, str(tmp_path))
+    scored = apply_saved(dated_rows(observations), str(tmp_path)).first()
+    assert scored.baseline == pytest.approx(10.98)
+    assert scored.prediction == pytest.approx(1, abs=0.02)
+
+
 def test_evapotranspiration_prediction(spark, data_dir, awkward_dir, tmp_path):
     output = str(tmp_path / "out")
     result = queries.evapotranspiration_prediction(spark, data_dir, output).toArrow()
@@ -236,3 +267,13 @@ def test_few_distinct_profiles_get_a_zone_each(spark, tmp_path, distinct):
     zones.train(profiles, tmp_path)
     assigned = zones.assign(profiles, tmp_path).select("zone", "mean_temperature").distinct()
     assert_rows(assigned, list(enumerate(sorted(set(temperatures)), 1)))
+
+
+def test_two_climates_give_two_zones_whatever_the_lengths_of_their_records(run_query):
+    rows = []
+    for number in range(12):
+        profile = zip(zones.PROFILE.values(), (20.1 + 5 * (number % 2), 0.1, 17.3))
+        series = {name: [value] * (300 + 37 * number) for name, value in profile}
+        rows += build.daily(str(number), date(2015, 1, 1), **series)
+    found = run_query("climate_zones", observations=rows).select("location_id", "zone")
+    assert_rows(found, [(str(number), 1 + number % 2) for number in range(12)])

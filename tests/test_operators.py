@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger import settings
 from skyledger.functions.numbers import ceil_div
-from skyledger.operators import joins, moments, selection
+from skyledger.operators import clouds, joins, moments, selection
 from skyledger.operators.asof import asof_join
 from skyledger.operators.components import connected_components
 from skyledger.operators.numbering import with_position
@@ -46,6 +46,13 @@ def test_salting_spreads_a_crowded_key_over_tasks(spark, lopsided, as_if_huge):
         assert max(size for _, size in sizes.collect()) < 4000 / 3
 
 
+def test_every_key_above_a_shard_is_split_however_many_there_are(spark):
+    keys = spark.range(36_000).select((F.col("id") % 12_000).alias("_key"))
+    limits = {settings.ROWS_PER_TASK: "2", "spark.sql.shuffle.partitions": "2000"}
+    with settings.overridden(spark, limits):
+        assert joins._salting_plan(keys).count() == 12_000
+
+
 def test_salting_refuses_joins_that_would_repeat_lookup_rows(lopsided):
     with pytest.raises(ValueError, match="more than once"):
         joins.salted_join(*lopsided, ["key"], "id", "full")
@@ -117,19 +124,23 @@ def test_asof_join_within_and_across_seconds(spark, as_if_huge):
 def test_moments_survive_a_large_offset_and_constant_columns(spark, as_if_huge):
     values = np.random.default_rng(4).normal(size=(900, 3)) * [1, 2, 0] + [1e8, 0, 0.1]
     rows = frame(spark, [("g", *row) for row in values.tolist()], "g", "x", "y", "z")
-    found = moments.collect_clouds(moments.pair_moments(rows, ["g"], "xyz"), ["g"], "xyz")["g",]
-    assert found.count == 900
-    assert found.means == pytest.approx(values.mean(axis=0))
-    assert found.covariance[:2, :2] == pytest.approx(np.cov(values.T)[:2, :2], abs=1e-8)
-    assert not found.covariance[2].any()
-    assert moments.whitening(found.covariance) is None
-
-
-def test_whitening_inverts_a_covariance_in_any_units():
-    covariance = np.array([[4e10, 3e1], [3e1, 1e-7]])
-    white = moments.whitening(covariance)
-    assert white @ covariance @ white.T == pytest.approx(np.eye(2), abs=1e-9)
-    assert moments.whitening(np.array([[1.0, 3.0], [3.0, 9.0]])) is None
+    expected = np.cov(values.T)
+    with settings.overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = moments.pair_moments(rows, ["g"], "xyz")
+        found = found.select("measure_b", "pair_count", "variance_b", "covariance")
+        constant = [("z", 900, 0.0, 0.0)] * 2
+        assert_rows(found, [("y", 900, expected[1, 1], expected[0, 1]), *constant], tolerance=1e-8)
+    cloud = clouds.collect_clouds(rows, ["g"], "xyz")["g",]
+    assert cloud.count == 900
+    assert cloud.means == pytest.approx(values.mean(axis=0))
+    assert cloud.factor.T @ cloud.factor / 899 == pytest.approx(expected, abs=1e-8)
+    assert cloud.spans(2) and not cloud.spans(3)
+
+
+def test_rank_does_not_depend_on_units():
+    points = np.random.default_rng(5).normal(size=(100_000, 2))
+    assert clouds.Cloud.of_points(points * [1e12, 1e-12]).spans(2)
+    assert not clouds.Cloud.of_points(points[:, :1] * [1e-3, 3] + [1e6, 0.1]).spans(2)
 
 
 def test_a_sample_has_exact_sizes_however_the_input_is_split(spark):
