@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_number, split_month_number
 from skyledger.functions.windows import sliding
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import lookup_join, salted_join
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.quality.validation import COLDEST, HOTTEST
 from skyledger.sources.workspace import pin
@@ -64,31 +64,62 @@ def find_shifts(
 ) -> DataFrame:
     """One row per shift: the location, the first year and month after it, its size and evidence."""
     differences = pin(_differences(series, locations, rules))
-    shifts = _measure(differences, pin(_detect(differences, rules)))
-    return shifts.where(F.abs("shift") >= rules.min_shift).select(
-        "location_id", *split_month_number(F.col("number")), "shift", "score", "witnesses"
-    )
+    return _shifts(differences, _scores(differences, rules), rules)
+
 
+def homogenise(
+    series: DataFrame, locations: DataFrame, rules: ShiftRules = ShiftRules()
+) -> DataFrame:
+    """Every monthly mean, raw and brought to the level of its location's present instrument.
 
-def adjust(series: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Every monthly mean, raw and brought to the level of its location's present instrument."""
+    `status` is "examined", or says why a location could not be: "no_position", "too_short" for
+    months on both sides of any date, or "no_witnesses" among its neighbours. Such a location has
+    a null `adjustment`, and its temperatures stay as they are.
+    """
+    differences = pin(_differences(series, locations, rules))
+    scores = pin(_scores(differences, rules))
+    shifts = _shifts(differences, scores, rules)
     steps = shifts.select("location_id", month_number().alias("number"), "shift")
-    later = (
-        Window.partitionBy("location_id")
-        .orderBy(F.desc("number"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    examined = scores.select("location_id", F.lit(True).alias("examined")).distinct()
+    placed = sites(locations).select("location_id", F.lit(True).alias("placed"))
+
+    record = Window.partitionBy("location_id").orderBy(F.desc("number"))
+    whole = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    status = (
+        F.when(F.col("examined"), "examined")
+        .when(F.col("placed").isNull(), "no_position")
+        .when(F.count("*").over(whole) < 2 * rules.min_months_per_side, "too_short")
+        .otherwise("no_witnesses")
     )
-    adjustment = F.coalesce(F.sum("shift").over(later), F.lit(0.0))
-    return series.join(steps, ["location_id", "number"], "left").select(
-        "location_id",
-        *split_month_number(F.col("number")),
-        F.col("mean_temperature").alias("raw_temperature"),
-        adjustment.alias("adjustment"),
-        (F.col("mean_temperature") + adjustment).alias("adjusted_temperature"),
-        "shift",
+    later = F.zeroifnull(F.sum("shift").over(record.rowsBetween(Window.unboundedPreceding, -1)))
+    return (
+        series.join(steps, ["location_id", "number"], "left")
+        .join(examined, "location_id", "left")
+        .join(placed, "location_id", "left")
+        .select(
+            "location_id",
+            *split_month_number(F.col("number")),
+            F.col("mean_temperature").alias("raw_temperature"),
+            F.when(F.col("examined"), later).alias("adjustment"),
+            (F.col("mean_temperature") + later).alias("adjusted_temperature"),
+            "shift",
+            status.alias("status"),
+        )
     )
 
 
+def _shifts(differences: DataFrame, scores: DataFrame, rules: ShiftRules) -> DataFrame:
+    """Size the months at which the score peaks, and keep the shifts that are large enough."""
+    apart = rules.min_months_apart
+    nearby = Window.partitionBy("location_id").orderBy("number").rangeBetween(1 - apart, apart - 1)
+    strength = F.struct(F.abs("score"), "number")
+    peaks = scores.withColumn("is_peak", strength == F.max(strength).over(nearby))
+    breaks = pin(peaks.where(F.col("is_peak") & (F.abs("score") >= rules.min_score)))
+    shifts = _measure(differences, breaks).where(F.abs("shift") >= rules.min_shift)
+    month = split_month_number(F.col("number"))
+    return shifts.select("location_id", *month, "shift", "score", "witnesses")
+
+
 def _differences(series: DataFrame, locations: DataFrame, rules: ShiftRules) -> DataFrame:
     """Each location's monthly mean minus that of each of its nearest long-enough neighbours."""
     lengths = series.groupBy("location_id").count()
@@ -104,8 +135,8 @@ def _differences(series: DataFrame, locations: DataFrame, rules: ShiftRules) ->
     )
 
 
-def _detect(differences: DataFrame, rules: ShiftRules) -> DataFrame:
-    """Months at which a two-sample t statistic, agreed on by most neighbours, peaks."""
+def _scores(differences: DataFrame, rules: ShiftRules) -> DataFrame:
+    """For each month with enough witnesses, the two-sample t statistic that most agree on."""
     pair = Window.partitionBy(*_PAIR).orderBy("number")
     n_before, mean_before, squares_before = _side(pair, -rules.months_per_side, -1)
     n_after, mean_after, squares_after = _side(pair, 0, rules.months_per_side - 1)
@@ -113,10 +144,6 @@ def _detect(differences: DataFrame, rules: ShiftRules) -> DataFrame:
     noise = F.greatest(F.sqrt(pooled), F.lit(_NOISE_FLOOR))
     score = (mean_after - mean_before) / noise * F.sqrt(n_before * n_after / (n_before + n_after))
     long_enough = F.least(n_before, n_after) >= rules.min_months_per_side
-
-    apart = rules.min_months_apart
-    nearby = Window.partitionBy("location_id").orderBy("number").rangeBetween(1 - apart, apart - 1)
-    strength = F.struct(F.abs("score"), "number")
     return (
         differences.repartition("location_id")
         .withColumn("score", F.when(long_enough, score))
@@ -125,8 +152,6 @@ def _detect(differences: DataFrame, rules: ShiftRules) -> DataFrame:
         .agg(F.sort_array(F.collect_list("score")).alias("scores"))
         .withColumns({"score": _majority(F.col("scores")), "witnesses": F.size("scores")})
         .where(F.col("witnesses") >= rules.min_witnesses)
-        .withColumn("is_peak", strength == F.max(strength).over(nearby))
-        .where(F.col("is_peak") & (F.abs("score") >= rules.min_score))
         .select("location_id", "number", "score", "witnesses")
     )
 
@@ -151,15 +176,16 @@ def _majority(scores: Column) -> Column:
 
 def _measure(differences: DataFrame, breaks: DataFrame) -> DataFrame:
     """Size each break from the stretches around it in which neither location has another one."""
-    starts = breaks.groupBy("location_id").agg(F.collect_list("number").alias("own"))
+    starts = pin(breaks.groupBy("location_id").agg(F.collect_list("number").alias("own")))
     theirs = starts.toDF("neighbour_id", "theirs")
 
     def last_break(side: str) -> Column:
         return F.array_max(F.filter(side, lambda start: start <= F.col("number"))).alias(side)
 
+    # Where many sites share a spot, a few of them are the neighbours of all the others.
+    broken = differences.join(starts, "location_id")
     stretches = (
-        differences.join(starts, "location_id")
-        .join(theirs, "neighbour_id", "left")
+        lookup_join(broken, theirs, ["neighbour_id"], "location_id", "left")
         .select(*_PAIR, last_break("own"), last_break("theirs"), "difference")
         .repartition("location_id")
         .groupBy(*_PAIR, "theirs", "own")

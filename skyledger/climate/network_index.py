@@ -3,13 +3,12 @@
 A plain mean drops when a mountain station opens. Here every monthly mean is instead fitted, by
 least squares, as a level for its month plus an offset for its location. The offsets can be
 eliminated by centring each location on its own mean, which leaves one equation per month. Spark
-sums these equations over the locations; only vectors with one entry per month are ever collected.
+sums these equations over the locations in one job; what is collected grows only with the calendar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +20,10 @@ from skyledger.operators.components import connected_components
 from skyledger.sources.workspace import pin
 from skyledger.weather.observations import monthly_temperatures
 
-# Up to this many months, the equations are summed once into a matrix of at most 8 MB. Beyond it,
-# every step of the solver is a Spark job.
-MAX_MATRIX_MONTHS = 1000
-
 _TOLERANCE = 1e-12
-_CELLS_PER_BLOCK = 2_000_000
 
 
-def network_temperature_index(
-    days: DataFrame, max_matrix_months: int = MAX_MATRIX_MONTHS
-) -> DataFrame:
+def network_temperature_index(days: DataFrame) -> DataFrame:
     """Per year and month: the number of locations, their plain mean and the fitted level.
 
     Offsets average zero within each group of locations that shared months connect.
@@ -68,11 +60,15 @@ def network_temperature_index(
     )
 
     counts = months["location_count"].to_numpy(float)
-    coverage = cells.groupBy("location_id").agg(F.collect_list(number).alias("numbers"))
-    overlap = _overlap_operator(coverage, months["number"].to_numpy("int64"), max_matrix_months)
-    levels = _conjugate_gradient(
-        lambda vector: counts * vector - overlap(vector), months["centred"].to_numpy(float), counts
-    )
+    overlap = _overlap_operator(cells, months["number"].to_numpy("int64"))
+    groups = np.unique(months["component"], return_inverse=True)[1]
+
+    def equations(levels: np.ndarray) -> np.ndarray:
+        # The last term holds each group's mean level at zero, so rounding cannot make it drift.
+        drift = np.bincount(groups, counts * levels) / np.bincount(groups, counts)
+        return counts * levels - overlap(levels) + counts * drift[groups]
+
+    levels = _conjugate_gradient(equations, months["centred"].to_numpy(float), counts)
     # The equations fix levels only up to a constant per group; choose it to centre the offsets.
     offsets = months.assign(offset=months["shared_mean"] - months["share"] * levels)
     sums = offsets.groupby("component")[["offset", "share"]].transform("sum")
@@ -84,46 +80,43 @@ def network_temperature_index(
     return fitted.select(*split_month_number(number), *figures)
 
 
-def _overlap_operator(
-    coverage: DataFrame, numbers: np.ndarray, max_matrix_months: int
-) -> Callable[[np.ndarray], np.ndarray]:
-    """Maps levels to, for each month, the sum over its locations of their own average level."""
-
-    def multiply(locations: DataFrame, vectors: np.ndarray) -> np.ndarray:
-        kernel = partial(_overlap_in_task, numbers=numbers, vectors=vectors)
-        parts = locations.mapInArrow(kernel, "cell bigint, value double")
-        sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-        product = np.zeros(vectors.size)
-        product[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-        return product.reshape(vectors.shape)
-
-    coverage = coverage.select("numbers")
-    if len(numbers) <= max_matrix_months:
-        return multiply(coverage, np.eye(len(numbers))).dot
-    return partial(multiply, pin(coverage))
-
-
-def _overlap_in_task(
-    batches: Iterable[pa.RecordBatch], numbers: np.ndarray, vectors: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    product = np.zeros(vectors.shape)
-    block = max(_CELLS_PER_BLOCK // max(len(numbers), 1), 1)
-    for batch in batches:
-        for start in range(0, batch.num_rows, block):
-            lists = batch["numbers"].slice(start, block)
-            lengths = lists.value_lengths().to_numpy()
-            covered = np.zeros((len(lists), len(numbers)))
-            location = np.repeat(np.arange(len(lists)), lengths)
-            covered[location, np.searchsorted(numbers, lists.flatten().to_numpy())] = 1
-            product += (covered.T / lengths) @ (covered @ vectors)
-    cells = np.flatnonzero(product)
-    yield pa.record_batch({"cell": cells, "value": product.ravel()[cells]})
+def _overlap_operator(cells: DataFrame, numbers: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Maps levels to, for each month, the sum over its locations of their own average level.
+
+    A record is a few unbroken stretches, and a sum over a stretch is the difference of two running
+    totals. So the months at which records start and stop say all, however long those records are.
+    """
+    months = F.col("months")
+    following = F.transform(months, lambda number: number + 1)
+    starts, stops = F.array_except(months, following), F.array_except(following, months)
+    edges = F.concat(
+        F.transform(starts, lambda number: F.struct(number.alias("at"), F.lit(1).alias("sign"))),
+        F.transform(stops, lambda number: F.struct(number.alias("at"), F.lit(-1).alias("sign"))),
+    )
+    table = (
+        cells.groupBy("location_id")
+        .agg(F.collect_list("number").alias("months"))
+        .select(F.size(months).alias("length"), edges.alias("edges"))
+        .withColumn("row", F.explode("edges"))
+        .withColumn("column", F.explode("edges"))
+        .groupBy(F.col("row.at").alias("row"), F.col("column.at").alias("column"))
+        .agg(F.sum(F.col("row.sign") * F.col("column.sign") / F.col("length")))
+        .toArrow()
+    )
+    rows, columns = (np.searchsorted(numbers, table[side].to_numpy()) for side in (0, 1))
+
+    def overlap(levels: np.ndarray) -> np.ndarray:
+        from_here_on = np.append(np.cumsum(levels[::-1])[::-1], 0)
+        steps = np.bincount(rows, table[2].to_numpy() * from_here_on[columns], len(levels) + 1)
+        return np.cumsum(steps)[:-1]
+
+    return overlap
 
 
 def _conjugate_gradient(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
 ) -> np.ndarray:
-    """Solve a consistent positive semi-definite system, with `scale` as diagonal preconditioner."""
+    """Solve a positive definite system, with `scale` as diagonal preconditioner."""
     solution, residual = np.zeros_like(target), target.copy()
     direction = residual / scale
     size = residual @ direction

@@ -1,4 +1,4 @@
-"""Rainfall indices, extremes and seasons, from location-days. These use depth in millimetres."""
+"""Rainfall indices and extremes, from location-days. These use depth in millimetres."""
 
 from __future__ import annotations
 
@@ -14,10 +14,6 @@ WET_DAY_MM = 1
 
 _EULER_GAMMA = 0.5772156649
 
-# Days of different years are lined up on a calendar without a leap day.
-_COMMON_YEAR = 2001
-_DAYS_PER_YEAR = 365
-
 
 def annual_indices(days: DataFrame) -> DataFrame:
     """Per location and year: total, heaviest day and five days, longest dry and wet spell.
@@ -77,44 +73,6 @@ def return_levels(
     )
 
 
-def rainy_seasons(days: DataFrame) -> DataFrame:
-    """When each location's main rainy season normally starts and ends, as days of the year.
-
-    Through an average year, each day's rain above the all-year daily mean is added up. The season
-    runs from that sum's lowest point to its highest, and may cross the new year (Liebmann and
-    others, 2012). A location needs a reading for every day of the year, and some seasonality.
-    """
-    day, rain, surplus = F.col("day"), F.col("rain"), F.col("surplus")
-    month, day_of_month = F.col("month"), F.dayofmonth("obs_date")
-    day_of_year = F.dayofyear(F.make_date(F.lit(_COMMON_YEAR), month, F.lit(1))) + day_of_month - 1
-    year = Window.partitionBy("location_id")
-    running = F.sum(rain).over(year.orderBy(day)) - day * F.avg(rain).over(year)
-    turns = (
-        _valid_days(days)
-        .where((month != 2) | (day_of_month != 29))
-        .repartition("location_id")
-        .groupBy("location_id", day_of_year.alias("day"))
-        .agg(F.avg("precipitation_sum").alias("rain"))
-        .withColumn("surplus", F.round(running, 6))
-        .withColumns({"lowest": F.min(surplus).over(year), "highest": F.max(surplus).over(year)})
-        .groupBy("location_id")
-        .agg(
-            F.min(F.when(surplus == F.col("lowest"), day)).alias("trough"),
-            F.min(F.when(surplus == F.col("highest"), day)).alias("end_day"),
-            F.sum(rain).alias("annual_mm"),
-            F.count("*").alias("days"),
-        )
-    )
-    length = F.pmod(F.col("end_day") - F.col("trough"), F.lit(_DAYS_PER_YEAR))
-    return turns.where((F.col("days") == _DAYS_PER_YEAR) & (length > 0)).select(
-        "location_id",
-        (F.col("trough") % _DAYS_PER_YEAR + 1).alias("start_day"),
-        "end_day",
-        length.alias("season_days"),
-        "annual_mm",
-    )
-
-
 def _gumbel_factor(years: int) -> float:
     """Standard deviations above the mean yearly maximum, by the method of moments."""
     return -math.sqrt(6) / math.pi * (_EULER_GAMMA + math.log(math.log(years / (years - 1))))

@@ -2,17 +2,20 @@
 
 import math
 import random
+import re
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.climate import heat, homogenise, queries, rainfall, water
+from skyledger.climate import heat, homogenise, queries, rainfall, seasons, water
 from skyledger.climate.network_index import network_temperature_index
 from skyledger.weather.sql import WITH_TABLES
 from tests import build
 from tests.compare import assert_rows, run_sql
+from tests.work import measured
 
 
 def record(spark, start, **series):
@@ -38,14 +41,31 @@ def test_the_end_of_the_year_cuts_spells_and_spans(spark):
     assert_rows(indices, years)
 
 
-def test_a_rainy_season_may_cross_the_new_year_and_a_desert_has_none(spark):
-    start = date(2015, 1, 1)
-    wet_months = [(start + timedelta(n)).month in (11, 12, 1, 2, 3) for n in range(731)]
-    rows = build.daily("monsoon", start, precipitation_sum=[10.0 * wet for wet in wet_months])
-    rows += build.daily("desert", start, precipitation_sum=[0.0] * 731)
-    rows += build.daily("new", start, precipitation_sum=[5.0, 0.0] * 100)
-    seasons = rainfall.rainy_seasons(build.days(spark, rows))
-    assert_rows(seasons, [("monsoon", 305, 90, 151, 1510.0)])
+def test_rainy_seasons_of_several_climates(spark):
+    chance = random.Random(0)
+    days = [date(2013, 1, 1) + timedelta(n) for n in range(4 * 365 + 1)]
+    climates = {
+        "new year": lambda day: 10.0 * (day.month in (11, 12, 1, 2, 3)),
+        "holidays": lambda day: None if day.day == 25 else 10.0 * (day.month in (11, 12, 1, 2, 3)),
+        "two monsoons": lambda day: {5: 8.0, 6: 8.0, 10: 10.0, 11: 10.0}.get(day.month, 0.0),
+        "one dry month": lambda day: 10.0 * (day.month != 7),
+        "desert": lambda day: 0.0,
+        "flat": lambda day: 5 + chance.uniform(-0.05, 0.05),
+        "showers": lambda day: chance.expovariate(0.1) * (chance.random() < 0.2),
+        "summers only": lambda day: 5.0 * (day.month == 7) if 4 < day.month < 10 else None,
+    }
+    rows = []
+    for name, rain in climates.items():
+        rows += build.daily(name, days[0], precipitation_sum=list(map(rain, days)))
+    found = seasons.rainy_seasons(build.days(spark, rows)).toArrow()
+    expected = [(name, 305, 90, 151, "seasonal") for name in ("new year", "holidays")]
+    expected += [("two monsoons", 274, 334, 61, "seasonal")]
+    expected += [("one dry month", 213, 181, 334, "seasonal")]
+    expected += [(name, None, None, None, "no_season") for name in ("desert", "flat", "showers")]
+    expected += [("summers only", None, None, None, "incomplete_year")]
+    assert_rows(found.drop_columns("annual_mm"), expected)
+    totals = found.to_pandas().set_index("location_id").annual_mm
+    assert list(totals[["holidays", "two monsoons", "desert"]]) == pytest.approx([1510, 1098, 0])
 
 
 def test_the_soil_overflows_runs_dry_and_carries_over(spark):
@@ -68,14 +88,34 @@ def test_the_network_index_is_the_least_squares_fit(spark, request, folder):
     assert_rows(queries.network_temperature_index(spark, folder), rows)
 
 
-@pytest.mark.parametrize("max_matrix_months", [1000, 0])
-def test_a_new_mountain_station_does_not_cool_the_index(spark, max_matrix_months):
+def test_a_century_of_overlapping_records_takes_no_more_jobs_than_a_decade(spark):
+    def jobs_for(years):
+        number = F.col("id") % (12 * years)
+        cells = spark.range(12 * years * 40).select(
+            number.alias("number"),
+            F.floor((number + F.floor(F.col("id") / (12 * years * 20)) * 24) / 24).alias("site"),
+            (F.floor(F.col("id") / (12 * years)) % 20 + 1).alias("day"),
+        )
+        days = cells.selectExpr(
+            "string(site) AS location_id",
+            "make_date(1900 + number div 12, number % 12 + 1, day) AS obs_date",
+            "double(number + site * site) AS temperature_2m_mean",
+        )
+        with measured(spark) as work:
+            index = network_temperature_index(days).toPandas().sort_values(["year", "month"])
+        assert np.diff(index.adjusted_mean) == pytest.approx(np.ones(12 * years - 1))
+        return work.jobs
+
+    assert jobs_for(100) == jobs_for(10)
+
+
+def test_a_new_mountain_station_does_not_cool_the_index(spark):
     means = {("coast", 1): 30.0, ("coast", 2): 31.0, ("peak", 2): 11.0, ("peak", 3): 13.0}
     means |= {("unconnected", 6): 5.0}
     rows = []
     for (name, month), mean in means.items():
         rows += build.daily(name, date(2016, month, 1), temperature_2m_mean=[mean] * 20)
-    index = network_temperature_index(build.days(spark, rows), max_matrix_months)
+    index = network_temperature_index(build.days(spark, rows))
     expected = [(1, 1, 30.0, 20.0), (2, 2, 21.0, 21.0), (3, 1, 13.0, 23.0), (6, 1, 5.0, 5.0)]
     assert_rows(index.drop("year"), expected)
 
@@ -106,13 +146,34 @@ def test_planted_shifts_are_found_and_removed_while_shared_warming_stays(spark):
         places.append({"location_id": name, "latitude": 0.1 * number, "longitude": longitude})
 
     series = homogenise.monthly_series(build.days(spark, rows))
-    shifts = homogenise.find_shifts(series, build.frame(spark, "locations", places))
+    locations = build.frame(spark, "locations", places)
+    shifts = homogenise.find_shifts(series, locations)
     found = {(row.location_id, row.year, row.month): row["shift"] for row in shifts.collect()}
     assert found == pytest.approx(planted, abs=0.15)
 
-    adjusted = homogenise.adjust(series, shifts).toPandas()
+    adjusted = homogenise.homogenise(series, locations).toPandas()
     table = adjusted.set_index(["year", "month", "location_id"]).adjusted_temperature.unstack()
     assert table.shape == (72, 9)
     assert table.sub(table["0"], axis=0).std().max() < 0.25
     assert not adjusted.adjustment[~adjusted.location_id.isin(["1", "2"])].any()
     assert not adjusted.adjustment[adjusted.year == 2017].any()
+
+
+def test_locations_that_cannot_be_examined_say_why(spark):
+    latitudes = {"a": 0.0, "b": 0.1, "c": 0.2, "new": 0.0, "remote": 50.0, "lost": None}
+    places = [{"location_id": n, "latitude": at, "longitude": 0.0} for n, at in latitudes.items()]
+    months = [(name, n, 20.0) for name in latitudes for n in range(11 if name == "new" else 12)]
+    series = spark.createDataFrame(months, ["location_id", "number", "mean_temperature"])
+    found = homogenise.homogenise(series, build.frame(spark, "locations", places))
+    found = found.select("location_id", "status", "adjustment", "adjusted_temperature").distinct()
+    reasons = {"new": "too_short", "remote": "no_witnesses", "lost": "no_position"}
+    expected = [(name, "examined", 0.0, 20.0) for name in "abc"]
+    assert_rows(found, expected + [(*reason, None, 20.0) for reason in reasons.items()])
+
+
+def test_the_neighbour_of_everybody_is_joined_with_salt(spark, as_if_huge):
+    differences = spark.range(2000).selectExpr(
+        "string(id) AS location_id", "string(id % 2) AS neighbour_id", "5 number", "1d difference"
+    )
+    sized = homogenise._measure(differences, differences.select("location_id", "number"))
+    assert re.search(r"Join \[neighbour_id#\d+, _salt", sized._jdf.queryExecution().toString())
