@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from skyledger import catalog
 from skyledger.errors import RejectedInput
+from skyledger.ingest.truncation import screen_files
 from skyledger.plans import full_run, prepare, reports, warehouse
 from skyledger.session import get_session
 from skyledger.sources.csv_files import write_csv
@@ -61,6 +62,7 @@ COMMANDS = {
     "warehouse": warehouse.load_warehouse,
     "location-days": warehouse.load_location_days,
     "collect-lines": collect_lines,
+    "screen-files": screen_files,
     "query": run_query,
 }
 

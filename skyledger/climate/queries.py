@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.climate import heat, homogenise, network_index, rainfall, rolling, trends, water
+from skyledger.climate import (
+    analogues,
+    heat,
+    homogenise,
+    network_index,
+    patterns,
+    rainfall,
+    rolling,
+    seasons,
+    trends,
+    water,
+)
+from skyledger.sources import files
 from skyledger.sources.tables import read_daily_network, read_days, read_network, write_table
 from skyledger.sources.workspace import output_folder
 
@@ -24,6 +36,16 @@ def network_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_index.network_temperature_index(read_days(spark, data_dir))
 
 
+def temperature_patterns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the three leading patterns in which monthly temperatures vary together."""
+    loadings, strengths = patterns.temperature_patterns(read_days(spark, data_dir))
+    output = output_folder(spark, output, "patterns")
+    write_table(strengths, files.join(output, "strengths"))
+    return write_table(loadings, files.join(output, "loadings"))
+
+
 def temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the months in which a thermometer seems to have been moved or replaced."""
     days, locations = read_daily_network(spark, data_dir)
@@ -35,8 +57,7 @@ def homogenised_temperature_series(
 ) -> DataFrame:
     """Store each location's monthly temperatures with instrument changes taken out."""
     days, locations = read_daily_network(spark, data_dir)
-    series = homogenise.monthly_series(days)
-    adjusted = homogenise.adjust(series, homogenise.find_shifts(series, locations))
+    adjusted = homogenise.homogenise(homogenise.monthly_series(days), locations)
     return write_table(adjusted, output_folder(spark, output, "homogenised"))
 
 
@@ -72,7 +93,12 @@ def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rainy_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each location's rainy season normally starts and ends, for planting calendars."""
-    return rainfall.rainy_seasons(read_days(spark, data_dir))
+    return seasons.rainy_seasons(read_days(spark, data_dir))
+
+
+def analogue_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each day the five earlier ones with the most similar rain across the network."""
+    return analogues.analogue_days(read_days(spark, data_dir))
 
 
 def drought_index(spark: SparkSession, data_dir: str) -> DataFrame:

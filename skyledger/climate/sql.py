@@ -113,21 +113,23 @@ SELECT location_id, t AS return_years, CAST(count(*) AS INT) AS years_used,
 FROM (SELECT *, unnest([2, 10, 50]) AS t FROM maxima) GROUP BY location_id, t HAVING count(*) >= 4
 """
 
-RAINY_SEASONS = f"""{WITH_TABLES},
-normals AS (
-    SELECT location_id, strftime(obs_date, '%m%d') AS label, avg(precipitation_sum) AS mm
-    FROM location_days WHERE precipitation_sum >= 0 AND label <> '0229' GROUP BY ALL
+ANALOGUE_DAYS = f"""{WITH_TABLES},
+rain AS MATERIALIZED (
+    SELECT location_id, obs_date, precipitation_hours AS hours,
+           count(*) OVER (PARTITION BY obs_date) AS located
+    FROM location_days WHERE precipitation_hours IS NOT NULL
 ),
-running AS (
-    SELECT *, CAST(count(*) OVER so_far AS INT) AS day_no,
-           round(sum(mm) OVER so_far - day_no * avg(mm) OVER (PARTITION BY location_id), 6)
-               AS surplus
-    FROM normals WINDOW so_far AS (PARTITION BY location_id ORDER BY label)
+compared AS (
+    SELECT a.obs_date, b.obs_date AS analogue_date, count(*) AS shared_locations,
+           round(sqrt(avg(pow(a.hours - b.hours, 2))), 6) AS distance_hours
+    FROM rain a JOIN rain b ON a.location_id = b.location_id AND b.obs_date <= a.obs_date - 30
+    GROUP BY a.obs_date, b.obs_date HAVING 2 * count(*) >= max(a.located)
 )
-SELECT location_id, first(day_no ORDER BY surplus, day_no) % 365 + 1 AS start_day,
-       first(day_no ORDER BY surplus DESC, day_no) AS end_day,
-       (end_day - start_day + 366) % 365 AS season_days, sum(mm) AS annual_mm
-FROM running GROUP BY location_id HAVING count(*) = 365 AND min(surplus) < max(surplus)
+SELECT obs_date,
+       CAST(row_number() OVER (
+           PARTITION BY obs_date ORDER BY distance_hours, analogue_date DESC) AS INT) AS place,
+       analogue_date, shared_locations, distance_hours
+FROM compared QUALIFY place <= 5
 """
 
 _WITH_BALANCES = f"""{WITH_TABLES},

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.ingest import partners, uploads
+from skyledger.ingest import partners, truncation, uploads
 from skyledger.ingest.daily import DailyTable, deduplicate
 from skyledger.ingest.district_months import DistrictMonths
 from skyledger.sources.tables import read_network, read_table, write_table
@@ -38,6 +38,15 @@ def partner_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.infer_schemas(read_table(spark, data_dir, "partner_lines"))
 
 
+def truncated_delivery_check(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Find delivered lines and files that were cut off, and store the whole lines apart."""
+    tables = {"raw": "upload_lines", "prepared": "partner_lines"}
+    deliveries = {layout: read_table(spark, data_dir, name) for layout, name in tables.items()}
+    return truncation.screen_lines(deliveries, output_folder(spark, output, "screened"), strict)
+
+
 def observation_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one observation per location and day, flagging days whose versions disagree."""
     days = deduplicate(read_table(spark, data_dir, "observations"))
@@ -72,5 +81,5 @@ def district_monthly_refresh(
     observations, locations = read_network(spark, data_dir)
     stats = DistrictMonths(spark, output_folder(spark, output, "district-months"))
     stats.load_archive(observations, locations)
-    stats.refresh(observations, locations, read_table(spark, data_dir, "observation_feed"))
+    stats.refresh(locations, read_table(spark, data_dir, "observation_feed"))
     return stats.read()

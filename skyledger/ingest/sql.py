@@ -130,3 +130,27 @@ SELECT district, year, month, count(*) AS location_days,
 FROM merged JOIN districts USING (location_id) LEFT JOIN touched USING (district, year, month)
 WHERE year >= 2015 GROUP BY ALL
 """
+
+TRUNCATED_DELIVERY_CHECK = """
+WITH lines AS (
+    SELECT 'raw' AS layout, *, CAST(len(string_split(line, ',')) AS INT) AS field_count
+    FROM upload_lines
+    UNION ALL
+    SELECT 'prepared', *,
+           CAST(len(string_split(regexp_replace(line, '"[^"]*"?', '', 'g'), ',')) AS INT)
+    FROM partner_lines
+),
+contents AS (
+    SELECT layout, file_id, list(line ORDER BY line_no) AS texts, max(line_no) AS last_line,
+           arg_max(field_count, line_no) AS field_count
+    FROM lines GROUP BY layout, file_id
+)
+SELECT layout, file_id, line_no, 'short_line' AS finding, field_count,
+       CAST(NULL AS BIGINT) AS fuller_file_id
+FROM lines WHERE if(layout = 'raw', field_count < 19 AND line_no <> 1, field_count < 10)
+UNION ALL
+SELECT a.layout, a.file_id, a.last_line, 'short_file', a.field_count, min(b.file_id)
+FROM contents a JOIN contents b ON a.layout = b.layout AND a.texts[2] = b.texts[2]
+WHERE len(b.texts) > len(a.texts) AND b.texts[:len(a.texts)] = a.texts
+GROUP BY ALL
+"""

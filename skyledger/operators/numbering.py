@@ -33,3 +33,8 @@ def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "positio
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.get(F.expr(f"array({', '.join(f'{value}L' for value in starts)})"), partition)
     return ranges.withColumn(name, start + record).drop("_id")
+
+
+def opens_partition() -> Column:
+    """Whether a row is the first of its partition, and so of the file that it is written to."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_RECORD_BITS - 1) == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.quality import continuity, metadata, profile, repair, validation
+from skyledger.quality import continuity, metadata, profile, repair, timeliness, validation
 from skyledger.sources.tables import read_days, read_network, read_table, write_table
 from skyledger.sources.workspace import output_folder
 from skyledger.weather.locations import location_history
@@ -64,3 +64,9 @@ def observation_repair(spark: SparkSession, data_dir: str, output: str | None =
 def location_metadata_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List faults in names, positions and clocks that make other jobs drop or split locations."""
     return metadata.metadata_problems(read_table(spark, data_dir, "locations"))
+
+
+def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after the end of the local day each district's reports are sent."""
+    feed, locations = (read_table(spark, data_dir, n) for n in ("observation_feed", "locations"))
+    return timeliness.reporting_timeliness(feed, locations)

@@ -161,3 +161,21 @@ SELECT a.location_id, 'shared_position' FROM sites a JOIN sites b USING (latitud
 WHERE a.location_id <> b.location_id
   AND (abs(latitude) = 90 OR abs(a.longitude - b.longitude) IN (0, 360))
 """
+
+REPORTING_TIMELINESS = f"""{WITH_TABLES},
+delays AS (
+    SELECT city_name AS district, year, month,
+           CAST(floor(epoch_us(min(sent_at)) / 1e6) - epoch(obs_date + 1) AS BIGINT)
+               + utc_offset_seconds AS delay
+    FROM messages JOIN current_locations USING (location_id)
+    WHERE kind = 'report' AND obs_date IS NOT NULL
+      AND city_name IS NOT NULL AND utc_offset_seconds IS NOT NULL
+    GROUP BY location_id, obs_date, city_name, utc_offset_seconds, year, month
+)
+SELECT district, year, month, count(*) AS reported_days,
+       count(*) FILTER (delay > 86400) AS late_days,
+       list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_delay_seconds,
+       list(delay ORDER BY delay)[(95 * count(*) + 99) // 100] AS p95_delay_seconds,
+       max(delay) AS max_delay_seconds
+FROM delays GROUP BY district, year, month
+"""

@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 
 from skyledger import cli, settings
 from skyledger.errors import RejectedInput
-from skyledger.plans import full_run, prepare, reports, warehouse
-from skyledger.sources import weather_files
+from skyledger.plans import full_run, prepare, queries, reports, warehouse
+from skyledger.sources import csv_files, weather_files
 from tests.compare import assert_rows, tuples
 
 # Places and readings are made up for the test. Unused fields hold "x", so a wrong position shows.
@@ -102,6 +102,54 @@ def test_an_undated_row_is_quarantined_or_fails_a_strict_run(spark, raw, out):
     assert lines(f"{out}/{prepare.QUARANTINE}")[1:] == [UNDATED + ","]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_raw_line_that_was_cut_off_is_never_padded(spark, raw, out, multiline):
+    cut, blanks = '0,1/9/2015,"x,x",30.0' + ",1" * 14, "0,1/9/2015" + "," * 17
+    save(Path(raw[0]), f"{OBSERVATIONS}{cut}\n99,1/9/2015\n{blanks}\n0,1/")
+    prepare.prepare_weather(spark, *raw, out, multiline=multiline)
+    assert lines(out) == [PREPARED_HEADER, *PREPARED, "Alder,2015,1,,,,,,,"]
+    assert lines(f"{out}/{prepare.SHORT_LINES}") == [cut, "0,1/"]
+    with pytest.raises(RejectedInput, match="cut off"):
+        prepare.prepare_weather(spark, *raw, out, strict=True)
+    with pytest.raises(PySparkException, match="cut off: Alder 0,1/"):
+        prepare.recent_extract(spark, *raw, out)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.district_monthly_stats,
+        reports.peak_precipitation_month,
+        reports.radiation_share,
+        reports.weekly_max_positional,
+    ],
+)
+def test_prepared_lines_without_a_key_or_an_end_count_in_no_report(spark, weather, out, job):
+    clean = tuples(job(spark, weather, f"{out}-clean"))
+    keyless = [f"{key},99,99,99,99,99,99,99" for key in (",2016,5", "Elm,,5", "Elm,2016,")]
+    short = ["Elm,2016,5,99", '"Elm, Upper",2016,5,99,99,99,99,99,9e']
+    save(Path(weather), "\n".join([PREPARED_HEADER, *keyless, *PREPARED, *short]))
+    with pytest.raises(RejectedInput):
+        job(spark, weather, out, strict=True)
+    assert not Path(out).exists()
+
+    assert_rows(job(spark, weather, out), clean)
+    set_aside = csv_files.reader(spark, out).load(f"{out}/{prepare.QUARANTINE}/*.csv", header=True)
+    expected = [("no_key", line) for line in keyless] + [("short_line", line) for line in short]
+    assert_rows(set_aside, expected)
+
+
+def test_screened_files_can_be_prepared_however_they_are_split(spark, raw, out):
+    save(Path(raw[0]), OBSERVATIONS + "0,1/9/2015,x")
+    with settings.overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cli.main(["screen-files", raw[0], out])
+    assert len(file_times(f"{out}/raw")) > 1
+    set_aside = spark.read.parquet(f"{out}/quarantine")
+    assert_rows(set_aside, [("raw", 1, "raw.csv", 14, "0,1/9/2015,x", 3)])
+    prepare.prepare_weather(spark, f"{out}/raw", raw[1], f"{out}/weather", strict=True)
+    assert lines(f"{out}/weather") == [PREPARED_HEADER, *PREPARED]
+
+
 def test_an_unreadable_measure_fails_instead_of_becoming_null(spark, raw, out):
     save(Path(raw[0]), OBSERVATIONS.replace("26.25", "warm"))
     with pytest.raises(PySparkException, match="temperature_2m_mean is not a valid double: warm"):
@@ -143,7 +191,8 @@ def test_district_report(spark, weather, out):
 
 
 def test_headers_are_skipped_anywhere_and_null_figures_give_no_sentence(spark, tmp_path, out):
-    rows = ["district9,2015,1,1,20", PREPARED_HEADER, "district9,2015,1,2,", '"N, Up",2015,1,3,']
+    rows = ["district9,2015,1,1,20,,,,,", PREPARED_HEADER, "district9,2015,1,2,,,,,,"]
+    rows.append('"N, Up",2015,1,3,,,,,,')
     reports.district_monthly_stats(spark, save(tmp_path / "joined.csv", "\r\n".join(rows)), out)
     assert lines(f"{out}/raw")[1:] == ['"N, Up",2015,1,3.00,', "district9,2015,1,3.00,20.00"]
     assert len(lines(f"{out}/sentences")) == 1
@@ -155,7 +204,7 @@ def test_a_tie_for_the_peak_month_goes_by_text_order(spark, weather, out):
 
 
 def test_there_is_no_peak_month_without_rain(spark, tmp_path, out):
-    dry = save(tmp_path / "dry.csv", "Elm,2015,1,0\nElm,2015,2,-1")
+    dry = save(tmp_path / "dry.csv", "Elm,2015,1,0,,,,,,\nElm,2015,2,-1,,,,,,")
     assert reports.peak_precipitation_month(spark, dry, out).isEmpty()
     assert lines(out) == []
 
@@ -245,6 +294,15 @@ def test_reloading_a_year_leaves_the_others_untouched(spark, raw, out):
         warehouse.load_warehouse(spark, *raw, "example_weather", year=2016)
 
 
+def test_two_loads_leave_one_table_and_a_reload_sets_nothing(spark, awkward_dir, out, monkeypatch):
+    before = {table.name for table in spark.catalog.listTables()}
+    monkeypatch.delattr(type(spark.conf), "set")
+    for _ in range(2):
+        total = queries.weather_warehouse_load(spark, awkward_dir, out).toPandas().row_count.sum()
+    assert {table.name for table in spark.catalog.listTables()} == before | {"weather"}
+    assert spark.sql("SELECT count(*) FROM weather").first()[0] == total > 0
+
+
 def test_queries_from_the_command_line(spark, data_dir, out, capsys):
     cli.main(["list"])
     assert "heat_waves" in capsys.readouterr().out
