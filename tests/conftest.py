@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from skyledger import settings
+from skyledger import catalog, settings
 from skyledger.session import get_session
-from tests import awkward
+from tests import awkward, build
 
 # The suite is thousands of tiny Spark jobs, which run faster with these.
 JVM_OPTIONS = (
@@ -56,3 +56,14 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def run_query(spark, tmp_path_factory):
+    """Run a query by name over tables given as rows; the other tables are empty."""
+
+    def run(name, options=None, **tables):
+        folder = build.data_folder(tmp_path_factory.mktemp("tables"), **tables)
+        return catalog.queries()[name](spark, folder, **(options or {}))
+
+    return run
