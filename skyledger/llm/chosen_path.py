@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,21 +21,24 @@ from skyledger.sources.workspace import pin
 # Sets that still share a large node this deep are so alike that branching would not part them.
 DEPTH = 6
 _LEVELS_PER_SHUFFLE = 2
+_MOST_TREES = 1000
 
 
 def trees_for(threshold: float, recall: float) -> int:
     """How many trees keep a pair at the threshold together to full depth with this probability."""
     sure, extra = divmod(1 / threshold, 1)
     outcomes = []
-    for shared in range(1, MINWISE_TOKENS + 1):
+    for shared in range(MINWISE_TOKENS + 1):
         chance = threshold**shared * (1 - threshold) ** (MINWISE_TOKENS - shared)
         lost = 0.0
         for _ in range(DEPTH):
             on_one_token = 1 - shared / MINWISE_TOKENS * (1 - lost)
             lost = on_one_token**sure * (1 - extra + extra * on_one_token)
         outcomes.append((math.comb(MINWISE_TOKENS, shared) * chance, lost))
-    missed = (sum(chance * lost**trees for chance, lost in outcomes) for trees in count(1))
-    return next(trees for trees, share in enumerate(missed, 1) if share <= 1 - recall)
+    for trees in range(1, _MOST_TREES):
+        if sum(chance * lost**trees for chance, lost in outcomes) <= 1 - recall:
+            return trees
+    raise ValueError(f"A recall of {recall} is out of reach at a threshold of {threshold}")
 
 
 def grow_trees(
