@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import sentence_pieces
-from skyledger.llm.corpus import read, spread, stage
+from skyledger.llm.corpus import read, spread
 from skyledger.llm.line_dedup import drop_repeated_lines
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.quality import drop_low_quality
 from skyledger.llm.queries import MIX, PIECE_MODEL
 from skyledger.llm.tokenizing import tokenizer_file
+from skyledger.sources.workspace import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
