@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import byte_lengths, slices
 from skyledger.sources.tables import table_path
-from skyledger.sources.workspace import output_folder
 
 # Takes some texts and yields their result columns by name, in one or more consecutive parts.
 Kernel = Callable[[pa.Array], Iterable[Mapping[str, Sequence]]]
@@ -38,14 +37,6 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(cores) if size <= _SMALL_TABLE_BYTES else docs
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Keep bulky rows in the shared folder as Parquet, so that later steps read single columns."""
-    spark = rows.sparkSession
-    path = output_folder(spark, None, label)
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import chosen_path, lookup, shingles
 from skyledger.llm.blocks import meet_in_blocks
-from skyledger.llm.corpus import stage
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup_join
-from skyledger.sources.workspace import pin
+from skyledger.sources.workspace import pin, stage
 
 _BLOCK_ROWS = 1024
 

@@ -21,10 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger import settings
 from skyledger.llm.arrays import as_lists, list_lengths, offsets, slices
-from skyledger.llm.corpus import bounded, stage, text_string
+from skyledger.llm.corpus import bounded, text_string
 from skyledger.llm.huffman import Code, code_lengths
 from skyledger.sources import files
 from skyledger.sources.tables import write_table
+from skyledger.sources.workspace import stage
 
 # Takes some texts and yields their ids, as lists for one or more consecutive parts.
 Encoder = Callable[[pa.Array], Iterable[pa.ListArray]]

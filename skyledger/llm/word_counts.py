@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import as_lists, byte_lengths, list_lengths, piece_sums
-from skyledger.llm.corpus import bounded, map_texts, stage, text_string
+from skyledger.llm.corpus import bounded, map_texts, text_string
 from skyledger.llm.tokenizing import number_words
 from skyledger.operators.joins import salted_join
-from skyledger.sources.workspace import pin
+from skyledger.sources.workspace import pin, stage
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
