@@ -43,6 +43,14 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.append(starts[1:], len(values))[: len(starts)] - starts
 
 
+def add_tallies(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Several results of `tally` as one."""
+    values, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(values, kind="stable")
+    starts = run_starts(values := values[order])
+    return values[starts], np.add.reduceat(counts[order], starts)
+
+
 def groups(keys: np.ndarray) -> dict[int, np.ndarray]:
     """The positions that hold each distinct key."""
     order = np.argsort(keys, kind="stable")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import multipliers, tally
+from skyledger.llm.arrays import add_tallies, multipliers, tally
 from skyledger.llm.corpus import map_texts, text_string
 from skyledger.sources.workspace import pin
 
@@ -31,6 +31,7 @@ MAX_LANGUAGES = 2048
 _HASH_BITS = 16
 _LENGTHS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _HASHES = multipliers(len(_LENGTHS), seed=7).astype(np.uint32)[:, None]
+_RUNS_AT_ONCE = 2**18
 _LEARNERS = 4
 _LEARNING_RATE = 1.0
 
@@ -138,11 +139,11 @@ def _sample(docs: DataFrame, per_language: int, seed: int) -> tuple[DataFrame, l
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all runs of one to four bytes, with the root of each one's share."""
     data = f" {text.lower()}    ".encode()
-    hashed = np.ndarray((len(data) - 3,), "<u4", data, strides=(1,)).copy() & _LENGTHS
-    hashed *= _HASHES
-    hashed >>= 32 - _HASH_BITS
-    buckets, counts = tally(hashed.ravel())
-    return buckets, np.sqrt(counts / hashed.size, dtype=np.float32)
+    runs = np.ndarray((len(data) - 3,), "<u4", data, strides=(1,))
+    parts = (runs[start : start + _RUNS_AT_ONCE] for start in range(0, len(runs), _RUNS_AT_ONCE))
+    hashed = ((part.copy() & _LENGTHS) * _HASHES >> (32 - _HASH_BITS) for part in parts)
+    buckets, counts = reduce(add_tallies, (tally(part.ravel()) for part in hashed))
+    return buckets, np.sqrt(counts / (len(runs) * len(_LENGTHS)), dtype=np.float32)
 
 
 def _learn(

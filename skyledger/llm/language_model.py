@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import run_starts, tally
+from skyledger.llm.arrays import add_tallies, tally
 from skyledger.llm.context_mixing import (
     CONTEXT_BITS,
     ORDERS,
@@ -106,10 +106,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch], fold: bool) -> Iterator[pa.R
     """Partial counts, merged in the task for as long as they stay within a fixed size."""
     grams = counts = np.zeros(0, np.int64)
     for fresh in _gram_runs(_as_read((text for batch in batches for text in batch[0]), fold)):
-        grams, counts = map(np.concatenate, zip((grams, counts), tally(fresh)))
-        order = np.argsort(grams, kind="stable")
-        starts = run_starts(grams := grams[order])
-        grams, counts = grams[starts], np.add.reduceat(counts[order], starts)
+        grams, counts = add_tallies((grams, counts), tally(fresh))
         if len(grams) > _GRAMS_PER_SORT:
             yield from pa.table({"gram": grams, "count": counts}).to_batches(2**16)
             grams, counts = grams[:0], counts[:0]
