@@ -7,6 +7,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.workspace import pin
@@ -16,7 +17,7 @@ def meet_in_blocks(
     left: DataFrame,
     right: DataFrame,
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType | str,
     block_rows: int,
 ) -> DataFrame:
     """Call the kernel so that each left row meets each right row of its `group` exactly once.

@@ -128,7 +128,7 @@ def _probe_at_shards(lines: DataFrame, index: LineIndex, min_documents: int) ->
         probes,
         index.shards.withColumn("lot", F.col("group")),
         probe,
-        f"key {lines.schema['key'].dataType.simpleString()}, number int",
+        lines.select("key", "number").schema,
         settings.rows_per_task(lines.sparkSession),
     )
     return pin(surplus.groupBy("key").agg(F.collect_set("number").alias("dropped")))
