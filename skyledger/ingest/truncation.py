@@ -53,10 +53,13 @@ def screen_lines(
     Whole lines go unchanged to a folder of text files per layout, which preparation or the reports
     can read. Short ones go to the table `quarantine`, or with `strict` fail the job before it
     writes. `findings` lists each `short_line`, and as `short_file` the last line of any file of
-    two or more lines that is the exact beginning of a longer one, its `fuller_file_id`.
+    two or more lines that is the exact beginning of a longer one, its `fuller_file_id`. An output
+    folder that is not empty is refused.
     """
     if not set(deliveries) <= set(MIN_FIELDS):
         raise ValueError(f"A layout must be one of {tuple(MIN_FIELDS)}")
+    if files.children(next(iter(deliveries.values())).sparkSession, output_path):
+        raise FileExistsError(f"The output folder is not empty: {output_path}")
     lines = reduce(DataFrame.union, [_measured(rows, name) for name, rows in deliveries.items()])
     short = lines.where("is_short").drop("is_short")
     if strict:
@@ -88,7 +91,7 @@ def _write_lines(lines: DataFrame, layout: str, path: str) -> None:
     needs_header = F.lit(layout == "raw") & F.col("opens") & (F.col("line_no") != 1)
     header = F.when(needs_header, ",".join(OBSERVATION_FIELDS))
     ordered = lines.orderBy("file_id", "line_no").withColumn("opens", opens_partition())
-    ordered.select(F.concat_ws("\n", header, "line")).write.mode("overwrite").text(path)
+    ordered.select(F.concat_ws("\n", header, "line")).write.text(path)
 
 
 def _short_files(lines: DataFrame) -> DataFrame:

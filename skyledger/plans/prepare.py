@@ -12,7 +12,7 @@ from skyledger.functions.dates import has_year_month
 from skyledger.schemas import MEASURES
 from skyledger.sources import files, weather_files
 from skyledger.sources.csv_files import CUT_LINE, write_csv, write_csv_and_reopen
-from skyledger.sources.workspace import stage
+from skyledger.sources.workspace import staged
 from skyledger.weather import prepared
 from skyledger.weather.observations import monthly_rows
 
@@ -52,18 +52,19 @@ def prepare_weather(
     undated = F.when(is_whole & ~has_year_month(F.col("date")), raw_layout).alias("undated")
     needed = observations.select("row_no", "location_id", "date", *MEASURES, undated, CUT_LINE)
     # All outputs come from this one join, so none of them goes back to the raw file.
-    matched = stage(prepared.with_district(needed, locations), "matched-observations")
-    undated = matched.where(F.col("undated.location_id").isNotNull()).select("undated.*")
-    short = matched.where(~is_whole).select(CUT_LINE)
-    if strict:
-        RejectedInput.raise_if_any(undated.select("location_id", "date"), "gives no year or month")
-        RejectedInput.raise_if_any(short, "was cut off")
-    weather = prepared.prepared_columns(monthly_rows(matched.where(is_whole)))
-    weather = weather_files.parse_weather(weather)
-    weather_files.write_prepared(weather, output_path, output_format, keep_order)
-    if not strict:
-        write_csv(undated, files.join(output_path, QUARANTINE))
-        short.write.text(files.join(output_path, SHORT_LINES))
+    with staged(prepared.with_district(needed, locations), "matched-observations") as matched:
+        undated = matched.where(F.col("undated.location_id").isNotNull()).select("undated.*")
+        short = matched.where(~is_whole).select(CUT_LINE)
+        if strict:
+            dates = undated.select("location_id", "date")
+            RejectedInput.raise_if_any(dates, "gives no year or month")
+            RejectedInput.raise_if_any(short, "was cut off")
+        weather = prepared.prepared_columns(monthly_rows(matched.where(is_whole)))
+        weather = weather_files.parse_weather(weather)
+        weather_files.write_prepared(weather, output_path, output_format, keep_order)
+        if not strict:
+            write_csv(undated, files.join(output_path, QUARANTINE))
+            short.write.text(files.join(output_path, SHORT_LINES))
     return weather_files.read_prepared(spark, output_path, output_format)
 
 
