@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from skyledger.llm.arrays import as_lists, byte_lengths, list_lengths, offsets, piece_sums, slices
 
@@ -25,8 +25,9 @@ _BYTES_PER_CALL = 2**15
 _WORDS_PER_PART = 2**18
 
 # A plain word is Latin-1 letters and then punctuation that opens no contraction or special token.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 _PUNCTUATION = '!"#$%&()*+,-./:;=?@'
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{re.escape(_PUNCTUATION)}]*$"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_PUNCTUATION)}]*$"
 _TRIAL_TEXTS = ["  Two  Words,\tTWO words.\n\nIt's 1,024 Été!! (the U.S.) a.b ", "x", " "]
 
 
@@ -39,28 +40,26 @@ class JsonEncoder:
     """Turns texts into ids with a tokenizer file, adding no special tokens and cutting nothing.
 
     The file is read where the application starts and travels to the executors. Set `by_word` for
-    a tokenizer that drops white space, ignores case and parts letters from punctuation; one that
-    is seen to do otherwise is refused.
+    a BPE tokenizer that marks word ends, drops white space, ignores case and parts letters from
+    punctuation; one that is seen to do otherwise is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, by_word: bool = False):
         definition = Path(path).read_text(encoding="utf-8")
         self._definition, self._by_word = spark.sparkContext.broadcast(definition), by_word
-        if by_word:
-            trial, encode = pa.array(_TRIAL_TEXTS), batch_encoder(_load(definition))
-            if not next(_encode_by_word(trial, encode)).equals(encode_each(trial, encode)):
-                raise ValueError(f"{path} cannot be applied word by word")
+        if by_word and not _WordEncoder.suits(_load(definition)):
+            raise ValueError(f"{path} cannot be applied word by word")
 
     def __call__(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         if self._by_word:
-            return _encode_by_word(texts, self._encode)
+            return _WordEncoder(self._tokenizer).encode(texts)
         parts = slices(byte_lengths(texts), 2**20)
-        return (encode_each(texts[part], self._encode) for part in parts)
+        return (encode_each(texts[part], batch_encoder(self._tokenizer)) for part in parts)
 
     @cached_property
-    def _encode(self) -> Callable[[list[str]], list[list[int]]]:
+    def _tokenizer(self) -> Tokenizer:
         use_threads(1)
-        return batch_encoder(_load(self._definition.value))
+        return _load(self._definition.value)
 
 
 def use_threads(threads: int) -> None:
@@ -118,15 +117,47 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_by_word(texts: pa.Array, encode: Callable) -> Iterator[pa.ListArray]:
-    words, numbers, n_words = number_words(texts, pc.ascii_split_whitespace)
-    # "Rain", "rain" and "rain," share the work on their letters.
-    plain = pc.match_substring_regex(words, _PLAIN_WORD)
-    stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, _PUNCTUATION)), words)
-    letters = "".join(filter(str.isalpha, map(chr, range(256))))
-    tails = pc.if_else(plain, pc.utf8_ltrim(words, letters), "")
-    pieces = pa.concat_arrays([stems, tails]).dictionary_encode()
-    stem_and_tail = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
-    halves = encode_each(pieces.dictionary, encode).take(stem_and_tail)
-    ids_by_word = as_lists(halves.flatten(), list_lengths(halves).reshape(-1, 2).sum(axis=1))
-    return assemble(ids_by_word, numbers, n_words)
+class _WordEncoder:
+    """Encodes the distinct words of some texts, and puts the texts together from those.
+
+    "Rain", "rain" and "rain," share the work on their letters. Such runs of plain letters also
+    skip the normaliser and the splitter, whose effect on each letter is looked up beforehand.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model_only = tokenizer, Tokenizer(tokenizer.model)
+        self._model_only.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer
+        self._spelling = {ord(c): split.pre_tokenize_str(normalize(c))[0][0] for c in _LETTERS}
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[own for token, own in vocabulary.items() if token.endswith(suffix)]] = True
+
+    @classmethod
+    def suits(cls, tokenizer: Tokenizer) -> bool:
+        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not (marks_ends and tokenizer.normalizer and tokenizer.pre_tokenizer):
+            return False
+        trial = pa.array(_TRIAL_TEXTS)
+        expected = encode_each(trial, batch_encoder(tokenizer))
+        return next(cls(tokenizer).encode(trial)).equals(expected)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        words, numbers, n_words = number_words(texts, pc.ascii_split_whitespace)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, _PUNCTUATION)), None)
+        rests = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), words)
+        stems, rests = stems.dictionary_encode(), rests.dictionary_encode()
+        rest_ids = encode_each(rests.dictionary, batch_encoder(self._tokenizer))
+        ids = pa.concat_arrays([rest_ids, *self._encode_stems(stems.dictionary)])
+        places = pa.concat_arrays([pc.add(stems.indices, np.int32(len(rest_ids))), rests.indices])
+        halves = ids.take(places.take(np.arange(len(places)).reshape(2, -1).T.ravel()))
+        ids_by_word = as_lists(halves.flatten(), list_lengths(halves).reshape(-1, 2).sum(axis=1))
+        return assemble(ids_by_word, numbers, n_words)
+
+    def _encode_stems(self, stems: pa.Array) -> Iterator[pa.ListArray]:
+        encode = batch_encoder(self._model_only)
+        for part in slices(byte_lengths(stems), _BYTES_PER_CALL // 8):
+            line = " ".join(stems[part].to_numpy(zero_copy_only=False)).translate(self._spelling)
+            ids = np.array(encode([line])[0], np.int32)
+            yield as_lists(ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1))
