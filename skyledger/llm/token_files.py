@@ -24,8 +24,7 @@ from skyledger.llm.arrays import as_lists, list_lengths, offsets, slices
 from skyledger.llm.corpus import bounded, text_string
 from skyledger.llm.huffman import Code, code_lengths
 from skyledger.sources import files
-from skyledger.sources.tables import write_table
-from skyledger.sources.workspace import stage
+from skyledger.sources.workspace import staged
 
 # Takes some texts and yields their ids, as lists for one or more consecutive parts.
 Encoder = Callable[[pa.Array], Iterable[pa.ListArray]]
@@ -61,11 +60,24 @@ def write_token_files(
     outside 0 to `MAX_ID` fails the job. Rows with a null `doc_id` come first, and rows that share
     one are all written, in an order that their ids decide.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col("doc_id").cast("bigint"), text_string() if encoder else "ids")
     packed = source.mapInArrow(partial(_pack, encoder=encoder, end_id=end_id), _PACKED)
-    rows = stage(packed.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    with staged(packed.withColumn("row", F.monotonically_increasing_id()), "token-ids") as rows:
+        _write_coded(rows, path, max_bits, frame_ids)
 
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per document: `doc_id`, `start` (the ids of all before it), `n_tokens` and its `ids`."""
+    shards = spark.read.parquet(files.join(path, "shards")).select("shard", "start")
+    book = spark.read.parquet(files.join(path, "codebook")).toArrow()
+    code = Code(book["id"].to_numpy(), book["length"].to_numpy())
+    kernel = partial(_decode_frames, code=code, starts=dict(shards.collect()))
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>"
+    return _frames(spark, path).mapInArrow(kernel, schema)
+
+
+def _write_coded(rows: DataFrame, path: str, max_bits: int, frame_ids: int) -> None:
+    spark = rows.sparkSession
     counts = rows.select("n_tokens", "packed").mapInArrow(_count_ids, "id int, count bigint")
     book = counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow().sort_by("id")
     code = Code(book["id"].to_numpy(), code_lengths(book["count"].to_numpy(), max_bits))
@@ -85,22 +97,12 @@ def write_token_files(
     _write_small(spark, sizes.append_column("start", starts), path, "shards")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: `doc_id`, `start` (the ids of all before it), `n_tokens` and its `ids`."""
-    shards = spark.read.parquet(files.join(path, "shards")).select("shard", "start")
-    book = spark.read.parquet(files.join(path, "codebook")).toArrow()
-    code = Code(book["id"].to_numpy(), book["length"].to_numpy())
-    kernel = partial(_decode_frames, code=code, starts=dict(shards.collect()))
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>"
-    return _frames(spark, path).mapInArrow(kernel, schema)
-
-
 def _frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_FRAME)).parquet(files.join(path, "frames"))
 
 
 def _write_small(spark: SparkSession, table: pa.Table, path: str, name: str) -> None:
-    write_table(spark.createDataFrame(table).coalesce(1), files.join(path, name))
+    spark.createDataFrame(table).coalesce(1).write.parquet(files.join(path, name))
 
 
 def _pack(
