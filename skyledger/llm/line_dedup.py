@@ -25,6 +25,7 @@ from skyledger.llm.arrays import as_lists, groups, list_lengths, piece_sums
 from skyledger.llm.blocks import meet_in_blocks
 from skyledger.llm.corpus import map_texts, text_bytes
 from skyledger.llm.perfect_hash import PerfectHash
+from skyledger.operators.columns import with_computed
 from skyledger.sources.workspace import pin
 
 # A count takes one byte and stops here.
@@ -48,7 +49,12 @@ class LineIndex:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, *, min_chars: int = 10, min_documents: int = 2, with_counts: bool = True
+    docs: DataFrame,
+    *,
+    min_chars: int = 10,
+    min_documents: int = 2,
+    with_counts: bool = True,
+    keep_emptied: bool = True,
 ) -> DataFrame:
     """The documents with their `text` cleaned; `with_counts` adds `n_lines` and `n_dropped`.
 
@@ -57,7 +63,8 @@ def drop_repeated_lines(
     more ids stays only in the smallest of them, however often it occurs there.
 
     A null or empty text is one empty line and stays as it is. Rows that share an id count as one
-    document, and so do all rows with a null id, which comes after every other id.
+    document, and so do all rows with a null id, which comes after every other id. A document that
+    loses all its words stays only with `keep_emptied`.
     """
     if not 2 <= min_documents <= MAX_COUNT:
         raise ValueError(f"min_documents must be between 2 and {MAX_COUNT}")
@@ -71,7 +78,7 @@ def drop_repeated_lines(
         marked = docs.select(F.struct("*").alias("row"), dropped.alias("dropped"))
     else:
         marked = lookup.with_facts(docs, _probe_at_shards(lines, index, min_documents))
-    return _cut_lines(marked, with_counts)
+    return _cut_lines(marked, with_counts, keep_emptied)
 
 
 def build_line_index(lines: DataFrame) -> LineIndex:
@@ -134,7 +141,7 @@ def _probe_at_shards(lines: DataFrame, index: LineIndex, min_documents: int) ->
     return pin(surplus.groupBy("key").agg(F.collect_set("number").alias("dropped")))
 
 
-def _cut_lines(marked: DataFrame, with_counts: bool) -> DataFrame:
+def _cut_lines(marked: DataFrame, with_counts: bool, keep_emptied: bool) -> DataFrame:
     """Unpack (row, dropped), leaving the dropped line numbers out of the row's text."""
     split = marked.withColumn("lines", F.split("row.text", "\n"))
     n_lines = F.greatest(F.array_size("lines"), F.lit(1))
@@ -146,7 +153,10 @@ def _cut_lines(marked: DataFrame, with_counts: bool) -> DataFrame:
     if with_counts:
         row = row.withField("n_lines", n_lines.cast("bigint"))
         row = row.withField("n_dropped", n_dropped.cast("bigint"))
-    return split.select(row.alias("row")).select("row.*")
+    if keep_emptied:
+        return split.select(row.alias("row")).select("row.*")
+    is_left = (n_dropped == 0) | F.col("cut.text").rlike(r"\S")
+    return with_computed(split, "cut", row).where(is_left).select("cut.*")
 
 
 def _hash_texts(texts: pa.Array, min_chars: int) -> Iterator[dict]:

@@ -69,6 +69,9 @@ def test_an_example_by_hand(spark, either_plan):
         (*rows[3], 2, 0),
     ]
     assert_rows(drop_repeated_lines(frame(spark, rows)), expected)
+    docs = frame(spark, [*rows, (5, None), (6, " \nten letter\n\t")])
+    left = drop_repeated_lines(docs, keep_emptied=False).select("doc_id")
+    assert_rows(left, [(1,), (2,), (4,), (5,)])
 
 
 @pytest.mark.parametrize("min_documents", [2, 4])

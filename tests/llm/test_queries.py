@@ -106,7 +106,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
 
     labels = table(data_dir, "labels")
     assert (labels.doc_id.isin(dict(passed)) == labels.quality).mean() >= 0.99
-    assert sorted(cleaned) == sorted(row[:2] for row in plain_line_dedup(passed, 2))
+    assert sorted(cleaned) == sorted(row[:2] for row in plain_line_dedup(passed, 2) if row[1])
     assert sorted(dict(unique)) == sorted(row[0] for row in plain_groups(cleaned, 80) if row[3])
     assert set(mixed) <= set(unique) <= set(cleaned) and max(Counter(mixed).values()) == 2
     before, after = (sum(len(text.split()) for _, text in rows) for rows in (unique, mixed))
