@@ -25,8 +25,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line that several documents share only in the first of them."""
-    return drop_repeated_lines(spread(docs), with_counts=False)
+    """Keep each line that several documents share only in the first; those left blank go."""
+    return drop_repeated_lines(spread(docs), with_counts=False, keep_emptied=False)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
