@@ -32,6 +32,7 @@ PAGES = 509
 _END, _FILL = b"\xff", b"\xfe"
 _STEP = 128
 _STREAM_BYTES = 2**19
+_TEXTS_ABREAST = 48
 
 # A counter is two bytes, each the nearest of these counts: exact when small, then 9 % apart.
 _COUNTS = np.concatenate([np.arange(24), 24 * 1.09 ** np.arange(232)])
@@ -175,22 +176,14 @@ class Reader:
         self._margins = np.zeros((2**_CACHE_BITS, 8), np.float32)
 
     def bits(self, stream: Stream) -> np.ndarray:
-        """The cost of each text. All advance together, learning after every step of 128 bytes."""
+        """The cost of each text."""
         corpus = self._corpus_margins(stream.grams).reshape(-1, 8 * _STEP)
         guesses = _recent_guesses(stream).reshape(-1, _STEP)
-        longest_first = np.argsort(-stream.steps)
-        firsts, steps = offsets(stream.steps)[longest_first], stream.steps[longest_first]
-        trust, habit = np.ones((len(steps), 1), np.float32), np.zeros((len(steps), 1), np.float32)
-        nats = np.zeros(len(steps))
-        for step, active in enumerate(np.searchsorted(-steps, -np.arange(steps[0]))):
-            here, trust, habit = firsts[:active] + step, trust[:active], habit[:active]
-            known, recent = corpus[here], _AGREEMENT.take(guesses[here], 0).reshape(active, -1)
-            against = np.exp(-(trust * known + habit * recent).clip(-30, 30))
-            nats[:active] += np.log1p(against).sum(axis=1)
-            errors = against / (1 + against)
-            trust = (trust + 0.002 * (errors * known).sum(axis=1, keepdims=True)).clip(0.1, 2)
-            habit = (habit + 0.05 * (errors * recent).sum(axis=1, keepdims=True)).clip(0, 12)
-        return nats[np.argsort(longest_first)] / np.log(2)
+        longest_first, firsts = np.argsort(-stream.steps), offsets(stream.steps)
+        nats = np.zeros(len(longest_first))
+        for texts in np.array_split(longest_first, len(longest_first) // _TEXTS_ABREAST + 1):
+            nats[texts] = _adapt(corpus, guesses, firsts[texts], stream.steps[texts])
+        return nats / np.log(2)
 
     def _corpus_margins(self, grams: np.ndarray) -> np.ndarray:
         slots = _cache_slots(grams)
@@ -205,6 +198,28 @@ class Reader:
         return margins
 
 
+def _adapt(
+    corpus: np.ndarray, guesses: np.ndarray, firsts: np.ndarray, steps: np.ndarray
+) -> np.ndarray:
+    """The nats of texts, longest first, that advance together and learn after every step.
+
+    `trust` weighs the corpus's log odds, and `habit` the guess from the text itself.
+    """
+    trust, habit = np.ones(len(steps), np.float32), np.zeros(len(steps), np.float32)
+    nats = np.zeros(len(steps))
+    for step, active in enumerate(np.searchsorted(-steps, -np.arange(steps[0]))):
+        here, trust, habit = firsts[:active] + step, trust[:active], habit[:active]
+        known, recent = corpus[here], _AGREEMENT.take(guesses[here], 0).reshape(active, -1)
+        against = known * -trust[:, None]
+        against -= recent * habit[:, None]
+        np.exp(against.clip(-30, 30, out=against), out=against)
+        nats[:active] += np.log1p(against).sum(axis=1)
+        errors = np.divide(against, against + 1, out=against)
+        trust = (trust + 0.002 * np.vecdot(errors, known)).clip(0.1, 2)
+        habit = (habit + 0.05 * np.vecdot(errors, recent)).clip(0, 12)
+    return nats
+
+
 def _cache_slots(grams: np.ndarray) -> np.ndarray:
     return (grams.view(np.uint64) * _CACHE_HASH >> (64 - _CACHE_BITS)).view(np.int64)
 

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import add_tallies, tally
+from skyledger.llm.arrays import add_tallies, byte_lengths, tally
 from skyledger.llm.context_mixing import (
     CONTEXT_BITS,
     ORDERS,
@@ -29,7 +29,7 @@ from skyledger.llm.context_mixing import (
     streams,
 )
 from skyledger.llm.corpus import map_texts, text_bytes
-from skyledger.sources.workspace import stage
+from skyledger.sources.workspace import staged
 
 _GRAMS_PER_SORT = 2**21
 _GRAMS_PER_LEARNER = 2**18
@@ -57,9 +57,10 @@ def train_language_model(
     partials = docs.select(text_bytes()).mapInArrow(
         partial(_count_grams, fold=fold), "gram bigint, count bigint"
     )
-    grams = stage(partials.groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts")
-    counters = docs.sparkSession.sparkContext.broadcast(_build_counters(grams, 2**page_bits))
-    return LanguageModel(counters, _learn_mixer(grams, counters), fold)
+    totals = partials.groupBy("gram").agg(F.sum("count").alias("count"))
+    with staged(totals, "gram-counts") as grams:
+        counters = docs.sparkSession.sparkContext.broadcast(_build_counters(grams, 2**page_bits))
+        return LanguageModel(counters, _learn_mixer(grams, counters), fold)
 
 
 def score_texts(
@@ -81,14 +82,16 @@ class _Scorer:
 
     def __call__(self, texts: pa.Array) -> Iterator[dict]:
         n_bytes, bits = np.ones(len(texts), np.int64), np.zeros(len(texts))
+        # Texts of similar length share a stream, so that they finish in the same few steps.
+        order = np.argsort(byte_lengths(texts))
 
         def measured() -> Iterator[bytes]:
-            for row, text in enumerate(_as_read(texts, self.model.fold)):
+            for row, text in zip(order, _as_read(map(texts.__getitem__, order), self.model.fold)):
                 n_bytes[row] += len(text)
                 yield text
 
         for stream in streams(measured()):
-            np.add.at(bits, stream.rows, self._reader.bits(stream))
+            np.add.at(bits, order[stream.rows], self._reader.bits(stream))
         score = -bits * math.log10(2)
         yield {"n_bytes": n_bytes, "bits": bits, "bits_per_byte": bits / n_bytes, "score": score}
 
