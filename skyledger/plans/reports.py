@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.errors import RejectedInput
 from skyledger.functions.text import two_decimals
+from skyledger.operators.counting import count_in_passing
 from skyledger.plans.prepare import QUARANTINE, read_and_prepare
 from skyledger.reports import precipitation, radiation, temperature
 from skyledger.sources import files, weather_files
@@ -146,9 +147,9 @@ def _screened(
     if strict:
         RejectedInput.raise_if_any(faulty, "was cut off or lacks its district, year or month")
     # The report's own scan counts the faults, so a clean file is not read again to find none.
-    seen = Observation()
-    yield weather_files.usable_weather(records.observe(seen, F.count("fault").alias("faults")))
-    if seen.get.get("faults") != 0:
+    records, faults = count_in_passing(records, F.col("fault").isNotNull())
+    yield weather_files.usable_weather(records)
+    if faults() != 0:
         write_csv(faulty, files.join(output_path, QUARANTINE))
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import settings
 from skyledger.functions.numbers import parse_or_fail
 from skyledger.functions.text import count_fields
+from skyledger.operators.counting import count_in_passing
 from skyledger.schemas import ddl, positions_of
 from skyledger.sources import files
 
@@ -35,16 +36,12 @@ _MAX_ORDERED_PARTS = 100_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files that reads back with every value unchanged."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    breaks = Observation()
-    if texts:
-        text = F.concat_ws("", *texts)
-        has_break = text.contains("\n") | text.contains("\r")
-        rows = rows.observe(breaks, F.count_if(has_break).alias("rows"))
+    text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+    rows, breaks = count_in_passing(rows, text.contains("\n") | text.contains("\r"))
     writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
     # The folder must not look finished before it says how it is to be read.
     writer.option(files.MARK_SUCCESS, False).csv(path, mode="overwrite", header=True)
-    if texts and breaks.get.get("rows"):
+    if breaks():
         files.touch(rows.sparkSession, files.join(path, _LINE_BREAK_MARKER))
     files.touch(rows.sparkSession, files.join(path, files.SUCCESS))
 

@@ -138,6 +138,14 @@ def test_prepared_lines_without_a_key_or_an_end_count_in_no_report(spark, weathe
     expected = [("no_key", line) for line in keyless] + [("short_line", line) for line in short]
     assert_rows(set_aside, expected)
 
+    save(Path(weather), "\n".join([PREPARED_HEADER, *short]))
+    assert job(spark, weather, f"{out}-all-cut").isEmpty()
+    assert len(lines(f"{out}-all-cut/{prepare.QUARANTINE}")) == 1 + len(short)
+
+
+def test_empty_tables_give_empty_reports(run_query):
+    assert run_query("all_reports_restartable_run").isEmpty()
+
 
 def test_screened_files_can_be_prepared_however_they_are_split(spark, raw, out):
     save(Path(raw[0]), OBSERVATIONS + "0,1/9/2015,x")
