@@ -145,7 +145,7 @@ class KeyedTable:
             _PartitionedBatches(spark, files.join(path, name), fields, self.sort_by)
             for name in ("snapshots", "changes")
         )
-        self._written: set[str] = set()
+        self._written: dict[str, int] = {}
         self._replaced_in: dict[str, int] = {}
 
     def version(self) -> int:
@@ -209,9 +209,9 @@ class KeyedTable:
     def records(self, matching: DataFrame, partitions: Iterable[int] | None = None) -> DataFrame:
         """Every record, even replaced or deleted, that agrees with a row of `matching`.
 
-        They are compared on the columns that both have, which a key must never change. Only the
-        partitions of the matching rows are read, or else the given ones. Unlike with `read`, a
-        filter on the result reaches the files and can skip most of them.
+        They are compared on the columns that both have, which a key must never change and which
+        must include `sort_by`. Only the partitions of the matching rows are read, or else the given
+        ones. Unlike with `read`, a filter on the result reaches the files and can skip most.
         """
         layers = self._layers()
         if not layers:
@@ -242,15 +242,17 @@ class KeyedTable:
 
     def _write(self, batches: _PartitionedBatches, rows: DataFrame, batch: int) -> None:
         batches.append(rows.withColumn(PART, self.partitioning(rows)), batch)
-        self._written.add(batches.folder(batch))
+        self._written[batches.folder(batch)] = batch
 
     def _retire(self, through: int) -> None:
         for folder in [own for own, batch in self._replaced_in.items() if batch <= through]:
             del self._replaced_in[folder]
-            parent = folder.rpartition("/")[0]
-            if parent in self._written:
-                is_last = len(_numbered(self.spark, parent, PART)) == 1
-                files.remove(self.spark, parent if is_last else folder)
+            if folder.rpartition("/")[0] in self._written:
+                files.remove(self.spark, folder)
+        for folder in [own for own, batch in self._written.items() if batch <= through]:
+            if not _numbered(self.spark, folder, PART):
+                del self._written[folder]
+                files.remove(self.spark, folder)
 
     def _folders(self) -> list[tuple[int, bool, int, str]]:
         """(batch, is a snapshot, partition, folder) for all complete writes, oldest first."""
