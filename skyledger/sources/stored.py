@@ -101,10 +101,13 @@ class _PartitionedBatches(AppendTable):
     def __init__(self, spark: SparkSession, path: str, fields: Mapping[str, str], sort_by: str):
         super().__init__(spark, path, {**fields, DELETED: "boolean", PART: "int"})
         self.sort_by = sort_by
+        self.listed: dict[str, list[int]] = {}
 
     def parts(self, batch: int) -> list[int]:
-        """The partitions that a batch holds."""
-        return _numbered(self.spark, self.folder(batch), PART)
+        """The partitions that a complete batch holds. Its folder is listed only once."""
+        if (folder := self.folder(batch)) not in self.listed:
+            self.listed[folder] = _numbered(self.spark, folder, PART)
+        return self.listed[folder]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Unlike a plain shuffle, rebalancing gives a large partition as many tasks as it needs.
@@ -145,7 +148,7 @@ class KeyedTable:
             _PartitionedBatches(spark, files.join(path, name), fields, self.sort_by)
             for name in ("snapshots", "changes")
         )
-        self._written: dict[str, int] = {}
+        self._written: dict[str, tuple[_PartitionedBatches, int]] = {}
         self._replaced_in: dict[str, int] = {}
 
     def version(self) -> int:
@@ -242,17 +245,18 @@ class KeyedTable:
 
     def _write(self, batches: _PartitionedBatches, rows: DataFrame, batch: int) -> None:
         batches.append(rows.withColumn(PART, self.partitioning(rows)), batch)
-        self._written[batches.folder(batch)] = batch
+        self._written[batches.folder(batch)] = batches, batch
 
     def _retire(self, through: int) -> None:
         for folder in [own for own, batch in self._replaced_in.items() if batch <= through]:
             del self._replaced_in[folder]
-            if folder.rpartition("/")[0] in self._written:
+            if (parent := folder.rpartition("/")[0]) in self._written:
                 files.remove(self.spark, folder)
-        for folder in [own for own, batch in self._written.items() if batch <= through]:
-            if not _numbered(self.spark, folder, PART):
-                del self._written[folder]
+                self._written[parent][0].listed.pop(parent, None)
+        for folder, (kind, batch) in list(self._written.items()):
+            if batch <= through and not kind.parts(batch):
                 files.remove(self.spark, folder)
+                del self._written[folder], kind.listed[folder]
 
     def _folders(self) -> list[tuple[int, bool, int, str]]:
         """(batch, is a snapshot, partition, folder) for all complete writes, oldest first."""

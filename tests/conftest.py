@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
+            # A local disk lists a table's month folders faster than a Spark job starts.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
