@@ -29,7 +29,9 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     store, tracker = context.statusStore(), spark.sparkContext.statusTracker()
     jobs = range(first, context.dagScheduler().nextJobId())
     work.jobs = len(jobs)
-    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session soon forgets the stages that it skipped, which did no work.
+    for number in filter(tracker.getStageInfo, stages):
         stage = store.lastStageAttempt(number)
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
