@@ -4,18 +4,19 @@ One more coordinate lifts all vectors to the length of the longest, after which
 product is the smallest distance (Neyshabur and Srebro, 2015). Every row is hashed into several
 tables whose buckets are dealt over cells of bounded size. A query travels once to each cell that
 holds buckets it probes, is scored exactly against their rows, and the cells' lists are merged.
+Copies of one vector tie for every query, so their order is settled once instead of per query.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import pstable
@@ -23,6 +24,7 @@ from skyledger.llm.arrays import as_lists, groups, list_lengths, matrix, run_sta
 from skyledger.llm.blocks import meet_in_blocks
 from skyledger.llm.pstable import HashFamily
 from skyledger.llm.shortlist import SHORTLISTS, Shortlists, merge_shortlists, ranked
+from skyledger.operators.joins import lookup_join
 from skyledger.sources.workspace import pin
 
 _PROBES_AT_ONCE = 2**19
@@ -67,12 +69,14 @@ def nearest_neighbours(
     non-finite value. Shorter vectors end in zeros. Repeated rows count once; different vectors
     under one id are separate candidates, and as queries share one list.
     """
-    points, space = _usable(embeddings, is_query)
-    family = _fit_family(points, space, k, recall, tables, sample_queries, seed)
+    rows, space = _usable(embeddings, is_query)
+    queries = rows.where("is_query")
+    points, space = _settle_copies(rows, space, k)
+    sample = queries.orderBy(_shuffled(seed)).limit(sample_queries).toArrow()
+    family = _fit_family(points, sample, space, k, recall, tables, seed)
     if family is None:
         return ranked(embeddings.sparkSession.createDataFrame([], SHORTLISTS))
     search = partial(_search, points, space, k, max(cell_values // space.dimensions, 1))
-    queries = points.where("is_query")
     found = pin(search(queries, family)).where(F.size("scores") >= min(k, space.n_points - 1))
     answered = found.select(F.col("query_id").alias("vec_id"))
     short = pin(queries.join(answered, "vec_id", "left_anti"))
@@ -95,12 +99,40 @@ def _usable(embeddings: DataFrame, is_query: Column) -> tuple[DataFrame, _Space]
     return rows.withColumn("embedding", F.concat("embedding", zeros)).drop("norm"), space
 
 
+def _settle_copies(rows: DataFrame, space: _Space, k: int) -> tuple[DataFrame, _Space]:
+    """Let the k + 1 smallest ids of equal vectors stand for them all, which changes no result.
+
+    Ties go to the smaller id, and a query excludes only its own. So whatever the query, k of those
+    ids rank before any further copy.
+    """
+    digest = {"high": F.xxhash64("embedding"), "low": F.xxhash64(F.lit(1), "embedding")}
+    marked = rows.withColumns(digest)
+    # Spark applies a rank bound of up to 1,000 before the shuffle, so no task gets a whole crowd.
+    turn = F.dense_rank().over(Window.partitionBy(*digest).orderBy("vec_id"))
+    firsts = marked.select(*digest, "vec_id", turn.alias("turn")).where(F.col("turn") == k + 2)
+    crowds = pin(firsts.groupBy(*digest).agg(F.min("vec_id").alias("first_beaten")))
+    if crowds.isEmpty():
+        return rows, space
+    placed = lookup_join(marked, crowds, list(digest), "lot", "left")
+    can_win = F.isnull("first_beaten") | (F.col("vec_id") < F.col("first_beaten"))
+    points = pin(placed.where(can_win).select(*rows.columns))
+    return points, replace(space, n_points=points.count())
+
+
+def _shuffled(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "vec_id", "embedding")
+
+
 def _fit_family(
-    points: DataFrame, space: _Space, k: int, recall: float, tables: int, size: int, seed: int
+    points: DataFrame,
+    sample: pa.Table,
+    space: _Space,
+    k: int,
+    recall: float,
+    tables: int,
+    seed: int,
 ) -> HashFamily | None:
     """Search a sample of the queries exactly and tune on it; None if there is nothing to find."""
-    shuffled = F.xxhash64(F.lit(seed), "vec_id", "embedding")
-    sample = points.where("is_query").orderBy(shuffled).limit(size).toArrow()
     if not sample.num_rows:
         return None
     query_ids, queries = sample["vec_id"].to_numpy(), matrix(sample["embedding"])
@@ -120,11 +152,11 @@ def _fit_family(
     pairs = pairs.sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
     place = {query_id: number for number, query_id in enumerate(query_ids.tolist())}
     asking = queries[[place[query_id] for query_id in pairs["query_id"].to_pylist()]]
-    strangers = matrix(vectors.orderBy(F.desc(shuffled)).limit(len(pairs)).toArrow()["embedding"])
+    strangers = vectors.orderBy(_shuffled(seed).desc()).limit(len(pairs)).toArrow()["embedding"]
     return pstable.tune(
         space.lift_queries(asking),
         space.lift_points(matrix(pairs["embedding"])),
-        space.lift_points(np.resize(strangers, asking.shape)),
+        space.lift_points(np.resize(matrix(strangers), asking.shape)),
         n_points=space.n_points,
         tables=tables,
         recall=recall,

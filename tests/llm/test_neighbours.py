@@ -11,6 +11,7 @@ from skyledger.llm import pstable
 from skyledger.llm.neighbours import nearest_neighbours
 from tests.compare import assert_rows
 from tests.llm.corpus import cluttered
+from tests.work import measured
 
 
 def search(spark, rows, every=20, **options):
@@ -59,6 +60,24 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_rows(search(spark, rows, every=10), expected)
 
 
+def test_a_crowd_of_copies_is_ranked_exactly_without_meeting_every_query(spark):
+    rows = [(n, [1.0, 0.0]) for n in range(20_000)] + [(1, [1.0]), (20_001, [2.0, 1.0])]
+    expected = [
+        (query, rank, vec_id)
+        for query in range(0, 20_000, 1000)
+        for rank, vec_id in enumerate([20_001, *(n for n in range(4) if n != query)][:4], 1)
+    ]
+    with measured(spark) as work:
+        assert_rows(search(spark, rows, every=1000, k=4, recall=1.0).drop("score"), expected)
+    # The test deals the rows out once, and removing repeated rows moves them again.
+    assert work.shuffled < 2.1 * len(rows)
+
+
+def test_a_query_among_the_first_copies_still_gets_k_others(spark):
+    found = search(spark, [(n, [1.0]) for n in range(9)], every=8, k=2)
+    assert_rows(found.drop("score"), [(0, 1, 1), (0, 2, 2), (8, 1, 0), (8, 2, 1)])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])], [(0, None)]])
 def test_nothing_to_find(spark, rows):
     found = search(spark, rows)
