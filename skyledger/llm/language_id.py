@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,10 @@ _LEARNING_RATE = 1.0
 # Besides the whole of a text, learners see some excerpts, which teach them about short texts.
 _EXCERPT_CHARS = (10, 20, 40, 80)
 
+# A text is also decoded in up to this many equal parts of at least this length.
+_PARTS = 8
+_PART_CHARS = 128
+
 
 @dataclass(frozen=True)
 class LanguageCodes:
@@ -81,16 +86,18 @@ def identify_languages(
     model: LanguageCodes,
     *,
     min_gap: float = 1.0,
+    max_foreign: float = 0.3,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The columns `keep`, `lang_pred`, its `score` from 0 to 1, and whether it is `ambiguous`.
 
-    A text is ambiguous if the next codeword's loss is less than `min_gap` higher. Ties go to the
-    language that sorts first. A text that is null or has no letter is "und", with score 0 and not
-    ambiguous, and so is every text if the model has learned no language.
+    A text is ambiguous if the next codeword's loss is less than `min_gap` higher, or if more than
+    the share `max_foreign` of its parts are clearly in other languages. That share also lowers the
+    score. Ties go to the language that sorts first. A text that is null or has no letter is "und",
+    with score 0 and not ambiguous, and so is every text if the model has learned no language.
     """
     results = "lang_pred string, score double, ambiguous boolean"
-    kernel = partial(_identify, model=model, min_gap=min_gap)
+    kernel = partial(_identify, model=model, min_gap=min_gap, max_foreign=max_foreign)
     return map_texts(docs, text_string(), kernel, results, keep)
 
 
@@ -176,15 +183,33 @@ def _margins(texts: pa.Array, classifiers: Broadcast) -> Iterator[dict]:
     yield {"margins": [_bit_margins(text.as_py(), classifiers.value) for text in texts]}
 
 
-def _identify(texts: pa.Array, model: LanguageCodes, min_gap: float) -> Iterator[dict]:
-    def decide(text: str) -> tuple[str, float, bool]:
-        if not model.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0, False
+def _parts(text: str) -> list[str]:
+    """The equal parts of a text that hold a letter; none if it is too short to be cut."""
+    count = min(len(text) // _PART_CHARS, _PARTS)
+    bounds = [len(text) * step // count for step in range(count + 1)] if count > 1 else []
+    return [text[start:stop] for start, stop in pairwise(bounds) if _has_letter(text[start:stop])]
+
+
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
+def _identify(
+    texts: pa.Array, model: LanguageCodes, min_gap: float, max_foreign: float
+) -> Iterator[dict]:
+    def gaps_of(text: str) -> np.ndarray:
         margins = _bit_margins(text, model.classifiers.value)
         losses = decoding_losses(margins, model.codewords, model.trust)
-        gaps = losses - losses.min()
-        score = 1 / np.exp(-gaps).sum()
-        return model.languages[gaps.argmin()], score, np.count_nonzero(gaps < min_gap) > 1
+        return losses - losses.min()
+
+    def decide(text: str) -> tuple[str, float, bool]:
+        if not model.languages or not _has_letter(text):
+            return UNDETERMINED, 0.0, False
+        gaps, parts = gaps_of(text), _parts(text)
+        best = gaps.argmin()
+        foreign = sum(gaps_of(part)[best] > min_gap for part in parts) / max(len(parts), 1)
+        ambiguous = np.count_nonzero(gaps < min_gap) > 1 or foreign > max_foreign
+        return model.languages[best], (1 - foreign) / np.exp(-gaps).sum(), bool(ambiguous)
 
     rows = [decide(text.as_py()) for text in texts]
     yield dict(zip(("lang_pred", "score", "ambiguous"), zip(*rows)))
