@@ -84,6 +84,17 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
 
 
+def as_binaries(rows: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix, which Spark moves faster than lists of numbers."""
+    kind, data = pa.binary(rows.shape[1] * rows.itemsize), pa.py_buffer(rows.tobytes())
+    return pa.Array.from_buffers(kind, len(rows), [None, data]).cast(pa.binary())
+
+
+def from_binaries(rows: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers that `as_binaries` packed, end to end."""
+    return np.frombuffer(b"".join(rows.to_pylist()), dtype)
+
+
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The length of each list; 0 for null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -25,8 +25,8 @@ from skyledger.llm.arrays import mix64, multipliers, offsets
 ORDERS = (1, 2, 3, 4, 5)
 CONTEXT_BITS = 8 * ORDERS[-1]
 
-# All counters of a context lie in one page of the table, so pages can be built apart. A prime.
-PAGES = 509
+# The log odds of padding, which costs nothing.
+CERTAIN = 1000
 
 # Neither byte occurs in UTF-8. One ends a text, and the other pads it to whole steps.
 _END, _FILL = b"\xff", b"\xfe"
@@ -63,11 +63,28 @@ class Stream:
     steps: np.ndarray
     rows: np.ndarray
 
+    @classmethod
+    def of(cls, data: bytes, steps: np.ndarray, rows: np.ndarray) -> Stream:
+        """The stream of some padded texts."""
+        framed = b"".join([_FILL * ORDERS[-1], data, bytes(2)])
+        windows = np.ndarray((len(data),), "<i8", framed, strides=(1,))
+        return cls(windows & (2 ** (CONTEXT_BITS + 8) - 1), steps, rows)
+
+    def data(self) -> bytes:
+        """The padded texts."""
+        return (self.grams >> CONTEXT_BITS).astype(np.uint8).tobytes()
+
     def text_grams(self) -> np.ndarray:
         """The grams without those of the padding."""
         return self.grams[self.grams >> CONTEXT_BITS != _FILL[0]]
 
 
+def as_read(texts: Iterable[pa.Scalar], fold: bool) -> Iterator[bytes]:
+    """Each binary text; with `fold` its words, with A-Z in lower case and one space between."""
+    for text in texts:
+        yield b" ".join(text.as_py().lower().split()) if fold else text.as_py()
+
+
 def streams(texts: Iterable[bytes]) -> Iterator[Stream]:
     """Texts in streams of bounded size. One longer than a stream is read as several in a row."""
     pieces, rows, size = [], [], 0
@@ -86,9 +103,8 @@ def streams(texts: Iterable[bytes]) -> Iterator[Stream]:
 
 
 def _stream(pieces: list[bytes], rows: list[int]) -> Stream:
-    data = b"".join([_FILL * ORDERS[-1], *pieces, bytes(2)])
-    grams = np.ndarray((len(data) - 7,), "<i8", data, strides=(1,)) & (2 ** (CONTEXT_BITS + 8) - 1)
-    return Stream(grams, np.array([len(piece) // _STEP for piece in pieces]), np.array(rows))
+    steps = np.array([len(piece) // _STEP for piece in pieces])
+    return Stream.of(b"".join(pieces), steps, np.array(rows))
 
 
 def count_page(batches: Iterable[pa.RecordBatch], page_size: int) -> np.ndarray:
@@ -104,6 +120,11 @@ def count_page(batches: Iterable[pa.RecordBatch], page_size: int) -> np.ndarray:
     return (zeros << 8 | ones).astype(np.uint16)
 
 
+def read_page(page: np.ndarray, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """By context and bit of the following byte, the counter in this page that predicts it."""
+    return page.take(_places_in_page(contexts, _NODES[following], len(page)))
+
+
 def _places_in_page(contexts: np.ndarray, nodes: np.ndarray, page_size: int) -> np.ndarray:
     first = (mix64(contexts.view(np.uint64)) >> 34).astype(np.int32)
     return (first[:, None] + nodes) & (page_size - 1)
@@ -117,7 +138,7 @@ def look_up(counters: np.ndarray, grams: np.ndarray) -> np.ndarray:
     longest = grams & (2**CONTEXT_BITS - 1) | 2**CONTEXT_BITS
     for own, order in zip(found, ORDERS):
         contexts = longest >> (CONTEXT_BITS - 8 * order)
-        pages = (contexts % PAGES * page_size)[:, None]
+        pages = (contexts % len(counters) * page_size)[:, None]
         own[:] = counters.take(pages + _places_in_page(contexts, nodes, page_size))
     return found
 
@@ -133,20 +154,20 @@ class Mixer:
         self._corrections = self.parameters[n_weights:]
         self._squares = np.ones(len(self.parameters))
 
-    def margins(self, counters: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """By gram and bit, the log odds given to the bit that came. Padding is certain."""
+    def margins(self, seen: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """By gram and bit, the log odds that the counters `seen` give to the bit that came."""
         following = grams >> CONTEXT_BITS
-        odds = self._predict(look_up(counters, grams), following)[0]
+        odds = self._predict(seen, following)[0]
         odds *= (2 * _BITS - 1).astype(np.float32)[following]
-        odds[following == _FILL[0]] = 1000
+        odds[following == _FILL[0]] = CERTAIN
         return odds
 
-    def learn(self, counters: np.ndarray, grams: np.ndarray, weights: np.ndarray) -> None:
+    def learn(self, seen: np.ndarray, grams: np.ndarray, weights: np.ndarray) -> None:
         """One AdaGrad step on grams of the corpus, each predicted as if it were not counted yet."""
-        following, seen = grams >> CONTEXT_BITS, look_up(counters, grams)
+        following = grams >> CONTEXT_BITS
         own = np.where(_BITS, 1, 256).astype(np.uint16)[following]
         level = np.where(own == 1, seen & 255, seen >> 8)
-        seen -= own * ((level > 0) & (level <= 24))
+        seen = seen - own * ((level > 0) & (level <= 24))
         odds, inputs, gates, bands = self._predict(seen, following)
         errors = ((_BITS[following] - 0.5 - np.tanh(odds / 2) / 2) * weights[:, None]).ravel()
         n_gates, gates = self._weights.shape[1], gates.ravel()
@@ -177,13 +198,7 @@ class Reader:
 
     def bits(self, stream: Stream) -> np.ndarray:
         """The cost of each text."""
-        corpus = self._corpus_margins(stream.grams).reshape(-1, 8 * _STEP)
-        guesses = _recent_guesses(stream).reshape(-1, _STEP)
-        longest_first, firsts = np.argsort(-stream.steps), offsets(stream.steps)
-        nats = np.zeros(len(longest_first))
-        for texts in np.array_split(longest_first, len(longest_first) // _TEXTS_ABREAST + 1):
-            nats[texts] = _adapt(corpus, guesses, firsts[texts], stream.steps[texts])
-        return nats / np.log(2)
+        return stream_bits(stream, self._corpus_margins(stream.grams))
 
     def _corpus_margins(self, grams: np.ndarray) -> np.ndarray:
         slots = _cache_slots(grams)
@@ -191,13 +206,25 @@ class Reader:
         missing = np.flatnonzero(self._grams.take(slots) != grams)
         fresh, which = np.unique(grams[missing], return_inverse=True)
         parts = np.array_split(fresh, len(fresh) // 2048 + 1)
-        found = np.concatenate([self._mixer.margins(self._counters, part) for part in parts])
+        found = np.concatenate(
+            [self._mixer.margins(look_up(self._counters, part), part) for part in parts]
+        )
         margins[missing] = found[which]
         slots, winners = np.unique(_cache_slots(fresh), return_index=True)
         self._grams[slots], self._margins[slots] = fresh[winners], found[winners]
         return margins
 
 
+def stream_bits(stream: Stream, margins: np.ndarray) -> np.ndarray:
+    """The cost of each text, given the corpus's log odds for every bit of the stream."""
+    corpus, guesses = margins.reshape(-1, 8 * _STEP), _recent_guesses(stream).reshape(-1, _STEP)
+    longest_first, firsts = np.argsort(-stream.steps), offsets(stream.steps)
+    nats = np.zeros(len(longest_first))
+    for texts in np.array_split(longest_first, len(longest_first) // _TEXTS_ABREAST + 1):
+        nats[texts] = _adapt(corpus, guesses, firsts[texts], stream.steps[texts])
+    return nats / np.log(2)
+
+
 def _adapt(
     corpus: np.ndarray, guesses: np.ndarray, firsts: np.ndarray, steps: np.ndarray
 ) -> np.ndarray:

@@ -2,13 +2,14 @@
 
 Grams are counted in every training document, and summed into the hashed counters page by page.
 The mixer then learns online, in one pass over the shuffled counts in each of several tasks, whose
-weights are averaged. Scoring needs no shuffle. See `context_mixing` for the model itself.
+weights are averaged. The table of counters grows with the corpus. While it fits into a task,
+scoring needs no shuffle; beyond that, see `paged_scoring`. `context_mixing` is the model itself.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -19,48 +20,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import add_tallies, byte_lengths, tally
-from skyledger.llm.context_mixing import (
-    CONTEXT_BITS,
-    ORDERS,
-    PAGES,
-    Mixer,
-    Reader,
-    count_page,
-    streams,
-)
+from skyledger.llm.context_mixing import Mixer, Reader, as_read, look_up, streams
 from skyledger.llm.corpus import map_texts, text_bytes
+from skyledger.llm.counter_table import CounterTable, unpack_seen
+from skyledger.llm.paged_scoring import PagedCounters, bits_at_pages
 from skyledger.sources.workspace import staged
 
 _GRAMS_PER_SORT = 2**21
 _GRAMS_PER_LEARNER = 2**18
 _GRAMS_PER_UPDATE = 512
+_RESULTS = ("n_bytes", "bits", "bits_per_byte", "score")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The table of counters, whose size is fixed, and the mixer's parameters."""
+    """The table of counters, in every task or in pages, and the mixer's parameters."""
 
-    counters: Broadcast
+    counters: Broadcast | PagedCounters
     parameters: np.ndarray
     fold: bool
 
 
 def train_language_model(
-    docs: DataFrame, *, fold: bool = True, page_bits: int = 15
+    docs: DataFrame,
+    *,
+    fold: bool = True,
+    counters_per_gram: int = 8,
+    page_bits: int = 15,
+    broadcast_bytes: int = 2**27,
 ) -> LanguageModel:
     """Learn from every byte of the documents. With none, each bit starts at even odds.
 
     With `fold`, the model reads a text as its words, with A-Z in lower case and one space between
-    them. The table has 509 pages of 2**`page_bits` two-byte counters: 33 MB by default. Contexts
-    that hash to the same counter add up.
+    them. The table has `counters_per_gram` two-byte counters for each distinct run of six bytes,
+    in at least 509 pages of 2**`page_bits`. Contexts that hash to the same counter add up.
+
+    No more than `broadcast_bytes` of the model are sent to every task; that changes no score.
     """
     partials = docs.select(text_bytes()).mapInArrow(
         partial(_count_grams, fold=fold), "gram bigint, count bigint"
     )
     totals = partials.groupBy("gram").agg(F.sum("count").alias("count"))
     with staged(totals, "gram-counts") as grams:
-        counters = docs.sparkSession.sparkContext.broadcast(_build_counters(grams, 2**page_bits))
-        return LanguageModel(counters, _learn_mixer(grams, counters), fold)
+        table = CounterTable.build(grams, counters_per_gram * grams.count(), 2**page_bits)
+        if table.n_bytes <= broadcast_bytes:
+            held = docs.sparkSession.sparkContext.broadcast(table.to_array())
+            mixer = _learn_mixer(grams, lambda rows: look_up(held.value, rows["gram"].to_numpy()))
+            return LanguageModel(held, mixer.parameters, fold)
+        with staged(grams.join(table.visit(grams), "gram"), "gram-counters") as visited:
+            mixer = _learn_mixer(visited, unpack_seen)
+            paged = PagedCounters.of(table, visited, mixer, max(broadcast_bytes, 0))
+            return LanguageModel(paged, mixer.parameters, fold)
 
 
 def score_texts(
@@ -72,8 +82,13 @@ def score_texts(
     model adapts within a text, afresh every 512 KiB, and never from one text to the next: equal
     texts score alike wherever they stand. Many bits per byte mean noise, very few repetition.
     """
-    results = "n_bytes bigint, bits double, bits_per_byte double, score double"
-    return map_texts(docs, text_bytes(), _Scorer(model), results, keep)
+    kept = [name for name in keep if name.lower() not in _RESULTS]
+    if isinstance(model.counters, PagedCounters):
+        costs = bits_at_pages(docs, model.counters, Mixer(model.parameters), model.fold, kept)
+    else:
+        costs = map_texts(docs, text_bytes(), _Scorer(model), "n_bytes bigint, bits double", kept)
+    bits, n_bytes = F.col("bits"), F.col("n_bytes")
+    return costs.withColumns({"bits_per_byte": bits / n_bytes, "score": -bits * math.log10(2)})
 
 
 @dataclass(frozen=True)
@@ -86,29 +101,23 @@ class _Scorer:
         order = np.argsort(byte_lengths(texts))
 
         def measured() -> Iterator[bytes]:
-            for row, text in zip(order, _as_read(map(texts.__getitem__, order), self.model.fold)):
+            for row, text in zip(order, as_read(map(texts.__getitem__, order), self.model.fold)):
                 n_bytes[row] += len(text)
                 yield text
 
         for stream in streams(measured()):
             np.add.at(bits, order[stream.rows], self._reader.bits(stream))
-        score = -bits * math.log10(2)
-        yield {"n_bytes": n_bytes, "bits": bits, "bits_per_byte": bits / n_bytes, "score": score}
+        yield {"n_bytes": n_bytes, "bits": bits}
 
     @cached_property
     def _reader(self) -> Reader:
         return Reader(self.model.counters.value, Mixer(self.model.parameters))
 
 
-def _as_read(texts: Iterable[pa.Scalar], fold: bool) -> Iterator[bytes]:
-    for text in texts:
-        yield b" ".join(text.as_py().lower().split()) if fold else text.as_py()
-
-
 def _count_grams(batches: Iterable[pa.RecordBatch], fold: bool) -> Iterator[pa.RecordBatch]:
     """Partial counts, merged in the task for as long as they stay within a fixed size."""
     grams = counts = np.zeros(0, np.int64)
-    for fresh in _gram_runs(_as_read((text for batch in batches for text in batch[0]), fold)):
+    for fresh in _gram_runs(as_read((text for batch in batches for text in batch[0]), fold)):
         grams, counts = add_tallies((grams, counts), tally(fresh))
         if len(grams) > _GRAMS_PER_SORT:
             yield from pa.table({"gram": grams, "count": counts}).to_batches(2**16)
@@ -127,52 +136,30 @@ def _gram_runs(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _build_counters(grams: DataFrame, page_size: int) -> np.ndarray:
-    def build(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        page = count_page(batches, page_size).tobytes()
-        yield pa.record_batch({"page": [key[0].as_py()], "counters": [page]})
-
-    longest = F.col("gram").bitwiseAND(2**CONTEXT_BITS - 1).bitwiseOR(2**CONTEXT_BITS)
-    contexts = F.array([F.shiftright(longest, CONTEXT_BITS - 8 * order) for order in ORDERS])
-    following = F.shiftright("gram", CONTEXT_BITS).alias("byte")
-    pages = (
-        grams.select(F.explode(contexts).alias("context"), following, "count")
-        .groupBy("context", "byte")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("page", F.col("context") % PAGES)
-        .groupBy("page")
-        .applyInArrow(build, "page bigint, counters binary")
-    )
-    counters = np.zeros((PAGES, page_size), np.uint16)
-    for number, page in pages.collect():
-        counters[number] = np.frombuffer(page, np.uint16)
-    return counters
-
-
-def _learn_mixer(grams: DataFrame, counters: Broadcast) -> np.ndarray:
+def _learn_mixer(grams: DataFrame, counters_of: Callable[[pa.RecordBatch], np.ndarray]) -> Mixer:
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, updates = Mixer(), 0
         for batch in batches:
             for start in range(0, len(batch), _GRAMS_PER_UPDATE):
                 part = batch[start : start + _GRAMS_PER_UPDATE]
-                mixer.learn(counters.value, part["gram"].to_numpy(), part["weight"].to_numpy())
+                mixer.learn(counters_of(part), part["gram"].to_numpy(), part["weight"].to_numpy())
                 updates += 1
         if updates:
             yield pa.record_batch({"parameters": [mixer.parameters]})
 
     n_grams, n_bytes = grams.agg(F.count("*"), F.sum("count")).first()
     if not n_grams:
-        return Mixer().parameters
+        return Mixer()
     # A frequent gram comes in several portions, so that it neither floods one step nor one task.
     portions = F.ceil(F.col("count") / (4 * n_bytes / n_grams))
     lessons = grams.select(
-        "gram",
+        *grams.drop("count").columns,
         (F.col("count") / portions).alias("weight"),
         F.explode(F.sequence(F.lit(1), portions)).alias("portion"),
-    ).select("gram", "weight", F.xxhash64("gram", "portion").alias("lot"))
+    )
+    lessons = lessons.withColumn("lot", F.xxhash64("gram", "portion")).drop("portion")
     learners = lessons.repartition(math.ceil(n_grams / _GRAMS_PER_LEARNER), "lot")
     learned = learners.sortWithinPartitions("lot").mapInArrow(learn, "parameters array<float>")
     by_parameter = learned.select(F.posexplode("parameters")).groupBy("pos")
-    return by_parameter.agg(F.avg("col").alias("mean")).toArrow().sort_by("pos")["mean"].to_numpy()
+    means = by_parameter.agg(F.avg("col").alias("mean")).toArrow().sort_by("pos")
+    return Mixer(means["mean"].to_numpy())

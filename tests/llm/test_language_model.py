@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from skyledger import settings
 from skyledger.llm import context_mixing
 from skyledger.llm.context_mixing import Mixer, Reader, Stream, streams
 from skyledger.llm.language_model import LanguageModel, score_texts, train_language_model
@@ -88,6 +89,34 @@ def test_without_training_text_bits_start_at_even_odds(spark):
     assert bits_per_byte(spark, blank) == []
 
 
+def test_the_table_grows_with_the_corpus_and_so_stays_sharp(spark):
+    small, large = (frame(spark, rows) for rows in (TRAINING[:20], TRAINING))
+    first, grown = (train_language_model(docs, page_bits=8) for docs in (small, large))
+    cramped = train_language_model(large, page_bits=8, counters_per_gram=0)
+    assert grown.counters.value.size > 3 * first.counters.value.size
+    [sharp], [blurred] = (bits_per_byte(spark, one, HELD_OUT) for one in (grown, cramped))
+    assert sharp < 0.95 * blurred
+
+
+def test_a_table_too_large_to_broadcast_gives_the_same_scores(spark, model):
+    rows = [*ODD_ROWS, *TRAINING[:9], (300, HELD_OUT), (301, prose(random.Random(2), 120_000))]
+    docs, keep = cluttered(frame(spark, rows)), ["doc_id", "row", "score"]
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: "5000"}):
+        training = frame(spark, TRAINING + ODD_ROWS)
+        paged = train_language_model(training, page_bits=12, broadcast_bytes=200_000)
+        found = score_texts(docs, paged, keep)
+    assert 0 < sum(part.nbytes for part in paged.counters.frequent.value.values()) <= 200_000
+    expected = score_texts(docs, model, keep)
+    assert found.dtypes == expected.dtypes
+    assert_rows(found, tuples(expected))
+
+
+def test_pages_without_counters_and_tables_without_rows(spark):
+    blank = train_language_model(frame(spark, []), broadcast_bytes=0)
+    assert bits_per_byte(spark, blank, "abc") == pytest.approx([8])
+    assert bits_per_byte(spark, blank) == []
+
+
 @pytest.mark.parametrize("frequent_bytes", [0, 3000, 2**24])
 @pytest.mark.parametrize("training", [TRAINING[:40] + ODD_ROWS[2:], []], ids=["some", "none"])
 def test_word_scores_equal_plain_counting(spark, training, frequent_bytes):
