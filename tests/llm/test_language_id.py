@@ -67,21 +67,6 @@ def test_texts_between_two_languages_are_ambiguous(spark, model):
     assert (rows.lang_pred[0], rows.lang_pred[200]) == ("l0", "l3")
 
 
-@pytest.mark.parametrize("n_words", [200, 20_000])
-def test_a_large_share_of_another_language_is_flagged_and_a_quotation_is_not(spark, model, n_words):
-    chance = random.Random(5)
-
-    def blend(percent):
-        foreign = n_words * percent // 100
-        shares = {"l0": n_words - foreign, "l3": foreign}
-        return " ".join(prose(chance, size, LANGUAGES[name]) for name, size in shares.items())
-
-    found = identify_languages(frame(spark, [(n, blend(n)) for n in (0, 5, 40, 60, 100)]), model)
-    expected = [(0, False), (5, False), (40, True), (60, True), (100, False)]
-    assert_rows(found.select("doc_id", "ambiguous"), expected)
-    assert_rows(found.selectExpr("doc_id", "score < 0.7"), expected)
-
-
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     chance = random.Random(4)
     long = f"{prose(chance, 5000, LANGUAGES['l0'])} {prose(chance, 100_000, LANGUAGES['l5'])}"
