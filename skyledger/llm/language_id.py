@@ -32,8 +32,10 @@ _HASH_BITS = 16
 _LENGTHS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _HASHES = multipliers(len(_LENGTHS), seed=7).astype(np.uint32)[:, None]
 _RUNS_AT_ONCE = 2**18
+_LOTS = 2**53
 _LEARNERS = 4
 _LEARNING_RATE = 1.0
+_MIXED_BELOW = 0.45
 
 # Besides the whole of a text, learners see some excerpts, which teach them about short texts.
 _EXCERPT_CHARS = (10, 20, 40, 80)
@@ -41,11 +43,16 @@ _EXCERPT_CHARS = (10, 20, 40, 80)
 
 @dataclass(frozen=True)
 class LanguageCodes:
-    """A trained identifier. `codewords` (of 1 and -1) and `trust` have one row per language."""
+    """A trained identifier, whose arrays have one row per language.
+
+    `codewords` hold 1 and -1, and `trust` the weight of each bit. `usual_gaps` says how much more
+    every codeword loses than the language's own, on an average text of that language.
+    """
 
     languages: list[str]
     codewords: np.ndarray
     trust: np.ndarray
+    usual_gaps: np.ndarray
     classifiers: Broadcast
 
 
@@ -69,11 +76,16 @@ def train_language_id(docs: DataFrame, *, per_language: int = 2000, seed: int =
     kernel = partial(_margins, classifiers=shared)
     tried = map_texts(sample, F.col("text"), kernel, "margins array<float>", ["lang"])
     votes = tried.select("lang", F.posexplode("margins")).groupBy("lang", "pos")
-    trust = np.zeros(codewords.shape)
-    for lang, bit, vote in votes.agg(F.avg(F.signum("col"))).collect():
-        trust[languages.index(lang), bit] = max((1 + vote * codes[lang][bit]) / 2, 0.01)
+    trust, usual_margins = np.zeros((2, *codewords.shape))
+    for lang, bit, vote, margin in votes.agg(F.avg(F.signum("col")), F.avg("col")).collect():
+        place = languages.index(lang), bit
+        trust[place], usual_margins[place] = max((1 + vote * codes[lang][bit]) / 2, 0.01), margin
     trust *= codewords.shape[1] / np.maximum(trust.sum(axis=1, keepdims=True), 0.01)
-    return LanguageCodes(languages, codewords, trust, shared)
+    usual_gaps = np.zeros((len(languages), len(languages)))
+    for own, margins in enumerate(usual_margins):
+        losses = decoding_losses(margins, codewords, trust)
+        usual_gaps[own] = losses - losses[own]
+    return LanguageCodes(languages, codewords, trust, usual_gaps, shared)
 
 
 def identify_languages(
@@ -85,9 +97,11 @@ def identify_languages(
 ) -> DataFrame:
     """The columns `keep`, `lang_pred`, its `score` from 0 to 1, and whether it is `ambiguous`.
 
-    A text is ambiguous if the next codeword's loss is less than `min_gap` higher. Ties go to the
-    language that sorts first. A text that is null or has no letter is "und", with score 0 and not
-    ambiguous, and so is every text if the model has learned no language.
+    A text is ambiguous if the next codeword's loss is less than `min_gap` higher, or if its
+    `purity` is low, which takes about 30 % of a second language and lowers the score too.
+
+    Ties go to the language that sorts first. A text that is null or has no letter is "und", with
+    score 0 and not ambiguous, and so is every text if the model has learned no language.
     """
     results = "lang_pred string, score double, ambiguous boolean"
     kernel = partial(_identify, model=model, min_gap=min_gap)
@@ -111,25 +125,39 @@ def decoding_losses(margins: np.ndarray, codewords: np.ndarray, trust: np.ndarra
     return (trust * np.where(codewords > 0, as_one, as_zero)).sum(axis=1)
 
 
+def purity(gaps: np.ndarray, usual_gaps: np.ndarray) -> float:
+    """From 0 for a text midway between two languages to 1 for a text in just one.
+
+    Both arrays hold each codeword's loss above the winner's. A short text is closer than usual to
+    all rivals, but a mixed one only to its second language, so the closest rival is measured
+    against the median of the others. With fewer than three languages the result is always 1.
+    """
+    rivals = np.sort(gaps / np.maximum(usual_gaps, 1))[1:]
+    if len(rivals) < 2:
+        return 1.0
+    typical = rivals[(len(rivals) + 1) // 2]
+    return float(rivals[0] / typical) if typical else 0.0
+
+
 def _sample(docs: DataFrame, per_language: int, seed: int) -> tuple[DataFrame, list[str]]:
-    labelled = docs.select(F.col("lang").cast("string"), text_string().alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull())
-    sizes = pin(labelled.groupBy("lang").count())
+    """The distinct texts with the lowest lots of each language, and the languages' names."""
+    labelled = (
+        docs.select(F.col("lang").cast("string"), text_string().alias("text"))
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_LOTS)))
+    )
+    lots = pin(labelled.select("lang", "lot").distinct())
+    sizes = pin(lots.groupBy("lang").count())
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     # Thinning each language out first keeps the ranking below small, however common it is.
-    lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**53))
-    sample = pin(
-        labelled.join(F.broadcast(sizes), "lang")
-        .where(lot / 2**53 * F.col("count") < 1.25 * per_language)
-        .select("lang", "text", lot.alias("lot"))
-        .dropDuplicates(["lang", "lot"])
-        .where(F.col("text").rlike(r"\p{L}"))
-    )
+    expected_turn = F.col("lot") / _LOTS * F.col("count")
+    thinned = lots.join(F.broadcast(sizes), "lang").where(expected_turn < 2 * per_language + 64)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    drawn = sample.select("lang", "lot", turn.alias("turn")).where(F.col("turn") <= per_language)
+    drawn = thinned.withColumn("turn", turn).where(F.col("turn") <= per_language)
     last_lots = pin(drawn.groupBy("lang").agg(F.max("lot").alias("last_lot")))
-    sample = sample.join(F.broadcast(last_lots), "lang").where(F.col("lot") <= F.col("last_lot"))
+    sample = labelled.join(F.broadcast(last_lots), "lang").where(F.col("lot") <= F.col("last_lot"))
+    sample = pin(sample.dropDuplicates(["lang", "lot"]))
     # Common languages have the lowest lots, so learning needs another order.
     order = F.xxhash64("lot").alias("lot")
     sample = sample.select("lang", "text", order, (F.col("lot") % _LEARNERS).alias("learner"))
@@ -182,9 +210,12 @@ def _identify(texts: pa.Array, model: LanguageCodes, min_gap: float) -> Iterator
             return UNDETERMINED, 0.0, False
         margins = _bit_margins(text, model.classifiers.value)
         losses = decoding_losses(margins, model.codewords, model.trust)
-        gaps = losses - losses.min()
-        score = 1 / np.exp(-gaps).sum()
-        return model.languages[gaps.argmin()], score, np.count_nonzero(gaps < min_gap) > 1
+        gaps, winner = losses - losses.min(), losses.argmin()
+        pure = purity(gaps, model.usual_gaps[winner])
+        # The losses alone are all but certain of the commoner language in a mixed text.
+        score = min(1 / np.exp(-gaps).sum(), 0.5 + pure**2)
+        ambiguous = pure < _MIXED_BELOW or np.count_nonzero(gaps < min_gap) > 1
+        return model.languages[winner], score, ambiguous
 
     rows = [decide(text.as_py()) for text in texts]
     yield dict(zip(("lang_pred", "score", "ambiguous"), zip(*rows)))

@@ -10,6 +10,7 @@ from skyledger.llm.language_id import (
     decoding_losses,
     identify_languages,
     make_codewords,
+    purity,
     train_language_id,
 )
 from tests.compare import assert_rows, tuples
@@ -67,6 +68,28 @@ def test_texts_between_two_languages_are_ambiguous(spark, model):
     assert (rows.lang_pred[0], rows.lang_pred[200]) == ("l0", "l3")
 
 
+def test_mixed_texts_are_flagged_but_not_short_ones_or_those_of_related_languages(spark):
+    names, chance = list(LANGUAGES), random.Random(7)
+    learned = train_language_id(frame(spark, texts(1, names, 100), "lang"))
+    pure = identify_languages(frame(spark, texts(2, names, 50), "lang"), learned).toPandas()
+    assert pure.ambiguous.mean() <= 0.03
+
+    def blend():
+        first, second = (LANGUAGES[name] for name in chance.sample(names[:5], 2))
+        return f"{prose(chance, 120, first)} {prose(chance, 80, second)}"
+
+    mixed = identify_languages(frame(spark, [(n, blend()) for n in range(200)]), learned).toPandas()
+    assert mixed.ambiguous.mean() >= 0.9 and mixed.score[mixed.ambiguous].max() < 0.75
+
+
+@pytest.mark.parametrize(
+    ("gaps", "expected"),
+    [([0, 10, 80, 40], 1), ([0, 1, 8, 4], 1), ([0, 10, 8, 40], 0.1), ([0, 0, 0, 0], 0)],
+)
+def test_purity_by_hand(gaps, expected):
+    assert purity(np.array(gaps), np.array([0, 10, 80, 40])) == pytest.approx(expected)
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     chance = random.Random(4)
     long = f"{prose(chance, 5000, LANGUAGES['l0'])} {prose(chance, 100_000, LANGUAGES['l5'])}"
@@ -98,3 +121,12 @@ def test_the_sample_is_bounded_and_the_model_ignores_the_split(spark, model):
     assert all(10 < count <= 20 for _, count in tuples(sample.groupBy("lang").count()))
     again = train_language_id(docs.repartition(5))
     assert np.array_equal(again.classifiers.value, model.classifiers.value)
+
+
+def test_copies_and_texts_without_letters_do_not_crowd_out_a_language(spark):
+    rare = texts(5, ["l5"], 10)
+    filler = [rare[0], (1, None, "l5"), (2, "404", "l5")] * 2000
+    docs = frame(spark, [*texts(6, ["l0"], 100), *rare, *filler], "lang")
+    sample, languages = language_id._sample(docs, per_language=20, seed=0)
+    assert languages == ["l0", "l5"]
+    assert_rows(sample.groupBy("lang").count(), [("l0", 20), ("l5", 10)])
