@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from skyledger import settings
 from skyledger.llm import lookup
@@ -64,7 +65,8 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line and stays as it is. Rows that share an id count as one
     document, and so do all rows with a null id, which comes after every other id. A document that
-    loses all its words stays only with `keep_emptied`.
+    loses all its words stays only with `keep_emptied`. If there is an integer column `n_chars`, a
+    row that loses lines gets the code points of its new text there.
     """
     if not 2 <= min_documents <= MAX_COUNT:
         raise ValueError(f"min_documents must be between 2 and {MAX_COUNT}")
@@ -150,6 +152,10 @@ def _cut_lines(marked: DataFrame, with_counts: bool, keep_emptied: bool) -> Data
     cleaned = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     text = F.when(n_dropped > 0, cleaned).otherwise(F.col("row.text"))
     row = F.col("row").withField("text", text)
+    fields = marked.schema["row"].dataType
+    if "n_chars" in fields.names and isinstance(fields["n_chars"].dataType, IntegralType):
+        n_chars = F.when(n_dropped > 0, F.length(cleaned).cast(fields["n_chars"].dataType))
+        row = row.withField("n_chars", n_chars.otherwise(F.col("row.n_chars")))
     if with_counts:
         row = row.withField("n_lines", n_lines.cast("bigint"))
         row = row.withField("n_dropped", n_dropped.cast("bigint"))

@@ -74,6 +74,19 @@ def test_an_example_by_hand(spark, either_plan):
     assert_rows(left, [(1,), (2,), (4,), (5,)])
 
 
+def test_a_stored_length_follows_the_text_where_lines_go(spark):
+    rows = [
+        (1, "ten letter", 99),
+        (2, "雨天 ☂\nten letter", 15),
+        (3, "ten letter", None),
+        (4, None, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int")
+    cleaned = drop_repeated_lines(docs, with_counts=False)
+    assert cleaned.dtypes == docs.dtypes
+    assert_rows(cleaned, [rows[0], (2, "雨天 ☂", 4), (3, "", 0), rows[3]])
+
+
 @pytest.mark.parametrize("min_documents", [2, 4])
 def test_a_flood_of_one_line_among_odd_rows(spark, either_plan, min_documents):
     chance = random.Random(0)

@@ -102,6 +102,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
     for name, function in corpus_pipeline.STAGES:
         results.append(stage(function(spark, results[-1], data_dir), name))
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
+    assert all(result.where("n_chars != length(text)").isEmpty() for result in results[:-1])
     passed, cleaned, unique, mixed = (tuples(own.select("doc_id", "text")) for own in results[1:5])
 
     labels = table(data_dir, "labels")
