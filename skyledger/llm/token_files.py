@@ -10,6 +10,7 @@ A token folder holds three Parquet tables, so Spark commits it safely on any fil
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -53,17 +54,21 @@ def write_token_files(
     end_id: int | None = None,
     max_bits: int = 18,
     frame_ids: int = 2**18,
+    shard_ids: int = 2**27,
 ) -> None:
     """Write each row's `ids`, or what `encoder` makes of its `text`, to a new token folder.
 
     `end_id` is appended to every document. Null texts and lists are empty; an id that is null or
     outside 0 to `MAX_ID` fails the job. Rows with a null `doc_id` come first, and rows that share
     one are all written, in an order that their ids decide.
+
+    A shard holds at most `shard_ids` ids on average, so a larger corpus gets more shards and
+    tasks, not larger ones.
     """
     source = docs.select(F.col("doc_id").cast("bigint"), text_string() if encoder else "ids")
     packed = source.mapInArrow(partial(_pack, encoder=encoder, end_id=end_id), _PACKED)
     with staged(packed.withColumn("row", F.monotonically_increasing_id()), "token-ids") as rows:
-        _write_coded(rows, path, max_bits, frame_ids)
+        _write_coded(rows, path, max_bits, frame_ids, shard_ids)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -76,14 +81,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return _frames(spark, path).mapInArrow(kernel, schema)
 
 
-def _write_coded(rows: DataFrame, path: str, max_bits: int, frame_ids: int) -> None:
+def _write_coded(rows: DataFrame, path: str, max_bits: int, frame_ids: int, shard_ids: int) -> None:
     spark = rows.sparkSession
     counts = rows.select("n_tokens", "packed").mapInArrow(_count_ids, "id int, count bigint")
     book = counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow().sort_by("id")
     code = Code(book["id"].to_numpy(), code_lengths(book["count"].to_numpy(), max_bits))
 
     order = "doc_id", F.xxhash64("packed"), "row"
-    shards = rows.repartitionByRange(settings.shuffle_partitions(spark), *order)
+    needed = math.ceil(book["count"].to_numpy().sum() / shard_ids)
+    shards = rows.repartitionByRange(max(needed, settings.shuffle_partitions(spark)), *order)
     shards = shards.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
     kernel = partial(_encode_frames, code=code, frame_ids=frame_ids)
     frames = shards.mapInArrow(kernel, from_arrow_schema(_FRAME))

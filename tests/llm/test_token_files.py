@@ -89,6 +89,15 @@ def test_given_ids_with_no_end_mark(spark, tmp_path, rows):
     assert read_in_order(spark, tmp_path) == [(n, ids or []) for n, ids in rows]
 
 
+def test_a_larger_corpus_gets_more_shards(spark, tmp_path):
+    rows = [(n, [n % 7] * 50) for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id int, ids array<int>")
+    write_token_files(docs, str(tmp_path), shard_ids=1000)
+    sizes = pq.read_table(tmp_path / "shards")["n_tokens"].to_pylist()
+    assert len(sizes) == 20 and max(sizes) <= 1500
+    assert read_in_order(spark, tmp_path) == rows
+
+
 @pytest.mark.parametrize("ids", [[-1], [None], [2**22]])
 def test_impossible_ids_fail_the_job(spark, tmp_path, ids):
     docs = spark.createDataFrame([(1, ids)], "doc_id int, ids array<int>")
