@@ -16,7 +16,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import add_tallies, byte_lengths, tally
@@ -29,6 +29,7 @@ from skyledger.sources.workspace import staged
 _GRAMS_PER_SORT = 2**21
 _GRAMS_PER_LEARNER = 2**18
 _GRAMS_PER_UPDATE = 512
+_PORTIONS_AT_ONCE = 2**16
 _RESULTS = ("n_bytes", "bits", "bits_per_byte", "score")
 
 
@@ -152,14 +153,18 @@ def _learn_mixer(grams: DataFrame, counters_of: Callable[[pa.RecordBatch], np.nd
         return Mixer()
     # A frequent gram comes in several portions, so that it neither floods one step nor one task.
     portions = F.ceil(F.col("count") / (4 * n_bytes / n_grams))
-    lessons = grams.select(
-        *grams.drop("count").columns,
-        (F.col("count") / portions).alias("weight"),
-        F.explode(F.sequence(F.lit(1), portions)).alias("portion"),
-    )
-    lessons = lessons.withColumn("lot", F.xxhash64("gram", "portion")).drop("portion")
+    lessons = _repeated(grams.withColumn("weight", F.col("count") / portions), portions)
+    lessons = lessons.withColumn("lot", F.xxhash64("gram", "portion")).drop("count", "portion")
     learners = lessons.repartition(math.ceil(n_grams / _GRAMS_PER_LEARNER), "lot")
     learned = learners.sortWithinPartitions("lot").mapInArrow(learn, "parameters array<float>")
     by_parameter = learned.select(F.posexplode("parameters")).groupBy("pos")
     means = by_parameter.agg(F.avg("col").alias("mean")).toArrow().sort_by("pos")
     return Mixer(means["mean"].to_numpy())
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row `times` times, numbered from 1 as `portion`, without ever listing all numbers."""
+    firsts = F.sequence(F.lit(1), times, F.lit(_PORTIONS_AT_ONCE))
+    runs = rows.withColumn("first", F.explode(firsts))
+    last = F.least(F.col("first") + _PORTIONS_AT_ONCE - 1, times)
+    return runs.withColumn("portion", F.explode(F.sequence("first", last))).drop("first")

@@ -6,9 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import settings
-from skyledger.llm import context_mixing
+from skyledger.llm import context_mixing, language_model
 from skyledger.llm.context_mixing import Mixer, Reader, Stream, streams
 from skyledger.llm.language_model import LanguageModel, score_texts, train_language_model
 from skyledger.llm.word_counts import count_words, unigram_scores
@@ -128,3 +129,11 @@ def test_word_scores_equal_plain_counting(spark, training, frequent_bytes):
         expected.append((doc_id, len(seen), sum(map(bool, seen)), counts.total(), score))
     docs, counted = cluttered(frame(spark, rows)), count_words(frame(spark, training))
     assert_rows(unigram_scores(docs, counted, frequent_bytes=frequent_bytes), expected)
+
+
+def test_a_very_frequent_gram_gets_each_of_its_portions_once(spark):
+    counts = [1, 2**16, 2**16 + 1, 200_000]
+    grams = spark.createDataFrame([(count,) for count in counts], "count bigint")
+    portions = language_model._repeated(grams, F.col("count")).groupBy("count")
+    found = portions.agg(F.count("*"), F.count_distinct("portion"), F.max("portion"))
+    assert_rows(found, [(count,) * 4 for count in counts])
