@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger import settings
 from skyledger.functions.windows import sliding
 from skyledger.weather.observations import with_values_at_least_zero
 
 # Days of different years are lined up on a calendar without a leap day.
 _COMMON_YEAR = 2001
 _YEAR = 365
+_LAPS = [0, _YEAR, 2 * _YEAR]
 
 # The surplus is smoothed over this many days on either side; shorter breaks do not end a season.
 _SMOOTHING_DAYS = 15
@@ -47,7 +49,7 @@ def rainy_seasons(
         "end_day": (F.col("trough") + length - 1) % _YEAR + 1,
         "season_days": length,
     }
-    return _wettest_stretch(_average_year(days)).select(
+    return _wettest_stretch(_average_year(days, max_gap_days)).select(
         "location_id",
         *[F.when(status == "seasonal", value).alias(name) for name, value in dates.items()],
         F.when(status != "incomplete_year", F.col("annual_mm")).alias("annual_mm"),
@@ -55,10 +57,18 @@ def rainy_seasons(
     )
 
 
-def _average_year(days: DataFrame) -> DataFrame:
+def _tasks(days: DataFrame) -> int:
+    """Tasks for the search, which holds three average years per location whatever its record."""
+    locations = days.select("location_id").distinct().count()
+    tasks = settings.tasks_for(days.sparkSession, locations * len(_LAPS) * _YEAR)
+    return min(tasks, max(locations, 1))
+
+
+def _average_year(days: DataFrame, max_gap_days: int) -> DataFrame:
     """365 successive days per location with their mean `rain`, and figures of the whole record.
 
-    `noise` is the variance that chance alone would give one day's mean.
+    `noise` is the variance that chance alone would give one day's mean. A year with a gap of more
+    than `max_gap_days` can have no season, and keeps only the days that had a reading.
     """
     depth, day, rain = F.col("precipitation_sum"), F.col("day"), F.col("rain")
     month, day_of_month = F.month("obs_date"), F.dayofmonth("obs_date")
@@ -69,10 +79,11 @@ def _average_year(days: DataFrame) -> DataFrame:
     next_day = F.coalesce(F.lead(day).over(order), F.first(day).over(whole) + _YEAR)
     next_rain = F.coalesce(F.lead(rain).over(order), F.first(rain).over(whole))
     between = rain + (F.col("next_rain") - rain) * F.col("step") / (F.col("gap") + 1)
+    to_fill = F.when(F.max("gap").over(whole) > max_gap_days, 0).otherwise(F.col("gap"))
     return (
         with_values_at_least_zero(days, "precipitation_sum")
         .where((month != 2) | (day_of_month != 29))
-        .repartition("location_id")
+        .repartition(_tasks(days), "location_id")
         .groupBy("location_id", day_of_year.alias("day"))
         .agg(
             F.avg(depth).alias("rain"),
@@ -82,7 +93,8 @@ def _average_year(days: DataFrame) -> DataFrame:
         )
         .withColumns({"gap": next_day - day - 1, "next_rain": next_rain})
         .withColumn("noise", F.abs(squares / count - (total / count) ** 2) * _YEAR / count)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "gap")))
+        .withColumn("to_fill", to_fill)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "to_fill")))
         .withColumns({"day": day + F.col("step"), "rain": between})
         .select("location_id", day, rain, "gap", "noise")
     )
@@ -102,7 +114,7 @@ def _wettest_stretch(year: DataFrame) -> DataFrame:
     is_whole = (F.col("trough") - F.col("first_day")).between(_YEAR, 2 * _YEAR - 1)
     gain = F.when(is_whole & (F.col("peak") > F.col("trough")), F.col("high") - F.col("low"))
     return (
-        year.withColumn("lap", F.explode(F.lit([0, _YEAR, 2 * _YEAR])))
+        year.withColumn("lap", F.explode(F.lit(_LAPS)))
         .withColumn("day", day + F.col("lap"))
         .withColumns({"mean": F.avg("rain").over(whole), "first_day": F.min(day).over(whole)})
         .withColumn("surplus", F.rint(running * 1e6) / 1e6)

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger import settings
 from skyledger.climate import heat, homogenise, queries, rainfall, seasons, water
 from skyledger.climate.network_index import network_temperature_index
 from skyledger.weather.sql import WITH_TABLES
@@ -68,6 +69,23 @@ def test_rainy_seasons_of_several_climates(spark):
     assert list(totals[["holidays", "two monsoons", "desert"]]) == pytest.approx([1510, 1098, 0])
 
 
+def test_more_locations_get_more_tasks_to_find_their_seasons(spark):
+    rows = [
+        {"location_id": str(n), "date": f"{month}/1/2015", "precipitation_sum": 9.0 * (month > 8)}
+        for n in range(120)
+        for month in range(1, 13)
+    ]
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: str(4 * 3 * 365)}):
+        found = seasons.rainy_seasons(build.days(spark, rows))
+        sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 120 and max(sizes) <= 12
+
+
+def test_an_incomplete_year_is_not_filled_in(spark):
+    days = record(spark, date(2015, 1, 1), precipitation_sum=[1.0, 2.0])
+    assert [seasons._average_year(days, limit).count() for limit in (362, 363)] == [2, 365]
+
+
 def test_the_soil_overflows_runs_dry_and_carries_over(spark):
     amounts = {"precipitation_sum": [10.0, 0, 0, 30.1], "evapotranspiration": [2.5, 60, 50, 0.2]}
     months = water.soil_water_balance(record(spark, date(2015, 12, 30), **amounts))
