@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import settings
+from skyledger.operators.joins import split_crowded
 from skyledger.schemas import MEASURE_FIELDS, MEASURES
 from skyledger.sources.stored import KeyedTable, by_month
 from skyledger.sources.workspace import pin
@@ -22,22 +24,29 @@ DAILY_FIELDS = {
 
 
 def deduplicate(observations: DataFrame) -> DataFrame:
-    """The last row per location and day, with the number of `versions` and whether any differ."""
+    """The last row per location and day, with the number of `versions` and whether any differ.
+
+    Most days have one row, and a day's running summary is several times as wide as that row. So
+    rows are shuffled as they are, and only days too crowded for one task are summarised first.
+    """
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | ~F.min(name).eqNullSafe(F.max(name))
 
-    return (
-        located_rows(observations)
-        .groupBy(*DAY_KEY)
-        .agg(
+    def summarised(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DAY_KEY).agg(
             F.max("row_no").alias("row_no"),
             *[F.max_by(name, "row_no").alias(name) for name in MEASURES],
             F.count("*").alias("versions"),
             F.greatest(*map(varies, MEASURES)).alias("conflicting"),
         )
-    )
+
+    located = located_rows(observations).select(*DAY_KEY, "row_no", *MEASURES)
+    ordinary, crowded = split_crowded(located, DAY_KEY)
+    tasks = settings.tasks_for(observations.sparkSession, observations.count())
+    days = summarised(ordinary.repartition(tasks, *DAY_KEY))
+    return days if crowded is None else days.union(summarised(crowded))
 
 
 class DailyTable:

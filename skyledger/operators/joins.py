@@ -72,6 +72,16 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def split_crowded(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys that outgrow one task; None if no key does."""
+    key = F.xxhash64(*by)
+    plan = _salting_plan(rows.select(key.alias("_key")))
+    if plan is None:
+        return rows, None
+    crowded, is_same = F.broadcast(plan), key == F.col("_key")
+    return rows.join(crowded, is_same, "left_anti"), rows.join(crowded, is_same, "left_semi")
+
+
 def _salting_plan(keys: DataFrame) -> DataFrame | None:
     """The number of shards for each key that outgrows one task; None if no key does.
 

@@ -9,9 +9,10 @@ import pytest
 
 from skyledger import catalog, settings
 from skyledger.climate import heat, rainfall, rolling, trends, water
+from skyledger.ingest.daily import deduplicate
 from skyledger.plans.warehouse import load_location_days
 from skyledger.quality import continuity
-from skyledger.sources.tables import read_days, table_path
+from skyledger.sources.tables import read_days, read_table, table_path
 from tests.compare import assert_rows, tuples
 
 QUERIES = catalog.queries()
@@ -115,6 +116,13 @@ def test_series_need_no_shuffle_over_bucketed_days(spark, data_dir):
     assert_rows(heat.heat_waves(days), tuples(heat.heat_waves(read_days(spark, data_dir))))
 
 
+def test_deduplication_shuffles_plain_rows_once_and_no_wider_summaries(spark, data_dir):
+    plan = explain(deduplicate(read_table(spark, data_dir, "observations")))
+    assert "Aggregate" not in steps_before_the_first_shuffle(plan)
+    assert plan.count("Exchange") == 1
+    assert [len(columns) for columns in observation_scans(plan)] == [10]
+
+
 def test_leader_boards_are_cut_short_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("district_yearly_leaders"))
 

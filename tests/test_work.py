@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import settings
-from skyledger.ingest.daily import DailyTable
+from skyledger.ingest.daily import DailyTable, deduplicate
 from skyledger.ingest.district_months import DistrictMonths
 from skyledger.operators.moments import pair_moments
 from skyledger.plans import prepare, reports
@@ -17,6 +17,7 @@ from skyledger.streaming.audit import CorrectionPairs, ReportingSessions
 from skyledger.streaming.conditions import DrySpells, LatestConditions
 from skyledger.streaming.reports import DistrictMonthlyStats
 from tests import build
+from tests.compare import assert_rows
 from tests.work import measured
 
 PLACES = [{"location_id": str(n), "city_name": f"District {n // 2}"} for n in range(24)]
@@ -45,6 +46,17 @@ def one_message(kind="correction", day="3/5/2016"):
     return [build.message(10**6, 10**5, kind, day, "3", precipitation_hours=5.0)]
 
 
+def test_the_versions_of_a_crowded_day_do_not_meet_in_one_task(spark, as_if_huge):
+    day = {"location_id": "a", "date": "1/5/2016"}
+    rows = [day | {"wind_speed_max": float(n)} for n in range(3000)]
+    rows += [day | {"date": "1/6/2016", "wind_speed_max": 1.0}] * 2
+    with measured(spark) as work:
+        found = deduplicate(build.frame(spark, "observations", rows)).toArrow()
+    found = found.select(["row_no", "wind_speed_max", "versions", "conflicting"])
+    assert_rows(found, [(3000, 2999.0, 3000, True), (3002, 1.0, 2, False)])
+    assert work.shuffled < len(rows) / 5
+
+
 def test_a_merge_touches_only_its_month(spark, network, tmp_path):
     daily = DailyTable(spark, tmp_path)
     daily.load_archive(network[0])
