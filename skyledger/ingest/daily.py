@@ -60,7 +60,7 @@ class DailyTable:
         unwanted = set(MEASURES) - set(measures)
         fields = {name: kind for name, kind in DAILY_FIELDS.items() if name not in unwanted}
         self.measures = measures
-        self.table = KeyedTable(spark, path, fields, DAY_KEY, by_month)
+        self.table = KeyedTable(spark, path, fields, DAY_KEY, by_month, together=["location_id"])
 
     def read(self) -> DataFrame:
         """The days that are in force."""

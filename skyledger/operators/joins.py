@@ -39,28 +39,45 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows to a lookup: by broadcast if it is measured to be small, else by `salted_join`."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how)
+    return salted_join(rows, lookup, on, spread_by, how, tasks)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """A shuffle join that deals each crowded key of `rows` out over as many tasks as it needs.
 
     Only the lookup rows of crowded keys are copied. `spread_by` names a column that varies within
     a key. Salting by its hash instead of at random lets a retried task route its rows as before.
+    `tasks` fixes the number of tasks that join, which is otherwise left to Spark.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows more than once")
     key = F.xxhash64(*on).alias("_key")
     plan = _salting_plan(rows.select(key))
+
+    def merged(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+        return left.join(right.hint("merge"), keys, how)
+
     if plan is None:
-        return rows.join(lookup.hint("merge"), list(on), how)
+        return merged(rows, lookup, list(on))
     shards = F.coalesce("_shards", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -69,7 +86,7 @@ def salted_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), shards))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return merged(dealt, copied, [*on, "_salt"]).drop("_salt")
 
 
 def split_crowded(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

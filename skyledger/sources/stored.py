@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger import settings
 from skyledger.functions.dates import month_number
 from skyledger.operators.joins import broadcast_if_small, lookup_join
 from skyledger.schemas import ddl
@@ -126,6 +128,9 @@ class KeyedTable:
     A key must stay in one partition. Files are sorted by `sort_by`, by default the key's first
     column. Folders that this object wrote are removed `snapshot_every` batches after a snapshot
     replaced them, so use a DataFrame from `read` before that many further batches.
+
+    `together` may name a part of the key that has few rows in any one partition. Large reads keep
+    those rows in one task, so that they can be summarised before the next shuffle.
     """
 
     def __init__(
@@ -137,6 +142,7 @@ class KeyedTable:
         partitioning: Partitioning = lambda rows: F.lit(0),
         sort_by: str | None = None,
         snapshot_every: int = 8,
+        together: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.fields = dict(fields)
@@ -144,6 +150,7 @@ class KeyedTable:
         self.partitioning = partitioning
         self.sort_by = sort_by or self.key[0]
         self.snapshot_every = snapshot_every
+        self.together = list(together or key)
         self._snapshots, self._changes = (
             _PartitionedBatches(spark, files.join(path, name), fields, self.sort_by)
             for name in ("snapshots", "changes")
@@ -206,7 +213,7 @@ class KeyedTable:
         if matching is None:
             current = self._merged(self._layers().values())
         else:
-            current = self._newest(self.records(matching, partitions))
+            current = self._newest(*self._matched(matching, partitions))
         return current.where(~F.col(DELETED)).select(*self.fields)
 
     def records(self, matching: DataFrame, partitions: Iterable[int] | None = None) -> DataFrame:
@@ -216,20 +223,7 @@ class KeyedTable:
         must include `sort_by`. Only the partitions of the matching rows are read, or else the given
         ones. Unlike with `read`, a filter on the result reaches the files and can skip most.
         """
-        layers = self._layers()
-        if not layers:
-            return self._scan([])
-        on = [name for name in matching.columns if name in self.fields]
-        if partitions is None:
-            matching, on = matching.withColumn(PART, self.partitioning(matching)), [*on, PART]
-        touched = F.collect_set(PART) if partitions is None else F.lit(list(partitions))
-        touched, low, high = matching.agg(touched, F.min(self.sort_by), F.max(self.sort_by)).first()
-        stored = self._scan([folder for part in touched for folder in layers.get(part, [])])
-        stored = stored.where(F.col(self.sort_by).between(low, high))
-        if set(self.key) <= set(on):
-            return stored.join(broadcast_if_small(matching.select(*on)), on, "left_semi")
-        spread = stored.withColumn("_spread", F.xxhash64(*self.key))
-        return lookup_join(spread, matching.select(*on), on, "_spread", "left_semi").drop("_spread")
+        return self._matched(matching, partitions)[0]
 
     def compact(self, min_changes: int = 1) -> None:
         """Fold each partition that has so many batches of changes into a snapshot."""
@@ -282,6 +276,39 @@ class KeyedTable:
         ]
         return reduce(DataFrame.union, scans) if scans else self._changes.read_folders([])
 
+    def _matched(
+        self, matching: DataFrame, partitions: Iterable[int] | None
+    ) -> tuple[DataFrame, int | None]:
+        """The `records`, and the number of tasks to sort them in if they need several."""
+        layers = self._layers()
+        if not layers:
+            return self._scan([]), None
+        on = [name for name in matching.columns if name in self.fields]
+        if partitions is None:
+            matching, on = matching.withColumn(PART, self.partitioning(matching)), [*on, PART]
+        touched = F.collect_set(PART) if partitions is None else F.lit(list(partitions))
+        extent = matching.agg(touched, F.min(self.sort_by), F.max(self.sort_by), F.count("*"))
+        touched, low, high, wanted = extent.first()
+        folders = [folder for part in touched for folder in layers.get(part, [])]
+        stored = self._scan(folders).where(F.col(self.sort_by).between(low, high))
+        if set(self.key) <= set(on):
+            found = stored.join(broadcast_if_small(matching.select(*on)), on, "left_semi")
+            return found, self._tasks(wanted)
+        tasks = self._tasks_for_scan(stored, folders)
+        spread = stored.withColumn("_spread", F.xxhash64(*self.key))
+        found = lookup_join(spread, matching.select(*on), on, "_spread", "left_semi", tasks)
+        return found.drop("_spread"), tasks
+
+    def _tasks(self, rows: int) -> int | None:
+        fits_one = rows <= settings.rows_per_task(self.spark)
+        return None if fits_one else settings.tasks_for(self.spark, rows)
+
+    def _tasks_for_scan(self, rows: DataFrame, folders: Sequence[str]) -> int | None:
+        """Sorted rows can shrink to about a byte each, so all but tiny folders are counted."""
+        capacity = settings.rows_per_task(self.spark)
+        sizes = accumulate(files.size(self.spark, folder) for folder in folders)
+        return self._tasks(rows.count()) if any(size > capacity for size in sizes) else None
+
     def _merged(self, partitions: Iterable[list[str]]) -> DataFrame:
         partitions = list(partitions)
         untouched = self._scan([folders[0] for folders in partitions if len(folders) == 1])
@@ -290,12 +317,16 @@ class KeyedTable:
             return untouched
         # The oldest rows, by far the most, need not be shuffled if the changes are few.
         oldest = self._scan([folders[0] for folders in layered])
-        changed = self._scan([folder for folders in layered for folder in folders[1:]])
+        changes = [folder for folders in layered for folder in folders[1:]]
+        changed = self._scan(changes)
         unchanged = oldest.join(changed.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(unchanged).unionByName(self._newest(changed))
+        newest = self._newest(changed, self._tasks_for_scan(changed, changes))
+        return untouched.unionByName(unchanged).unionByName(newest)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+    def _newest(self, versions: DataFrame, tasks: int | None) -> DataFrame:
+        if tasks:
+            versions = versions.repartition(tasks, *self.together, PART)
+        age = F.rank().over(Window.partitionBy(*self.key, PART).orderBy(F.desc("batch")))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 

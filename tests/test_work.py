@@ -77,6 +77,29 @@ def test_a_refresh_reads_only_its_month(spark, network, tmp_path):
     assert row[:5] == ("District 1", 2016, 3, 62, 66.0)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "64m"])
+def test_a_wide_refresh_takes_as_many_tasks_as_its_days_need(
+    spark, network, tmp_path, broadcast_limit
+):
+    stats = DistrictMonths(spark, tmp_path)
+    stats.load_archive(*network)
+    firsts = [row for row in HISTORY if "/1/" in row["date"] and int(row["location_id"]) % 2]
+    feed = [
+        build.message(n, 0, "correction", row["date"], row["location_id"], precipitation_hours=5.0)
+        for n, row in enumerate(firsts)
+    ]
+    limits = {
+        settings.ROWS_PER_TASK: "1000",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with settings.overridden(spark, limits), measured(spark) as work:
+        stats.refresh(network[1], build.frame(spark, "observation_feed", feed))
+    assert work.per_task < 1500
+    totals = stats.read().where("refreshed").groupBy().sum("location_days", "total_precipitation")
+    stored, replaced = (sum(row["precipitation_hours"] for row in own) for own in (HISTORY, firsts))
+    assert_rows(totals, [(len(HISTORY), stored - replaced + 5.0 * len(feed))])
+
+
 @pytest.mark.parametrize(
     "kind", [DistrictMonthlyStats, CorrectionPairs, DrySpells, ReportingSessions, LatestConditions]
 )

@@ -11,12 +11,16 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Jobs, rows read from files or checkpoints, of those the ones from CSV, and rows shuffled."""
+    """Jobs, rows read from files or checkpoints, of those the ones from CSV, and rows shuffled.
+
+    `per_task` is the most shuffled rows that the tasks of any one stage received on average.
+    """
 
     jobs: int = 0
     read: int = 0
     read_from_csv: int = 0
     shuffled: int = 0
+    per_task: float = 0
 
 
 @contextmanager
@@ -35,6 +39,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         stage = store.lastStageAttempt(number)
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
+        work.per_task = max(work.per_task, stage.shuffleReadRecords() / max(stage.numTasks(), 1))
         steps = store.operationGraphForStage(number).rootCluster().childClusters()
         if any("csv" in steps.apply(place).name() for place in range(steps.size())):
             work.read_from_csv += stage.inputRecords()
