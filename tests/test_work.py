@@ -10,6 +10,7 @@ from skyledger.ingest.daily import DailyTable, deduplicate
 from skyledger.ingest.district_months import DistrictMonths
 from skyledger.operators.moments import pair_moments
 from skyledger.plans import prepare, reports
+from skyledger.quality.validation import split_observations
 from skyledger.schemas import MEASURES
 from skyledger.sources import weather_files
 from skyledger.sources.tables import stream_table
@@ -131,6 +132,20 @@ def test_preparation_reads_the_raw_file_twice_and_a_report_its_input_once(spark,
     assert report.read_from_csv == pytest.approx(len(HISTORY), rel=0.01)
 
 
+def test_validation_needs_no_more_memory_to_write_more_rows(spark, tmp_path):
+    sound = {"location_id": "1", "date": "1/5/2016", **dict.fromkeys(MEASURES, 1.0)}
+    template = build.frame(spark, "observations", [sound, sound | {"date": None}]).coalesce(1)
+    locations = build.frame(spark, "locations", PLACES)
+    needed = []
+    for copies in (10, 50_000):
+        rows = template.withColumn("row_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        with measured(spark) as work:
+            tables = split_observations(rows, locations, f"{tmp_path}/{copies}")
+        assert [table.count() for table in tables] == [copies, copies]
+        needed.append(work.writing_bytes)
+    assert needed[0] == needed[1]
+
+
 def test_moments_of_interleaved_groups_shuffle_no_more_than_they_read(spark):
     values = [F.rand(seed).alias(name) for seed, name in enumerate(MEASURES)]
     rows = spark.range(8000, numPartitions=8).select((F.col("id") % 1000).alias("group"), *values)

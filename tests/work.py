@@ -14,6 +14,7 @@ class Work:
     """Jobs, rows read from files or checkpoints, of those the ones from CSV, and rows shuffled.
 
     `per_task` is the most shuffled rows that the tasks of any one stage received on average.
+    `writing_bytes` adds up the peak working memory of the tasks that write files.
     """
 
     jobs: int = 0
@@ -21,6 +22,7 @@ class Work:
     read_from_csv: int = 0
     shuffled: int = 0
     per_task: float = 0
+    writing_bytes: int = 0
 
 
 @contextmanager
@@ -40,6 +42,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
         work.per_task = max(work.per_task, stage.shuffleReadRecords() / max(stage.numTasks(), 1))
+        if stage.outputRecords():
+            work.writing_bytes += stage.peakExecutionMemory()
         steps = store.operationGraphForStage(number).rootCluster().childClusters()
         if any("csv" in steps.apply(place).name() for place in range(steps.size())):
             work.read_from_csv += stage.inputRecords()
